@@ -1,0 +1,34 @@
+"""Where the daily run keeps its tables."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.tables import Table, require_schema
+
+
+@dataclass(frozen=True)
+class Zones:
+    """The base folder of each zone. They may lie in different buckets or file systems."""
+
+    raw: str
+    processed: str
+    curated: str
+    alerts: str
+
+    @classmethod
+    def under(cls, root: str) -> "Zones":
+        return cls(f"{root}/raw", f"{root}/processed", f"{root}/curated", f"{root}/alerts")
+
+    def raw_csv(self, table: Table) -> str:
+        """A table's export: one CSV file, or a folder of them under the same name."""
+        return f"{self.raw}/{table.name}.csv"
+
+    def path(self, zone: str, table_name: str) -> str:
+        return f"{getattr(self, zone)}/{table_name}"
+
+
+def read_processed(spark: SparkSession, zones: Zones, table: Table) -> DataFrame:
+    """A stored processed table, checked against its declared columns."""
+    stored = spark.read.parquet(zones.path("processed", table.name))
+    return require_schema(stored, table.processed_schema, f"processed/{table.name}")

@@ -15,3 +15,9 @@ CORRECTION_DATE = date(2025, 10, 7)
 
 # The day of the next full customer export.
 SNAPSHOT_DATE = date(2025, 10, 31)
+
+# Where each prediction stops learning. The rest of the year is held out to show how well it does.
+PAYMENT_CUTOFF = date(2025, 7, 1)
+CUSTOMER_CUTOFF = date(2025, 7, 2)
+RECOMMENDATION_CUTOFF = date(2025, 8, 1)
+DEMAND_CUTOFF = date(2025, 9, 3)

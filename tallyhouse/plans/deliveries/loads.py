@@ -9,9 +9,9 @@ from pyspark.sql.types import DataType
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.csv_text import typed_value
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.deliveries.headers import file_headers, line_fields
+from tallyhouse.plans.deliveries.headers import file_headers, line_fields, validate_headers
 from tallyhouse.sources import landing
-from tallyhouse.sources.parquet import overwrite_table, read_table
+from tallyhouse.sources.parquet import overwrite_table, read_table, store_table
 from tallyhouse.tables import DATE, DOUBLE, INT, Table
 
 QUARANTINE_TABLE = "quarantine"
@@ -76,3 +76,10 @@ def quarantine_bad_lines(lines: DataFrame, output: str) -> DataFrame:
     spark = lines.sparkSession
     side_by_side(spark, lambda name: overwrite_table(outputs[name], f"{output}/{name}"), list(outputs))
     return read_table(spark, f"{output}/{QUARANTINE_TABLE}", outputs[QUARANTINE_TABLE].schema)
+
+
+def check_landing_area(spark: SparkSession, landing_area: str, output: str) -> DataFrame:
+    """Sort all delivered lines into typed tables and the quarantine, and store and return the header verdicts."""
+    lines = store_table(landing.read_lines(spark, landing_area), f"{output}/landing_lines")
+    quarantine_bad_lines(lines, output)
+    return store_table(validate_headers(lines), f"{output}/header_verdicts")

@@ -2,33 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.daily.facts import orders_with_customers
 from tallyhouse.plans.products.bought_together import bundle_candidates, centrality, pair_affinity
 from tallyhouse.plans.products.pricing import price_elasticity
+from tallyhouse.plans.products.purchases import read_purchases
 from tallyhouse.sources.exports import Exports
-from tallyhouse.tables import ORDER_ITEMS
-
-
-def _products_of_facts(exports: Exports) -> DataFrame:
-    """The order and product of each order fact, without reading the lines' other columns."""
-    orders = orders_with_customers(exports.orders(), exports.customers())
-    return skew_join(exports.cleaned(ORDER_ITEMS, through="product_id"), orders, ["order_id"], "semi")
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products bought together, with their shared orders and lift."""
-    return pair_affinity(_products_of_facts(Exports(spark, folder)))
+    return pair_affinity(read_purchases(Exports(spark, folder)))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of products of any size that are often ordered together, as candidates for bundles."""
-    return bundle_candidates(_products_of_facts(Exports(spark, folder)))
+    return bundle_candidates(read_purchases(Exports(spark, folder)))
 
 
 def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is among the products bought together."""
-    return centrality(_products_of_facts(Exports(spark, folder)))
+    return centrality(read_purchases(Exports(spark, folder)))
 
 
 def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:

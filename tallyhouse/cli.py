@@ -2,7 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,11 @@ from tallyhouse.plans.daily.alerts import ALERT_TABLE, write_payment_alerts
 from tallyhouse.plans.daily.curated import CURATED_TABLES, curate_table
 from tallyhouse.plans.daily.processed import process_table
 from tallyhouse.plans.daily.run import TASKS, run_day, run_report
-from tallyhouse.plans.daily.zones import Zones
 from tallyhouse.plans.deliveries.loads import check_landing_area
 from tallyhouse.plans.quality.checks import audit_processed_zone
 from tallyhouse.session import build_session
 from tallyhouse.sources.parquet import overwrite_table
+from tallyhouse.sources.zones import ZONE_NAMES, Zones
 from tallyhouse.tables import TABLES
 
 Arguments = argparse.Namespace
@@ -25,20 +25,20 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 
 def _zones(args: Arguments) -> Zones:
-    moved = {zone.name: getattr(args, zone.name) for zone in fields(Zones) if getattr(args, zone.name)}
-    return replace(Zones.under(args.root), **moved)
+    moved = {zone: getattr(args, zone) for zone in ZONE_NAMES if getattr(args, zone)}
+    return replace(Zones.under(args.root), raw_name=args.raw_name, **moved)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the whole daily job and report what was stored."""
     zones = _zones(args)
-    run_day(spark, zones, args.run_date, args.resume, args.stop_after, multi_line=not args.single_line)
+    run_day(spark, zones, args.run_date, args.resume, args.stop_after)
     return run_report(spark, zones, args.run_date)
 
 
 def _process(spark: SparkSession, args: Arguments) -> None:
     """Load one raw table into the processed zone."""
-    process_table(spark, args.table, _zones(args), multi_line=not args.single_line)
+    process_table(spark, args.table, _zones(args))
 
 
 def _curate(spark: SparkSession, args: Arguments) -> None:
@@ -79,12 +79,11 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 def build_parser() -> argparse.ArgumentParser:
     zoned = argparse.ArgumentParser(add_help=False)
     zoned.add_argument("--root", required=True, help="the folder that holds the zones")
-    for zone in fields(Zones):
-        zoned.add_argument(f"--{zone.name}", help=f"the {zone.name} zone, if it is not ROOT/{zone.name}")
+    for zone in ZONE_NAMES:
+        zoned.add_argument(f"--{zone}", help=f"the {zone} zone, if it is not ROOT/{zone}")
+    zoned.add_argument("--raw-name", default=Zones.raw_name, help="how raw files are named (default: %(default)s)")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-    csv = argparse.ArgumentParser(add_help=False)
-    csv.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail order analytics on Spark.")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
@@ -95,10 +94,10 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, zoned, dated, csv)
+    run = add("run", _run, zoned, dated)
     run.add_argument("--resume", action="store_true", help="keep what earlier attempts finished for this date")
     run.add_argument("--stop-after", choices=TASKS, default=ALERT_TABLE, metavar="TABLE", help="the last task to run")
-    add("process", _process, zoned, csv).add_argument("table", choices=TABLES)
+    add("process", _process, zoned).add_argument("table", choices=TABLES)
     add("curate", _curate, zoned, dated).add_argument("table", choices=CURATED_TABLES)
     add("alerts", _alerts, zoned)
     add("queue-alerts", _queue_alerts, zoned, dated)

@@ -9,19 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
+
 
 def column_order(names: Sequence[str]) -> list[Column]:
     """The tie-break used throughout: columns left to right, ascending, nulls last."""
     return [F.col(name).asc_nulls_last() for name in names]
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Columns, order: Columns, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each group. Null is a key like any other."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where(F.col("_position") <= count).drop("_position")
 
 
-def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+def top_ranked(rows: DataFrame, keys: Columns, order: Columns, limit: int) -> DataFrame:
     """The rows whose ``rank`` in their group is at most ``limit``. Tied rows share a rank and all stay."""
     rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.plans.daily.alerts import ALERT_INPUTS, late_payments, with_contact
-from tallyhouse.plans.daily.zones import Zones, read_processed
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.tables import DATE, INT, STRING, columns
 
 OUTBOX_TABLE = "payment_alert_outbox"

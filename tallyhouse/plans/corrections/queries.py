@@ -17,9 +17,9 @@ from tallyhouse.plans.daily.curated import curate_table, read_curated
 from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales
 from tallyhouse.plans.daily.restore import restore_processed_zone
 from tallyhouse.plans.daily.summary import summarize_customers
-from tallyhouse.plans.daily.zones import read_processed
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import overwrite_by_date
+from tallyhouse.sources.zones import read_processed
 from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from tallyhouse.workspace import scratch_folder
 

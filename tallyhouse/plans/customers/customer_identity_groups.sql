@@ -6,7 +6,9 @@ WITH RECURSIVE contacts AS (
     ]) AS contact
     FROM clean_customers WHERE customer_id IS NOT NULL
 ),
-links AS (SELECT DISTINCT a.customer_id AS here, b.customer_id AS there FROM contacts a JOIN contacts b USING (contact)),
+links AS (
+    SELECT DISTINCT a.customer_id AS here, b.customer_id AS there FROM contacts a JOIN contacts b USING (contact)
+),
 reachable(customer_id, other) AS (
     SELECT customer_id, customer_id FROM contacts
     UNION

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.rules import PAYMENT_TERM_DAYS
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.daily.zones import Zones, read_processed
 from tallyhouse.sources.parquet import overwrite_table
+from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.tables import CUSTOMERS, DOUBLE, INT, ORDERS, PAYMENTS, STRING, columns
 
 ALERT_TABLE = "payment_alert_messages"

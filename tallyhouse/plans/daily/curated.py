@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.plans.daily.daily_sales import DAILY_SALES, aggregate_daily_sales
 from tallyhouse.plans.daily.facts import ORDER_FACTS, PAID_ORDER_FACTS, build_order_facts, build_paid_order_facts
 from tallyhouse.plans.daily.summary import CUSTOMER_SUMMARY, summarize_customers
-from tallyhouse.plans.daily.zones import Zones, read_processed
 from tallyhouse.sources.parquet import overwrite_by_date, overwrite_table, read_table
+from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, Table
 
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.daily.zones import Zones
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.parquet import overwrite_table, read_table
+from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import DATE, EMPLOYEES, INT, STRING, TIMESTAMP, columns
 
 # The team and role of the staff who receive job notices. They are matched exactly.

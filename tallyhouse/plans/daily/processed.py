@@ -3,18 +3,15 @@
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.plans.daily.zones import Zones
-from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.parquet import overwrite_table
+from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.tables import table_named
 
 
-def process_table(spark: SparkSession, table_name: str, zones: Zones, multi_line: bool = True) -> None:
+def process_table(spark: SparkSession, table_name: str, zones: Zones) -> None:
     """Read a table's raw CSV under its declared schema, clean it and overwrite its processed table.
 
-    A header that names other columns fails the job, as does any failed read or write. See ``read_csv``
-    for ``multi_line``.
+    A header that names other columns fails the job, as does any failed read or write.
     """
     table = table_named(table_name)
-    raw = read_csv(spark, zones.raw_csv(table), table.schema, multi_line)
-    overwrite_table(clean(raw, table), zones.path("processed", table.name))
+    overwrite_table(clean(read_raw(spark, zones, table), table), zones.path("processed", table.name))

@@ -11,9 +11,9 @@ from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales_per_order
 from tallyhouse.plans.daily.processed import process_table
 from tallyhouse.plans.daily.restore import restore_processed_zone, restore_raw_zone
 from tallyhouse.plans.daily.run import run_day, run_report
-from tallyhouse.plans.daily.zones import read_processed
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.zones import read_processed
 from tallyhouse.tables import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TABLES, Table
 
 

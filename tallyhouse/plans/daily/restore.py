@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.plans.daily.zones import Zones
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import overwrite_table
+from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import Table
 from tallyhouse.workspace import scratch_folder
 

@@ -19,9 +19,9 @@ from tallyhouse.plans.daily.alerts import ALERT_MESSAGES, ALERT_TABLE, write_pay
 from tallyhouse.plans.daily.curated import CURATED_TABLES, curate_table
 from tallyhouse.plans.daily.notices import NoticeBoard, read_recipient_list
 from tallyhouse.plans.daily.processed import process_table
-from tallyhouse.plans.daily.zones import Zones
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import TABLES
 
 logger = logging.getLogger(__name__)
@@ -64,12 +64,7 @@ TASKS = {task.table_name: task for stage in STAGES for task in stage}
 
 
 def run_day(
-    spark: SparkSession,
-    zones: Zones,
-    run_date: date,
-    resume: bool = False,
-    stop_after: str = ALERT_TABLE,
-    multi_line: bool = True,
+    spark: SparkSession, zones: Zones, run_date: date, resume: bool = False, stop_after: str = ALERT_TABLE
 ) -> None:
     """Run the stages in order and the tasks of each stage side by side, up to the task ``stop_after``.
 
@@ -85,7 +80,7 @@ def run_day(
     board = NoticeBoard.for_new_attempt(spark, zones, run_date, _recipients(spark, zones))
     for stage in STAGES:
         tasks = [task for task in stage if task.table_name in to_do]
-        side_by_side(spark, partial(_run_task, board, multi_line), tasks)
+        side_by_side(spark, partial(_run_task, board), tasks)
 
 
 def finished_tasks(spark: SparkSession, zones: Zones, run_date: date) -> dict[str, int]:
@@ -137,12 +132,12 @@ def _recipients(spark: SparkSession, zones: Zones) -> str:
         return ""
 
 
-def _run_task(board: NoticeBoard, multi_line: bool, task: Task) -> None:
+def _run_task(board: NoticeBoard, task: Task) -> None:
     spark, zones = board.spark, board.zones
     try:
         match task.zone:
             case "processed":
-                process_table(spark, task.table_name, zones, multi_line)
+                process_table(spark, task.table_name, zones)
             case "curated":
                 curate_table(spark, task.table_name, zones, board.run_date)
             case "alerts":

@@ -23,6 +23,9 @@ HORIZON_DAYS = 90
 _AGE_BANDS = {"orders_0_30": (0, 30), "orders_31_90": (31, 90), "orders_91_180": (91, 180)}
 _OLDEST_AGE = max(last for _, last in _AGE_BANDS.values())
 
+# An amount of this size is corrupt, as are NaN and infinity, and says nothing about a customer's usual order.
+_ABSURD_AMOUNT = 1e15
+
 _SEGMENT_MEASURES = ("recency_days", "frequency", "monetary")
 
 
@@ -31,6 +34,7 @@ def _profiles(orders: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataF
     earlier = cutoff - timedelta(horizon_days)
     age = F.datediff("seen_on", "order_date")
     past, ahead = age >= 0, age.between(-horizon_days, -1)
+    past_amount = F.when(past & (F.col("total_amount") < _ABSURD_AMOUNT), F.col("total_amount"))
     profiles = (
         dated_orders(orders)
         .withColumn("seen_on", F.explode(F.array(F.lit(earlier), F.lit(cutoff))))
@@ -38,10 +42,10 @@ def _profiles(orders: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataF
         .agg(
             F.min(F.when(past, age)).alias("recency"),
             F.least(F.max(age), F.lit(_OLDEST_AGE)).alias("tenure"),
-            F.avg(F.when(past, log_scale("total_amount"))).alias("log_amount"),
+            F.zeroifnull(F.avg(F.log1p(past_amount))).alias("log_amount"),
             *(F.count_if(age.between(*band)).alias(name) for name, band in _AGE_BANDS.items()),
             F.count_if(past).alias("past_orders"),
-            F.sum(F.when(past & (F.col("total_amount") < float("inf")), F.col("total_amount"))).alias("past_spend"),
+            F.sum(past_amount).alias("past_spend"),
             F.count_if(ahead).alias("next_orders"),
             sum_or_zero(F.when(ahead, F.col("total_amount"))).alias("next_spend"),
         )

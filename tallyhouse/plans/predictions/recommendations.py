@@ -25,7 +25,8 @@ _STRETCH = 4096
 
 def _rules(baskets: Baskets) -> DataFrame:
     pairs = baskets.pair_counts(_MIN_SUPPORT)
-    both_ways = pairs.select("together", F.explode(F.create_map("item", "other", "other", "item")).alias("item", "then"))
+    directions = F.create_map("item", "other", "other", "item")
+    both_ways = pairs.select("together", F.explode(directions).alias("item", "then"))
     return (
         skew_join(both_ways, baskets.item_counts(), ["item"])
         .withColumn("confidence", F.col("together") / (F.col("baskets") + _DOUBT))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import all_known, is_accepted_status, is_positive
 from tallyhouse.functions.sketches import distinct_sketch
-from tallyhouse.plans.daily.zones import Zones, read_processed
+from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.tables import PAYMENTS, TABLES, Table
 
 # The column of each table that has to hold a positive amount.

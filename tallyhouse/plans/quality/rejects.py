@@ -3,12 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.top import column_order
 from tallyhouse.tables import Table
 
 _FINAL = -1
 
 
+def _rows_of_doubtful_ids(raw: DataFrame, table: Table, is_invalid: Column) -> DataFrame:
+    """All rows of the ids that are repeated or have an invalid row.
+
+    These are a few in a hundred. Finding them takes only the ids' hashes, and spares all other rows from
+    being compared. A collision merely lets a sound row through to that comparison.
+    """
+    hashed = raw.withColumn("_id_hash", F.xxhash64(table.key))
+    ids = hashed.groupBy("_id_hash").agg(((F.count("*") > 1) | F.bool_or(is_invalid)).alias("is_doubtful"))
+    return skew_join(hashed, ids.where("is_doubtful"), ["_id_hash"], "semi").drop("_id_hash")
+
+
 def rejected_rows(raw: DataFrame, table: Table) -> DataFrame:
     """Every raw row that does not reach the processed table, with the reason and the row as JSON.
 
@@ -19,14 +31,15 @@ def rejected_rows(raw: DataFrame, table: Table) -> DataFrame:
     def wins(contest: str) -> Column:
         return F.row_number().over(Window.partitionBy(table.key, contest).orderBy(*column_order(raw.columns))) == 1
 
+    is_invalid = ~table.rule.passes() if table.rule else F.lit(False)
     judged = (
-        raw.withColumn("_heat", F.spark_partition_id())
+        _rows_of_doubtful_ids(raw.withColumn("_heat", F.spark_partition_id()), table, is_invalid)
         .withColumn("_contest", F.when(wins("_heat"), _FINAL).otherwise(F.col("_heat")))
         .withColumn("_survives", (F.col("_contest") == _FINAL) & wins("_contest"))
     )
     reason = F.when(~F.col("_survives"), "duplicate")
     if table.rule:
-        reason = reason.when(~table.rule.passes(), table.rule.reason)
+        reason = reason.when(is_invalid, table.rule.reason)
     return judged.where(reason.isNotNull()).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).alias("record_id"),
@@ -41,7 +54,8 @@ def key_conflicts(raw: DataFrame, table: Table) -> DataFrame:
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    variants = raw.where(F.col(table.key).isNotNull()).groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    repeated = _rows_of_doubtful_ids(raw.where(F.col(table.key).isNotNull()), table, is_invalid=F.lit(False))
+    variants = repeated.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     ids = variants.groupBy(F.col(table.key).alias("record_id")).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),

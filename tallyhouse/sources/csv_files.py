@@ -3,11 +3,17 @@
 Null is an empty field and empty text is ``""``. Outer spaces, backslashes and line breaks are kept.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.tables import as_text, require_schema
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Files up to this size are parsed whole by one task.
+WHOLE_FILE_BYTES = 2**30
+
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
 # Spark reads an empty field as null whatever this is. It only has to differ from every real value,
@@ -21,12 +27,30 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, enforceSchema=False)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Read a CSV file or a folder of them. Without a schema, the header names columns of text.
 
-    Under a schema, a malformed value becomes null and its row stays, and a file whose header names other
-    columns fails the job. A file that may have line breaks inside values cannot be split between tasks;
-    pass ``multi_line=False`` for large single files that are known to have none.
+    Under a schema, a malformed value becomes null and its row stays. If the first file's header names other
+    columns, ``SchemaMismatch`` is raised at once; Spark checks the other headers as it reaches them.
+
+    Spark cannot split a file that may have line breaks inside values. Files above ``whole_file_bytes`` are
+    therefore searched for such values first, in parallel, and are split between tasks if they have none.
     """
-    reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, multiLine=multi_line, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+    header = _reader(spark).csv(path, multiLine=True)
+    if schema is None:
+        schema = header.schema
+    require_schema(header, as_text(schema), f"The CSV header of {path}")
+
+    whole = _reader(spark).csv(path, schema, multiLine=True)
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    large_lines = spark.read.text(path).where(is_large)
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    if large_lines.isEmpty() or not large_lines.where(leaves_quote_open).isEmpty():
+        return whole
+    return whole.where(~is_large).unionByName(_reader(spark).csv(path, schema).where(is_large))

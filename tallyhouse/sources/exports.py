@@ -1,4 +1,9 @@
-"""A folder of archived exports, one Parquet table each. The ready-made queries start from here."""
+"""The folder that the ready-made queries start from.
+
+It holds archived exports, one Parquet table each, such as ``raw_orders.parquet`` and ``order_updates.parquet``.
+It may also be the root of a daily run's zones. The raw tables then come from the CSV files there, and the
+processed ones are read as they are stored, so that no report has to clean them again.
+"""
 
 from dataclasses import dataclass
 
@@ -7,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import tables
 from tallyhouse.operators.cleaning import clean, dates_as_timestamps, survivors
+from tallyhouse.sources import files
+from tallyhouse.sources.zones import Zones, read_processed, read_raw
 from tallyhouse.tables import Table, require_schema
 
 
@@ -21,6 +28,9 @@ class Exports:
         return require_schema(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), schema, name)
 
     def raw(self, table: Table) -> DataFrame:
+        zones = Zones.under(self.folder)
+        if files.exists(self.spark, zones.raw_csv(table)):
+            return read_raw(self.spark, zones, table)
         return self._open(f"raw_{table.name}", table.schema)
 
     def cleaned(self, table: Table, through: str | None = None) -> DataFrame:
@@ -29,10 +39,11 @@ class Exports:
         Survivors are chosen by columns left to right, so later columns never change the values of earlier
         ones. The optimizer cannot know that, and would sort and shuffle long names that nobody reads.
         """
-        raw = self.raw(table)
-        if through:
-            raw = raw.select(*raw.columns[: raw.columns.index(through) + 1])
-        return clean(raw, table)
+        names, zones = table.schema.names, Zones.under(self.folder)
+        wanted = names[: names.index(through) + 1] if through else names
+        if files.exists(self.spark, zones.path("processed", table.name)):
+            return read_processed(self.spark, zones, table).select(*wanted)
+        return clean(self.raw(table).select(*wanted), table)
 
     def customers(self) -> DataFrame:
         return self.cleaned(tables.CUSTOMERS)

@@ -12,7 +12,7 @@ from tallyhouse.functions.csv_text import typed_value
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.sources import files
-from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, STRING, Table, columns
+from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, Table, as_text
 
 DELIVERED_TABLES = (CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS)
 
@@ -86,8 +86,7 @@ def open_delivered(reader: DataFrameReader | DataStreamReader, landing: str, tab
     Fields are taken by position whatever the header says. Missing and empty fields are null, extra ones
     are ignored, and blank lines are skipped. Pass ``spark.readStream`` to watch the folder.
     """
-    as_text = columns(**dict.fromkeys(table.schema.names, STRING))
-    reader = reader.schema(as_text).options(header=True, escape='"', recursiveFileLookup=True)
+    reader = reader.schema(as_text(table.schema)).options(header=True, escape='"', recursiveFileLookup=True)
     return reader.csv(f"{landing}/{table.name}")
 
 

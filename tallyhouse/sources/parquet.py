@@ -34,8 +34,9 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 def _date_writer(rows: DataFrame, few_rows_per_date: bool) -> DataFrameWriter:
     """Bring each date's rows together, so that a folder gets few large files and not one per task.
 
-    Rebalancing sizes the tasks by bytes and splits a sale day over several. A summary is so small that
-    it would become a single task creating every folder in turn, so its dates are spread over the cores.
+    Rebalancing sizes the tasks by bytes and splits a sale day over several, along with any date that hashes
+    to the same partition. A summary is so small that it would become a single task creating every folder in
+    turn, so its dates are spread over the cores.
     """
     if few_rows_per_date:
         arranged = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DATE_COLUMN)

@@ -4,30 +4,39 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.tables import Table, require_schema
 
+ZONE_NAMES = ("raw", "processed", "curated", "alerts")
+
 
 @dataclass(frozen=True)
 class Zones:
-    """The base folder of each zone. They may lie in different buckets or file systems."""
+    """The base folder of each zone, and how raw files are named. Zones may lie in different file systems."""
 
     raw: str
     processed: str
     curated: str
     alerts: str
+    raw_name: str = "{table}.csv"
 
     @classmethod
     def under(cls, root: str) -> "Zones":
-        return cls(f"{root}/raw", f"{root}/processed", f"{root}/curated", f"{root}/alerts")
+        return cls(*(f"{root}/{zone}" for zone in ZONE_NAMES))
 
     def raw_csv(self, table: Table) -> str:
         """A table's export: one CSV file, or a folder of them under the same name."""
-        return f"{self.raw}/{table.name}.csv"
+        return f"{self.raw}/{self.raw_name.format(table=table.name)}"
 
     def path(self, zone: str, table_name: str) -> str:
         return f"{getattr(self, zone)}/{table_name}"
 
 
+def read_raw(spark: SparkSession, zones: Zones, table: Table) -> DataFrame:
+    """A table's raw CSV under its declared schema."""
+    return read_csv(spark, zones.raw_csv(table), table.schema)
+
+
 def read_processed(spark: SparkSession, zones: Zones, table: Table) -> DataFrame:
     """A stored processed table, checked against its declared columns."""
     stored = spark.read.parquet(zones.path("processed", table.name))

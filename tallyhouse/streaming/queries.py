@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.daily.restore import restore_processed_zone
-from tallyhouse.plans.daily.zones import read_processed
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.zones import read_processed
 from tallyhouse.streaming.customers import ActiveSpells, CustomerHistory
 from tallyhouse.streaming.ingest import CsvIngest, ProcessedTable
 from tallyhouse.streaming.orders import DailyOrderTotals, LatestOrders, OrderFacts

@@ -33,6 +33,11 @@ def extended(schema: StructType, **types: DataType) -> StructType:
     return StructType([*schema.fields, *columns(**types).fields])
 
 
+def as_text(schema: StructType) -> StructType:
+    """The same column names, all holding text."""
+    return columns(**dict.fromkeys(schema.names, STRING))
+
+
 @dataclass(frozen=True)
 class Rule:
     """A test on one column. Rows for which it is not true are rejected under ``reason``."""

@@ -60,16 +60,13 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     staff = [one_of(("Data Engineer", "data engineer")), one_of(("Tech Team", "Tech Team ")), one_of(PHONES), days]
     goods = [ids("P", 14, 0.33), one_of(NAMES), one_of(("Toys", "Bath, Body")), one_of((1, 1, 2, 3, 0, -1, 999))]
     paying = [one_of(("card", "card", "cash")), one_of(("settled", "settled", "FAILED", "failed", "cancelled"))]
+    moving = [*map(one_of, (NAMES[:1], EMAILS[:1], DAYS[:1], PHONES[:1], REGIONS))]
     customer_names = tables.CUSTOMERS.schema.names
     hot_order = dict(zip(tables.ORDERS.schema.names, ("O0", "C0", DAYS[0], "cancelled", "WEB", 30.0, "USD")))
     return {
         "customers": rows(110, customer_names, [ids("C", 60, 0.1), *person]),
         "customer_snapshot": rows(60, customer_names, [ids("C", 70), *person]),
-        "customer_updates": rows(
-            200,
-            tables.CUSTOMER_UPDATES.names,
-            [ids("C", 30, 0.33), *map(one_of, (NAMES[:1], EMAILS[:1], DAYS[:1], PHONES[:1], REGIONS)), moments, moments],
-        ),
+        "customer_updates": rows(200, tables.CUSTOMER_UPDATES.names, [ids("C", 30, 0.33), *moving, moments, moments]),
         "employees": rows(30, tables.EMPLOYEES.schema.names, [ids("E", 25), one_of(NAMES), one_of(EMAILS), *staff]),
         "orders": [hot_order, *rows(350, tables.ORDERS.schema.names, [ids("O", 300), *sale])],
         "order_updates": rows(150, tables.ORDER_UPDATES.names, [ids("O", 320, 0.33), *sale, moments, moments]),
@@ -78,7 +75,9 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
             tables.ORDER_ITEMS.schema.names,
             [ids("I", 5000), ids("O", 310, 0.33), *goods, amounts, one_of((0.0, 0.0, 0.5, -1.0, 50.0))],
         ),
-        "payments": rows(600, tables.PAYMENTS.schema.names, [ids("Y", 900), ids("O", 310, 0.33), days, amounts, *paying]),
+        "payments": rows(
+            600, tables.PAYMENTS.schema.names, [ids("Y", 900), ids("O", 310, 0.33), days, amounts, *paying]
+        ),
         "landing_lines": _landing_lines(chance),
     }
 

@@ -85,4 +85,5 @@ def write_exports(folders: pytest.TempPathFactory, **rows: Iterable[Mapping]) ->
 
 def files_below(folder: str | Path) -> dict[str, int]:
     """Every file below a folder with the time it was last written, to show what a job touched."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}

@@ -14,7 +14,8 @@ from tests.builders import write_exports
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session runs far from UTC, so that any result that depends on its time zone fails."""
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
-    session = local_session(4, settings={"spark.sql.session.timeZone": "America/Lima", "spark.sql.warehouse.dir": warehouse})
+    settings = {"spark.sql.session.timeZone": "America/Lima", "spark.sql.warehouse.dir": warehouse}
+    session = local_session(4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -40,7 +40,11 @@ def test_deliveries_give_one_result_in_any_order_and_when_repeated(spark, tmp_pa
     deliveries = [
         [order("voided", total_amount=0.0, updated_at=late), order("changed", channel=None, updated_at=late)],
         [order("voided", updated_at=early), order("changed", channel="app", updated_at=early), order(None)],
-        [order("new", updated_at=early), order("undated", channel="zzz"), order("new", channel="app", updated_at=early)],
+        [
+            order("new", updated_at=early),
+            order("undated", channel="zzz"),
+            order("new", channel="app", updated_at=early),
+        ],
     ]
     stored = processed(spark, ORDERS, *map(order, ["voided", "changed", "undated", "untouched", None]))
     book = OrderBook.create(stored, str(tmp_path))
@@ -65,7 +69,7 @@ def test_a_stopped_order_merge_leaves_the_previous_table(spark, tmp_path):
 
 
 def test_fact_refresh_touches_only_the_dates_that_orders_leave_or_enter(spark, tmp_path):
-    placed = {"stays": "2025-09-01", "moves": "2025-09-02", "beside": "2025-09-02", "voided": "2025-09-03", "dated": None}
+    placed = dict(stays="2025-09-01", moves="2025-09-02", beside="2025-09-02", voided="2025-09-03", dated=None)
     orders = processed(spark, ORDERS, *(order(key, on=on) for key, on in placed.items()))
     items = processed(spark, ORDER_ITEMS, *(item(f"I-{key}", key) for key in placed))
     customers, path = processed(spark, CUSTOMERS, customer("C1")), tmp_path / "facts"

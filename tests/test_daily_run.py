@@ -1,5 +1,7 @@
 """The daily run from CSV files on disk: results, failures, notices and restarts. All rows are made up."""
 
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,9 @@ from tallyhouse.plans.daily.curated import curate_table
 from tallyhouse.plans.daily.notices import read_notices
 from tallyhouse.plans.daily.processed import process_table
 from tallyhouse.plans.daily.run import TASKS, finished_tasks, run_day, run_report
-from tallyhouse.plans.daily.zones import Zones, read_processed
 from tallyhouse.plans.quality.checks import audit_processed_zone
+from tallyhouse.sources.csv_files import WHOLE_FILE_BYTES, read_csv
+from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.tables import EMPLOYEES, ORDERS, SchemaMismatch
 from tests.builders import day, files_below, moment
 from tests.comparison import assert_rows
@@ -44,6 +47,14 @@ Y2,O1,2025-09-04,30.0,card,settled
 """,
 }
 
+HEADER_CHANGES = {
+    "swapped": ("status,channel", "channel,status"),
+    "missing": (",currency", ""),
+    "extra": (",currency", ",currency,note"),
+    "renamed": ("order_id", "id"),
+    "other case": ("order_id", "ORDER_ID"),
+}
+
 REPORT = [
     ("processed", "customers", 1, None),
     ("processed", "employees", 2, None),
@@ -79,29 +90,33 @@ def test_a_run_stores_all_tables_and_a_second_one_gives_the_same(spark, zones):
     assert Path(zones.curated, "daily_sales_aggregates/order_date=2025-09-01").is_dir()
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_malformed_value_becomes_null_and_only_then_meets_the_rule(spark, zones, multi_line):
-    process_table(spark, "orders", zones, multi_line)
+@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["read whole", "read in pieces"])
+def either_file_size(request, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.zones.read_csv", partial(read_csv, whole_file_bytes=request.param))
+
+
+def test_a_malformed_value_becomes_null_and_only_then_meets_the_rule(spark, zones, either_file_size):
+    process_table(spark, "orders", zones)
     stored = read_processed(spark, zones, ORDERS).select("order_id", "order_date", "total_amount", "currency")
     assert_rows(stored, [("O1", moment("2025-09-01"), 30.0, "USD"), ("O2", None, 5.5, None)])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize(
-    ("declared", "delivered"),
-    [
-        ("status,channel", "channel,status"),
-        (",currency", ""),
-        (",currency", ",currency,note"),
-        ("order_id", "id"),
-        ("order_id", "ORDER_ID"),
-    ],
-    ids=["swapped", "missing", "extra", "renamed", "other case"],
-)
-def test_a_header_with_other_columns_fails_the_task(spark, zones, declared, delivered, multi_line):
-    Path(zones.raw_csv(ORDERS)).write_text(RAW_FILES["orders"].replace(declared, delivered))
-    with pytest.raises(Py4JJavaError, match="CSV header"):
-        process_table(spark, "orders", zones, multi_line)
+@pytest.mark.parametrize("change", HEADER_CHANGES)
+def test_a_header_with_other_columns_fails_the_task(spark, zones, change, either_file_size):
+    Path(zones.raw_csv(ORDERS)).write_text(RAW_FILES["orders"].replace(*HEADER_CHANGES[change]))
+    with pytest.raises(SchemaMismatch, match="CSV header"):
+        process_table(spark, "orders", zones)
+    assert not Path(zones.processed).exists()
+
+
+@pytest.mark.parametrize("changed_part", [0, 1])
+def test_one_changed_header_among_several_files_fails_the_task(spark, zones, changed_part, either_file_size):
+    zones = replace(zones, raw_name="{table}-*.csv")
+    for part in range(2):
+        header_change = HEADER_CHANGES["swapped"] if part == changed_part else ("", "")
+        Path(zones.raw, f"orders-{part}.csv").write_text(RAW_FILES["orders"].replace(*header_change))
+    with pytest.raises((SchemaMismatch, Py4JJavaError), match="CSV header"):
+        process_table(spark, "orders", zones)
 
 
 def test_unknown_names_are_errors(spark, zones):

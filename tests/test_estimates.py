@@ -66,11 +66,13 @@ def test_order_value_quantiles(spark, folder):
     for row in found:
         amounts, size = groups[row[:2]], row.order_count
         for name, quantile in QUANTILES.items():
-            assert row[name] in [value for at, value in enumerate(amounts, 1) if abs(at - quantile * size) <= size / 500 + 1]
+            near = [value for at, value in enumerate(amounts, 1) if abs(at - quantile * size) <= size / 500 + 1]
+            assert row[name] in near
 
 
 def test_frequent_products(spark, folder):
-    lines = dict(exactly(folder, "SELECT product_id, count(*) FROM clean_items WHERE product_id IS NOT NULL GROUP BY 1"))
+    statement = "SELECT product_id, count(*) FROM clean_items WHERE product_id IS NOT NULL GROUP BY 1"
+    lines = dict(exactly(folder, statement))
     assert_frequent_products(queries.approx_frequent_products(spark, folder), lines)
 
 

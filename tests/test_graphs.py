@@ -83,7 +83,8 @@ def test_components_of_long_chains_a_hub_and_a_cycle(spark):
 
 def test_near_texts_among_all_short_strings(spark):
     texts = ["".join(letters) for size in range(1, 5) for letters in product("ab😀", repeat=size)]
-    rows = frame(spark, "id int, text string, region int", [*((at, text, 1) for at, text in enumerate(texts)), (999, "a", 2)])
+    in_one_region = [(at, text, 1) for at, text in enumerate(texts)]
+    rows = frame(spark, "id int, text string, region int", [*in_one_region, (999, "a", 2)])
     expected = [(a, b) for a, b in combinations(range(len(texts)), 2) if is_one_edit(texts[a], texts[b])]
     assert_rows(one_edit_apart(rows, "id", "text", ["region"]), expected)
 

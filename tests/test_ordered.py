@@ -53,7 +53,8 @@ def test_running_sums_in_descending_order(rows, groups):
         return sum(value or 0 for _, _, value in some)
 
     found = ordered.running_sums(rows, ["key"], [F.desc("time")], ["value"]).fillna({"value_total": 0})
-    assert_rows(found, [(*row, total(group[at + 1 :]), total(group)) for group in groups for at, row in enumerate(group)])
+    expected = [(*row, total(group[at + 1 :]), total(group)) for group in groups for at, row in enumerate(group)]
+    assert_rows(found, expected)
 
 
 def test_running_max(rows, groups):

@@ -71,7 +71,8 @@ def test_order_forecast_beats_the_recent_mean(spark, data_dir):
     found = table(queries.daily_order_forecast(spark, folder))
     recent = exactly(folder, "SELECT channel FROM clean_orders WHERE order_date BETWEEN '2025-08-06' AND '2025-09-02'")
     baseline = found.channel.map(recent.channel.value_counts() / 28).fillna(0)
-    assert (found.predicted_orders - found.actual_orders).abs().sum() <= 0.7 * (baseline - found.actual_orders).abs().sum()
+    baseline_error = (baseline - found.actual_orders).abs().sum()
+    assert (found.predicted_orders - found.actual_orders).abs().sum() <= 0.7 * baseline_error
 
 
 def test_recommendations_beat_the_bestsellers(spark, year_of_trade):
@@ -115,7 +116,10 @@ def test_categories_are_mostly_right(spark, year_of_trade):
     ],
 )
 def test_a_product_never_learns_from_its_own_category(spark, exports, products):
-    items = [item(f"I{at}", "O1", f"P{at}", product_name=name, category=known) for at, (name, known, _) in enumerate(products)]
+    items = [
+        item(f"I{at}", "O1", f"P{at}", product_name=name, category=known)
+        for at, (name, known, _) in enumerate(products)
+    ]
     assert_rows(queries.product_category_prediction(spark, exports(order_items=items)).drop("product_id"), products)
 
 
@@ -163,7 +167,8 @@ FIXED_PARTS = {
         "predicted_spend",
         "predicted_spend BETWEEN 0 AND 1e300",
         """SELECT customer_id,
-                  coalesce(sum(total_amount) FILTER (order_date BETWEEN '2025-07-03' AND '2025-09-30'), 0) AS actual_spend
+                  coalesce(sum(total_amount) FILTER (order_date BETWEEN '2025-07-03' AND '2025-09-30'), 0)
+                      AS actual_spend
            FROM dated_orders GROUP BY 1 HAVING min(order_date) <= '2025-07-02'""",
     ),
     "customer_segments": (
@@ -200,10 +205,11 @@ def test_odd_rows_get_a_valid_prediction_and_the_true_outcome(spark, awkward_exp
     assert_matches_sql(found.drop(predicted), with_cleaned_tables(statement), awkward_exports)
 
 
-@pytest.mark.parametrize("amounts", [[10.0], [10.0, float("inf"), float("nan"), 1e308, 1e308]], ids=["one", "unbounded"])
+@pytest.mark.parametrize("amounts", [[10.0], [10.0, np.inf, np.nan, 1e308, 1e308]], ids=["one", "unbounded"])
 @pytest.mark.parametrize("name", list(FIXED_PARTS)[:4])
 def test_hardly_any_data_still_gives_valid_predictions(spark, exports, name, amounts):
-    placed = [(f"C{min(at, 3)}", on, amount) for at, amount in enumerate(amounts) for on in ("2025-03-01", "2025-07-01")]
+    days = ("2025-03-01", "2025-07-01")
+    placed = [(f"C{min(at, 3)}", on, amount) for at, amount in enumerate(amounts) for on in days]
     orders = [order(f"O{at}", buyer, on, total_amount=amount) for at, (buyer, on, amount) in enumerate(placed)]
     payments = [payment(f"Y{at}", f"O{at}", on[:-1] + str(1 + at % 5)) for at, (_, on, _) in enumerate(placed)]
     found = getattr(queries, name)(spark, exports(orders=orders, payments=payments))

@@ -35,13 +35,26 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, rows):
     assert_rows(read_csv(spark, path, schema), rows)
 
 
+@pytest.mark.parametrize(("last_value", "is_split"), [("end", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_in_it_spans_lines(spark, tmp_path, configure, last_value, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    large, small = [*((f'say "{number}", ', number) for number in range(200)), (last_value, 200)], [("a\nb", -1)]
+    for name, rows in {"large.csv": large, "small.csv": small}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([KEYED.names, *rows])
+    found = read_csv(spark, str(tmp_path), KEYED, whole_file_bytes=1000)
+    assert_rows(found, large + small)
+    assert (found.where("value >= 0").select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 @few_examples
 @given(st.lists(st.lists(st.text(TRICKY, max_size=4), min_size=1, max_size=5), min_size=40))
 def test_fields_split_as_the_standard_library_writes_them(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     lines = frame(spark, "line string", zip(text.getvalue().splitlines()))
-    assert_rows(lines.select(split_fields(F.col("line"))), [([field or None for field in fields],) for fields in records])
+    expected = [([field or None for field in fields],) for fields in records]
+    assert_rows(lines.select(split_fields(F.col("line"))), expected)
 
 
 def test_a_very_long_quoted_field_is_split_whole(spark):
@@ -125,7 +138,8 @@ def test_reconcile_writes_only_differences(spark, tmp_path):
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path, configure, many_partitions):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
-    contents = {"orders/2025-10-01/a+b 1%.csv": [f"line {n}" if n % 9 else "" for n in range(300)], "payments/b.csv": ["x"]}
+    long_file = [f"line {n}" if n % 9 else "" for n in range(300)]
+    contents = {"orders/2025-10-01/a+b 1%.csv": long_file, "payments/b.csv": ["x"]}
     area = tmp_path / "landing area"
     for name, texts in contents.items():
         (area / name).parent.mkdir(parents=True)

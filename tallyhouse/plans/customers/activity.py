@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_day, week_start
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.rules import ACTIVE_DAYS, all_known
+from tallyhouse.operators.calendar import every_day
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
@@ -74,13 +75,10 @@ def active_customers_by_day(
     turns = F.create_map(start, "spell_start", F.lit("lapsed"), F.date_add("spell_end", active_days + 1))
     # An order on the very day that the customer would lapse leaves no inactive day in between.
     events = active_spells(order_days(orders), active_days + 1).select(F.explode(turns).alias("event", "day"))
-    calendar = orders.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day")
-    )
     kinds = ("new_customers", "reactivated", "lapsed")
     per_day = (
         events.where(F.col("day") <= last_day)
-        .unionByName(calendar, allowMissingColumns=True)
+        .unionByName(every_day(orders.sparkSession, first_day, last_day), allowMissingColumns=True)
         .groupBy(F.greatest("day", F.lit(first_day - timedelta(1))).alias("status_date"))
         .agg(*(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds))
     )

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE, SNAPSHOT_DATE
+from tallyhouse.operators.cleaning import clean
 from tallyhouse.plans.history.dimension import customer_versions, dimension_table, distinct_saves, merge_snapshot
+from tallyhouse.plans.history.drift import count_snapshot_changes
 from tallyhouse.plans.history.regions import count_region_moves, with_region_at_order
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import store_table
@@ -30,6 +32,12 @@ def customer_scd2_merge(
     return dimension.read()
 
 
+def customer_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers the next full snapshot adds, lacks or changes, column by column."""
+    exports = Exports(spark, folder)
+    return count_snapshot_changes(exports.customers(), clean(exports.customer_snapshot(), CUSTOMERS))
+
+
 def orders_with_historic_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with the region that its customer had on the order date."""
     exports = Exports(spark, folder)

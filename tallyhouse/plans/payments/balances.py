@@ -6,15 +6,22 @@ one row per calendar day for an order or a customer.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.functions.money import cents, sum_in_cents, sum_or_zero
 
 # The age bands of the receivables report: the first and last day of each, None for no limit.
 AGE_BANDS = {"due_0_2": (0, 2), "due_3_30": (3, 30), "due_31_90": (31, 90), "due_over_90": (91, None)}
 
+# The days after an order at which the collection curve is read.
+COLLECTION_DAYS = (0, 2, 7, 30, 90)
+
+
+def _is_owed() -> Column:
+    return ~F.col("status").eqNullSafe("cancelled")
+
 
 def _payments_per_day(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id", utc_day("payment_date").alias("paid_on")).agg(
@@ -54,7 +61,7 @@ def age_receivables(orders: DataFrame, payments: DataFrame, run_date: date) -> D
     paid = payments.where(utc_day("payment_date") <= run_date).groupBy("order_id").agg(F.sum("amount").alias("paid"))
     age = F.datediff(F.lit(run_date), utc_day("order_date"))
     open_orders = (
-        orders.where((age >= 0) & ~F.col("status").eqNullSafe("cancelled"))
+        orders.where((age >= 0) & _is_owed())
         .join(paid, "order_id", "left")
         .withColumn("balance", cents(F.col("total_amount") - F.zeroifnull("paid")))
         .where(F.col("balance") > 0)
@@ -81,3 +88,32 @@ def account_ledger(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
     balance = F.sum(F.col("charged") - F.col("paid")).over(Window.partitionBy("customer_id").orderBy("entry_date"))
     return days.withColumns({"charged": cents("charged"), "paid": cents("paid"), "balance": cents(balance)})
+
+
+def collection_curve(orders: DataFrame, payments: DataFrame, run_date: date) -> DataFrame:
+    """Per order month, the share of the amounts due that had been paid by each of the ``COLLECTION_DAYS``.
+
+    An order counts at a point only if it was that old on ``run_date``, so recent months do not look worse
+    than they are. Cancelled orders are left out, and no order collects more than its total.
+    """
+    age, delay = (F.datediff(day, utc_day("order_date")) for day in (F.lit(run_date), "paid_on"))
+    points = [
+        F.struct(F.lit(days).alias("days_after"), sum_or_zero(F.when(delay <= days, F.col("paid"))).alias("paid"))
+        for days in COLLECTION_DAYS
+    ]
+    collected = F.greatest(F.least("paid", "total_amount"), F.lit(0.0))
+    return (
+        orders.where(_is_owed())
+        .join(_payments_per_day(payments), "order_id", "left")
+        .groupBy("order_id", "order_date", "total_amount")
+        .agg(F.array(*points).alias("points"))
+        .select("order_date", "total_amount", F.inline("points"))
+        .where(age >= F.col("days_after"))
+        .groupBy(month_start(utc_day("order_date")).alias("order_month"), "days_after")
+        .agg(
+            F.count("*").alias("order_count"),
+            sum_in_cents("total_amount").alias("due"),
+            sum_in_cents(collected).alias("collected"),
+        )
+        .withColumn("collected_share", F.try_divide("collected", "due"))
+    )

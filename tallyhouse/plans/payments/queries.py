@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.payments.anomalies import score_payment_behaviour
 from tallyhouse.plans.payments.attempts import delay_by_segment, failure_recovery, repeated_charges
-from tallyhouse.plans.payments.balances import account_ledger, age_receivables, reconcile_orders
+from tallyhouse.plans.payments.balances import account_ledger, age_receivables, collection_curve, reconcile_orders
 from tallyhouse.sources.exports import Exports
 
 
@@ -29,6 +29,12 @@ def customer_account_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return account_ledger(exports.orders(), exports.payments())
 
 
+def cash_collection_curve(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How much of each month's orders had been paid after 0, 2, 7, 30 and 90 days."""
+    exports = Exports(spark, folder)
+    return collection_curve(exports.orders(), exports.payments(), run_date)
+
+
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that repeat an earlier one within a day."""
     return repeated_charges(Exports(spark, folder).payments())

@@ -1 +1 @@
-"""Products: what is bought together, and how quantity responds to price."""
+"""Products: what is bought together, what comes back, and what prices do."""

@@ -1,9 +1,10 @@
-"""How the quantity on a line responds to the product's price."""
+"""Prices as the order lines show them: how they moved, and how quantity responds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import all_known, is_positive
+from tallyhouse.operators.top import first_rows
 
 # Slopes smaller than this are floating-point noise and are reported as 0.
 _NOISE = 1e-9
@@ -32,3 +33,28 @@ def price_elasticity(items: DataFrame) -> DataFrame:
         F.count("*").alias("products"),
         F.when(F.bool_or("price_moved"), F.when(F.abs(slope) < _NOISE, 0.0).otherwise(slope)).alias("elasticity"),
     )
+
+
+def price_history(facts: DataFrame) -> DataFrame:
+    """A type 2 price list, recovered from the facts because the source exports no product table.
+
+    A day's price is the positive one on most of the product's lines that day, the lowest if they tie. It
+    holds from ``effective_from`` until ``effective_to``, the next day of sale that had another price.
+    """
+    product_day = ["product_id", "order_date"]
+    offers = facts.where(all_known(*product_day) & is_positive("price_per_unit"))
+    prices = first_rows(
+        offers.groupBy(*product_day, "price_per_unit").count(), product_day, [F.desc("count"), "price_per_unit"]
+    )
+    days = Window.partitionBy("product_id").orderBy("order_date")
+    return (
+        prices.withColumn("is_unchanged", F.lag("price_per_unit").over(days).eqNullSafe(F.col("price_per_unit")))
+        .where(~F.col("is_unchanged"))
+        .select(
+            "product_id",
+            "price_per_unit",
+            F.col("order_date").alias("effective_from"),
+            F.lead("order_date").over(days).alias("effective_to"),
+        )
+        .withColumn("is_current", F.isnull("effective_to"))
+    )

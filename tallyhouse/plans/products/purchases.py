@@ -1,13 +1,17 @@
-"""The order facts reduced to who bought what."""
+"""The order facts of a folder of exports, whole or reduced to who bought what."""
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.daily.facts import orders_with_customers
+from tallyhouse.plans.daily.facts import build_order_facts, orders_with_customers
 from tallyhouse.sources.exports import Exports
 from tallyhouse.tables import ORDER_ITEMS
 
 
+def read_facts(exports: Exports) -> DataFrame:
+    return build_order_facts(exports.order_items(), exports.orders(), exports.customers())
+
+
 def read_purchases(exports: Exports) -> DataFrame:
     """The date, order, customer and product of each fact. The lines' names and prices are never read."""
     orders = orders_with_customers(exports.orders(), exports.customers())

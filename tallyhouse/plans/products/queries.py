@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.products.bought_together import bundle_candidates, centrality, pair_affinity
-from tallyhouse.plans.products.pricing import price_elasticity
-from tallyhouse.plans.products.purchases import read_purchases
+from tallyhouse.plans.products.pricing import price_elasticity, price_history
+from tallyhouse.plans.products.purchases import read_facts, read_purchases
+from tallyhouse.plans.products.returns import return_rates
 from tallyhouse.sources.exports import Exports
+from tallyhouse.tables import ORDER_ITEMS
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +28,14 @@ def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
 def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """How quantity responds to a product's own price, per category."""
     return price_elasticity(Exports(spark, folder).order_items())
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's prices with the days on which they held, recovered from the order lines."""
+    return price_history(read_facts(Exports(spark, folder)))
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the orders that hold each product are returned."""
+    exports = Exports(spark, folder)
+    return return_rates(exports.cleaned(ORDER_ITEMS, through="product_id"), exports.orders())

@@ -1,18 +1,22 @@
 """The quality reports over a folder of exports."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.defaults import RUN_DATE, YEAR_START
 from tallyhouse.plans.daily.restore import restore_processed_zone
+from tallyhouse.plans.quality.bridge import bridge_raw_to_curated_sales
 from tallyhouse.plans.quality.checks import audit_processed_zone, count_violations, profile_columns
 from tallyhouse.plans.quality.consistency import find_orphans, find_total_mismatches
 from tallyhouse.plans.quality.rejects import key_conflicts, rejected_rows
 from tallyhouse.plans.quality.review import amount_outliers, audit_sample
+from tallyhouse.plans.quality.volume import check_daily_volume
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import store_table
-from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
+from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, TABLES, Table
 from tallyhouse.workspace import scratch_folder
 
 
@@ -68,3 +72,18 @@ def order_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def order_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable one-percent sample of every month and channel, with weights."""
     return audit_sample(Exports(spark, folder).orders())
+
+
+def sales_control_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's raw order amounts, reconciled step by step with the curated daily sales."""
+    exports = Exports(spark, folder)
+    return bridge_raw_to_curated_sales(exports.raw(ORDERS), exports.customers(), exports.payments())
+
+
+def daily_volume_check(
+    spark: SparkSession, folder: str, first_day: date = YEAR_START, last_day: date = RUN_DATE
+) -> DataFrame:
+    """Each day's number of raw orders and payments against the usual, to find lost or doubled days."""
+    exports = Exports(spark, folder)
+    checks = (check_daily_volume(exports.raw(table), table, first_day, last_day) for table in (ORDERS, PAYMENTS))
+    return reduce(DataFrame.unionByName, checks)

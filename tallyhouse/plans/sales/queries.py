@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE, YEAR_START
-from tallyhouse.plans.daily.facts import build_order_facts
 from tallyhouse.plans.daily.queries import order_facts
+from tallyhouse.plans.products.purchases import read_facts
 from tallyhouse.plans.sales import estimates
 from tallyhouse.plans.sales.leaders import revenue_per_customer, top_customers, top_products
 from tallyhouse.plans.sales.totals import month_by_category, subtotals
@@ -17,10 +17,6 @@ from tallyhouse.tables import ORDER_ITEMS
 from tallyhouse.workspace import scratch_folder
 
 
-def _facts(exports: Exports) -> DataFrame:
-    return build_order_facts(exports.order_items(), exports.orders(), exports.customers())
-
-
 def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """The three customers with the highest net revenue in each region, ties included."""
     exports = Exports(spark, folder)
@@ -29,7 +25,7 @@ def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest net revenue in each category, ties included."""
-    return top_products(_facts(Exports(spark, folder)))
+    return top_products(read_facts(Exports(spark, folder)))
 
 
 def month_category_report(spark: SparkSession, folder: str, month: date = RUN_DATE) -> DataFrame:
@@ -53,7 +49,7 @@ def rolling_sales_trend(
 
 def category_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly net revenue, share and growth."""
-    return category_growth(_facts(Exports(spark, folder)))
+    return category_growth(read_facts(Exports(spark, folder)))
 
 
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:

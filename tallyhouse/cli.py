@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.corrections.outbox import queue_alerts
+from tallyhouse.plans.corrections.refresh import apply_order_updates
 from tallyhouse.plans.daily.alerts import ALERT_TABLE, write_payment_alerts
 from tallyhouse.plans.daily.curated import CURATED_TABLES, curate_table
 from tallyhouse.plans.daily.processed import process_table
 from tallyhouse.plans.daily.run import TASKS, run_day, run_report
 from tallyhouse.plans.deliveries.loads import check_landing_area
+from tallyhouse.plans.history.dimension import dimension_table, merge_snapshot
 from tallyhouse.plans.quality.checks import audit_processed_zone
 from tallyhouse.session import build_session
+from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.parquet import overwrite_table
-from tallyhouse.sources.zones import ZONE_NAMES, Zones
-from tallyhouse.tables import TABLES
+from tallyhouse.sources.zones import ZONE_NAMES, Zones, read_raw
+from tallyhouse.streaming.watch import STREAM_JOBS, run_stream
+from tallyhouse.tables import CUSTOMERS, ORDER_UPDATES, TABLES
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -29,6 +33,11 @@ def _zones(args: Arguments) -> Zones:
     return replace(Zones.under(args.root), raw_name=args.raw_name, **moved)
 
 
+def _named_date(text: str) -> tuple[str, date]:
+    name, _, day = text.partition("=")
+    return name, date.fromisoformat(day)
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the whole daily job and report what was stored."""
     zones = _zones(args)
@@ -56,6 +65,23 @@ def _queue_alerts(spark: SparkSession, args: Arguments) -> None:
     queue_alerts(spark, _zones(args), args.run_date)
 
 
+def _merge_customers(spark: SparkSession, args: Arguments) -> None:
+    """Merge the raw customer export into the type 2 customer dimension, as of the run date."""
+    zones = _zones(args)
+    dimension = dimension_table(spark, zones.path("curated", "customer_dimension"))
+    merge_snapshot(dimension, read_raw(spark, zones, CUSTOMERS), args.run_date)
+
+
+def _apply_updates(spark: SparkSession, args: Arguments) -> None:
+    """Merge a delivery of order updates, and rewrite only the dates of the order facts that it affects."""
+    apply_order_updates(spark, _zones(args), read_csv(spark, args.updates, ORDER_UPDATES), args.book)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a streaming job on the CSV files of a landing area."""
+    return run_stream(spark, args.job, args.landing, _zones(args), args.every)
+
+
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check the stored processed tables."""
     return audit_processed_zone(spark, _zones(args))
@@ -68,7 +94,7 @@ def _check_landing(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a ready-made query over a folder of exports, and store or preview its result."""
-    result = QUERIES[args.name](spark, args.exports)
+    result = QUERIES[args.name](spark, args.exports, **dict(args.date))
     if args.output:
         overwrite_table(result, args.output)
         return None
@@ -84,6 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     zoned.add_argument("--raw-name", default=Zones.raw_name, help="how raw files are named (default: %(default)s)")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    delivered = argparse.ArgumentParser(add_help=False)
+    delivered.add_argument("--landing", required=True, help="the folder that files are delivered to")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail order analytics on Spark.")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
@@ -101,13 +129,22 @@ def build_parser() -> argparse.ArgumentParser:
     add("curate", _curate, zoned, dated).add_argument("table", choices=CURATED_TABLES)
     add("alerts", _alerts, zoned)
     add("queue-alerts", _queue_alerts, zoned, dated)
+    add("merge-customers", _merge_customers, zoned, dated)
+    updates = add("apply-updates", _apply_updates, zoned)
+    updates.add_argument("--updates", required=True, help="the delivered CSV file or folder")
+    updates.add_argument("--book", required=True, help="the folder of the corrected orders; a new one per full run")
+    stream = add("stream", _stream, zoned, delivered)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or the like')
     add("audit", _audit, zoned)
-    landing = add("check-landing", _check_landing)
-    landing.add_argument("--landing", required=True, help="the folder that files are delivered to")
+    landing = add("check-landing", _check_landing, delivered)
     landing.add_argument("--output", required=True, help="the folder for the resulting tables")
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=f"one of: {', '.join(QUERIES)}")
-    query.add_argument("--exports", required=True, help="the folder of exported Parquet tables")
+    query.add_argument("--exports", required=True, help="a folder of Parquet exports, or the root of the zones")
+    query.add_argument(
+        "--date", type=_named_date, action="append", default=[], metavar="NAME=DAY", help="such as run_date=2025-09-30"
+    )
     query.add_argument("--output", help="overwrite this Parquet table with the result")
     return parser
 

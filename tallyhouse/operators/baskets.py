@@ -1,7 +1,7 @@
 """Which items share baskets.
 
-Only a basket of bounded size is ever expanded into pairs in one place. A bulk order would make a
-quadratic number of them, so large baskets get two protections, neither of which changes any count:
+Only a basket of bounded size is ever held as an array or expanded into pairs in one place. A bulk order
+would make a quadratic number of them, so large baskets get two protections, neither of which changes any count:
 
 * An item is left out of the pairing of its own largest baskets, which are accounted for afterwards by
   lookups. This is the prefix filter of set similarity joins (Chaudhuri et al., 2006). A basket that is the
@@ -24,77 +24,81 @@ _MOST_LEFT_OUT = 4
 
 
 class Baskets:
-    """The distinct items of each basket, stored once as ``members`` (basket, item, size of the basket)."""
+    """The distinct items of each basket, stored once.
+
+    A basket of up to ``tile_size`` lines is one row with its ``items``. A larger one is one row per item.
+    """
 
     def __init__(self, lines: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE):
-        members = lines.where(all_known(basket, item)).select(basket, item).toDF("basket", "item").distinct()
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.members = materialize(skew_join(members, sizes, ["basket"]), "baskets")
-        self.count, largest = self.members.agg(F.count_distinct("basket"), F.max("size")).first()
+        lines = materialize(lines.where(all_known(basket, item)).select(basket, item).toDF("basket", "item"), "lines")
+        oversized = materialize(lines.groupBy("basket").count().where(F.col("count") > tile_size), "oversized-baskets")
         self._tile_size = tile_size
-        self._has_large = (largest or 0) > tile_size
-
-    def item_counts(self) -> DataFrame:
-        """Each ``item`` with the number of its ``baskets``."""
-        return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
+        self._large = None
+        if not oversized.isEmpty():
+            members = skew_join(lines, oversized, ["basket"], "semi").distinct()
+            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+            self._large = materialize(skew_join(members, sizes, ["basket"]), "large-baskets")
+            lines = skew_join(lines, oversized, ["basket"], "anti")
+        self._small = materialize(lines.groupBy("basket").agg(F.collect_set("item").alias("items")), "small-baskets")
+        self.count = self._small.select("basket").union(oversized.select("basket")).count()
+
+    def members(self) -> DataFrame:
+        """One row per ``basket`` and ``item``, with the ``size`` of the basket."""
+        small = self._small.select("basket", F.explode("items").alias("item"), F.size("items").alias("size"))
+        return small if self._large is None else small.unionByName(self._large)
+
+    def item_counts(self, min_baskets: int = 1) -> DataFrame:
+        """Each ``item`` with the number of its ``baskets``, if that is at least ``min_baskets``."""
+        counts = self.members().groupBy("item").agg(F.count("*").alias("baskets"))
+        return counts.where(F.col("baskets") >= min_baskets)
+
+    def without_rare_items(self, min_baskets: int) -> "Baskets":
+        common = skew_join(self.members(), self.item_counts(min_baskets), ["item"], "semi")
+        return Baskets(common, "basket", "item", self._tile_size)
 
     def pair_counts(self, min_baskets: int) -> DataFrame:
         """The pairs ``item`` < ``other`` that are ``together`` in at least ``min_baskets`` baskets."""
-        common = self.item_counts().where(F.col("baskets") >= min_baskets)
-        small, large = self._by_size(skew_join(self.members, common, ["item"], "semi"))
-        meetings = self._meetings_in_place(small)
-        spared = min(min_baskets - 1, _MOST_LEFT_OUT) if self._has_large else 0
-        if self._has_large:
-            left_out, paired = self._leave_out_largest(large, spared)
-            meetings = meetings.unionByName(self._meetings_by_tile(paired, paired))
-        pairs = (
-            meetings.where(F.col("item") < F.col("other"))
-            .groupBy("item", "other")
-            .agg(F.count("*").alias("together"))
-            .where(F.col("together") >= min_baskets - spared)
-        )
-        if spared:
-            pairs = self._add_left_out(materialize(pairs, "candidate-pairs"), left_out, large)
+        meetings = self._meetings_in_small()
+        if self._large is None:
+            return _count_pairs(meetings, min_baskets)
+        spared = min(min_baskets - 1, _MOST_LEFT_OUT)
+        left_out, paired = self._leave_out_largest(spared)
+        candidates = _count_pairs(meetings.unionByName(self._meetings_by_tile(paired, paired)), min_baskets - spared)
+        pairs = self._add_left_out(materialize(candidates, "candidate-pairs"), left_out)
         return pairs.where(F.col("together") >= min_baskets)
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with the number of different items it shares one with."""
-        small, large = self._by_size(self.members)
-        met = self._meetings_in_place(small)
-        if not self._has_large:
+        met = self._meetings_in_small()
+        if self._large is None:
             return met.groupBy("item").agg(F.count_distinct("other").alias("neighbours"))
-        largest, paired = self._leave_out_largest(large, 1)
-        met = met.unionByName(self._meetings_by_tile(paired, large)).distinct()
+        largest, paired = self._leave_out_largest(1)
+        met = met.unionByName(self._meetings_by_tile(paired, self._large)).distinct()
         elsewhere = skew_join(
-            skew_join(met, largest, ["item"], "left"), _as_others(large), ["basket", "other"], "anti"
+            skew_join(met, largest, ["item"], "left"), _as_others(self._large), ["basket", "other"], "anti"
         ).select("item", F.lit(1).alias("neighbours"))
-        in_largest = largest.select("item", (F.col("size") - 1).alias("neighbours"))
+        in_largest = largest.where(F.col("size") > 1).select("item", (F.col("size") - 1).alias("neighbours"))
         return elsewhere.unionByName(in_largest).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
-    def _by_size(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-        size = F.col("size")
-        return members.where(size.between(2, self._tile_size)), members.where(size > self._tile_size)
+    def _leave_out_largest(self, count: int) -> tuple[DataFrame, DataFrame]:
+        """Split the memberships of large baskets into each item's ``count`` largest baskets and the rest."""
+        left_out = materialize(first_rows(self._large, ["item"], [F.desc("size"), "basket"], count), "left-out")
+        return left_out, self._large.join(left_out, ["basket", "item"], "anti")
 
-    @staticmethod
-    def _leave_out_largest(large: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-        """Split memberships into each item's ``count`` largest baskets and the rest."""
-        left_out = first_rows(large, ["item"], [F.desc("size"), "basket"], count)
-        return left_out, large.join(left_out, ["basket", "item"], "anti")
-
-    @staticmethod
-    def _add_left_out(pairs: DataFrame, left_out: DataFrame, large: DataFrame) -> DataFrame:
+    def _add_left_out(self, pairs: DataFrame, left_out: DataFrame) -> DataFrame:
         """Add the baskets that hold both items of a pair although one of them was left out of the pairing."""
         both_ways = pairs.select("item", "other").union(pairs.select("other", "item"))
-        found = skew_join(skew_join(both_ways, left_out, ["item"]), _as_others(large), ["basket", "other"], "semi")
-        missed = found.groupBy(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")).agg(
-            F.count_distinct("basket").alias("together")
+        asked = skew_join(both_ways, left_out, ["item"])
+        missed = (
+            skew_join(asked, _as_others(self._large), ["basket", "other"], "semi")
+            .groupBy(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
+            .agg(F.count_distinct("basket").alias("missed"))
         )
-        return pairs.unionByName(missed).groupBy("item", "other").agg(F.sum("together").alias("together"))
+        together = F.col("together") + F.zeroifnull("missed")
+        return pairs.join(missed, ["item", "other"], "left").select("item", "other", together.alias("together"))
 
-    @staticmethod
-    def _meetings_in_place(small: DataFrame) -> DataFrame:
-        contents = small.groupBy("basket").agg(F.collect_list("item").alias("items"))
-        return _each_with_each(contents.withColumn("others", F.col("items")))
+    def _meetings_in_small(self) -> DataFrame:
+        return _each_with_each(self._small.withColumn("others", F.col("items")))
 
     def _meetings_by_tile(self, members: DataFrame, partners: DataFrame) -> DataFrame:
         def tiles(rows: DataFrame) -> DataFrame:
@@ -114,3 +118,8 @@ def _as_others(members: DataFrame) -> DataFrame:
 def _each_with_each(lists: DataFrame) -> DataFrame:
     items = lists.select(F.explode("items").alias("item"), "others")
     return items.select("item", F.explode("others").alias("other")).where(F.col("item") != F.col("other"))
+
+
+def _count_pairs(meetings: DataFrame, at_least: int) -> DataFrame:
+    pairs = meetings.where(F.col("item") < F.col("other")).groupBy("item", "other").agg(F.count("*").alias("together"))
+    return pairs.where(F.col("together") >= at_least)

@@ -1,20 +1,15 @@
 """From raw rows to processed rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight_utc
-from tallyhouse.operators.top import column_order, first_rows
+from tallyhouse.operators.top import column_order, first_rows, hashed
 from tallyhouse.tables import Table
 
 
 def survivors(raw: DataFrame, table: Table) -> DataFrame:
-    """One whole row per id: the one that sorts first, so the choice is the same on every run.
-
-    Spark's sorter compares eight bytes of the first key before it looks at whole rows. Ids all begin alike,
-    so their hash goes first.
-    """
-    return first_rows(raw, [F.xxhash64(table.key), table.key], column_order(raw.columns))
+    """One whole row per id: the one that sorts first, so the choice is the same on every run."""
+    return first_rows(raw, hashed(table.key), column_order(raw.columns))
 
 
 def dates_as_timestamps(rows: DataFrame, table: Table) -> DataFrame:

@@ -20,8 +20,9 @@ _SET = ["stem", "last"]
 
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every set of two or more ``items`` found in at least ``min_baskets`` ``baskets``, whatever its size."""
+    baskets = baskets.without_rare_items(min_baskets)
     level = materialize(_frequent_pairs(baskets, min_baskets), "frequent-sets")
-    holders = baskets.members.select("basket", F.array("item").alias("stem"))
+    holders = baskets.members().select("basket", F.array("item").alias("stem"))
     holders = _holders_of(level, holders, baskets)
     levels = [level]
     while not (candidates := materialize(_candidates(level, levels[0]), "candidate-sets")).isEmpty():
@@ -56,5 +57,5 @@ def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _holders_of(sets: DataFrame, stem_holders: DataFrame, baskets: Baskets) -> DataFrame:
     """One row per set and basket that holds it, given the baskets that hold each stem."""
-    contents = baskets.members.select("basket", F.col("item").alias("last"))
+    contents = baskets.members().select("basket", F.col("item").alias("last"))
     return skew_join(skew_join(stem_holders, sets.select(*_SET), ["stem"]), contents, ["basket", "last"], "semi")

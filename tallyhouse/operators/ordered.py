@@ -121,12 +121,13 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     )
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | int = 1) -> DataFrame:
     """One row per group and distinct value, from which exact ranks and quantiles follow.
 
-    ``rows`` have that value, ``rows_before`` have a smaller one, and ``rows_total`` are in the group.
+    ``rows`` have that value, ``rows_before`` have a smaller one, and ``rows_total`` are in the group. Each
+    input row counts as ``weight`` rows.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
+    counts = rows.groupBy(*keys, value).agg(F.sum(F.lit(weight)).alias("rows"))
     return running_sums(counts, keys, [value], ["rows"])
 
 
@@ -136,16 +137,16 @@ def percentile_of(value: str, percent: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def with_standings(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> DataFrame:
+def with_standings(rows: DataFrame, key: str, measures: Mapping[str, Column], weight: Column | int = 1) -> DataFrame:
     """Under each name of ``measures`` add the number of rows that are strictly lower on it; add the ``population``.
 
-    ``key`` identifies the rows and no measure may be null. The rows are stored first, because a
-    floating-point sum that was computed twice might not match itself.
+    ``key`` identifies the rows, each counts as ``weight`` rows, and no measure may be null. The rows are stored
+    first, because a floating-point sum that was computed twice might not match itself.
     """
     rows = materialize(rows, "measures")
     numbers = F.array(*(measure.cast("double") for measure in measures.values()))
-    values = rows.select(key, F.posexplode(numbers).alias("measure", "value"))
-    placed = skew_join(values, distribution(values, ["measure"], "value"), ["measure", "value"])
+    values = rows.select(key, F.lit(weight).alias("weight"), F.posexplode(numbers).alias("measure", "value"))
+    placed = skew_join(values, distribution(values, ["measure"], "value", F.col("weight")), ["measure", "value"])
     standings = placed.groupBy(key).agg(
         *(F.max(F.when(F.col("measure") == at, F.col("rows_before"))).alias(name) for at, name in enumerate(measures)),
         F.max("rows_total").alias("population"),

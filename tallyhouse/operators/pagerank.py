@@ -1,11 +1,17 @@
 """Weighted PageRank of items, where the weight of two items is the number of baskets they share.
 
 The item-to-item links are never built. What an item receives from its neighbours is the sum, over its
-baskets, of what all their members send, less what it sent itself. A step is therefore linear in the
+baskets, of what all their members send, less what it sent itself. A pass is therefore linear in the
 number of memberships, even for a basket that holds the whole catalogue.
+
+Links go both ways, so the equations are symmetric once each is divided by its item's weight. Conjugate
+gradients then solve them in far fewer passes than repeating the PageRank step would. The form used here
+needs one aggregate per pass (Chronopoulos and Gear, 1989).
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
@@ -14,42 +20,60 @@ from tallyhouse.workspace import materialize
 
 
 def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The ``score`` of each ``item`` that shares a basket, each proven within ``tolerance`` of the exact one."""
-    members = baskets.members.where(F.col("size") > 1)
+    """The ``score`` of each ``item`` that shares a basket, each proven within ``tolerance`` of the exact one.
+
+    Between passes, ``residual`` is what one PageRank step would add to a score, ``direction`` is the way
+    the score last moved, and ``effect`` is what moving that way takes off the residual.
+    """
+    members = baskets.members().where(F.col("size") > 1)
     weights = materialize(members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight")), "link-weights")
     items, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
     if not items:
         return weights.select("item", F.lit(0.0).alias("score"))
 
+    weight, score, residual, direction, effect = map(F.col, ("weight", "score", "residual", "direction", "effect"))
     restart = (1 - damping) / items
-    scores = weights.withColumn("score", restart + damping * F.col("weight") / total_weight)
+    passed_on = damping * F.col("received")
+    state = weights.withColumns({"score": weight / total_weight, "direction": F.lit(0.0), "effect": F.lit(0.0)})
+    state = state.withColumn("residual", restart - (1 - damping) * score)
+    previous_norm, step = math.inf, 1.0
     while True:
-        scores = materialize(_step(members, scores, restart, damping), "page-ranks")
-        if _error_bound(scores, restart, damping) <= tolerance / (1 + tolerance):
-            return scores.select("item", "score")
+        state = materialize(_send_residuals(members, state), "page-ranks")
+        norm, curvature, error = state.agg(
+            F.sum(residual * residual / weight),
+            F.sum(residual * (residual - passed_on) / weight),
+            _error_bound(score + residual, passed_on, restart, damping),
+        ).first()
+        if error <= tolerance / (1 + tolerance):
+            return state.select("item", (score + residual).alias("score"))
+        momentum, previous_norm = norm / previous_norm, norm
+        step = norm / (curvature - momentum * norm / step)
+        state = state.withColumns(
+            {"direction": residual + momentum * direction, "effect": residual - passed_on + momentum * effect}
+        )
+        state = state.withColumns({"score": score + step * direction, "residual": residual - step * effect})
 
 
-def _step(members: DataFrame, scores: DataFrame, restart: float, damping: float) -> DataFrame:
-    sent = skew_join(members, scores.select("item", (F.col("score") / F.col("weight")).alias("sent")), ["item"])
+def _send_residuals(members: DataFrame, state: DataFrame) -> DataFrame:
+    """Set what each item has ``received`` when all divide their residuals among their links."""
+    per_link = F.col("residual") / F.col("weight")
+    sent = skew_join(members, state.select("item", per_link.alias("sent")), ["item"])
     pooled = sent.groupBy("basket").agg(F.sum("sent").alias("pool"))
-    received = (
+    drawn = (
         skew_join(members, pooled, ["basket"])
         .groupBy("item")
         .agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
     )
-    new_score = restart + damping * (F.col("pools") - F.col("baskets") * F.col("score") / F.col("weight"))
-    return received.join(scores, "item").select(
-        "item", "weight", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("change")
-    )
+    received = F.col("pools") - F.col("baskets") * per_link
+    return drawn.join(state, "item").withColumn("received", received).drop("pools", "baskets")
 
 
-def _error_bound(scores: DataFrame, restart: float, damping: float) -> float:
-    """A bound on every score's relative error, from the last step's changes.
+def _error_bound(score: Column, residual: Column, restart: float, damping: float) -> Column:
+    """Aggregate: a bound on every score's relative error, given its residual.
 
-    All further steps pass a change on exactly as they pass on the restart share, which gives one bound.
-    Per unit of weight, a step averages changes and damps them, which gives another.
+    Further steps would pass a residual on exactly as they pass on the restart share, which gives one bound.
+    Per unit of weight, a step averages residuals and damps them, which gives another.
     """
-    change, change_per_weight, least_per_weight = scores.agg(
-        F.max("change"), F.max(F.col("change") / F.col("weight")), F.min(F.col("score") / F.col("weight"))
-    ).first()
-    return min(change / restart, damping / (1 - damping) * change_per_weight / least_per_weight)
+    weight = F.col("weight")
+    per_weight = F.try_divide(F.max(F.abs(residual) / weight) / (1 - damping), F.min(F.abs(score) / weight))
+    return F.least(F.max(F.abs(residual)) / restart, per_weight)

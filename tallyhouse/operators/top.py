@@ -17,6 +17,15 @@ def column_order(names: Sequence[str]) -> list[Column]:
     return [F.col(name).asc_nulls_last() for name in names]
 
 
+def hashed(*keys: str) -> list[Column | str]:
+    """The same groups as ``keys`` give, but quicker to sort.
+
+    Spark compares eight bytes of the first key before it looks at whole rows. Ids all begin alike, so their
+    hash goes first.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def first_rows(rows: DataFrame, keys: Columns, order: Columns, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each group. Null is a key like any other."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -25,11 +25,14 @@ class OrderBook:
     def create(cls, orders: DataFrame, path: str) -> "OrderBook":
         """Start a book from the processed orders."""
         book = cls(orders.sparkSession, path)
-        if book._table.exists():
+        if book.exists():
             raise FileExistsError(f"There is an order book at {path} already.")
         book._table.commit(orders.withColumns({"updated_at": F.lit(None).cast(TIMESTAMP), "is_update": F.lit(False)}))
         return book
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def merge(self, updates: DataFrame) -> None:
         """Commit the updates that beat what is stored. Any update beats an order from the full export."""
         arrivals = dates_as_timestamps(updates.where(F.col("order_id").isNotNull()), ORDERS)

@@ -1,6 +1,5 @@
 """The incremental jobs over a folder of exports. Each stores the earlier state, then brings it up to date."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,14 @@ from tallyhouse.plans.corrections.feed import count_status_transitions, measure_
 from tallyhouse.plans.corrections.order_book import OrderBook
 from tallyhouse.plans.corrections.outbox import queue_alerts, read_outbox
 from tallyhouse.plans.daily.alerts import ALERT_INPUTS
-from tallyhouse.plans.daily.curated import curate_table, read_curated
+from tallyhouse.plans.daily.curated import read_curated
 from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales
-from tallyhouse.plans.daily.restore import restore_processed_zone
+from tallyhouse.plans.daily.restore import restore_curated_table, restore_processed_zone
 from tallyhouse.plans.daily.summary import summarize_customers
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import overwrite_by_date
 from tallyhouse.sources.zones import read_processed
-from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
+from tallyhouse.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyhouse.workspace import scratch_folder
 
 
@@ -38,13 +37,8 @@ def orders_upsert(spark: SparkSession, folder: str, second_delivery: date = SECO
 def order_facts_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order facts after the order updates, with only the affected dates rewritten."""
     exports = Exports(spark, folder)
-    inputs = (ORDER_ITEMS, ORDERS, CUSTOMERS)
-    zones = restore_processed_zone(exports, inputs)
-    curate_table(spark, "order_facts", zones, RUN_DATE)
-    items, orders, customers = (read_processed(spark, zones, table) for table in inputs)
-    book, updates = OrderBook.create(orders, zones.path("processed", "order_book")), exports.order_updates()
-    book.merge(updates)
-    refresh.refresh_order_facts(zones.path("curated", "order_facts"), book, updates, items, customers)
+    zones = restore_curated_table(exports, "order_facts", RUN_DATE)
+    refresh.apply_order_updates(spark, zones, exports.order_updates(), scratch_folder(spark, "order-book"))
     return read_curated(spark, zones, "order_facts")
 
 
@@ -73,12 +67,12 @@ def daily_sales_restatement(spark: SparkSession, folder: str, stored_on: date =
 
 
 def payment_alert_outbox(
-    spark: SparkSession, folder: str, run_dates: Sequence[date] = (PREVIOUS_RUN_DATE, RUN_DATE)
+    spark: SparkSession, folder: str, previous_run: date = PREVIOUS_RUN_DATE, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The outbox of late-payment alerts after a run on each of ``run_dates``."""
+    """The outbox of late-payment alerts after two runs, with the days between them skipped."""
     zones = restore_processed_zone(Exports(spark, folder), ALERT_INPUTS)
-    for run_date in run_dates:
-        queue_alerts(spark, zones, run_date)
+    queue_alerts(spark, zones, previous_run)
+    queue_alerts(spark, zones, run_date)
     return read_outbox(spark, zones)
 
 

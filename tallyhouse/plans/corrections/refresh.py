@@ -12,8 +12,10 @@ from tallyhouse.plans.corrections.order_book import OrderBook
 from tallyhouse.plans.daily.daily_sales import DAILY_SALES, SALES_GROUP, aggregate_daily_sales
 from tallyhouse.plans.daily.facts import build_order_facts, orders_with_customers
 from tallyhouse.plans.daily.summary import CUSTOMER_SUMMARY, summarize_customers, with_active_status
-from tallyhouse.sources.parquet import distinct_dates, on_dates, read_table, replace_dates
+from tallyhouse.sources.parquet import distinct_dates, on_dates, read_dates, replace_dates
 from tallyhouse.sources.versioned import UpsertTable
+from tallyhouse.sources.zones import Zones, read_processed
+from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tallyhouse.workspace import materialize
 
 
@@ -27,6 +29,19 @@ def refresh_order_facts(path: str, book: OrderBook, updates: DataFrame, items: D
     replace_dates(build_order_facts(items, orders, customers), path, dates)
 
 
+def apply_order_updates(spark: SparkSession, zones: Zones, updates: DataFrame, book_path: str) -> None:
+    """Merge a delivery into an order book and refresh the curated facts from it.
+
+    A book that does not exist yet starts from the processed orders, so name a new one after each full run.
+    """
+    book = OrderBook(spark, book_path)
+    if not book.exists():
+        book = OrderBook.create(read_processed(spark, zones, ORDERS), book_path)
+    book.merge(updates)
+    items, customers = read_processed(spark, zones, ORDER_ITEMS), read_processed(spark, zones, CUSTOMERS)
+    refresh_order_facts(zones.path("curated", "order_facts"), book, updates, items, customers)
+
+
 def summary_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, CUSTOMER_SUMMARY, ["customer_id"])
 
@@ -54,19 +69,19 @@ def restate_daily_sales(
     ``payments`` are all payments, the new ones included. The report has one row per group with a new
     payment, with its sales and orders before and after.
     """
+    newly_paid = orders.join(new_payments.select("order_id").distinct(), "order_id", "semi")
+    groups = orders_with_customers(newly_paid, customers).where(all_known(*SALES_GROUP)).select(*SALES_GROUP)
+    groups = materialize(groups.distinct(), "restated-groups")
+    dates = distinct_dates(groups)
 
     def stored(prefix: str) -> DataFrame:
         return (
-            read_table(orders.sparkSession, path, DAILY_SALES)
+            read_dates(orders.sparkSession, path, DAILY_SALES, dates)
             .groupBy(*SALES_GROUP)
             .agg(F.max("total_sales").alias(f"{prefix}_sales"), F.max("order_count").alias(f"{prefix}_orders"))
         )
 
-    newly_paid = orders.join(new_payments.select("order_id").distinct(), "order_id", "semi")
-    groups = orders_with_customers(newly_paid, customers).where(all_known(*SALES_GROUP)).select(*SALES_GROUP).distinct()
     before = materialize(groups.join(stored("old"), list(SALES_GROUP), "left"), "sales-before")
-    dates = distinct_dates(before)
     restated = aggregate_daily_sales(orders.where(on_dates(utc_day("order_date"), dates)), customers, payments)
     replace_dates(restated, path, dates, few_rows_per_date=True)
-    after = stored("new").where(on_dates(F.col("order_date"), dates))
-    return before.fillna(0, ["old_sales", "old_orders"]).join(after, list(SALES_GROUP))
+    return before.fillna(0, ["old_sales", "old_orders"]).join(stored("new"), list(SALES_GROUP))

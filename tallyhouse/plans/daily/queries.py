@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.daily import alerts, notices
-from tallyhouse.plans.daily.curated import curate_table, curated_table_named, read_curated
+from tallyhouse.plans.daily.curated import read_curated
 from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales_per_order
 from tallyhouse.plans.daily.processed import process_table
-from tallyhouse.plans.daily.restore import restore_processed_zone, restore_raw_zone
+from tallyhouse.plans.daily.restore import restore_curated_table, restore_processed_zone, restore_raw_zone
 from tallyhouse.plans.daily.run import run_day, run_report
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import read_table
@@ -24,9 +24,7 @@ def _process(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def _curate(spark: SparkSession, folder: str, table_name: str, run_date: date = RUN_DATE) -> DataFrame:
-    zones = restore_processed_zone(Exports(spark, folder), curated_table_named(table_name).inputs)
-    curate_table(spark, table_name, zones, run_date)
-    return read_curated(spark, zones, table_name)
+    return read_curated(spark, restore_curated_table(Exports(spark, folder), table_name, run_date), table_name)
 
 
 def process_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Setting up fresh zones from archived exports, to repeat a day's work without touching the live tables."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from tallyhouse.concurrency import side_by_side
+from tallyhouse.plans.daily.curated import curate_table, curated_table_named
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import overwrite_table
@@ -27,3 +29,10 @@ def restore_processed_zone(exports: Exports, tables: Sequence[Table]) -> Zones:
 
     side_by_side(exports.spark, process, tables)
     return zones
+
+
+def restore_curated_table(exports: Exports, table_name: str, run_date: date) -> Zones:
+    """New zones that hold one curated table and the processed tables it was built from."""
+    zones = restore_processed_zone(exports, curated_table_named(table_name).inputs)
+    curate_table(exports.spark, table_name, zones, run_date)
+    return zones

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import midnight_utc
 from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.cleaning import clean, dates_as_timestamps
 from tallyhouse.operators.ordered import run_starts
-from tallyhouse.operators.top import column_order, first_rows
+from tallyhouse.operators.top import column_order, first_rows, hashed
 from tallyhouse.sources.versioned import UpsertTable
 from tallyhouse.tables import BOOLEAN, CUSTOMERS, TIMESTAMP, extended
 
@@ -32,7 +32,7 @@ def usable_saves(updates: DataFrame) -> DataFrame:
 
 def distinct_saves(updates: DataFrame) -> DataFrame:
     """One record per customer and instant. Of differing saves at one instant, the first in column order counts."""
-    return first_rows(usable_saves(updates), SAVE_KEY, column_order(TRACKED))
+    return first_rows(usable_saves(updates), hashed(*SAVE_KEY), column_order(TRACKED))
 
 
 def customer_versions(saves: DataFrame) -> DataFrame:

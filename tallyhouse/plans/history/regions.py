@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.operators.joins import as_of_join
 from tallyhouse.operators.ordered import run_starts
-from tallyhouse.operators.top import column_order, first_rows
+from tallyhouse.operators.top import column_order, first_rows, hashed
 from tallyhouse.plans.history.dimension import TRACKED, distinct_saves, usable_saves
 
 
 def with_region_at_order(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Each order with the region of its customer's last save up to the end of the order's day."""
     saves = usable_saves(updates).withColumn("order_date", utc_day("changed_at"))
-    day_ends = first_rows(saves, ["customer_id", "order_date"], [F.desc("changed_at"), *column_order(TRACKED)])
+    day_ends = first_rows(saves, hashed("customer_id", "order_date"), [F.desc("changed_at"), *column_order(TRACKED)])
     states = day_ends.select("customer_id", "order_date", F.struct("region").alias("state"))
     placed = orders.select("order_id", "customer_id", utc_day("order_date").alias("order_date"), "total_amount")
     return as_of_join(placed, states, "customer_id", "order_date").select(

@@ -5,13 +5,15 @@ share of orders that are at least as extreme. An ordinary value scores 0, signal
 common scale, and the largest term explains the score (Li et al., "ECOD", 2022).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import sum_in_cents
 from tallyhouse.functions.rules import all_known, is_accepted_status, is_failed_status, is_positive
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import with_standings
+from tallyhouse.workspace import materialize
 
 # What is measured per order. On every signal, higher is more unusual.
 SIGNALS = ("failures", "busiest_day_attempts", "methods", "odd_amounts", "amount_gap", "days_early")
@@ -23,21 +25,29 @@ def payment_signals(orders: DataFrame, attempts: DataFrame) -> DataFrame:
     ``odd_amounts`` counts attempts without a positive amount, ``amount_gap`` is how far the accepted
     payments miss the total as a fraction of it, and ``days_early`` how long before the order the first came.
     """
-    attempts = attempts.where(all_known("order_id"))
-    per_day = attempts.groupBy("order_id", utc_day("payment_date").alias("day")).count().where(all_known("day"))
-    timing = per_day.groupBy("order_id").agg(F.max("count").alias("busiest_day"), F.min("day").alias("first_day"))
-    totals = attempts.groupBy("order_id").agg(
+    per_day_and_method = attempts.groupBy("order_id", utc_day("payment_date").alias("day"), "payment_method").agg(
         F.count("*").alias("attempts"),
         F.count_if(is_failed_status("payment_status")).alias("failures"),
-        F.count_distinct("payment_method").alias("methods"),
         F.count_if(~is_positive("amount")).alias("odd_amounts"),
         F.bool_or(is_accepted_status("payment_status")).alias("is_paid"),
-        sum_in_cents(F.when(is_accepted_status("payment_status"), F.col("amount"))).alias("paid"),
+        F.sum(F.when(is_accepted_status("payment_status"), F.col("amount"))).alias("paid"),
+    )
+    same_day = Window.partitionBy("order_id").orderBy("day").rangeBetween(Window.currentRow, Window.currentRow)
+    totals = (
+        per_day_and_method.withColumn("that_day", F.when(all_known("day"), F.sum("attempts").over(same_day)))
+        .groupBy("order_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("attempts", "failures", "odd_amounts")),
+            F.count_distinct("payment_method").alias("methods"),
+            F.bool_or("is_paid").alias("is_paid"),
+            sum_in_cents("paid").alias("paid"),
+            F.max("that_day").alias("busiest_day"),
+            F.min("day").alias("first_day"),
+        )
     )
     gap = F.round(F.abs(F.col("paid") / F.col("total_amount") - 1), 2)
     return (
         orders.join(totals, "order_id")
-        .join(timing, "order_id", "left")
         .withColumns(
             {
                 "busiest_day_attempts": F.coalesce("busiest_day", F.lit(1)),
@@ -51,16 +61,23 @@ def payment_signals(orders: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def score_payment_behaviour(orders: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Each order's signals, their summed rarity as ``score``, its ``rank`` and the signal that weighs most."""
-    signals = payment_signals(orders, attempts)
-    placed = with_standings(signals, "order_id", {f"below_{name}": F.col(name) for name in SIGNALS})
+    """Each order's signals, their summed rarity as ``score``, its ``rank`` and the signal that weighs most.
+
+    Most orders behave alike, so each distinct behaviour is scored once and the orders then look theirs up.
+    """
+    signals = materialize(payment_signals(orders, attempts), "payment-signals")
+    signals = signals.withColumn("behaviour", F.concat_ws(",", *SIGNALS))
+    behaviours = signals.groupBy("behaviour", *SIGNALS).count()
+    placed = with_standings(behaviours, "behaviour", {f"below_{name}": F.col(name) for name in SIGNALS}, F.col("count"))
     population = F.col("population")
     rarity = {name: F.log(population / (population - F.col(f"below_{name}"))) for name in SIGNALS}
     rarest = F.greatest(*(F.struct(term.alias("rarity"), F.lit(name).alias("signal")) for name, term in rarity.items()))
     scored = placed.select(
-        *signals.columns,
+        "behaviour",
+        "count",
         F.round(sum(rarity.values()), 4).alias("score"),
         F.when(rarest["rarity"] > 0, rarest["signal"]).alias("main_reason"),
     )
-    ranked = with_standings(scored, "order_id", {"more_unusual": -F.col("score")})
-    return ranked.select(*scored.columns, (F.col("more_unusual") + 1).alias("rank"))
+    ranked = with_standings(scored, "behaviour", {"more_unusual": -F.col("score")}, F.col("count"))
+    verdicts = ranked.select("behaviour", "score", "main_reason", (F.col("more_unusual") + 1).alias("rank"))
+    return skew_join(signals, verdicts, ["behaviour"]).drop("behaviour")

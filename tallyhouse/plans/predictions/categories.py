@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import all_known
 from tallyhouse.functions.text import distinct_words
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.top import first_rows
+from tallyhouse.operators.top import first_rows, hashed
 from tallyhouse.workspace import materialize
 
 _SMOOTHING = 0.1
@@ -64,7 +64,7 @@ def predict_categories(items: DataFrame) -> DataFrame:
     other_uses = F.col("uses") - own * F.col("length") + _SMOOTHING * vocabulary
     score = F.log(F.col("products") - own) + F.col("evidence") - F.col("length") * F.log(other_uses)
     best = first_rows(
-        skew_join(evidence, categories, ["category"]), ["product_id"], [F.round(score, 9).desc(), "category"]
+        skew_join(evidence, categories, ["category"]), hashed("product_id"), [F.round(score, 9).desc(), "category"]
     )
     return products.join(best.select("product_id", "category"), "product_id", "left").select(
         "product_id",

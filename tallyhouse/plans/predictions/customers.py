@@ -7,6 +7,7 @@ earlier day is known by the cutoff, so the models learn from it and are then app
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.rules import ACTIVE_DAYS
 from tallyhouse.plans.customers.activity import dated_orders
 from tallyhouse.plans.customers.value import recency_frequency_spend
-from tallyhouse.plans.predictions.learning import log_scale, with_expected, with_features, with_risk
+from tallyhouse.plans.predictions.learning import log_scale, with_expected, with_risk
 from tallyhouse.workspace import materialize
 
 HORIZON_DAYS = 90
@@ -56,14 +57,12 @@ def _profiles(orders: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataF
 
 def predict_churn(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """For each customer active at the cutoff, the ``risk`` of no order within the horizon, and if they ``churned``."""
-    features = {name: log_scale(name) for name in ("recency", "tenure", *_AGE_BANDS)}
+    features = [log_scale(name) for name in ("recency", "tenure", *_AGE_BANDS)]
     training, cases = (
-        with_features(profiles.where(F.col("recency") <= ACTIVE_DAYS), features).withColumn(
-            "churned", F.col("next_orders") == 0
-        )
+        profiles.where(F.col("recency") <= ACTIVE_DAYS).withColumn("churned", F.col("next_orders") == 0)
         for profiles in _profiles(orders, cutoff, horizon_days)
     )
-    return with_risk(training, cases, "churned").select("customer_id", "churned", "risk")
+    return with_risk(training, cases, features, "churned").select("customer_id", "churned", "risk")
 
 
 def predict_spend(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -73,13 +72,13 @@ def predict_spend(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
     recent order counts, which holds for a rare buyer and for the walk-in account alike. The typical order
     is a geometric mean, so that one mistyped amount matters little, scaled so that past totals add up.
     """
-    features = {name: F.col(name) for name in _AGE_BANDS}
-    training, cases = (with_features(profiles, features) for profiles in _profiles(orders, cutoff, horizon_days))
-    recent_orders = sum(features.values())
+    features = [F.col(name) for name in _AGE_BANDS]
+    training, cases = _profiles(orders, cutoff, horizon_days)
+    recent_orders = sum(features)
     if training.isEmpty():
         expected = cases.withColumn("expected", recent_orders * horizon_days / _OLDEST_AGE)
     else:
-        expected = with_expected(training, cases, "next_orders", weight=1 / (1 + recent_orders))
+        expected = with_expected(training, cases, features, "next_orders", weight=1 / (1 + recent_orders))
     typical_order = F.expm1("log_amount")
     scale = cases.agg(F.try_divide(F.sum("past_spend"), F.sum(F.col("past_orders") * typical_order))).first()[0]
     return expected.select(
@@ -97,11 +96,10 @@ def segment_customers(orders: DataFrame, run_date: date, segments: int = 5, seed
     ).first()
     if not any(spread for _, spread in moments):
         return buyers.withColumn("segment", F.lit(0))
-    standardized = {
-        name: (log_scale(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in moments.asDict().items()
-    }
-    points = with_features(buyers, standardized)
+    standardized = (
+        (log_scale(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in moments.asDict().items()
+    )
+    points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
     spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)

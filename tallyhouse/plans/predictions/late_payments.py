@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.rules import PAYMENT_TERM_DAYS, all_known
-from tallyhouse.operators.joins import as_of_join
-from tallyhouse.plans.predictions.learning import log_scale, with_features, with_risk
+from tallyhouse.operators.joins import as_of_join, skew_join
+from tallyhouse.plans.predictions.learning import log_scale, with_risk
 from tallyhouse.workspace import materialize
 
 
@@ -27,30 +27,39 @@ def _outcomes(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _late_and_timely() -> tuple[Column, Column]:
+    return F.count_if("is_late").alias("late"), F.count_if(~F.col("is_late")).alias("timely")
+
+
 def _track_records(outcomes: DataFrame) -> DataFrame:
     """Each customer's late and timely orders so far, on every day that these numbers changed."""
-    days = outcomes.groupBy("customer_id", F.col("known_from").alias("order_date")).agg(
-        F.count_if("is_late").alias("late"), F.count_if(~F.col("is_late")).alias("timely")
-    )
+    days = outcomes.groupBy("customer_id", F.col("known_from").alias("order_date")).agg(*_late_and_timely())
     so_far = Window.partitionBy("customer_id").orderBy("order_date")
     record = F.struct(*(F.sum(name).over(so_far).alias(name) for name in ("late", "timely")))
     return days.select("customer_id", "order_date", record.alias("state"))
 
 
+def _late_odds(late: str, timely: str) -> Column:
+    """The log odds of paying late, starting from one order in six where there is no record."""
+    return F.log((F.zeroifnull(late) + 0.5) / (F.zeroifnull(timely) + 2.5))
+
+
 def predict_late_payment(orders: DataFrame, payments: DataFrame, cutoff: date) -> DataFrame:
-    """Score the paid orders from ``cutoff`` on by their amount, channel and customer's track record.
+    """Score the paid orders from ``cutoff`` on by their amount and their channel's and customer's track record.
 
     The model learns only from outcomes known before the cutoff, and a track record holds only outcomes
     known before the order's own day, so no order's risk depends on its own or any later payment.
     """
     outcomes = materialize(_outcomes(orders, payments), "payment-outcomes")
     examples = materialize(as_of_join(outcomes, _track_records(outcomes), "customer_id", "order_date"), "examples")
-    late, timely = F.zeroifnull("state.late"), F.zeroifnull("state.timely")
-    features = {
-        "amount": log_scale("total_amount"),
-        "late_odds": F.log((late + 0.5) / (timely + 2.5)),
-        "novelty": 1 / (1 + late + timely),
-    }
-    examples = with_features(examples, features, categories=["channel"])
-    training, cases = examples.where(F.col("known_from") <= cutoff), examples.where(F.col("order_date") >= cutoff)
-    return with_risk(training, cases, "is_late").select("order_id", "is_late", "risk")
+    is_known = F.col("known_from") <= cutoff
+    channels = outcomes.where(is_known).groupBy("channel").agg(*_late_and_timely())
+    examples = skew_join(examples, channels, ["channel"], "left")
+    features = [
+        log_scale("total_amount"),
+        _late_odds("late", "timely"),
+        _late_odds("state.late", "state.timely"),
+        1 / (1 + F.zeroifnull(F.col("state.late") + F.col("state.timely"))),
+    ]
+    training, cases = examples.where(is_known), examples.where(F.col("order_date") >= cutoff)
+    return with_risk(training, cases, features, "is_late").select("order_id", "is_late", "risk")

@@ -1,48 +1,57 @@
-"""Fitting MLlib models on plain columns, including on data with too little in it to learn from."""
+"""Fitting MLlib models on plain columns, including on data with too little in it to learn from.
 
-from collections.abc import Mapping, Sequence
+Examples with the same features and outcome are merged into one weighted example before fitting, so the
+solver's passes run over a small table. Models are applied as column arithmetic, without building vectors.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Features = Mapping[str, Column]
+from tallyhouse.workspace import materialize
+
+Features = Sequence[Column]
 
 _REGULARIZATION = 1e-3
-_CATEGORY_SLOTS = 128
 _LARGEST_LOGARITHM = 50.0
 
+# Features are counts or logarithms, so fitting loses next to nothing when they are rounded to this step.
+_FEATURE_STEP = 1 / 16
+
 
 def log_scale(amount: Column | str) -> Column:
     """``ln(1 + amount)``, finite even for an infinite or NaN amount, on which MLlib would fail."""
     return F.least(F.log1p(amount), F.lit(_LARGEST_LOGARITHM))
 
 
-def with_features(rows: DataFrame, features: Features, categories: Sequence[str] = ()) -> DataFrame:
-    """Add the ``features`` vector. Category columns are hashed, so their values need not be listed first."""
-    inputs = {f"_{name}": feature.cast("double") for name, feature in features.items()}
-    prepared, names = rows.withColumns(inputs), list(inputs)
-    if categories:
-        hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=_CATEGORY_SLOTS)
-        prepared, names = hasher.transform(prepared), [*names, "_categories"]
-    return VectorAssembler(inputCols=names, outputCol="features").transform(prepared).select(*rows.columns, "features")
-
-
-def with_risk(training: DataFrame, cases: DataFrame, outcome: str) -> DataFrame:
+def with_risk(training: DataFrame, cases: DataFrame, features: Features, outcome: str) -> DataFrame:
     """Add ``risk``: the probability of the boolean ``outcome`` under a logistic model of the ``features``."""
-    examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, examples):
-        return cases.withColumn("risk", F.lit((positives + 1) / (examples + 2)))
-    labelled = training.withColumn("label", F.col(outcome).cast("double"))
-    model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-5).fit(labelled)
-    return model.transform(cases).select(*cases.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    examples = _merged_examples(training, features, outcome, F.lit(1))
+    total, positives = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
+    if positives in (0, total):
+        return cases.withColumn("risk", F.lit((positives + 1) / (total + 2)))
+    model = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, tol=1e-5).fit(examples)
+    return cases.withColumn("risk", 1 / (1 + F.exp(-_linear_score(model, features))))
 
 
-def with_expected(training: DataFrame, cases: DataFrame, outcome: str, weight: Column) -> DataFrame:
+def with_expected(training: DataFrame, cases: DataFrame, features: Features, outcome: str, weight: Column) -> DataFrame:
     """Add ``expected``: a non-negative estimate of ``outcome``, by weighted least squares on the ``features``."""
-    labelled = training.withColumns({"label": F.col(outcome).cast("double"), "weight": weight})
-    model = LinearRegression(weightCol="weight", regParam=_REGULARIZATION, solver="normal").fit(labelled)
-    return model.transform(cases).select(*cases.columns, F.greatest("prediction", F.lit(0.0)).alias("expected"))
+    examples = _merged_examples(training, features, outcome, weight)
+    model = LinearRegression(weightCol="weight", regParam=_REGULARIZATION, solver="normal").fit(examples)
+    return cases.withColumn("expected", F.greatest(_linear_score(model, features), F.lit(0.0)))
+
+
+def _merged_examples(training: DataFrame, features: Features, outcome: str, weight: Column) -> DataFrame:
+    rounded = F.array(*(F.rint(feature / _FEATURE_STEP) * _FEATURE_STEP for feature in features))
+    merged = training.groupBy(rounded.alias("features"), F.col(outcome).cast("double").alias("label"))
+    stored = materialize(merged.agg(F.sum(weight).alias("weight")), "training-examples")
+    return stored.withColumn("features", array_to_vector(F.col("features")))
+
+
+def _linear_score(model: LogisticRegressionModel | LinearRegressionModel, features: Features) -> Column:
+    terms = (feature * float(factor) for feature, factor in zip(features, model.coefficients.toArray(), strict=True))
+    return sum(terms, F.lit(model.intercept))

@@ -9,7 +9,7 @@ from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import numbered
-from tallyhouse.operators.top import top_ranked
+from tallyhouse.operators.top import hashed, top_ranked
 from tallyhouse.workspace import materialize
 
 # "Who orders A also orders B" is a rule if it held this many times and in this share of A's orders.
@@ -69,4 +69,4 @@ def recommend_products(facts: DataFrame, cutoff: date, count: int = 10) -> DataF
         .join(bought, ["customer_id", "product_id"], "anti")
     )
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("position"), "product_id"]
-    return top_ranked(candidates, ["customer_id"], best_first, count).select("customer_id", "rank", "product_id")
+    return top_ranked(candidates, hashed("customer_id"), best_first, count).select("customer_id", "rank", "product_id")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE, YEAR_START
-from tallyhouse.plans.daily.queries import order_facts
+from tallyhouse.plans.daily.restore import restore_curated_table
 from tallyhouse.plans.products.purchases import read_facts
 from tallyhouse.plans.sales import estimates
 from tallyhouse.plans.sales.leaders import revenue_per_customer, top_customers, top_products
@@ -30,7 +30,8 @@ def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_category_report(spark: SparkSession, folder: str, month: date = RUN_DATE) -> DataFrame:
     """One month's revenue by region and category, read from the stored facts."""
-    return month_by_category(order_facts(spark, folder), month)
+    zones = restore_curated_table(Exports(spark, folder), "order_facts", RUN_DATE)
+    return month_by_category(spark, zones.path("curated", "order_facts"), month)
 
 
 def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Exact sales totals by month, region, channel and category."""
 
+from calendar import monthrange
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.functions.money import sum_in_cents, sum_or_zero
+from tallyhouse.plans.daily.facts import ORDER_FACTS
+from tallyhouse.sources.parquet import read_dates
 
 
 def subtotals(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -32,10 +35,11 @@ def subtotals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return levels.select("rolled_up", *dimensions, "total_sales", "order_count", "unique_customers")
 
 
-def month_by_category(facts: DataFrame, month: date) -> DataFrame:
-    """One month's lines per region and category. On the stored facts, only that month's folders are read."""
+def month_by_category(spark: SparkSession, facts_path: str, month: date) -> DataFrame:
+    """One month's stored facts per region and category. Other months' folders are neither read nor listed."""
+    _, length = monthrange(month.year, month.month)
     return (
-        facts.where(F.col("order_date").between(month.replace(day=1), F.last_day(F.lit(month))))
+        read_dates(spark, facts_path, ORDER_FACTS, [month.replace(day=day) for day in range(1, length + 1)])
         .groupBy("region", "category")
         .agg(
             F.count("*").alias("line_count"),

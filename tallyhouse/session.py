@@ -11,7 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding has no statistics, so date filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most jobs begin with the same cleaning steps, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -29,7 +32,8 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Listing a local disk directly is quicker than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-        "spark.ui.enabled": "false",
+        # With one user there is nothing to isolate, and streaming queries can share generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -20,6 +20,8 @@ _DIALECT = {"header": True, "escape": '"', "timestampFormat": TIMESTAMP_FORMAT,
 # because by default it is the empty text, and then "" would read as null too.
 _NULL_MARKER = "\x00null\x00"
 
+_READ_OPTIONS = {**_DIALECT, "nullValue": _NULL_MARKER, "enforceSchema": False}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of CSV files, each with its own header."""
@@ -28,7 +30,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, enforceSchema=False)
+    return spark.read.options(**_READ_OPTIONS)
 
 
 def read_csv(
@@ -54,3 +56,8 @@ def read_csv(
     if large_lines.isEmpty() or not large_lines.where(leaves_quote_open).isEmpty():
         return whole
     return whole.where(~is_large).unionByName(_reader(spark).csv(path, schema).where(is_large))
+
+
+def watch_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of the CSV files that land anywhere below ``path``. A header that names other columns stops it."""
+    return spark.readStream.options(**_READ_OPTIONS).csv(path, schema, multiLine=True, recursiveFileLookup=True)

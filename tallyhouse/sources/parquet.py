@@ -1,7 +1,7 @@
 """Parquet tables, whole or in one folder per order date."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -54,6 +54,19 @@ def date_folder(path: str, day: date | None) -> str:
     return f"{path}/{DATE_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def read_folders(spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """Some of a table's partition folders. The others are not even listed."""
+    reader = spark.read.schema(schema)
+    if folders:
+        reader = reader.option("basePath", path)
+    return reader.parquet(*folders).select(*schema.names)
+
+
+def read_dates(spark: SparkSession, path: str, schema: StructType, dates: Dates) -> DataFrame:
+    folders = (date_folder(path, day) for day in dates)
+    return read_folders(spark, path, schema, [folder for folder in folders if files.exists(spark, folder)])
+
+
 def distinct_dates(rows: DataFrame) -> set[date | None]:
     """The order dates that occur in ``rows``. The calendar bounds their number, not the data."""
     return {row[DATE_COLUMN] for row in rows.select(DATE_COLUMN).distinct().collect()}

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.top import top_ranked
+from tallyhouse.operators.top import hashed, top_ranked
 from tallyhouse.sources import files
+from tallyhouse.sources.parquet import read_folders
 from tallyhouse.tables import BOOLEAN, LONG, extended
 
 
@@ -42,10 +43,8 @@ class BatchLog:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with a ``version`` column."""
-        reader = self.spark.read.schema(extended(self.schema, version=LONG))
-        if versions:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        folders = [self._folder(version) for version in versions]
+        return read_folders(self.spark, self.path, extended(self.schema, version=LONG), folders)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -113,7 +112,7 @@ class UpsertTable:
         if among is not None:
             rows = skew_join(rows, among.distinct(), among.columns, "semi", nulls_match=True)
         if len(snapshot) + len(later) > 1:
-            rows = top_ranked(rows, self.key, [F.desc("version")], 1)
+            rows = top_ranked(rows, hashed(*self.key), [F.desc("version")], 1)
         return rows.select(*self.schema.names, "is_removed")
 
     def changes(self, version: int | None = None) -> DataFrame:

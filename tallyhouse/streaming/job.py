@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,8 +17,12 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -43,7 +48,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep running with a batch ``every`` interval ("1 minute")."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_configured(self.spark, STATE_SETTINGS):
+        with _STARTING, _unless_configured(self.spark, STATE_SETTINGS):
             return writer.start()
 
     @abstractmethod

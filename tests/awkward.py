@@ -55,7 +55,7 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
 
     days, moments, amounts = one_of(DAYS), one_of(MOMENTS), one_of(AMOUNTS)
     person = [one_of(NAMES), one_of(EMAILS), days, one_of(PHONES), one_of(REGIONS)]
-    statuses, currencies = one_of(("placed", "shipped", "cancelled")), one_of(("USD", "EUR", '"', ""))
+    statuses, currencies = one_of(("delivered", "returned", "cancelled")), one_of(("USD", "EUR", '"', ""))
     sale = [ids("C", 65, 0.33), days, statuses, one_of(CHANNELS), amounts, currencies]
     staff = [one_of(("Data Engineer", "data engineer")), one_of(("Tech Team", "Tech Team ")), one_of(PHONES), days]
     goods = [ids("P", 14, 0.33), one_of(NAMES), one_of(("Toys", "Bath, Body")), one_of((1, 1, 2, 3, 0, -1, 999))]

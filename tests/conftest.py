@@ -14,7 +14,12 @@ from tests.builders import write_exports
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session runs far from UTC, so that any result that depends on its time zone fails."""
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
-    settings = {"spark.sql.session.timeZone": "America/Lima", "spark.sql.warehouse.dir": warehouse}
+    settings = {
+        "spark.sql.session.timeZone": "America/Lima",
+        "spark.sql.warehouse.dir": warehouse,
+        # Queries over a few rows are over before the optimizing compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = local_session(4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

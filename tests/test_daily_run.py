@@ -10,14 +10,16 @@ from pyspark.errors import AnalysisException
 
 from tallyhouse import cli
 from tallyhouse.plans.daily import run
-from tallyhouse.plans.daily.curated import curate_table
+from tallyhouse.plans.daily.curated import curate_table, read_curated
 from tallyhouse.plans.daily.notices import read_notices
 from tallyhouse.plans.daily.processed import process_table
 from tallyhouse.plans.daily.run import TASKS, finished_tasks, run_day, run_report
+from tallyhouse.plans.history.dimension import dimension_table
 from tallyhouse.plans.quality.checks import audit_processed_zone
 from tallyhouse.sources.csv_files import WHOLE_FILE_BYTES, read_csv
 from tallyhouse.sources.zones import Zones, read_processed
-from tallyhouse.tables import EMPLOYEES, ORDERS, SchemaMismatch
+from tallyhouse.streaming.watch import STREAM_JOBS
+from tallyhouse.tables import CUSTOMER_UPDATES, EMPLOYEES, ORDER_UPDATES, ORDERS, SchemaMismatch
 from tests.builders import day, files_below, moment
 from tests.comparison import assert_rows
 
@@ -210,3 +212,50 @@ def test_the_command_line_previews_or_stores_a_query(spark, sample_exports, tmp_
     assert "days_to_pay: integer" in capsys.readouterr().out
     cli.main(["query", "delayed_payments", "--exports", sample_exports, "--output", str(tmp_path)])
     assert not spark.read.parquet(str(tmp_path)).isEmpty()
+
+
+def test_reports_run_on_raw_files_and_later_on_the_stored_tables(spark, zones, tmp_path):
+    def new_buyers(run_date):
+        options = ["--exports", str(tmp_path), "--date", f"run_date={run_date}", "--output", str(tmp_path / "report")]
+        cli.main(["query", "first_time_buyers", *options])
+        return spark.read.parquet(str(tmp_path / "report")).count()
+
+    assert new_buyers("2025-09-08") == 1
+    process_table(spark, "orders", zones)
+    Path(zones.raw_csv(ORDERS)).unlink()
+    assert (new_buyers("2025-09-08"), new_buyers("2025-09-09")) == (1, 0)
+
+
+def test_the_command_line_keeps_customer_history(spark, zones, tmp_path):
+    cli.main(["merge-customers", "--root", str(tmp_path), "--run-date", "2025-09-30"])
+    Path(zones.raw, "customers_next.csv").write_text(RAW_FILES["customers"].replace("North", "South"))
+    cli.main(["merge-customers", "--root", str(tmp_path), "--run-date", "2025-10-01", "--raw-name", "{table}_next.csv"])
+    versions = dimension_table(spark, zones.path("curated", "customer_dimension")).read()
+    assert_rows(versions.select("region", "effective_to"), [("North", moment("2025-10-01")), ("South", None)])
+
+
+def test_the_command_line_applies_one_delivery_of_updates_after_another(spark, zones, tmp_path):
+    run_day(spark, zones, RUN_DATE, stop_after="order_facts")
+    delivery = tmp_path / "updates.csv"
+    for update in ("O1,C1,2025-09-05,placed,app,30.0,USD", "O2,C1,,placed,web,0,USD"):
+        delivery.write_text(f"{','.join(ORDER_UPDATES.names)}\n{update},2025-10-01 08:00:00,2025-10-01 09:00:00\n")
+        cli.main(["apply-updates", "--root", str(tmp_path), "--updates", str(delivery), "--book", f"{tmp_path}/book"])
+    facts = read_curated(spark, zones, "order_facts").select("order_id", "order_date", "channel")
+    assert_rows(facts, [("O1", day("2025-09-05"), "app")])
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_the_command_line_runs_a_stream_on_delivered_files(spark, zones, tmp_path, capsys, job):
+    times = "2025-10-01 08:00:00,2025-10-01 09:00:00"
+    feeds = {
+        **RAW_FILES,
+        "order_updates": f"{','.join(ORDER_UPDATES.names)}\nO1,C1,2025-09-01,shipped,web,30.0,USD,{times}\n",
+        "customer_updates": f"{','.join(CUSTOMER_UPDATES.names)}\nC1,Ann Test,,2025-09-01,,North,{times}\n",
+    }
+    for name, text in feeds.items():
+        (tmp_path / f"landing/{name}/2025-10-01").mkdir(parents=True)
+        (tmp_path / f"landing/{name}/2025-10-01/export.csv").write_text(text)
+    for table in STREAM_JOBS[job].lookups:
+        process_table(spark, table.name, zones)
+    cli.main(["stream", job, "--root", str(tmp_path), "--landing", str(tmp_path / "landing")])
+    assert ("Kettle" if job == "csv_item_ingest" else "2025-09-01") in capsys.readouterr().out

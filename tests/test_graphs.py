@@ -117,6 +117,13 @@ def test_pair_and_neighbour_counts_do_not_depend_on_tiling(spark, tile_size):
     assert_rows(baskets.neighbour_counts(), Counter(name for pair in together for name in pair).items())
 
 
+def test_a_long_basket_of_one_repeated_item_has_no_neighbours(spark):
+    baskets = as_baskets(spark, [["a", "b"] * 4, ["loner"] * 9], tile_size=4)
+    assert baskets.count == 2
+    assert_rows(baskets.neighbour_counts(), [("a", 1), ("b", 1)])
+    assert_rows(basket_pagerank(baskets), [("a", 0.5), ("b", 0.5)])
+
+
 def test_a_basket_of_the_whole_catalogue_is_never_paired(spark):
     """Pairing it would make ten billion rows."""
     bulk = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import QUERIES
@@ -9,6 +11,22 @@ from tests.comparison import assert_matches_sql
 STATEMENTS = crosscheck_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running side by side: one small query alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_statement_belongs_to_a_documented_query():
     assert STATEMENTS.keys() <= QUERIES.keys()
     assert all(query.__doc__ for query in QUERIES.values())
@@ -16,9 +34,8 @@ def test_every_statement_belongs_to_a_documented_query():
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sample_exports", "awkward_exports", "empty_exports"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"raw_column_profile"}))

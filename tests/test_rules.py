@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -121,3 +122,42 @@ def test_the_quality_report_fails_on_a_changed_schema(spark, exports):
     pq.write_table(pa.table({"payment_id": [1]}), f"{folder}/raw_payments.parquet")
     with pytest.raises(SchemaMismatch, match="raw_payments .* amount is missing.* payment_id is bigint, not string"):
         QUERIES["raw_quality_report"](spark, folder)
+
+
+def test_the_control_bridge_adds_up_and_ends_at_the_curated_sales(spark, awkward_exports):
+    months = QUERIES["sales_control_bridge"](spark, awkward_exports).collect()
+    for _, raw_sales, *losses, repeated_payments, curated_sales in months:
+        assert raw_sales - sum(losses) + repeated_payments == pytest.approx(curated_sales, abs=0.001)
+    groups = QUERIES["daily_sales_aggregates"](spark, awkward_exports).drop("most_used_payment_method").distinct()
+    curated_total = sum(group.total_sales for group in groups.collect())
+    assert sum(month.curated_sales for month in months) == pytest.approx(curated_total, abs=0.001)
+
+
+def test_a_lost_and_a_doubled_day_stand_out_without_spoiling_later_weeks(run):
+    counts = [40, 40, 40, 40, 40, 0, 80, 45]
+    mondays = [day("2025-08-11") + timedelta(weeks=week) for week in range(len(counts))]
+    orders = [order(f"{on} {number}", on=on) for on, count in zip(mondays, counts) for number in range(count)]
+    days = run("daily_volume_check", orders=orders).where("table_name = 'orders'").collect()
+    verdicts = {row.day: row.verdict for row in days}
+    assert [verdicts[on] for on in mondays] == [*["no_history"] * 3, "usual", "usual", "low", "high", "usual"]
+
+
+def test_an_order_counts_for_collection_only_at_the_ages_it_has_reached(run):
+    found = run(
+        "cash_collection_curve",
+        orders=[order("O1"), order("young", on="2025-09-28"), order("void", status="cancelled")],
+        payments=[payment("Y1", amount=4.0), payment("Y2", on="2025-09-08", amount=99.0)],
+    )
+    assert_rows(found.select("days_after", "due", "collected"), [(0, 20.0, 4.0), (2, 20.0, 4.0), (7, 10.0, 10.0)])
+
+
+def test_one_mistyped_price_opens_no_version(run):
+    prices = {"2025-09-01": [5.0], "2025-09-02": [5.0, 5.0, 0.5], "2025-09-09": [4.0, -4.0]}
+    found = run(
+        "product_price_history",
+        customers=[customer("C1")],
+        orders=[order(on, on=on) for on in prices],
+        order_items=[item(f"{on} {at}", on, price_per_unit=p) for on in prices for at, p in enumerate(prices[on])],
+    )
+    first, change = day("2025-09-01"), day("2025-09-09")
+    assert_rows(found, [("P1", 5.0, first, change, False), ("P1", 4.0, change, None, True)])

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, and on tables without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,11 @@ def test_every_statement_belongs_to_a_documented_query():
     assert all(query.__doc__ for query in QUERIES.values())
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sample_exports", "awkward_exports", "empty_exports"])
 def test_query_matches_its_statement(comparisons, tables, name):

@@ -1,11 +1,11 @@
-"""Submitting independent Spark jobs side by side."""
+"""Keeping all of the cluster's cores busy."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,3 +16,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core, for rows that are few bytes but much work. Spark would size their tasks by bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -12,10 +12,11 @@ would make a quadratic number of them, so large baskets get two protections, nei
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import spread
 from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.top import first_rows
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, temporary_folder
 
 TILE_SIZE = 256
 
@@ -30,17 +31,20 @@ class Baskets:
     """
 
     def __init__(self, lines: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE):
-        lines = materialize(lines.where(all_known(basket, item)).select(basket, item).toDF("basket", "item"), "lines")
-        oversized = materialize(lines.groupBy("basket").count().where(F.col("count") > tile_size), "oversized-baskets")
         self._tile_size = tile_size
         self._large = None
-        if not oversized.isEmpty():
-            members = skew_join(lines, oversized, ["basket"], "semi").distinct()
-            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-            self._large = materialize(skew_join(members, sizes, ["basket"]), "large-baskets")
-            lines = skew_join(lines, oversized, ["basket"], "anti")
-        self._small = materialize(lines.groupBy("basket").agg(F.collect_set("item").alias("items")), "small-baskets")
-        self.count = self._small.select("basket").union(oversized.select("basket")).count()
+        lines = lines.where(all_known(basket, item)).select(basket, item).toDF("basket", "item")
+        with temporary_folder(lines.sparkSession, "baskets") as work:
+            lines = materialize(lines, "lines", work)
+            sizes = lines.groupBy("basket").count()
+            oversized = materialize(sizes.where(F.col("count") > tile_size).select("basket"), "oversized", work)
+            if large_count := oversized.count():
+                members = skew_join(lines, oversized, ["basket"], "semi").distinct()
+                sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+                self._large = materialize(skew_join(members, sizes, ["basket"]), "large-baskets")
+                lines = skew_join(lines, oversized, ["basket"], "anti")
+            self._small = materialize(lines.groupBy("basket").agg(F.collect_set("item").alias("items")), "baskets")
+        self.count = self._small.count() + large_count
 
     def members(self) -> DataFrame:
         """One row per ``basket`` and ``item``, with the ``size`` of the basket."""
@@ -106,9 +110,7 @@ class Baskets:
             return rows.groupBy("basket", tile.alias("tile")).agg(F.collect_list("item").alias("items"))
 
         meeting = skew_join(tiles(members), tiles(partners).toDF("basket", "other_tile", "others"), ["basket"])
-        # Two tiles are few bytes but much work, so the number of tasks is not left to their size.
-        tasks = members.sparkSession.sparkContext.defaultParallelism
-        return _each_with_each(meeting.repartition(tasks, "basket", "tile", "other_tile"))
+        return _each_with_each(spread(meeting, "basket", "tile", "other_tile"))
 
 
 def _as_others(members: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, temporary_folder
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,10 +17,11 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    links = materialize(links.distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links.toDF("node", "component")
+    with temporary_folder(edges.sparkSession, "passes") as passes:
+        links = materialize(links.distinct(), "links", passes)
+        while not _only_stars(links):
+            links = materialize(_small_star(_large_star(links)), "links", passes)
+        return materialize(links.toDF("node", "component"), "components")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, temporary_folder
 
 # A set is held as its last item and the array of the items before it.
 _SET = ["stem", "last"]
@@ -25,12 +25,13 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     holders = baskets.members().select("basket", F.array("item").alias("stem"))
     holders = _holders_of(level, holders, baskets)
     levels = [level]
-    while not (candidates := materialize(_candidates(level, levels[0]), "candidate-sets")).isEmpty():
-        stems = holders.select("basket", F.array_append("stem", F.col("last")).alias("stem"))
-        holders = materialize(_holders_of(candidates, stems, baskets), "set-holders")
-        counted = holders.groupBy(*_SET).agg(F.count("*").alias("baskets"))
-        level = materialize(counted.where(F.col("baskets") >= min_baskets), "frequent-sets")
-        levels.append(level)
+    with temporary_folder(level.sparkSession, "passes") as passes:
+        while not (candidates := materialize(_candidates(level, levels[0]), "candidates", passes)).isEmpty():
+            stems = holders.select("basket", F.array_append("stem", F.col("last")).alias("stem"))
+            holders = materialize(_holders_of(candidates, stems, baskets), "holders", passes)
+            counted = holders.groupBy(*_SET).agg(F.count("*").alias("baskets"))
+            level = materialize(counted.where(F.col("baskets") >= min_baskets), "frequent-sets")
+            levels.append(level)
     items = F.sort_array(F.array_append("stem", F.col("last")))
     return reduce(DataFrame.unionByName, levels).select(items.alias("items"), "baskets")
 

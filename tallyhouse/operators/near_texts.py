@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import spread
 from tallyhouse.operators.joins import skew_join
 
 # Text outside the blank's block is hashed once per block, so a long text is not reread for each position.
@@ -23,7 +24,8 @@ def _patterns(texts: DataFrame, within: Sequence[str], blanked: int) -> DataFram
     size = F.length(text) + 1 - blanked
     outside = F.xxhash64(*within, size, start, F.left(text, start), F.substr(text, start + width + blanked))
     return (
-        texts.withColumn("width", F.greatest(F.sqrt(size).cast("int"), F.lit(_MIN_BLOCK)))
+        spread(texts, "id")
+        .withColumn("width", F.greatest(F.sqrt(size).cast("int"), F.lit(_MIN_BLOCK)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, width)))
         .select("id", outside.alias("outside"), F.substr(text, start + 1, width - 1 + blanked).alias("block"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(block) - blanked)))

@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, temporary_folder
 
 
 def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The ``score`` of each ``item`` that shares a basket, each proven within ``tolerance`` of the exact one.
+    """The ``score`` of each ``item`` that shares a basket, each proven within ``tolerance`` of the exact one."""
+    members = baskets.members().where(F.col("size") > 1)
+    with temporary_folder(members.sparkSession, "passes") as passes:
+        return materialize(_solve(members, damping, tolerance, passes), "page-ranks")
+
+
+def _solve(members: DataFrame, damping: float, tolerance: float, passes: str) -> DataFrame:
+    """Improve the scores until they are close enough, storing each pass in the folder ``passes``.
 
     Between passes, ``residual`` is what one PageRank step would add to a score, ``direction`` is the way
     the score last moved, and ``effect`` is what moving that way takes off the residual.
     """
-    members = baskets.members().where(F.col("size") > 1)
-    weights = materialize(members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight")), "link-weights")
+    weights = materialize(members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight")), "weights", passes)
     items, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
     if not items:
         return weights.select("item", F.lit(0.0).alias("score"))
@@ -38,7 +44,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     state = state.withColumn("residual", restart - (1 - damping) * score)
     previous_norm, step = math.inf, 1.0
     while True:
-        state = materialize(_send_residuals(members, state), "page-ranks")
+        state = materialize(_send_residuals(members, state), "state", passes)
         norm, curvature, error = state.agg(
             F.sum(residual * residual / weight),
             F.sum(residual * (residual - passed_on) / weight),

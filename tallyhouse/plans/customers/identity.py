@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import spread
 from tallyhouse.functions.rules import all_known
 from tallyhouse.functions.text import email_key, folded, phone_key
 from tallyhouse.operators.components import connected_components
@@ -64,9 +65,9 @@ def similar_names(customers: DataFrame, batch_size: int = ACCOUNTS_PER_BATCH) ->
     )
     other_batches = batches.drop("region").toDF("other_spelling", "other_batch", "other_ids")
     is_near = F.col("spelling") != F.col("other_spelling")
+    matches = skew_join(skew_join(near.unionByName(same), batches, ["spelling"]), other_batches, ["other_spelling"])
     return (
-        skew_join(skew_join(near.unionByName(same), batches, ["spelling"]), other_batches, ["other_spelling"])
-        .repartition("spelling", "batch", "other_spelling", "other_batch")
+        spread(matches, "spelling", "batch", "other_spelling", "other_batch")
         .withColumn("account", F.explode("ids"))
         .withColumn("other_account", F.explode("other_ids"))
         .where(is_near | (F.col("account") < F.col("other_account")))

@@ -9,17 +9,17 @@ from tallyhouse.plans.daily import alerts, notices
 from tallyhouse.plans.daily.curated import read_curated
 from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales_per_order
 from tallyhouse.plans.daily.processed import process_table
-from tallyhouse.plans.daily.restore import restore_curated_table, restore_processed_zone, restore_raw_zone
+from tallyhouse.plans.daily.restore import restore_curated_table, restore_processed_zone, restored_raw_zone
 from tallyhouse.plans.daily.run import run_day, run_report
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.parquet import read_table, store_table
 from tallyhouse.sources.zones import read_processed
 from tallyhouse.tables import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TABLES, Table
 
 
 def _process(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    zones = restore_raw_zone(Exports(spark, folder), [table])
-    process_table(spark, table.name, zones)
+    with restored_raw_zone(Exports(spark, folder), [table]) as zones:
+        process_table(spark, table.name, zones)
     return read_processed(spark, zones, table)
 
 
@@ -94,11 +94,12 @@ def payment_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """The address list for job notices."""
-    return notices.read_recipient_list(spark, restore_raw_zone(Exports(spark, folder), [EMPLOYEES]))
+    with restored_raw_zone(Exports(spark, folder), [EMPLOYEES]) as zones:
+        return store_table(notices.read_recipient_list(spark, zones), zones.path("alerts", "recipients"))
 
 
 def daily_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The whole run from raw CSV to alerts, reported as a row count and control total per table."""
-    zones = restore_raw_zone(Exports(spark, folder), list(TABLES.values()))
-    run_day(spark, zones, run_date)
+    with restored_raw_zone(Exports(spark, folder), list(TABLES.values())) as zones:
+        run_day(spark, zones, run_date)
     return run_report(spark, zones, run_date).drop("finished_in")

@@ -1,6 +1,8 @@
 """Setting up fresh zones from archived exports, to repeat a day's work without touching the live tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from tallyhouse.concurrency import side_by_side
@@ -10,14 +12,16 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import overwrite_table
 from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import Table
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import scratch_folder, temporary_folder
 
 
-def restore_raw_zone(exports: Exports, tables: Sequence[Table]) -> Zones:
-    """New zones whose raw zone holds the given tables as CSV, row for row."""
-    zones = Zones.under(scratch_folder(exports.spark, "zones"))
-    side_by_side(exports.spark, lambda table: write_csv(exports.raw(table), zones.raw_csv(table)), tables)
-    return zones
+@contextmanager
+def restored_raw_zone(exports: Exports, tables: Sequence[Table]) -> Iterator[Zones]:
+    """New zones whose raw zone holds the given tables as CSV, row for row, until the ``with`` block ends."""
+    with temporary_folder(exports.spark, "raw") as raw:
+        zones = replace(Zones.under(scratch_folder(exports.spark, "zones")), raw=raw)
+        side_by_side(exports.spark, lambda table: write_csv(exports.raw(table), zones.raw_csv(table)), tables)
+        yield zones
 
 
 def restore_processed_zone(exports: Exports, tables: Sequence[Table]) -> Zones:

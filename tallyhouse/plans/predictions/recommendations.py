@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import spread
 from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import skew_join
@@ -39,12 +40,10 @@ def _most_popular(bought: DataFrame, count: int) -> DataFrame:
     """For a customer with n products, the n + ``count`` most popular ones, which must hold ``count`` new ones."""
     products = numbered(bought.groupBy("product_id").count(), [], [F.desc("count"), "product_id"])
     depth, start = F.col("count") + count, F.col("start")
-    positions = (
-        bought.groupBy("customer_id")
-        .count()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRETCH))))
-        .repartition("customer_id", "start")
-        .select("customer_id", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, depth))).alias("position"))
+    buyers = bought.groupBy("customer_id").count()
+    stretches = buyers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRETCH))))
+    positions = spread(stretches, "customer_id", "start").select(
+        "customer_id", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, depth))).alias("position")
     )
     return skew_join(positions, products.select("product_id", "position"), ["position"])
 

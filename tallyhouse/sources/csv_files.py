@@ -14,6 +14,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Files up to this size are parsed whole by one task.
 WHOLE_FILE_BYTES = 2**30
 
+# Written files stay well below that size.
+_ROWS_PER_FILE = 1_000_000
+
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
 # Spark reads an empty field as null whatever this is. It only has to differ from every real value,
@@ -25,7 +28,7 @@ _READ_OPTIONS = {**_DIALECT, "nullValue": _NULL_MARKER, "enforceSchema": False}
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of CSV files, each with its own header."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT)
+    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

@@ -41,7 +41,7 @@ class Exports:
         """
         names, zones = table.schema.names, Zones.under(self.folder)
         wanted = names[: names.index(through) + 1] if through else names
-        if files.exists(self.spark, zones.path("processed", table.name)):
+        if files.exists(self.spark, f"{zones.path('processed', table.name)}/_SUCCESS"):
             return read_processed(self.spark, zones, table).select(*wanted)
         return clean(self.raw(table).select(*wanted), table)
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.concurrency import spread
 from tallyhouse.sources import files
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, temporary_folder
 
 DATE_COLUMN = "order_date"
 
@@ -38,10 +39,7 @@ def _date_writer(rows: DataFrame, few_rows_per_date: bool) -> DataFrameWriter:
     to the same partition. A summary is so small that it would become a single task creating every folder in
     turn, so its dates are spread over the cores.
     """
-    if few_rows_per_date:
-        arranged = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DATE_COLUMN)
-    else:
-        arranged = rows.hint("rebalance", DATE_COLUMN)
+    arranged = spread(rows, DATE_COLUMN) if few_rows_per_date else rows.hint("rebalance", DATE_COLUMN)
     return arranged.write.mode("overwrite").partitionBy(DATE_COLUMN)
 
 
@@ -80,10 +78,11 @@ def on_dates(day: Column, dates: Dates) -> Column:
 
 def replace_dates(rows: DataFrame, path: str, dates: Dates, few_rows_per_date: bool = False) -> None:
     """Make ``rows`` the whole content of ``dates``. The files of other dates are not touched."""
-    rows = materialize(rows.where(on_dates(F.col(DATE_COLUMN), dates)), "replacement-dates")
-    _date_writer(rows, few_rows_per_date).option("partitionOverwriteMode", "dynamic").parquet(path)
     spark = rows.sparkSession
-    emptied = [day for day in set(dates) - distinct_dates(rows) if files.exists(spark, date_folder(path, day))]
+    with temporary_folder(spark, "replacement") as work:
+        rows = materialize(rows.where(on_dates(F.col(DATE_COLUMN), dates)), "dates", work)
+        _date_writer(rows, few_rows_per_date).option("partitionOverwriteMode", "dynamic").parquet(path)
+        emptied = [day for day in set(dates) - distinct_dates(rows) if files.exists(spark, date_folder(path, day))]
     if emptied:
         _overwrite_with_nothing(spark, path, rows.schema, emptied)
 

@@ -1,12 +1,9 @@
 """Backfilling a streaming job from archived rows.
 
-The rows are laid out as files and moved into the job's inbox a delivery at a time. The job is started
-for each delivery and stops when it has caught up, as it would on a schedule, so every delivery but the
-first resumes from the checkpoint.
+The rows arrive in a temporary inbox a delivery at a time. The job is started for each delivery and stops
+when it has caught up, as it would on a schedule, so every delivery but the first resumes from the checkpoint.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +12,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.landing import open_delivered, restore_files
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.tables import Table
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import temporary_folder
 
 DELIVERIES = 3
 
@@ -23,33 +20,31 @@ DELIVERIES = 3
 def replay_rows(job: StreamJob, *inputs: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed the job one stream per input, with the rows dealt out in turn to the deliveries, and return its table."""
     spark = job.spark
-    folders = {scratch_folder(spark, "replay"): rows for rows in inputs}
+    with temporary_folder(spark, "replay") as root:
+        feeds = {f"{root}/feed-{number}": rows for number, rows in enumerate(inputs)}
+        streams = side_by_side(spark, lambda feed: _deal_out(feeds[feed], feed, deliveries), list(feeds))
+        for delivery in range(deliveries):
+            for feed in feeds:
+                for path in files.matching(spark, f"{feed}/waiting/delivery={delivery}"):
+                    files.move_into(spark, path, f"{feed}/inbox")
+            job.start(*streams).awaitTermination()
+    return job.read()
 
-    def lay_out(folder: str) -> DataFrame:
-        dealt = folders[folder].withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        files.make_folder(spark, f"{folder}/inbox")
-        return spark.readStream.schema(folders[folder].schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
 
-    streams = side_by_side(spark, lay_out, list(folders))
-    return _deliver(job, streams, {f"{folder}/waiting": f"{folder}/inbox" for folder in folders}, deliveries)
+def _deal_out(rows: DataFrame, feed: str, deliveries: int) -> DataFrame:
+    """Lay out all deliveries in one pass over the rows, and return the stream of their still empty inbox."""
+    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt.write.partitionBy("delivery").parquet(f"{feed}/waiting")
+    files.make_folder(rows.sparkSession, f"{feed}/inbox")
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{feed}/inbox", recursiveFileLookup=True)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, table: Table, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed the job a table's archived CSV files, dealt out in turn to the deliveries, and return its table."""
+    """Feed the job all of a table's archived CSV files, shared out among the deliveries, and return its table."""
     spark = job.spark
-    folder = scratch_folder(spark, "replay")
-    restore_files(lines, table, f"{folder}/waiting")
-    files.make_folder(spark, f"{folder}/landing/{table.name}")
-    stream = open_delivered(spark.readStream, f"{folder}/landing", table)
-    return _deliver(job, [stream], {f"{folder}/waiting/{table.name}": f"{folder}/landing/{table.name}"}, deliveries)
-
-
-def _deliver(job: StreamJob, streams: Sequence[DataFrame], inboxes: Mapping[str, str], deliveries: int) -> DataFrame:
-    waiting = {inbox: files.matching(job.spark, f"{folder}/*=*") for folder, inbox in inboxes.items()}
-    for delivery in range(deliveries):
-        for inbox, paths in waiting.items():
-            for path in paths[delivery::deliveries]:
-                files.move_into(job.spark, path, inbox)
-        job.start(*streams).awaitTermination()
+    dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
+    with temporary_folder(spark, "landing") as landing:
+        for delivery in range(deliveries):
+            restore_files(dealt.where(F.col("delivery") == delivery).drop("delivery"), table, landing)
+            job.start(open_delivered(spark.readStream, landing, table)).awaitTermination()
     return job.read()

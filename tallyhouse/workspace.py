@@ -1,39 +1,60 @@
 """Working storage that outlives any single executor.
 
-Intermediate tables go below the shared folder named by ``spark.checkpoint.dir``. Nothing here deletes
-them, because the DataFrames a job returns still read from them; give that folder an expiry rule.
+It lies below the shared folder named by ``spark.checkpoint.dir``. What a job needs only while it runs goes
+into a ``temporary_folder``. The rest stays, because the DataFrames that jobs return still read from it; give
+the shared folder an expiry rule.
 """
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without one."""
+    """The cluster's checkpoint folder. A local session without one gets its own, for the life of the process."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    own = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """A new, unused path in the shared folder, or ``within`` a folder that was taken from there."""
+    parent = within or f"{shared_folder(spark)}/tallyhouse"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new, randomly named folder, and remove that folder again at the end of the ``with`` block."""
+    path = scratch_folder(spark, purpose)
+    file_system, made_here = files.resolve(spark, path)
+    file_system.mkdirs(made_here)
+    try:
+        yield path
+    finally:
+        file_system.delete(made_here, True)
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+
+def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result.
 
     Parquet is used rather than ``checkpoint()`` because it gives the planner the true size of the
     result and lets each later step read only the columns it needs.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    path = scratch_folder(spark, purpose, within)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.workspace import materialize, shared_folder
+from tallyhouse.sources import files
+from tallyhouse.workspace import materialize, shared_folder, temporary_folder
 
 
 def session_like(master, configured):
@@ -39,6 +40,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spark):
+    with pytest.raises(ConnectionError), temporary_folder(spark, "work") as work:
+        kept = materialize(materialize(spark.range(3), "step", work), "result")
+        assert files.matching(spark, f"{work}/step-*")
+        raise ConnectionError
+    assert not files.exists(spark, work)
+    assert kept.count() == 3
+
+
 def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

@@ -106,20 +106,31 @@ class UpsertTable:
     def read_with_removed(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but a removed key keeps its last row, marked ``is_removed``."""
         snapshot, later = self._layers(before)
-        rows = self._changes.read_versions(later)
         if snapshot:
-            rows = rows.unionByName(self._snapshots.read_versions(snapshot))
+            base = self._snapshots.read_versions(snapshot)
+        else:
+            base, later = self._changes.read_versions(later[:1]), later[1:]
+        if not later:
+            return _only(base, among).drop("version")
+        changes = self._changes.read_versions(later)
         if among is not None:
-            rows = skew_join(rows, among.distinct(), among.columns, "semi", nulls_match=True)
-        if len(snapshot) + len(later) > 1:
-            rows = top_ranked(rows, hashed(*self.key), [F.desc("version")], 1)
-        return rows.select(*self.schema.names, "is_removed")
+            return self._newest(_only(base.unionByName(changes), among))
+        # The base is by far the largest layer, so it is only checked against the changed keys, not ranked.
+        unchanged = skew_join(base, changes.select(*self.key), self.key, "anti", nulls_match=True)
+        return unchanged.drop("version").unionByName(self._newest(changes))
 
     def changes(self, version: int | None = None) -> DataFrame:
         """The rows committed in one version, or in all of them, with ``is_removed`` and ``version``."""
         return self._changes.read_versions(self._changes.versions() if version is None else [version])
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_ranked(rows, hashed(*self.key), [F.desc("version")], 1).drop("version", "rank")
+
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the versions committed after it."""
         snapshot = self._snapshots.versions(before)[-1:]
         return snapshot, [number for number in self._changes.versions(before) if number > max(snapshot, default=-1)]
+
+
+def _only(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    return rows if among is None else skew_join(rows, among.distinct(), among.columns, "semi", nulls_match=True)

@@ -18,7 +18,7 @@ from tallyhouse.plans.history.dimension import dimension_table
 from tallyhouse.plans.quality.checks import audit_processed_zone
 from tallyhouse.sources.csv_files import WHOLE_FILE_BYTES, read_csv
 from tallyhouse.sources.zones import Zones, read_processed
-from tallyhouse.streaming.watch import STREAM_JOBS
+from tallyhouse.streaming.watch import STREAM_JOBS, run_stream
 from tallyhouse.tables import CUSTOMER_UPDATES, EMPLOYEES, ORDER_UPDATES, ORDERS, SchemaMismatch
 from tests.builders import day, files_below, moment
 from tests.comparison import assert_rows
@@ -244,8 +244,23 @@ def test_the_command_line_applies_one_delivery_of_updates_after_another(spark, z
     assert_rows(facts, [("O1", day("2025-09-05"), "app")])
 
 
-@pytest.mark.parametrize("job", STREAM_JOBS)
-def test_the_command_line_runs_a_stream_on_delivered_files(spark, zones, tmp_path, capsys, job):
+# For each streaming job, some of its columns and their distinct values after the files below have landed.
+STREAMED = {
+    "csv_item_ingest": ("order_item_id quantity", [("I1", 2), ("I2", 1), ("I3", 1)]),
+    "process_payments": ("payment_id payment_date", [("Y2", moment("2025-09-04"))]),
+    "order_latest_state": ("status updated_at", [("shipped", moment("2025-10-01 08:00"))]),
+    "order_facts": ("order_item_id net_revenue", [("I1", 30.0), ("I2", 5.5)]),
+    "daily_order_totals": ("order_date region total_sales", [(day("2025-09-01"), "North", 30.0)]),
+    "delayed_payments": ("payment_id days_to_pay", [("Y2", 3)]),
+    "unpaid_order_alerts": ("order_id due_date", [("O1", day("2025-09-03"))]),
+    "payment_failure_rates": ("attempts failures", [(1, 1), (2, 1), (1, 0)]),
+    "customer_active_spells": ("customer_id spell_start order_days", [("C1", day("2025-09-01"), 1)]),
+    "customer_scd2": ("region effective_from", [("North", moment("2025-10-01 08:00"))]),
+}
+
+
+@pytest.fixture
+def landing(tmp_path):
     times = "2025-10-01 08:00:00,2025-10-01 09:00:00"
     feeds = {
         **RAW_FILES,
@@ -255,7 +270,18 @@ def test_the_command_line_runs_a_stream_on_delivered_files(spark, zones, tmp_pat
     for name, text in feeds.items():
         (tmp_path / f"landing/{name}/2025-10-01").mkdir(parents=True)
         (tmp_path / f"landing/{name}/2025-10-01/export.csv").write_text(text)
+    return str(tmp_path / "landing")
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_runs_on_delivered_files(spark, zones, landing, job):
     for table in STREAM_JOBS[job].lookups:
         process_table(spark, table.name, zones)
-    cli.main(["stream", job, "--root", str(tmp_path), "--landing", str(tmp_path / "landing")])
-    assert ("Kettle" if job == "csv_item_ingest" else "2025-09-01") in capsys.readouterr().out
+    names, expected = STREAMED[job]
+    assert_rows(run_stream(spark, job, landing, zones).select(names.split()).distinct(), expected)
+
+
+def test_the_command_line_resumes_a_stream_without_repeating_its_files(spark, landing, tmp_path, capsys):
+    for _ in range(2):
+        cli.main(["stream", "csv_item_ingest", "--root", str(tmp_path), "--landing", landing])
+        assert capsys.readouterr().out.count("Kettle") == 3

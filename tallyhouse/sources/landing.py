@@ -19,6 +19,9 @@ DELIVERED_TABLES = (CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS)
 # A file is restored as a folder of parts of at most this many lines, so no task has to write all of it.
 LINES_PER_PART = 250_000
 
+# Spark's CSV reader skips a line unless it has a character other than spaces and control characters.
+_VISIBLE = r"[^\x00-\x20]"
+
 
 def folder_name() -> Column:
     """The first folder of a line's file, which names the table it is meant for."""
@@ -69,7 +72,7 @@ def restore_files(lines: DataFrame, table: Table, landing: str, lines_per_part:
     """
     parts = lines.where(is_delivered_for(table)).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     body = parts.where(F.col("line_no") > 1)
-    delivered = parts.where(is_header_line() & (F.trim("line_text") != "")).select("file_name", "line_text")
+    delivered = parts.where(is_header_line() & F.col("line_text").rlike(_VISIBLE)).select("file_name", "line_text")
     headers = (
         skew_join(parts.select("file_name", "part").distinct(), delivered, ["file_name"], "left")
         .fillna({"line_text": ",".join(table.schema.names)})

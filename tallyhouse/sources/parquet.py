@@ -72,7 +72,8 @@ def distinct_dates(rows: DataFrame) -> set[date | None]:
 
 def on_dates(day: Column, dates: Dates) -> Column:
     """True when ``day`` is one of ``dates``, among which ``None`` stands for the null date."""
-    listed = day.isin(sorted(known for known in dates if known is not None))
+    # A Python date would pass through Java's old calendar, which rejects or shifts a mistyped early year.
+    listed = day.isin([F.expr(f"DATE '{known}'") for known in dates if known is not None])
     return listed | day.isNull() if None in dates else listed
 
 

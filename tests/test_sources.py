@@ -14,7 +14,7 @@ from tallyhouse.functions.csv_text import split_fields, typed_value
 from tallyhouse.plans.deliveries.loads import load_by_position
 from tallyhouse.sources import landing
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.parquet import overwrite_by_date, read_table, replace_dates
+from tallyhouse.sources.parquet import overwrite_by_date, read_dates, read_table, replace_dates
 from tallyhouse.sources.versioned import UpsertTable
 from tallyhouse.tables import DATE, INT, LANDING_LINES, ORDERS, STRING, SchemaMismatch, columns, require_schema
 from tests.builders import day, file_lines, files_below, frame, moment
@@ -104,6 +104,13 @@ def test_replace_dates_rewrites_empties_and_spares(spark, tmp_path, configure, m
     assert len(list(tmp_path.glob("order_date=*"))) == 2
 
 
+def test_dates_with_a_mistyped_early_year_are_replaced_like_any_other(spark, tmp_path):
+    dates = [day("0202-03-01"), day("1582-10-10")]
+    overwrite_by_date(frame(spark, DATED, [(on, 1) for on in dates]), str(tmp_path))
+    replace_dates(frame(spark, DATED, [(on, 2) for on in dates]), str(tmp_path), dates)
+    assert_rows(read_dates(spark, str(tmp_path), DATED, [*dates, None]), [(on, 2) for on in dates])
+
+
 def test_upserts_replace_and_remove_by_key_across_snapshots(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), KEYED, ["key"], snapshot_every=2)
     commits = [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": -1}, {None: 3}, {"b": 4, "a": -1}, {}, {"c": 5}]
@@ -155,3 +162,8 @@ def test_a_long_file_is_restored_in_parts_that_each_have_the_header(spark, tmp_p
     assert [lines[0] for lines in parts] == ["id"] * 3
     loaded = load_by_position(spark, str(tmp_path), ORDERS)
     assert_rows(loaded.select("file_name", "order_id"), [(name, key) for key in ids])
+
+
+def test_a_header_of_white_space_does_not_cost_a_data_line(spark, tmp_path):
+    landing.restore_files(frame(spark, LANDING_LINES, file_lines("orders/a.csv", "\t", "O1")), ORDERS, str(tmp_path))
+    assert_rows(load_by_position(spark, str(tmp_path), ORDERS).select("order_id"), [("O1",)])

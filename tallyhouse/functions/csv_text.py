@@ -10,8 +10,12 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType
 
 from tallyhouse.functions.dates import midnight_utc
 
-# A comma and the RFC 4180 field after it. Possessive quantifiers keep matching linear in long fields.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# A quoted RFC 4180 field. Possessive quantifiers keep matching linear in long fields.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+# A comma and the field after it, and a run of such fields in which every opening quote is closed.
+_FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
+_CLOSED_FIELDS = rf'\A(?:,(?:{_QUOTED}|(?!")[^,]*+))++\z'
 
 # The only spellings accepted for each declared type.
 _SPELLINGS = {
@@ -27,6 +31,11 @@ def split_fields(line: Column) -> Column:
     return F.transform(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")), _field_value)
 
 
+def is_whole_record(line: Column) -> Column:
+    """False if a quoted value may go on in the next line. A quote inside an unquoted value opens nothing."""
+    return F.concat(F.lit(","), line).rlike(_CLOSED_FIELDS)
+
+
 def _field_value(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

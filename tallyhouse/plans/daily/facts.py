@@ -33,13 +33,13 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(orders.withColumn("order_date", utc_day("order_date")), known, ["customer_id"])
 
 
-def lines_with_orders(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with its ``net_revenue`` and the columns of its order.
 
-    Callers attach everything else to the orders first, so that the lines, by far the largest table, are
-    joined only once.
+    Full builds attach everything else to the orders first, so that the lines, by far the largest table,
+    are joined only once.
     """
-    return skew_join(items, orders, ["order_id"], how).withColumn("net_revenue", net_revenue())
+    return skew_join(items, orders, ["order_id"]).withColumn("net_revenue", net_revenue())
 
 
 def build_order_facts(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -3,12 +3,17 @@
 Null is an empty field and empty text is ``""``. Outer spaces, backslashes and line breaks are kept.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.csv_text import is_whole_record
 from tallyhouse.tables import as_text, require_schema
 
+logger = logging.getLogger(__name__)
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Files up to this size are parsed whole by one task.
@@ -55,8 +60,10 @@ def read_csv(
     whole = _reader(spark).csv(path, schema, multiLine=True)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     large_lines = spark.read.text(path).where(is_large)
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    if large_lines.isEmpty() or not large_lines.where(leaves_quote_open).isEmpty():
+    if large_lines.isEmpty():
+        return whole
+    if not large_lines.where(~is_whole_record(F.col("value"))).isEmpty():
+        logger.warning("%s has values that span lines, so each file takes one task. Deliver it in smaller files.", path)
         return whole
     return whole.where(~is_large).unionByName(_reader(spark).csv(path, schema).where(is_large))
 

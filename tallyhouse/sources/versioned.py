@@ -78,7 +78,8 @@ class UpsertTable:
     def commit(self, rows: DataFrame, version: int | None = None, removed: Column | bool = False) -> None:
         """Replace the keys of ``rows``, and take out those for which ``removed`` is true, all at once.
 
-        A stream passes its batch id as the ``version``; without one, the next free number is used.
+        A key that comes with several rows keeps those that are not removed. A stream passes its batch id as
+        the ``version``; without one, the next free number is used.
         """
         earlier = self._changes.versions(before=version)
         if len(self._layers(version)[1]) >= self.snapshot_every:

@@ -8,10 +8,11 @@ from tallyhouse.operators.cleaning import dates_as_timestamps
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.daily.daily_sales import SALES_GROUP
 from tallyhouse.plans.daily.facts import ORDER_FACTS, lines_with_orders, orders_with_customers
-from tallyhouse.sources.parquet import distinct_dates, on_dates
+from tallyhouse.sources.parquet import distinct_dates, on_dates, overwrite_table, read_table
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import BOOLEAN, DATE, DOUBLE, LONG, ORDER_ITEMS, ORDERS, STRING, TIMESTAMP, columns, extended
+from tallyhouse.workspace import temporary_folder
 
 LATEST_ORDERS = extended(ORDERS.processed_schema, updated_at=TIMESTAMP, is_void=BOOLEAN)
 BOOKINGS = columns(order_date=DATE, order_id=STRING, customer_id=STRING, channel=STRING, total_amount=DOUBLE)
@@ -42,23 +43,30 @@ class LatestOrders(MergingJob):
 class OrderFacts(MergingJob):
     """The order facts, from a stream of raw lines and the stored processed orders and customers.
 
-    A line whose new survivor names an unknown order loses its fact. Survivors are stored before the join
-    because adaptive execution, which splits a hot order, is off for the micro-batch itself.
+    A batch's survivors are stored before the join, because adaptive execution is off for the micro-batch
+    itself. Spark can then split a hot order, and for a small batch it only has to scan the orders.
+
+    A line that has come more than once is withdrawn in the same commit that adds its new fact. It is thus
+    left without one if its new survivor names an unknown order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, customers: DataFrame):
         super().__init__(spark, folder)
-        self._orders = orders_with_customers(orders, customers)
-        self._items = self._table("order_items", ORDER_ITEMS.schema, ORDER_ITEMS.key)
+        self._orders = orders
+        self._customers = customers
         self._facts = self._table("order_facts", ORDER_FACTS, ORDER_ITEMS.key)
 
     def changes(self, raw_items: DataFrame) -> DataFrame:
-        return leading_rows(raw_items, [ORDER_ITEMS.key])
+        return leading_rows(raw_items, [ORDER_ITEMS.key], also=[F.count("*").alias("copies")])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._items.commit(batch, batch_id)
-        facts = lines_with_orders(self._items.changes(batch_id), self._orders, "left")
-        self._facts.commit(facts, batch_id, removed=F.col("customer_id").isNull())
+        with temporary_folder(self.spark, "batch") as work:
+            overwrite_table(batch, work)
+            items = read_table(self.spark, work, batch.schema)
+            facts = orders_with_customers(lines_with_orders(items, self._orders), self._customers)
+            withdrawn = items.where(F.col("copies") > 1).select(ORDER_ITEMS.key)
+            changes = facts.unionByName(withdrawn, allowMissingColumns=True)
+            self._facts.commit(changes, batch_id, removed=F.isnull("order_id"))
 
     def read(self) -> DataFrame:
         return self._facts.read()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse import tables
-from tallyhouse.functions.csv_text import split_fields, typed_value
+from tallyhouse.functions.csv_text import is_whole_record, split_fields, typed_value
 from tallyhouse.plans.deliveries.loads import load_by_position
 from tallyhouse.sources import landing
 from tallyhouse.sources.csv_files import read_csv, write_csv
@@ -57,6 +57,13 @@ def test_fields_split_as_the_standard_library_writes_them(spark, records):
     assert_rows(lines.select(split_fields(F.col("line"))), expected)
 
 
+def test_only_an_unclosed_quoted_value_keeps_a_line_from_being_a_whole_record(spark):
+    whole = ["", "a,,b", '5" disk,"a ""b"", c"', '""', ",".join(['"x"'] * 50_000)]
+    unclosed = ['"', 'a,"b', 'a,"b"",c', '5" disk,"and']
+    lines = frame(spark, "line string", zip(whole + unclosed))
+    assert_rows(lines.where(is_whole_record(F.col("line"))), zip(whole))
+
+
 def test_a_very_long_quoted_field_is_split_whole(spark):
     lines = frame(spark, "line string", [('a,"' + 'x"",' * 100_000 + '",b',)])
     assert_rows(lines.select(split_fields(F.col("line"))), [(["a", 'x",' * 100_000, "b"],)])

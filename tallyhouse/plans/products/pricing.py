@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import all_known, is_positive
-from tallyhouse.operators.top import first_rows, hashed
+from tallyhouse.operators.top import first_rows
 
 # Slopes smaller than this are floating-point noise and are reported as 0.
 _NOISE = 1e-9
@@ -44,7 +44,7 @@ def price_history(facts: DataFrame) -> DataFrame:
     product_day = ["product_id", "order_date"]
     offers = facts.where(all_known(*product_day) & is_positive("price_per_unit"))
     counted = offers.groupBy(*product_day, "price_per_unit").count()
-    prices = first_rows(counted, hashed(*product_day), [F.desc("count"), "price_per_unit"])
+    prices = first_rows(counted, product_day, [F.desc("count"), "price_per_unit"])
     days = Window.partitionBy("product_id").orderBy("order_date")
     return (
         prices.withColumn("is_unchanged", F.lag("price_per_unit").over(days).eqNullSafe(F.col("price_per_unit")))

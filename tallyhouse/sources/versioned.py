@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.top import hashed, top_ranked
+from tallyhouse.operators.top import top_ranked
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import read_folders
 from tallyhouse.tables import BOOLEAN, LONG, extended
@@ -125,7 +125,7 @@ class UpsertTable:
         return self._changes.read_versions(self._changes.versions() if version is None else [version])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return top_ranked(rows, hashed(*self.key), [F.desc("version")], 1).drop("version", "rank")
+        return top_ranked(rows, self.key, [F.desc("version")], 1).drop("version", "rank")
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the versions committed after it."""

@@ -19,5 +19,10 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """One partition per core, for rows that are few bytes but much work. Spark would size their tasks by bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Deal out rows that are few bytes but much work, which Spark would otherwise merge into few tasks.
+
+    They get all the shuffle partitions, which are set to suit the data, and at least one per core.
+    """
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)

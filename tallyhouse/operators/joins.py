@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Of rows with a few fixed-width columns, this many make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -26,6 +29,12 @@ def skew_join(
     return left.join(right.withColumnsRenamed(theirs), [same_hash, *matches], how).drop(*theirs.values())
 
 
+def lookup_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a stored table of short rows, which is counted and then broadcast only if it is small."""
+    is_small = stored.count() <= BROADCAST_ROWS
+    return skew_join(rows, F.broadcast(stored) if is_small else stored, keys, how)
+
+
 def as_of_join(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the ``state`` that its key had on its day, or null if it had none yet.
 

@@ -43,3 +43,13 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
     file_system, location = resolve(spark, path)
     if not file_system.rename(location, resolve(spark, f"{folder}/{location.getName()}")[1]):
         raise OSError(f"Could not move {path} into {folder}.")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the file exists."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

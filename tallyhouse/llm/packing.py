@@ -77,8 +77,8 @@ def pack(pieces: DataFrame, streams: int, capacity: int = CAPACITY, open_bins: i
             places = np.array([bins.place(length) for length in batch["length"].to_pylist()]).reshape(-1, 2)
             yield [*batch.columns, places[:, 0], places[:, 1]]
 
-    row_hash = F.xxhash64(*(pieces[place] for place in range(len(pieces.columns))))
-    arrivals = pieces.repartition(streams).sortWithinPartitions(row_hash)
+    identity = [name for name in ("doc_id", "piece", "length", "ids_crc32") if name in pieces.columns]
+    arrivals = pieces.repartition(streams).sortWithinPartitions(F.xxhash64(*identity), *identity)
     placed = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return map_batches(arrivals, placed, place)
 

@@ -1,8 +1,10 @@
 """Which items share baskets.
 
 Only a basket of bounded size is ever held as an array or expanded into pairs in one place. A bulk order
-would make a quadratic number of them, so large baskets get two protections, neither of which changes any count:
+would make a quadratic number of them, so large baskets get three protections, none of which changes any count:
 
+* Where only neighbours are counted, items that are in the very same large baskets are one kind, and one of them
+  stands for all.
 * An item is left out of the pairing of its own largest baskets, which are accounted for afterwards by
   lookups. This is the prefix filter of set similarity joins (Chaudhuri et al., 2006). A basket that is the
   largest for all of its items is never paired at all.
@@ -66,7 +68,7 @@ class Baskets:
         if self._large is None:
             return _count_pairs(meetings, min_baskets)
         spared = min(min_baskets - 1, _MOST_LEFT_OUT)
-        left_out, paired = self._leave_out_largest(spared)
+        left_out, paired = _leave_out_largest(self._large, spared)
         candidates = _count_pairs(meetings.unionByName(self._meetings_by_tile(paired, paired)), min_baskets - spared)
         pairs = self._add_left_out(materialize(candidates, "candidate-pairs"), left_out)
         return pairs.where(F.col("together") >= min_baskets)
@@ -76,18 +78,37 @@ class Baskets:
         met = self._meetings_in_small()
         if self._large is None:
             return met.groupBy("item").agg(F.count_distinct("other").alias("neighbours"))
-        largest, paired = self._leave_out_largest(1)
-        met = met.unionByName(self._meetings_by_tile(paired, self._large)).distinct()
-        elsewhere = skew_join(
-            skew_join(met, largest, ["item"], "left"), _as_others(self._large), ["basket", "other"], "anti"
-        ).select("item", F.lit(1).alias("neighbours"))
-        in_largest = largest.where(F.col("size") > 1).select("item", (F.col("size") - 1).alias("neighbours"))
-        return elsewhere.unionByName(in_largest).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
-
-    def _leave_out_largest(self, count: int) -> tuple[DataFrame, DataFrame]:
-        """Split the memberships of large baskets into each item's ``count`` largest baskets and the rest."""
-        left_out = materialize(first_rows(self._large, ["item"], [F.desc("size"), "basket"], count), "left-out")
-        return left_out, self._large.join(left_out, ["basket", "item"], "anti")
+        kinds = self._kinds()
+        leaders = kinds.where(F.col("item") == F.col("kind")).drop("kind")
+        members = skew_join(self._large.withColumnRenamed("size", "contents"), leaders, ["item"], "semi")
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        members = materialize(skew_join(members, sizes, ["basket"]), "basket-kinds")
+
+        def outside_largest(pairs: DataFrame) -> DataFrame:
+            asked = skew_join(pairs, largest.select("item", "basket"), ["item"], "left")
+            return skew_join(asked, _as_others(members), ["basket", "other"], "anti").drop("basket")
+
+        largest, paired = _leave_out_largest(members, 1)
+        elsewhere = materialize(outside_largest(self._meetings_by_tile(paired, members).distinct()), "kind-pairs")
+        of_kinds = skew_join(elsewhere, leaders.toDF("other", "weight"), ["other"]).select("item", "weight")
+        of_kinds = of_kinds.union(largest.select("item", F.col("contents") - 1)).groupBy("item").sum("weight")
+        through_large = skew_join(kinds, of_kinds.toDF("kind", "neighbours"), ["kind"]).select("item", "neighbours")
+
+        # A meeting in a small basket counts unless the kinds of the two items share a large one.
+        met = met.distinct().withColumn("counted_for", F.col("item"))
+        for side in "item", "other":
+            met = skew_join(met, kinds.select(F.col("item").alias(side), "kind"), [side], "left")
+            met = met.withColumn(side, F.coalesce("kind", side)).drop("kind")
+        only_small = skew_join(outside_largest(met), elsewhere, ["item", "other"], "anti").select("counted_for", F.lit(1))
+        counts = through_large.union(only_small).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+        return counts.where(F.col("neighbours") > 0)
+
+    def _kinds(self) -> DataFrame:
+        """For each ``item`` of a large basket: the least item of its ``kind``, and their number as ``weight``."""
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
+        signed = self._large.groupBy("item").agg(F.struct(*halves).alias("baskets"))
+        kinds = signed.groupBy("baskets").agg(F.min("item").alias("kind"), F.count("*").alias("weight"))
+        return materialize(skew_join(signed, kinds, ["baskets"]).drop("baskets"), "kinds")
 
     def _add_left_out(self, pairs: DataFrame, left_out: DataFrame) -> DataFrame:
         """Add the baskets that hold both items of a pair although one of them was left out of the pairing."""
@@ -113,6 +134,12 @@ class Baskets:
         return _each_with_each(spread(meeting, "basket", "tile", "other_tile"))
 
 
+def _leave_out_largest(members: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Split the memberships of large baskets into each item's ``count`` largest baskets and the rest."""
+    left_out = materialize(first_rows(members, ["item"], [F.desc("size"), "basket"], count), "left-out")
+    return left_out, members.join(left_out, ["basket", "item"], "anti")
+
+
 def _as_others(members: DataFrame) -> DataFrame:
     return members.select("basket", F.col("item").alias("other"))
 

@@ -1,8 +1,9 @@
 """Exact ordered calculations over groups too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are first cut into slices of even size by
-range partitioning on group and order. One window works inside each slice. A second window brings
-together only the few rows at the edges of a group's slices, to carry results across the cuts.
+A plain window sends a whole group to one task. That is the cheapest way for nearly all groups, and they take it.
+A hot group is cut into slices of even size by range partitioning on group and order. One window works inside
+each slice. A second window brings together the few rows at the edges of the slices, to carry results across the
+cuts. Both ways give the same results.
 
 Everywhere in this module ``order`` must tell all rows of a group apart.
 """
@@ -16,6 +17,27 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.workspace import materialize
 
 Order = Sequence[Column | str]
+Calculation = Callable[[DataFrame], DataFrame]
+
+# A group is hot if it has more rows than this, and more than one shuffle partition's share of all rows.
+HOT_ROWS = 50_000
+
+
+def _by_group_size(rows: DataFrame, keys: Sequence[str], whole: Calculation, in_slices: Calculation) -> DataFrame:
+    """Store the rows, count their groups, and give only the hot ones to ``in_slices``.
+
+    There are fewer hot groups than shuffle partitions, so their hashes can be collected.
+    """
+    if not keys:
+        return in_slices(rows)
+    rows, group = materialize(rows, "groups"), F.xxhash64(*keys)
+    total = rows.count()
+    most = max(HOT_ROWS, total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hot = rows.groupBy(group).count().where(F.col("count") > most).collect() if total > most else []
+    if not hot:
+        return whole(rows)
+    is_hot = group.isin([row[0] for row in hot])
+    return whole(rows.where(~is_hot)).unionByName(in_slices(rows.where(is_hot)))
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -45,16 +67,22 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null on a group's first row."""
-    record = F.struct(*columns)
-    inside, across = _inside_slice(keys, order), _along_lane(keys, order)
-    local = _sliced(rows, keys, order).withColumns(
-        {"previous": F.lag(record).over(inside), "_is_last": F.lead("_slice").over(inside).isNull()}
-    )
-    return (
-        _gather_edges(local, F.col("previous").isNull() | F.col("_is_last"))
-        .withColumn("previous", F.coalesce("previous", F.lag(record).over(across)))
-        .select(*rows.columns, "previous")
-    )
+    previous, inside, across = F.lag(F.struct(*columns)), _inside_slice(keys, order), _along_lane(keys, order)
+
+    def whole(groups: DataFrame) -> DataFrame:
+        return groups.withColumn("previous", previous.over(Window.partitionBy(*keys).orderBy(*order)))
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        local = _sliced(groups, keys, order).withColumns(
+            {"previous": previous.over(inside), "_is_last": F.lead("_slice").over(inside).isNull()}
+        )
+        return (
+            _gather_edges(local, F.col("previous").isNull() | F.col("_is_last"))
+            .withColumn("previous", F.coalesce("previous", previous.over(across)))
+            .select(*rows.columns, "previous")
+        )
+
+    return _by_group_size(rows, keys, whole, in_slices)
 
 
 def run_starts(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
@@ -64,20 +92,23 @@ def run_starts(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence
     """
     state, record = F.struct(*values), F.struct(time, *values)
     inside, across = _inside_slice(keys, [time]), _along_lane(keys, [time])
-    local = (
-        _sliced(rows, keys, [time])
-        .withColumn("_repeats", F.lag(state).over(inside).eqNullSafe(state))
-        .where(~F.col("_repeats"))
-        .withColumns({"next_run": F.lead(record).over(inside), "_run": F.row_number().over(inside)})
-    )
-    # A slice's first run may only continue the one before the cut, so its second run is an edge as well.
-    return (
-        _gather_edges(local, (F.col("_run") <= 2) | F.col("next_run").isNull())
-        .withColumn("_repeats", (F.col("_run") == 1) & F.lag(state).over(across).eqNullSafe(state))
-        .where(~F.col("_repeats"))
-        .withColumn("next_run", F.coalesce("next_run", F.lead(record).over(across)))
-        .select(*rows.columns, "next_run")
-    )
+
+    def starts(groups: DataFrame, window: WindowSpec) -> DataFrame:
+        changes = groups.withColumn("_repeats", F.lag(state).over(window).eqNullSafe(state)).where(~F.col("_repeats"))
+        return changes.withColumn("next_run", F.lead(record).over(window)).drop("_repeats")
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        local = starts(_sliced(groups, keys, [time]), inside).withColumn("_run", F.row_number().over(inside))
+        # A slice's first run may only continue the one before the cut, so its second run is an edge as well.
+        return (
+            _gather_edges(local, (F.col("_run") <= 2) | F.col("next_run").isNull())
+            .withColumn("_repeats", (F.col("_run") == 1) & F.lag(state).over(across).eqNullSafe(state))
+            .where(~F.col("_repeats"))
+            .withColumn("next_run", F.coalesce("next_run", F.lead(record).over(across)))
+            .select(*rows.columns, "next_run")
+        )
+
+    return _by_group_size(rows, keys, lambda groups: starts(groups, Window.partitionBy(*keys).orderBy(time)), in_slices)
 
 
 def _running(
@@ -89,18 +120,28 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     inside, across = _inside_slice(keys, order), _along_lane(keys, order)
-    in_slice, on_first_row, on_every_row = {"_is_first": F.row_number().over(inside) == 1}, {}, {}
+    on_first_row, on_every_row = {}, {}
     for name in columns:
         before, total, carried = f"{name}_before", f"{name}_total", f"_{name}_carried"
-        in_slice[before] = aggregate(name).over(_earlier(inside))
-        in_slice[total] = aggregate(name).over(_whole(inside))
         on_first_row[carried] = aggregate(total).over(_earlier(across))
         on_first_row[total] = aggregate(total).over(_whole(across))
         on_every_row[before] = combine(F.first(carried).over(inside), F.col(before))
         on_every_row[total] = F.first(total).over(inside)
-    local = _sliced(rows, keys, order).withColumns(in_slice)
-    stitched = _gather_edges(local, F.col("_is_first")).withColumns(on_first_row).withColumns(on_every_row)
-    return stitched.select(*rows.columns, *on_every_row)
+
+    def within(groups: DataFrame, window: WindowSpec) -> DataFrame:
+        results = {}
+        for name in columns:
+            results[f"{name}_before"] = combine(F.lit(None), aggregate(name).over(_earlier(window)))
+            results[f"{name}_total"] = aggregate(name).over(_whole(window))
+        return groups.withColumns(results)
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        local = within(_sliced(groups, keys, order), inside).withColumn("_is_first", F.row_number().over(inside) == 1)
+        stitched = _gather_edges(local, F.col("_is_first")).withColumns(on_first_row).withColumns(on_every_row)
+        return stitched.select(*rows.columns, *on_every_row)
+
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return _by_group_size(rows, keys, lambda groups: within(groups, group), in_slices)
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:

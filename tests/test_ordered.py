@@ -1,4 +1,4 @@
-"""The sliced calculations against plain Python, with one group spread over many slices."""
+"""The ordered calculations against plain Python, with the largest groups whole or spread over many slices."""
 
 import math
 import random
@@ -16,6 +16,11 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 SCHEMA = "key string, time int, value int"
 
 
+@pytest.fixture(autouse=True, params=[0, ordered.HOT_ROWS], ids=["hot groups", "no hot group"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(ordered, "HOT_ROWS", request.param)
+
+
 @pytest.fixture(params=[0.03, 0.5], ids=["long runs", "short runs"])
 def groups(request):
     chance = random.Random(5)

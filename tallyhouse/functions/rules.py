@@ -17,6 +17,11 @@ def is_positive(amount: str) -> Column:
     return F.col(amount).isNotNull() & (F.col(amount) > 0)
 
 
+def is_finite(amount: str) -> Column:
+    """Spark orders NaN above infinity, so one comparison rules out both."""
+    return F.col(amount).isNotNull() & (F.abs(amount) < float("inf"))
+
+
 def is_failed_status(status: str) -> Column:
     return F.col(status).isNotNull() & F.col(status).isin(*FAILED_STATUSES)
 

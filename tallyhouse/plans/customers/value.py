@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents
-from tallyhouse.functions.rules import all_known
+from tallyhouse.functions.rules import all_known, is_finite
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import running_sums, with_standings
 from tallyhouse.plans.customers.activity import dated_orders
@@ -39,14 +39,14 @@ def spend_concentration(orders: DataFrame) -> DataFrame:
     """Each customer's rank by spend, and the share of all sales made by those who spend at least as much."""
     totals = orders.where(all_known("customer_id")).groupBy("customer_id").agg(F.sum("total_amount").alias("spend"))
     spenders = materialize(totals.withColumn("spend", cents("spend")), "customer-spend")
-    # Decimal sums do not depend on the order of addition, so the last share is exactly 1.
-    levels = spenders.groupBy("spend").agg(
-        F.count("*").alias("customers"), F.sum(F.col("spend").try_cast("decimal(28,2)")).alias("sales")
-    )
-    reached = (F.col("sales_before") + F.col("sales")).cast("double")
+    # Scaling by a power of two changes no share, and keeps any sum of finite spends from overflowing.
+    counted = F.when(is_finite("spend"), F.col("spend") / 2.0**64)
+    levels = spenders.groupBy("spend").agg(F.count("*").alias("customers"), F.sum(counted).alias("sales"))
+    is_lowest = F.col("customers_before") + F.col("customers") == F.col("customers_total")
+    reached = F.when(is_lowest, F.col("sales_total")).otherwise(F.col("sales_before") + F.col("sales"))
     standings = running_sums(levels, [], [F.desc("spend")], ["customers", "sales"]).select(
         "spend",
         (F.col("customers_before") + 1).alias("rank"),
-        F.try_divide(reached, F.col("sales_total").cast("double")).alias("cumulative_share"),
+        F.try_divide(reached, "sales_total").alias("cumulative_share"),
     )
     return skew_join(spenders, standings, ["spend"])

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_or_zero
-from tallyhouse.functions.rules import ACTIVE_DAYS
+from tallyhouse.functions.rules import ACTIVE_DAYS, is_finite
 from tallyhouse.plans.customers.activity import dated_orders
 from tallyhouse.plans.customers.value import recency_frequency_spend
-from tallyhouse.plans.predictions.learning import log_scale, with_expected, with_risk
+from tallyhouse.plans.predictions.learning import LARGEST_FINITE, log_scale, with_expected, with_risk
 from tallyhouse.workspace import materialize
 
 HORIZON_DAYS = 90
@@ -24,9 +24,6 @@ HORIZON_DAYS = 90
 _AGE_BANDS = {"orders_0_30": (0, 30), "orders_31_90": (31, 90), "orders_91_180": (91, 180)}
 _OLDEST_AGE = max(last for _, last in _AGE_BANDS.values())
 
-# An amount of this size is corrupt, as are NaN and infinity, and says nothing about a customer's usual order.
-_ABSURD_AMOUNT = 1e15
-
 _SEGMENT_MEASURES = ("recency_days", "frequency", "monetary")
 
 
@@ -35,7 +32,7 @@ def _profiles(orders: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataF
     earlier = cutoff - timedelta(horizon_days)
     age = F.datediff("seen_on", "order_date")
     past, ahead = age >= 0, age.between(-horizon_days, -1)
-    past_amount = F.when(past & (F.col("total_amount") < _ABSURD_AMOUNT), F.col("total_amount"))
+    past_amount = F.when(past & is_finite("total_amount"), F.col("total_amount"))
     profiles = (
         dated_orders(orders)
         .withColumn("seen_on", F.explode(F.array(F.lit(earlier), F.lit(cutoff))))
@@ -46,7 +43,7 @@ def _profiles(orders: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataF
             F.zeroifnull(F.avg(F.log1p(past_amount))).alias("log_amount"),
             *(F.count_if(age.between(*band)).alias(name) for name, band in _AGE_BANDS.items()),
             F.count_if(past).alias("past_orders"),
-            F.sum(past_amount).alias("past_spend"),
+            F.avg(past_amount).alias("mean_amount"),
             F.count_if(ahead).alias("next_orders"),
             sum_or_zero(F.when(ahead, F.col("total_amount"))).alias("next_spend"),
         )
@@ -70,7 +67,9 @@ def predict_spend(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
 
     Spend is the expected number of orders times the customer's typical order. The number is linear in
     recent order counts, which holds for a rare buyer and for the walk-in account alike. The typical order
-    is a geometric mean, so that one mistyped amount matters little, scaled so that past totals add up.
+    is a geometric mean, so that one mistyped amount matters little. It is scaled up by the factor by which the
+    customers' plain means usually exceed it, which is again a geometric mean. Only amounts that are not finite
+    are left out.
     """
     features = [F.col(name) for name in _AGE_BANDS]
     training, cases = _profiles(orders, cutoff, horizon_days)
@@ -80,12 +79,10 @@ def predict_spend(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
     else:
         expected = with_expected(training, cases, features, "next_orders", weight=1 / (1 + recent_orders))
     typical_order = F.expm1("log_amount")
-    scale = cases.agg(F.try_divide(F.sum("past_spend"), F.sum(F.col("past_orders") * typical_order))).first()[0]
-    return expected.select(
-        "customer_id",
-        F.col("next_spend").alias("actual_spend"),
-        (F.col("expected") * typical_order * (scale or 1.0)).alias("predicted_spend"),
-    )
+    excess = F.col("past_orders") * (log_scale(F.zeroifnull("mean_amount")) - F.col("log_amount"))
+    scale = cases.agg(F.exp(F.try_divide(F.sum(excess), F.sum("past_orders")))).first()[0] or 1.0
+    predicted = F.least(F.col("expected") * typical_order * scale, F.lit(LARGEST_FINITE))
+    return expected.select("customer_id", F.col("next_spend").alias("actual_spend"), predicted.alias("predicted_spend"))
 
 
 def segment_customers(orders: DataFrame, run_date: date, segments: int = 5, seed: int = 7) -> DataFrame:

@@ -2,44 +2,55 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.rules import all_known
 
-# The weekly rhythm is learned from this many weeks, and the level is the median of this odd number of them.
-_RHYTHM_WEEKS = 26
-_LEVEL_WEEKS = 7
+# Every earlier week counts. Its weight halves with so many weeks of age: slowly for the rhythm, fast for the level.
+RHYTHM_HALF_LIFE = 26.0
+LEVEL_HALF_LIFE = 4.0
 
 _WEEKDAYS = range(7)
 
 
-def forecast_daily_orders(orders: DataFrame, first_day: date, weeks: int = 4) -> DataFrame:
+def forecast_daily_orders(
+    orders: DataFrame,
+    first_day: date,
+    weeks: int = 4,
+    rhythm_half_life: float = RHYTHM_HALF_LIFE,
+    level_half_life: float = LEVEL_HALF_LIFE,
+) -> DataFrame:
     """Predicted and actual orders on each day from ``first_day``, for every channel seen before that day.
 
-    A day's forecast is the channel's usual week times the weekday's usual share of a week. Taking the
-    median week, and weighing all weeks' shares equally, keeps a sale day from distorting either.
+    A day's forecast is the channel's usual week times the weekday's usual share of a week, both learned from
+    all weeks since its first order. Taking the weighted median week, and weighing a week's shares by its age
+    and not its size, keeps a sale day from distorting either.
     """
     offset = F.datediff(utc_day("order_date"), F.lit(first_day))
-    # Older orders fall into one extra week, which only shows that their channel exists.
-    week_of_order = F.greatest(F.floor(offset / 7), F.lit(-_RHYTHM_WEEKS - 1))
     channel_weeks = (
         orders.where(all_known("channel") & (offset < weeks * 7))
-        .groupBy("channel", week_of_order.alias("week"))
+        .groupBy("channel", F.floor(offset / 7).alias("week"))
         .agg(
             F.count("*").alias("orders"),
             F.array(*(F.count_if(F.pmod(offset, F.lit(7)) == day) for day in _WEEKDAYS)).alias("days"),
         )
     )
     week, days = F.col("week"), F.col("days")
-    recent = [sum_or_zero(F.when(week == -back, F.col("orders"))) for back in range(1, _LEVEL_WEEKS + 1)]
-    shares = [F.avg(F.when(week.between(-_RHYTHM_WEEKS, -1), days[day] / F.col("orders"))) for day in _WEEKDAYS]
+    rhythm_weight = F.when(week < 0, F.pow(2, (week + 1) / rhythm_half_life))
+    level_weight = F.when(week < 0, F.pow(2, (week + 1) / level_half_life) - F.pow(2, week / level_half_life))
+    # Weeks without orders have no row, so the weight of all weeks since the first is summed in closed form.
+    channel = Window.partitionBy("channel")
+    all_weeks = 1 - F.pow(2, F.min(week).over(channel) / level_half_life)
+    is_median_or_less = F.sum(level_weight).over(channel.orderBy(F.desc("orders"))) >= all_weeks / 2
+    shares = [F.try_divide(F.sum(rhythm_weight * days[day] / F.col("orders")), F.sum(rhythm_weight)) for day in _WEEKDAYS]
     actual = [sum_or_zero(F.when(week == ahead, days[day])) for ahead in range(weeks) for day in _WEEKDAYS]
+    channel_weeks = channel_weeks.withColumn("usual", F.when((week < 0) & is_median_or_less, F.col("orders")))
     channels = channel_weeks.groupBy("channel").agg(
         F.bool_or(week < 0).alias("is_known"),
-        F.sort_array(F.array(*recent))[_LEVEL_WEEKS // 2].alias("level"),
+        F.max("usual").alias("level"),
         F.array(*shares).alias("shares"),
         F.array(*actual).alias("actual"),
     )

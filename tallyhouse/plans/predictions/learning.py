@@ -4,6 +4,7 @@ Examples with the same features and outcome are merged into one weighted example
 solver's passes run over a small table. Models are applied as column arithmetic, without building vectors.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,20 +18,23 @@ from tallyhouse.workspace import materialize
 Features = Sequence[Column]
 
 _REGULARIZATION = 1e-3
-_LARGEST_LOGARITHM = 50.0
+
+LARGEST_FINITE = sys.float_info.max
 
 # Features are counts or logarithms, so fitting loses next to nothing when they are rounded to this step.
-_FEATURE_STEP = 1 / 16
+FEATURE_STEP = 1 / 16
 
 
 def log_scale(amount: Column | str) -> Column:
-    """``ln(1 + amount)``, finite even for an infinite or NaN amount, on which MLlib would fail."""
-    return F.least(F.log1p(amount), F.lit(_LARGEST_LOGARITHM))
+    """``ln(1 + amount)``. Infinity and NaN, on which MLlib would fail, count as the largest finite amount."""
+    return F.log1p(F.least(amount, F.lit(LARGEST_FINITE)))
 
 
-def with_risk(training: DataFrame, cases: DataFrame, features: Features, outcome: str) -> DataFrame:
+def with_risk(
+    training: DataFrame, cases: DataFrame, features: Features, outcome: str, step: float = FEATURE_STEP
+) -> DataFrame:
     """Add ``risk``: the probability of the boolean ``outcome`` under a logistic model of the ``features``."""
-    examples = _merged_examples(training, features, outcome, F.lit(1))
+    examples = _merged_examples(training, features, outcome, F.lit(1), step)
     total, positives = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
     if positives in (0, total):
         return cases.withColumn("risk", F.lit((positives + 1) / (total + 2)))
@@ -38,15 +42,17 @@ def with_risk(training: DataFrame, cases: DataFrame, features: Features, outcome
     return cases.withColumn("risk", 1 / (1 + F.exp(-_linear_score(model, features))))
 
 
-def with_expected(training: DataFrame, cases: DataFrame, features: Features, outcome: str, weight: Column) -> DataFrame:
+def with_expected(
+    training: DataFrame, cases: DataFrame, features: Features, outcome: str, weight: Column, step: float = FEATURE_STEP
+) -> DataFrame:
     """Add ``expected``: a non-negative estimate of ``outcome``, by weighted least squares on the ``features``."""
-    examples = _merged_examples(training, features, outcome, weight)
+    examples = _merged_examples(training, features, outcome, weight, step)
     model = LinearRegression(weightCol="weight", regParam=_REGULARIZATION, solver="normal").fit(examples)
     return cases.withColumn("expected", F.greatest(_linear_score(model, features), F.lit(0.0)))
 
 
-def _merged_examples(training: DataFrame, features: Features, outcome: str, weight: Column) -> DataFrame:
-    rounded = F.array(*(F.rint(feature / _FEATURE_STEP) * _FEATURE_STEP for feature in features))
+def _merged_examples(training: DataFrame, features: Features, outcome: str, weight: Column, step: float) -> DataFrame:
+    rounded = F.array(*(F.rint(feature / step) * step for feature in features))
     merged = training.groupBy(rounded.alias("features"), F.col(outcome).cast("double").alias("label"))
     stored = materialize(merged.agg(F.sum(weight).alias("weight")), "training-examples")
     return stored.withColumn("features", array_to_vector(F.col("features")))

@@ -14,8 +14,8 @@ from tallyhouse.operators.top import top_ranked
 from tallyhouse.workspace import materialize
 
 # "Who orders A also orders B" is a rule if it held this many times and in this share of A's orders.
-_MIN_SUPPORT = 2
-_MIN_CONFIDENCE = 0.02
+MIN_SUPPORT = 2
+MIN_CONFIDENCE = 0.02
 
 # Confidence is computed as if A had this many more orders without B, which tempers rules about rare products.
 _DOUBT = 5
@@ -24,14 +24,14 @@ _DOUBT = 5
 _STRETCH = 4096
 
 
-def _rules(baskets: Baskets) -> DataFrame:
-    pairs = baskets.pair_counts(_MIN_SUPPORT)
+def _rules(baskets: Baskets, min_support: int, min_confidence: float) -> DataFrame:
+    pairs = baskets.pair_counts(min_support)
     directions = F.create_map("item", "other", "other", "item")
     both_ways = pairs.select("together", F.explode(directions).alias("item", "then"))
     return (
         skew_join(both_ways, baskets.item_counts(), ["item"])
         .withColumn("confidence", F.col("together") / (F.col("baskets") + _DOUBT))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
         .select(F.col("item").alias("product_id"), "then", "confidence")
     )
 
@@ -45,10 +45,19 @@ def _most_popular(bought: DataFrame, count: int) -> DataFrame:
     positions = spread(stretches, "customer_id", "start").select(
         "customer_id", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, depth))).alias("position")
     )
-    return skew_join(positions, products.select("product_id", "position"), ["position"])
+    # Every customer asks for the head of the list, so its one stretch is broadcast. Few ask for more.
+    products, in_head = materialize(products.select("product_id", "position"), "popular"), F.col("position") <= _STRETCH
+    from_head = positions.join(F.broadcast(products.where(in_head)), "position")
+    return from_head.unionByName(skew_join(positions.where(~in_head), products, ["position"]))
 
 
-def recommend_products(facts: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend_products(
+    facts: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    min_support: int = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """Each buyer's best ``count`` products not bought yet, learned from the facts before ``cutoff``.
 
     A product scores the confidence of every rule that leads to it, once for each order of the rule's
@@ -58,7 +67,8 @@ def recommend_products(facts: DataFrame, cutoff: date, count: int = 10) -> DataF
     known = facts.where(all_known("product_id") & (F.col("order_date") < cutoff))
     lines = materialize(known.select("customer_id", "order_id", "product_id").distinct(), "purchases")
     bought = materialize(lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")), "bought")
-    suggested = skew_join(bought, _rules(Baskets(lines, "order_id", "product_id")), ["product_id"]).select(
+    rules = _rules(Baskets(lines, "order_id", "product_id"), min_support, min_confidence)
+    suggested = skew_join(bought, rules, ["product_id"]).select(
         "customer_id", F.col("then").alias("product_id"), (F.col("orders") * F.col("confidence")).alias("score")
     )
     candidates = (

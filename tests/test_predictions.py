@@ -1,5 +1,7 @@
 """The models' accuracy on held-out data, that nothing later leaks into them, and their output on odd rows."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,8 +16,9 @@ from tallyhouse.plans.predictions import queries
 from tallyhouse.plans.predictions.customers import predict_churn, predict_spend
 from tallyhouse.plans.predictions.demand import forecast_daily_orders
 from tallyhouse.plans.predictions.late_payments import predict_late_payment
+from tallyhouse.plans.predictions.learning import LARGEST_FINITE, log_scale
 from tallyhouse.sources.exports import Exports
-from tests.builders import item, order, payment
+from tests.builders import frame, item, order, payment
 from tests.comparison import assert_matches_sql, assert_rows, connect, rows_of
 
 
@@ -165,7 +168,7 @@ FIXED_PARTS = {
     ),
     "customer_spend_forecast": (
         "predicted_spend",
-        "predicted_spend BETWEEN 0 AND 1e300",
+        f"predicted_spend BETWEEN 0 AND {LARGEST_FINITE}",
         """SELECT customer_id,
                   coalesce(sum(total_amount) FILTER (order_date BETWEEN '2025-07-03' AND '2025-09-30'), 0)
                       AS actual_spend
@@ -216,6 +219,27 @@ def test_hardly_any_data_still_gives_valid_predictions(spark, exports, name, amo
     assert_rows(found.selectExpr(FIXED_PARTS[name][1]).distinct(), [(True,)])
 
 
+def test_a_huge_finite_amount_counts_for_its_customer_and_leaves_the_others_alone(spark, exports):
+    amounts = {"small": 10.0, "huge": 1e20}
+    orders = [order(buyer, buyer, "2025-07-01", total_amount=amount) for buyer, amount in amounts.items()]
+    found = queries.customer_spend_forecast(spark, exports(orders=orders)).drop("actual_spend")
+    assert_rows(found, [(buyer, amount / 2) for buyer, amount in amounts.items()])
+
+
+def test_only_amounts_that_are_not_finite_are_clamped(spark):
+    amounts = frame(spark, "amount double", zip([0.0, 1e30, 1e300, np.inf, np.nan]))
+    assert_rows(amounts.select(log_scale("amount")), zip(np.log1p([0, 1e30, 1e300, *[LARGEST_FINITE] * 2]).tolist()))
+
+
+def test_the_oldest_week_still_shapes_the_order_forecast(spark, exports):
+    def thursday(*old_days):
+        wednesdays = [defaults.DEMAND_CUTOFF - timedelta(weeks=back) for back in range(1, 9)]
+        folder = exports(orders=[order(f"O{at}", on=on) for at, on in enumerate([*wednesdays, *old_days])])
+        return queries.daily_order_forecast(spark, folder).where("forecast_date = '2025-09-04'").first().predicted_orders
+
+    assert thursday() == 0 < thursday("2024-09-05") < 0.1
+
+
 def test_unusual_payments_rank_first_and_say_why(spark, exports):
     ordinary = [f"O{number}" for number in range(30)]
     payments = [

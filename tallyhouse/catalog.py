@@ -2,9 +2,11 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.corrections import queries as corrections
 from tallyhouse.plans.customers import queries as customers
 from tallyhouse.plans.daily import queries as daily
@@ -15,9 +17,10 @@ from tallyhouse.plans.predictions import queries as predictions
 from tallyhouse.plans.products import queries as products
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.sales import queries as sales
+from tallyhouse.sources.exports import Source
 from tallyhouse.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 _MODULES = (
     daily,
@@ -39,3 +42,10 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def dates_as_of(query: Query, today: date) -> dict[str, date]:
+    """The query's default dates, all moved by the same number of days, so that it runs as of ``today``."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    dates = {name: default for name, default in defaults.items() if isinstance(default, date)}
+    return {name: today - (max(RUN_DATE, *dates.values()) - day) for name, day in dates.items()}

@@ -6,23 +6,26 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.catalog import QUERIES
+from tallyhouse.catalog import QUERIES, dates_as_of
+from tallyhouse.plans.corrections.erasure import erase_customers
+from tallyhouse.plans.corrections.merge import apply_order_updates
 from tallyhouse.plans.corrections.outbox import queue_alerts
-from tallyhouse.plans.corrections.refresh import apply_order_updates
-from tallyhouse.plans.daily.alerts import ALERT_TABLE, write_payment_alerts
-from tallyhouse.plans.daily.curated import CURATED_TABLES, curate_table
-from tallyhouse.plans.daily.processed import process_table
-from tallyhouse.plans.daily.run import TASKS, run_day, run_report
+from tallyhouse.plans.daily.alerts import ALERT_TABLE
+from tallyhouse.plans.daily.curated import CURATED_TABLES
+from tallyhouse.plans.daily.run import TASKS, run_day, run_report, run_task
+from tallyhouse.plans.deliveries.intake import intake_report, take_deliveries
 from tallyhouse.plans.deliveries.loads import check_landing_area
-from tallyhouse.plans.history.dimension import dimension_table, merge_snapshot
+from tallyhouse.plans.history.dimension import dimension_table, merge_snapshot, store_history
 from tallyhouse.plans.quality.checks import audit_processed_zone
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.exports import Exports, RawFiles
 from tallyhouse.sources.parquet import overwrite_table
 from tallyhouse.sources.zones import ZONE_NAMES, Zones, read_raw
 from tallyhouse.streaming.watch import STREAM_JOBS, run_stream
-from tallyhouse.tables import CUSTOMERS, ORDER_UPDATES, TABLES
+from tallyhouse.tables import CUSTOMERS, ORDER_UPDATES, STRING, TABLES, columns
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -30,9 +33,15 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 def _zones(args: Arguments) -> Zones:
     moved = {zone: getattr(args, zone) for zone in ZONE_NAMES if getattr(args, zone)}
+    if not args.root and len(moved) < len(ZONE_NAMES):
+        raise SystemExit("Name the zones: --root, or each of them by its own option.")
     return replace(Zones.under(args.root), raw_name=args.raw_name, **moved)
 
 
+def _run_date(args: Arguments) -> date:
+    return args.run_date or datetime.now(UTC).date()
+
+
 def _named_date(text: str) -> tuple[str, date]:
     name, _, day = text.partition("=")
     return name, date.fromisoformat(day)
@@ -40,41 +49,52 @@ def _named_date(text: str) -> tuple[str, date]:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the whole daily job and report what was stored."""
-    zones = _zones(args)
-    run_day(spark, zones, args.run_date, args.resume, args.stop_after)
-    return run_report(spark, zones, args.run_date)
-
+    zones, run_date = _zones(args), _run_date(args)
+    run_day(spark, zones, run_date, args.resume, args.stop_after)
+    return run_report(spark, zones, run_date)
 
-def _process(spark: SparkSession, args: Arguments) -> None:
-    """Load one raw table into the processed zone."""
-    process_table(spark, args.table, _zones(args))
 
-
-def _curate(spark: SparkSession, args: Arguments) -> None:
-    """Build one curated table from the processed zone."""
-    curate_table(spark, args.table, _zones(args), args.run_date)
-
-
-def _alerts(spark: SparkSession, args: Arguments) -> None:
-    """Write the messages about late payments."""
-    write_payment_alerts(spark, _zones(args))
+def _task(spark: SparkSession, args: Arguments) -> None:
+    """Run one task of the daily job, leave its notice, and record it as finished if it succeeds."""
+    run_task(spark, args.table, _zones(args), _run_date(args))
 
 
 def _queue_alerts(spark: SparkSession, args: Arguments) -> None:
     """Append the late payments that were not queued before to the outbox."""
-    queue_alerts(spark, _zones(args), args.run_date)
+    queue_alerts(spark, _zones(args), _run_date(args))
 
 
 def _merge_customers(spark: SparkSession, args: Arguments) -> None:
     """Merge the raw customer export into the type 2 customer dimension, as of the run date."""
     zones = _zones(args)
     dimension = dimension_table(spark, zones.path("curated", "customer_dimension"))
-    merge_snapshot(dimension, read_raw(spark, zones, CUSTOMERS), args.run_date)
+    merge_snapshot(dimension, read_raw(spark, zones, CUSTOMERS), _run_date(args))
+
+
+def _build_history(spark: SparkSession, args: Arguments) -> None:
+    """Build the customer history from the raw log of saved customer records."""
+    zones = _zones(args)
+    store_history(Exports(spark, zones).customer_updates(), zones)
 
 
 def _apply_updates(spark: SparkSession, args: Arguments) -> None:
-    """Merge a delivery of order updates, and rewrite only the dates of the order facts that it affects."""
-    apply_order_updates(spark, _zones(args), read_csv(spark, args.updates, ORDER_UPDATES), args.book)
+    """Merge a delivery of order updates into the processed orders, and refresh all that is made from them."""
+    apply_order_updates(spark, _zones(args), read_csv(spark, args.updates, ORDER_UPDATES), _run_date(args))
+
+
+def _take_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate the newly landed CSV files, merge their rows into all zones, and report the lines and totals."""
+    zones, run_date = _zones(args), _run_date(args)
+    take_deliveries(spark, args.landing, zones, run_date)
+    return intake_report(spark, zones, run_date)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase the names and contacts of accounts from the stored tables, and keep a receipt in the alerts zone."""
+    zones = _zones(args)
+    receipt = erase_customers(spark, zones, read_csv(spark, args.accounts, columns(customer_id=STRING)))
+    receipt.withColumn("erased_at", F.current_timestamp()).write.parquet(zones.path("alerts", "erasures"), "append")
+    return receipt
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -93,8 +113,11 @@ def _check_landing(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Run a ready-made query over a folder of exports, and store or preview its result."""
-    result = QUERIES[args.name](spark, args.exports, **dict(args.date))
+    """Run a ready-made query over the stored zones or an archive, and store or preview its result."""
+    query = QUERIES[args.name]
+    source = args.exports or (RawFiles(_zones(args)) if args.from_raw else _zones(args))
+    dates = dates_as_of(query, _run_date(args)) if args.run_date or not args.exports else {}
+    result = query(spark, source, **(dates | dict(args.date)))
     if args.output:
         overwrite_table(result, args.output)
         return None
@@ -104,12 +127,12 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 def build_parser() -> argparse.ArgumentParser:
     zoned = argparse.ArgumentParser(add_help=False)
-    zoned.add_argument("--root", required=True, help="the folder that holds the zones")
+    zoned.add_argument("--root", help="the folder that holds the zones")
     for zone in ZONE_NAMES:
         zoned.add_argument(f"--{zone}", help=f"the {zone} zone, if it is not ROOT/{zone}")
     zoned.add_argument("--raw-name", default=Zones.raw_name, help="how raw files are named (default: %(default)s)")
     dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    dated.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
     delivered = argparse.ArgumentParser(add_help=False)
     delivered.add_argument("--landing", required=True, help="the folder that files are delivered to")
 
@@ -125,23 +148,27 @@ def build_parser() -> argparse.ArgumentParser:
     run = add("run", _run, zoned, dated)
     run.add_argument("--resume", action="store_true", help="keep what earlier attempts finished for this date")
     run.add_argument("--stop-after", choices=TASKS, default=ALERT_TABLE, metavar="TABLE", help="the last task to run")
-    add("process", _process, zoned).add_argument("table", choices=TABLES)
-    add("curate", _curate, zoned, dated).add_argument("table", choices=CURATED_TABLES)
-    add("alerts", _alerts, zoned)
+    add("process", _task, zoned, dated).add_argument("table", choices=TABLES)
+    add("curate", _task, zoned, dated).add_argument("table", choices=CURATED_TABLES)
+    add("alerts", _task, zoned, dated).set_defaults(table=ALERT_TABLE)
     add("queue-alerts", _queue_alerts, zoned, dated)
     add("merge-customers", _merge_customers, zoned, dated)
-    updates = add("apply-updates", _apply_updates, zoned)
+    add("build-history", _build_history, zoned)
+    updates = add("apply-updates", _apply_updates, zoned, dated)
     updates.add_argument("--updates", required=True, help="the delivered CSV file or folder")
-    updates.add_argument("--book", required=True, help="the folder of the corrected orders; a new one per full run")
+    add("take-deliveries", _take_deliveries, zoned, dated, delivered)
+    add("erase", _erase, zoned).add_argument("--accounts", required=True, help="a CSV file with the column customer_id")
     stream = add("stream", _stream, zoned, delivered)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or the like')
     add("audit", _audit, zoned)
     landing = add("check-landing", _check_landing, delivered)
     landing.add_argument("--output", required=True, help="the folder for the resulting tables")
-    query = add("query", _query)
+    query = add("query", _query, zoned, dated)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=f"one of: {', '.join(QUERIES)}")
-    query.add_argument("--exports", required=True, help="a folder of Parquet exports, or the root of the zones")
+    instead = query.add_mutually_exclusive_group()
+    instead.add_argument("--exports", help="read this folder of Parquet exports, with the sample dates by default")
+    instead.add_argument("--from-raw", action="store_true", help="clean the raw files instead of reading stored tables")
     query.add_argument(
         "--date", type=_named_date, action="append", default=[], metavar="NAME=DAY", help="such as run_date=2025-09-30"
     )

@@ -15,7 +15,7 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 # A comma and the field after it, and a run of such fields in which every opening quote is closed.
 _FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
-_CLOSED_FIELDS = rf'\A(?:,(?:{_QUOTED}|(?!")[^,]*+))++\z'
+_CLOSED_FIELDS = rf'\A(?:,(?:{_QUOTED}|(?!"))[^,]*+)++\z'
 
 # The only spellings accepted for each declared type.
 _SPELLINGS = {
@@ -36,6 +36,16 @@ def is_whole_record(line: Column) -> Column:
     return F.concat(F.lit(","), line).rlike(_CLOSED_FIELDS)
 
 
+def closes_badly(line: Column) -> Column:
+    """For a line that begins inside a quoted value: whether the quote closes before the end of the value."""
+    return F.concat(F.lit('"'), line).rlike(rf"\A{_QUOTED}[^,]")
+
+
+def without_quoted_values(record: Column) -> Column:
+    """What is left of a record when its quoted values are emptied."""
+    return F.regexp_replace(record, f"(?<![^,]){_QUOTED}", "")
+
+
 def _field_value(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

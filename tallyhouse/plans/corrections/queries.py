@@ -1,6 +1,6 @@
-"""The incremental jobs over a folder of exports. Each stores the earlier state, then brings it up to date."""
+"""The incremental jobs over a source of exports. Each stores the earlier state, then brings it up to date."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,45 +8,82 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import CORRECTION_DATE, PREVIOUS_RUN_DATE, RUN_DATE, SECOND_DELIVERY_DATE
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.plans.corrections import refresh
+from tallyhouse.plans.corrections.controls import daily_control_totals
+from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.corrections.feed import count_status_transitions, measure_lateness
+from tallyhouse.plans.corrections.merge import apply_order_updates
 from tallyhouse.plans.corrections.order_book import OrderBook
 from tallyhouse.plans.corrections.outbox import queue_alerts, read_outbox
 from tallyhouse.plans.daily.alerts import ALERT_INPUTS
 from tallyhouse.plans.daily.curated import read_curated
 from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales
-from tallyhouse.plans.daily.restore import restore_curated_table, restore_processed_zone
+from tallyhouse.plans.daily.restore import restore_curated_table, restore_daily_run, restore_processed_zone
 from tallyhouse.plans.daily.summary import summarize_customers
-from tallyhouse.sources.exports import Exports
+from tallyhouse.plans.history.dimension import store_history
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.parquet import overwrite_by_date
 from tallyhouse.sources.zones import read_processed
-from tallyhouse.tables import CUSTOMERS, ORDERS, PAYMENTS
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
+from tallyhouse.workspace import materialize, scratch_folder
 
 
-def orders_upsert(spark: SparkSession, folder: str, second_delivery: date = SECOND_DELIVERY_DATE) -> DataFrame:
+def _two_deliveries(updates: DataFrame, second_delivery: date) -> tuple[DataFrame, DataFrame]:
+    came_first = F.coalesce(utc_day("received_at") < second_delivery, F.lit(False))
+    return updates.where(came_first), updates.where(~came_first)
+
+
+def orders_upsert(spark: SparkSession, source: Source, second_delivery: date = SECOND_DELIVERY_DATE) -> DataFrame:
     """The stored orders after two deliveries: the updates received before ``second_delivery``, then the rest."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     book = OrderBook.create(exports.orders(), scratch_folder(spark, "order-book"))
-    updates = exports.order_updates()
-    came_first = F.coalesce(utc_day("received_at") < second_delivery, F.lit(False))
-    book.merge(updates.where(came_first))
-    book.merge(updates.where(~came_first))
+    for delivery in _two_deliveries(exports.order_updates(), second_delivery):
+        book.merge(delivery)
     return book.read()
 
 
-def order_facts_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def order_corrections_run(
+    spark: SparkSession,
+    source: Source,
+    stored_on: date = RUN_DATE,
+    second_delivery: date = SECOND_DELIVERY_DATE,
+    run_date: date = CORRECTION_DATE,
+) -> DataFrame:
+    """Daily control totals of the orders and all tables made from them, after each of two deliveries of updates."""
+    exports, reports = Exports(spark, source), []
+    zones = restore_daily_run(exports, stored_on)
+    deliveries = zip(_two_deliveries(exports.order_updates(), second_delivery), (second_delivery - timedelta(1), run_date))
+    for number, (updates, applied_on) in enumerate(deliveries, 1):
+        apply_order_updates(spark, zones, updates, applied_on)
+        totals = daily_control_totals(spark, zones).select(F.lit(number).alias("delivery"), "*")
+        reports.append(materialize(totals, "control-totals"))
+    return DataFrame.unionByName(*reports)
+
+
+def customer_erasure(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """The receipt for erasing, in a fresh copy of the zones, the accounts that the next customer snapshot lacks."""
+    exports = Exports(spark, source)
+    zones = restore_daily_run(exports, run_date)
+    store_history(exports.customer_updates(), zones)
+    known, remaining = (rows.select("customer_id").distinct() for rows in (exports.raw(CUSTOMERS), exports.customer_snapshot()))
+    return erase_customers(spark, zones, known.join(remaining, "customer_id", "anti"))
+
+
+def order_facts_partition_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The stored order facts after the order updates, with only the affected dates rewritten."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     zones = restore_curated_table(exports, "order_facts", RUN_DATE)
-    refresh.apply_order_updates(spark, zones, exports.order_updates(), scratch_folder(spark, "order-book"))
+    orders, items, customers = (read_processed(spark, zones, table) for table in (ORDERS, ORDER_ITEMS, CUSTOMERS))
+    book, updates = OrderBook.create(orders, scratch_folder(spark, "order-book")), exports.order_updates()
+    book.merge(updates)
+    refresh.refresh_order_facts(zones.path("curated", "order_facts"), book, updates, items, customers)
     return read_curated(spark, zones, "order_facts")
 
 
 def customer_summary_refresh(
-    spark: SparkSession, folder: str, stored_on: date = RUN_DATE, run_date: date = CORRECTION_DATE
+    spark: SparkSession, source: Source, stored_on: date = RUN_DATE, run_date: date = CORRECTION_DATE
 ) -> DataFrame:
     """The stored customer summary after the order updates, with only the affected customers recomputed."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     book, updates = OrderBook.create(exports.orders(), scratch_folder(spark, "order-book")), exports.order_updates()
     summary = refresh.summary_table(spark, scratch_folder(spark, "customer-summary"))
     summary.commit(summarize_customers(book.read(), stored_on))
@@ -55,10 +92,10 @@ def customer_summary_refresh(
     return summary.read()
 
 
-def daily_sales_restatement(spark: SparkSession, folder: str, stored_on: date = PREVIOUS_RUN_DATE) -> DataFrame:
+def daily_sales_restatement(spark: SparkSession, source: Source, stored_on: date = PREVIOUS_RUN_DATE) -> DataFrame:
     """What changes in the stored daily sales when the payments dated after ``stored_on`` arrive."""
     inputs = (ORDERS, CUSTOMERS, PAYMENTS)
-    zones = restore_processed_zone(Exports(spark, folder), inputs)
+    zones = restore_processed_zone(Exports(spark, source), inputs)
     orders, customers, payments = (read_processed(spark, zones, table) for table in inputs)
     is_later = F.coalesce(utc_day("payment_date") > stored_on, F.lit(False))
     path = zones.path("curated", "daily_sales_aggregates")
@@ -67,20 +104,20 @@ def daily_sales_restatement(spark: SparkSession, folder: str, stored_on: date =
 
 
 def payment_alert_outbox(
-    spark: SparkSession, folder: str, previous_run: date = PREVIOUS_RUN_DATE, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, previous_run: date = PREVIOUS_RUN_DATE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The outbox of late-payment alerts after two runs, with the days between them skipped."""
-    zones = restore_processed_zone(Exports(spark, folder), ALERT_INPUTS)
+    zones = restore_processed_zone(Exports(spark, source), ALERT_INPUTS)
     queue_alerts(spark, zones, previous_run)
     queue_alerts(spark, zones, run_date)
     return read_outbox(spark, zones)
 
 
-def order_update_lateness(spark: SparkSession, folder: str) -> DataFrame:
+def order_update_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """How late and how far out of order the updates arrive, per delivery day."""
-    return measure_lateness(Exports(spark, folder).order_updates())
+    return measure_lateness(Exports(spark, source).order_updates())
 
 
-def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How orders move between statuses, and how long each step takes."""
-    return count_status_transitions(Exports(spark, folder).order_updates())
+    return count_status_transitions(Exports(spark, source).order_updates())

@@ -14,8 +14,6 @@ from tallyhouse.plans.daily.facts import build_order_facts, orders_with_customer
 from tallyhouse.plans.daily.summary import CUSTOMER_SUMMARY, summarize_customers, with_active_status
 from tallyhouse.sources.parquet import distinct_dates, on_dates, read_dates, replace_dates
 from tallyhouse.sources.versioned import UpsertTable
-from tallyhouse.sources.zones import Zones, read_processed
-from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tallyhouse.workspace import materialize
 
 
@@ -29,19 +27,6 @@ def refresh_order_facts(path: str, book: OrderBook, updates: DataFrame, items: D
     replace_dates(build_order_facts(items, orders, customers), path, dates)
 
 
-def apply_order_updates(spark: SparkSession, zones: Zones, updates: DataFrame, book_path: str) -> None:
-    """Merge a delivery into an order book and refresh the curated facts from it.
-
-    A book that does not exist yet starts from the processed orders, so name a new one after each full run.
-    """
-    book = OrderBook(spark, book_path)
-    if not book.exists():
-        book = OrderBook.create(read_processed(spark, zones, ORDERS), book_path)
-    book.merge(updates)
-    items, customers = read_processed(spark, zones, ORDER_ITEMS), read_processed(spark, zones, CUSTOMERS)
-    refresh_order_facts(zones.path("curated", "order_facts"), book, updates, items, customers)
-
-
 def summary_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, CUSTOMER_SUMMARY, ["customer_id"])
 

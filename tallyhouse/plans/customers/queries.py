@@ -1,4 +1,4 @@
-"""The customer reports over a folder of exports."""
+"""The customer reports over a source of exports."""
 
 from datetime import date
 
@@ -6,57 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE, YEAR_START
 from tallyhouse.plans.customers import activity, cohorts, identity, value
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 
 
-def first_time_buyers(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def first_time_buyers(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The customers whose first order falls in the trailing week."""
-    return activity.new_buyers(Exports(spark, folder).orders(), run_date)
+    return activity.new_buyers(Exports(spark, source).orders(), run_date)
 
 
 def daily_active_customers(
-    spark: SparkSession, folder: str, first_day: date = YEAR_START, last_day: date = RUN_DATE
+    spark: SparkSession, source: Source, first_day: date = YEAR_START, last_day: date = RUN_DATE
 ) -> DataFrame:
     """Active, new, reactivated and lapsed customers on every day of the period."""
-    return activity.active_customers_by_day(Exports(spark, folder).orders(), first_day, last_day)
+    return activity.active_customers_by_day(Exports(spark, source).orders(), first_day, last_day)
 
 
-def weekly_new_and_returning_buyers(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_new_and_returning_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Every week's buyers and sales, split into first-time and returning."""
-    return activity.new_and_returning_by_week(Exports(spark, folder).orders())
+    return activity.new_and_returning_by_week(Exports(spark, source).orders())
 
 
-def customer_reorder_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def customer_reorder_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Each repeat buyer's rhythm, as the days between order days."""
-    return activity.reorder_gaps(Exports(spark, folder).orders())
+    return activity.reorder_gaps(Exports(spark, source).orders())
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers of each first-order month buy again in each later month."""
-    return cohorts.retention_by_cohort(Exports(spark, folder).orders())
+    return cohorts.retention_by_cohort(Exports(spark, source).orders())
 
 
-def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def signup_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each month's signups place a first order, and how soon."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return cohorts.conversion_by_signup_month(exports.customers(), exports.orders())
 
 
-def customer_rfm_scores(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return value.rfm_scores(Exports(spark, folder).orders(), run_date)
+    return value.rfm_scores(Exports(spark, source).orders(), run_date)
 
 
-def customer_spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def customer_spend_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """All customers ranked by spend, with their cumulative share of sales."""
-    return value.spend_concentration(Exports(spark, folder).orders())
+    return value.spend_concentration(Exports(spark, source).orders())
 
 
-def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts of one person, linked directly or through others by an email or phone."""
-    return identity.identity_groups(Exports(spark, folder).customers())
+    return identity.identity_groups(Exports(spark, source).customers())
 
 
-def similar_customer_names(spark: SparkSession, folder: str) -> DataFrame:
+def similar_customer_names(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of accounts in one region whose names are equal or one typing error apart."""
-    return identity.similar_names(Exports(spark, folder).customers())
+    return identity.similar_names(Exports(spark, source).customers())

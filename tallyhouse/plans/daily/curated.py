@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,35 +10,33 @@ from pyspark.sql.types import StructType
 from tallyhouse.plans.daily.daily_sales import DAILY_SALES, aggregate_daily_sales
 from tallyhouse.plans.daily.facts import ORDER_FACTS, PAID_ORDER_FACTS, build_order_facts, build_paid_order_facts
 from tallyhouse.plans.daily.summary import CUSTOMER_SUMMARY, summarize_customers
-from tallyhouse.sources.parquet import overwrite_by_date, overwrite_table, read_table
+from tallyhouse.sources.parquet import DATE_COLUMN, overwrite_by_date, overwrite_table, read_table
 from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, Table
 
 
 @dataclass(frozen=True)
 class CuratedTable:
-    """How a curated table is made. ``build`` gets the processed ``inputs``, then the run date if it needs it."""
+    """How a curated table is made. ``build`` gets the processed ``inputs``, then the run date if it needs it.
+
+    A table with an order date is stored by that date.
+    """
 
     schema: StructType
     inputs: tuple[Table, ...]
     build: Callable[..., DataFrame]
-    write: Callable[[DataFrame, str], None]
     needs_run_date: bool = False
+    few_rows_per_date: bool = False
 
 
 CURATED_TABLES = {
-    "customer_orders_summary": CuratedTable(
-        CUSTOMER_SUMMARY, (ORDERS,), summarize_customers, overwrite_table, needs_run_date=True
-    ),
-    "order_facts": CuratedTable(ORDER_FACTS, (ORDER_ITEMS, ORDERS, CUSTOMERS), build_order_facts, overwrite_by_date),
+    "customer_orders_summary": CuratedTable(CUSTOMER_SUMMARY, (ORDERS,), summarize_customers, needs_run_date=True),
+    "order_facts": CuratedTable(ORDER_FACTS, (ORDER_ITEMS, ORDERS, CUSTOMERS), build_order_facts),
     "order_facts_with_payments": CuratedTable(
-        PAID_ORDER_FACTS, (ORDER_ITEMS, ORDERS, CUSTOMERS, PAYMENTS), build_paid_order_facts, overwrite_by_date
+        PAID_ORDER_FACTS, (ORDER_ITEMS, ORDERS, CUSTOMERS, PAYMENTS), build_paid_order_facts
     ),
     "daily_sales_aggregates": CuratedTable(
-        DAILY_SALES,
-        (ORDERS, CUSTOMERS, PAYMENTS),
-        aggregate_daily_sales,
-        partial(overwrite_by_date, few_rows_per_date=True),
+        DAILY_SALES, (ORDERS, CUSTOMERS, PAYMENTS), aggregate_daily_sales, few_rows_per_date=True
     ),
 }
 
@@ -55,7 +52,10 @@ def curate_table(spark: SparkSession, table_name: str, zones: Zones, run_date: d
     curated = curated_table_named(table_name)
     inputs = [read_processed(spark, zones, table) for table in curated.inputs]
     rows = curated.build(*inputs, run_date) if curated.needs_run_date else curated.build(*inputs)
-    curated.write(rows, zones.path("curated", table_name))
+    if DATE_COLUMN in curated.schema.names:
+        overwrite_by_date(rows, zones.path("curated", table_name), curated.few_rows_per_date)
+    else:
+        overwrite_table(rows, zones.path("curated", table_name))
 
 
 def read_curated(spark: SparkSession, zones: Zones, table_name: str) -> DataFrame:

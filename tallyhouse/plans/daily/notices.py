@@ -2,7 +2,8 @@
 
 import re
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +12,24 @@ from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.parquet import overwrite_table, read_table
 from tallyhouse.sources.zones import Zones
-from tallyhouse.tables import DATE, EMPLOYEES, INT, STRING, TIMESTAMP, columns
+from tallyhouse.tables import DATE, EMPLOYEES, INT, LONG, STRING, TIMESTAMP, columns
 
 # The team and role of the staff who receive job notices. They are matched exactly.
 NOTICE_TEAM = "Tech Team"
 NOTICE_ROLE = "Data Engineer"
 
+SUCCESS, FAILURE = "SUCCESS", "FAILURE"
+
 NOTICE_TABLE = "job_notices"
 JOB_NOTICES = columns(
     run_date=DATE,
     attempt=INT,
     zone=STRING,
+    stage=STRING,
     table_name=STRING,
     outcome=STRING,
     recipients=STRING,
+    row_count=LONG,
     subject=STRING,
     body=STRING,
     recorded_at=TIMESTAMP,
@@ -61,24 +66,33 @@ class NoticeBoard:
 
     @classmethod
     def for_new_attempt(cls, spark: SparkSession, zones: Zones, run_date: date, recipients: str) -> "NoticeBoard":
-        """Take the next attempt number. It is recorded at once, so even an attempt that dies uses it up."""
+        """Claim the next attempt number. Even an attempt that dies uses it up, and no two processes get the same."""
         earlier = files.matching(spark, _attempt_folder(zones, run_date, "*"))
-        attempt = max((int(re.search(r"\d+$", folder)[0]) for folder in earlier), default=0) + 1
-        files.touch(spark, f"{_attempt_folder(zones, run_date, attempt)}/_STARTED")
+        free = count(max((int(re.search(r"\d+$", folder)[0]) for folder in earlier), default=0) + 1)
+        attempt = next(n for n in free if files.claim(spark, f"{_attempt_folder(zones, run_date, n)}/_STARTED"))
         return cls(spark, zones, run_date, attempt, recipients)
 
-    def succeeded(self, zone: str, table_name: str) -> None:
-        self._record(zone, table_name, "succeeded", f"The table is stored at {self.zones.path(zone, table_name)}.")
-
-    def failed(self, zone: str, table_name: str, error: Exception) -> None:
-        self._record(zone, table_name, "failed", f"Later stages will not start. {type(error).__name__}: {error}")
-
-    def _record(self, zone: str, table_name: str, outcome: str, body: str) -> None:
-        subject = f"Daily run of {self.run_date}: {zone}/{table_name} {outcome}"
-        values = {"zone": zone, "outcome": outcome, "recipients": self.recipients, "subject": subject, "body": body}
-        notice = self.spark.range(0, 1, numPartitions=1).select(
-            *(F.lit(value).alias(name) for name, value in values.items()), F.current_timestamp().alias("recorded_at")
-        )
+    def succeeded(self, zone: str, stage: str, table_name: str, row_count: int) -> None:
+        details = f"{row_count} rows are stored at {self.zones.path(zone, table_name)}."
+        self._record(zone, stage, table_name, SUCCESS, details, row_count)
+
+    def failed(self, zone: str, stage: str, table_name: str, error: Exception) -> None:
+        self._record(zone, stage, table_name, FAILURE, f"{type(error).__name__}: {error}", None)
+
+    def _record(self, zone: str, stage: str, table_name: str, outcome: str, details: str, rows: int | None) -> None:
+        now, subject = datetime.now(UTC), f"{outcome} of {table_name} ({stage}) in the run of {self.run_date}"
+        values = {
+            "zone": zone,
+            "stage": stage,
+            "outcome": outcome,
+            "recipients": self.recipients,
+            "row_count": rows,
+            "subject": subject,
+            "body": f"{subject}, at {now:%Y-%m-%d %H:%M:%S} UTC.\n{details}",
+            "recorded_at": now,
+        }
+        typed = (F.lit(value).cast(JOB_NOTICES[name].dataType).alias(name) for name, value in values.items())
+        notice = self.spark.range(0, 1, numPartitions=1).select(*typed)
         overwrite_table(notice, f"{_attempt_folder(self.zones, self.run_date, self.attempt)}/table_name={table_name}")
 
 

@@ -1,11 +1,11 @@
 """Loading the raw zone into the processed zone."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.sources.parquet import overwrite_table
 from tallyhouse.sources.zones import Zones, read_raw
-from tallyhouse.tables import table_named
+from tallyhouse.tables import Table, table_named
 
 
 def process_table(spark: SparkSession, table_name: str, zones: Zones) -> None:
@@ -14,4 +14,8 @@ def process_table(spark: SparkSession, table_name: str, zones: Zones) -> None:
     A header that names other columns fails the job, as does any failed read or write.
     """
     table = table_named(table_name)
-    overwrite_table(clean(read_raw(spark, zones, table), table), zones.path("processed", table.name))
+    store_processed(read_raw(spark, zones, table), table, zones)
+
+
+def store_processed(raw: DataFrame, table: Table, zones: Zones) -> None:
+    overwrite_table(clean(raw, table), zones.path("processed", table.name))

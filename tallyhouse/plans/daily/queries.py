@@ -1,4 +1,4 @@
-"""The tasks of the daily run over a folder of exports. Each runs in fresh zones and returns what it stored."""
+"""The tasks of the daily run over a source of exports. Each runs in fresh zones and returns what it stored."""
 
 from datetime import date
 
@@ -9,97 +9,100 @@ from tallyhouse.plans.daily import alerts, notices
 from tallyhouse.plans.daily.curated import read_curated
 from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales_per_order
 from tallyhouse.plans.daily.processed import process_table
-from tallyhouse.plans.daily.restore import restore_curated_table, restore_processed_zone, restored_raw_zone
-from tallyhouse.plans.daily.run import run_day, run_report
-from tallyhouse.sources.exports import Exports
+from tallyhouse.plans.daily.restore import (
+    restore_curated_table,
+    restore_daily_run,
+    restore_processed_zone,
+    restored_raw_zone,
+)
+from tallyhouse.plans.daily.run import control_totals
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.parquet import read_table, store_table
 from tallyhouse.sources.zones import read_processed
-from tallyhouse.tables import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, TABLES, Table
+from tallyhouse.tables import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PAYMENTS, Table
 
 
-def _process(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    with restored_raw_zone(Exports(spark, folder), [table]) as zones:
+def _process(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    with restored_raw_zone(Exports(spark, source), [table]) as zones:
         process_table(spark, table.name, zones)
     return read_processed(spark, zones, table)
 
 
-def _curate(spark: SparkSession, folder: str, table_name: str, run_date: date = RUN_DATE) -> DataFrame:
-    return read_curated(spark, restore_curated_table(Exports(spark, folder), table_name, run_date), table_name)
+def _curate(spark: SparkSession, source: Source, table_name: str, run_date: date = RUN_DATE) -> DataFrame:
+    return read_curated(spark, restore_curated_table(Exports(spark, source), table_name, run_date), table_name)
 
 
-def process_customers(spark: SparkSession, folder: str) -> DataFrame:
+def process_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Processed customers: one row per id, the signup date as a timestamp."""
-    return _process(spark, folder, CUSTOMERS)
+    return _process(spark, source, CUSTOMERS)
 
 
-def process_employees(spark: SparkSession, folder: str) -> DataFrame:
+def process_employees(spark: SparkSession, source: Source) -> DataFrame:
     """Processed employees: one row per id, the start date as a timestamp."""
-    return _process(spark, folder, EMPLOYEES)
+    return _process(spark, source, EMPLOYEES)
 
 
-def process_orders(spark: SparkSession, folder: str) -> DataFrame:
+def process_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Processed orders: one row per id, positive amounts only."""
-    return _process(spark, folder, ORDERS)
+    return _process(spark, source, ORDERS)
 
 
-def process_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def process_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """Processed order lines: one row per id."""
-    return _process(spark, folder, ORDER_ITEMS)
+    return _process(spark, source, ORDER_ITEMS)
 
 
-def process_payments(spark: SparkSession, folder: str) -> DataFrame:
+def process_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Processed payments: one row per id, without the failed and cancelled ones."""
-    return _process(spark, folder, PAYMENTS)
+    return _process(spark, source, PAYMENTS)
 
 
-def customer_orders_summary(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def customer_orders_summary(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Each customer's order count, spend, first and last order and active status."""
-    return _curate(spark, folder, "customer_orders_summary", run_date)
+    return _curate(spark, source, "customer_orders_summary", run_date)
 
 
-def order_facts(spark: SparkSession, folder: str) -> DataFrame:
+def order_facts(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order line with its order, customer and net revenue, stored by order date."""
-    return _curate(spark, folder, "order_facts")
+    return _curate(spark, source, "order_facts")
 
 
-def order_facts_with_payments(spark: SparkSession, folder: str) -> DataFrame:
+def order_facts_with_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The order facts with each order's payment totals, stored by order date."""
-    return _curate(spark, folder, "order_facts_with_payments")
+    return _curate(spark, source, "order_facts_with_payments")
 
 
-def daily_sales_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales_aggregates(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, orders, customers and most used payment methods per day, region and channel."""
-    return _curate(spark, folder, "daily_sales_aggregates")
+    return _curate(spark, source, "daily_sales_aggregates")
 
 
-def daily_sales_per_order(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """Daily sales that add up: each paid order once, one payment method per group."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return aggregate_daily_sales_per_order(exports.orders(), exports.customers(), exports.payments())
 
 
-def delayed_payments(spark: SparkSession, folder: str) -> DataFrame:
+def delayed_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The payments made after the payment term had run out."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     late = alerts.late_payments(exports.orders(), exports.payments())
     return late.select("order_id", "customer_id", "order_date", "payment_date", "days_to_pay")
 
 
-def payment_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+def payment_alert_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The message to the customer for each late payment."""
-    zones = restore_processed_zone(Exports(spark, folder), alerts.ALERT_INPUTS)
+    zones = restore_processed_zone(Exports(spark, source), alerts.ALERT_INPUTS)
     alerts.write_payment_alerts(spark, zones)
     return read_table(spark, zones.path("alerts", alerts.ALERT_TABLE), alerts.ALERT_MESSAGES)
 
 
-def alert_recipients(spark: SparkSession, folder: str) -> DataFrame:
+def alert_recipients(spark: SparkSession, source: Source) -> DataFrame:
     """The address list for job notices."""
-    with restored_raw_zone(Exports(spark, folder), [EMPLOYEES]) as zones:
+    with restored_raw_zone(Exports(spark, source), [EMPLOYEES]) as zones:
         return store_table(notices.read_recipient_list(spark, zones), zones.path("alerts", "recipients"))
 
 
-def daily_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def daily_run(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The whole run from raw CSV to alerts, reported as a row count and control total per table."""
-    with restored_raw_zone(Exports(spark, folder), list(TABLES.values())) as zones:
-        run_day(spark, zones, run_date)
-    return run_report(spark, zones, run_date).drop("finished_in")
+    return control_totals(spark, restore_daily_run(Exports(spark, source), run_date))

@@ -7,11 +7,12 @@ from datetime import date
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.plans.daily.curated import curate_table, curated_table_named
+from tallyhouse.plans.daily.run import run_day
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import overwrite_table
 from tallyhouse.sources.zones import Zones
-from tallyhouse.tables import Table
+from tallyhouse.tables import TABLES, Table
 from tallyhouse.workspace import scratch_folder, temporary_folder
 
 
@@ -40,3 +41,10 @@ def restore_curated_table(exports: Exports, table_name: str, run_date: date) ->
     zones = restore_processed_zone(exports, curated_table_named(table_name).inputs)
     curate_table(exports.spark, table_name, zones, run_date)
     return zones
+
+
+def restore_daily_run(exports: Exports, run_date: date) -> Zones:
+    """New zones that hold all that the daily job stores, from running it on the raw tables as CSV."""
+    with restored_raw_zone(exports, list(TABLES.values())) as zones:
+        run_day(exports.spark, zones, run_date)
+    return zones

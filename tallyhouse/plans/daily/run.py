@@ -1,15 +1,17 @@
-"""The whole daily job, and picking it up after a stop.
+"""The daily job, whole or a task at a time, and picking it up after a stop.
 
 A finished task leaves a marker with its run date and attempt inside its table's folder. Overwriting the
 table clears the marker along with the data, so a half-written table can never pass for a finished one.
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,10 +20,11 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.plans.daily.alerts import ALERT_MESSAGES, ALERT_TABLE, write_payment_alerts
 from tallyhouse.plans.daily.curated import CURATED_TABLES, curate_table
 from tallyhouse.plans.daily.notices import NoticeBoard, read_recipient_list
-from tallyhouse.plans.daily.processed import process_table
+from tallyhouse.plans.daily.processed import store_processed
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import read_table
-from tallyhouse.sources.zones import Zones
+from tallyhouse.sources.rewrite import FINISHED_MARKER
+from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.tables import TABLES
 
 logger = logging.getLogger(__name__)
@@ -62,6 +65,13 @@ STAGES = (
 )
 TASKS = {task.table_name: task for stage in STAGES for task in stage}
 
+# A scheduler can also ask for this table, which is no part of the whole run.
+SINGLE_TASKS = {**TASKS, "order_facts_with_payments": _curated("order_facts_with_payments", "net_revenue")}
+
+# How notices name the step that fills each zone, and the one that opens a raw file.
+_STEPS = {"processed": "Raw to Processed", "curated": "Processed to Curated", "alerts": "Processed to Alerts"}
+_READING = "Read Raw to Processed"
+
 
 def run_day(
     spark: SparkSession, zones: Zones, run_date: date, resume: bool = False, stop_after: str = ALERT_TABLE
@@ -83,6 +93,16 @@ def run_day(
         side_by_side(spark, partial(_run_task, board), tasks)
 
 
+def run_task(spark: SparkSession, table_name: str, zones: Zones, run_date: date) -> None:
+    """Store one table, as an attempt of its own. Tasks of one stage may run in separate processes at once.
+
+    As in a whole run, the task leaves a notice, raises its failure, and on success is recorded as finished.
+    """
+    if table_name not in SINGLE_TASKS:
+        raise ValueError(f"Unknown task {table_name!r}; expected one of {', '.join(SINGLE_TASKS)}.")
+    _run_task(NoticeBoard.for_new_attempt(spark, zones, run_date, _recipients(spark, zones)), SINGLE_TASKS[table_name])
+
+
 def finished_tasks(spark: SparkSession, zones: Zones, run_date: date) -> dict[str, int]:
     """The tables that are complete for ``run_date``, each with the attempt that completed it.
 
@@ -106,44 +126,57 @@ def run_report(spark: SparkSession, zones: Zones, run_date: date) -> DataFrame:
     finished = finished_tasks(spark, zones, run_date)
     if not finished:
         raise LookupError(f"No table is finished for {run_date}.")
+    attempts = F.create_map(*(F.lit(part) for pair in finished.items() for part in pair))
+    return control_totals(spark, zones, finished).withColumn("finished_in", attempts[F.col("table_name")])
+
+
+def control_totals(spark: SparkSession, zones: Zones, table_names: Iterable[str] = TASKS) -> DataFrame:
+    """The row count and control total of each named table as it is stored."""
 
-    def report_row(task: Task) -> DataFrame:
-        return read_table(spark, zones.path(task.zone, task.table_name), task.schema).select(
+    def totals(task: Task) -> DataFrame:
+        return read_stored(spark, zones, task.table_name).select(
             F.lit(task.zone).alias("zone"),
             F.lit(task.table_name).alias("table_name"),
             F.count("*").alias("row_count"),
             (F.sum(task.amount) if task.amount else F.lit(None).cast("double")).alias("amount_total"),
-            F.lit(finished[task.table_name]).alias("finished_in"),
         )
 
-    return reduce(DataFrame.unionByName, (report_row(TASKS[name]) for name in finished))
+    return reduce(DataFrame.unionByName, side_by_side(spark, totals, [TASKS[name] for name in table_names]))
+
+
+def read_stored(spark: SparkSession, zones: Zones, table_name: str) -> DataFrame:
+    task = SINGLE_TASKS[table_name]
+    return read_table(spark, zones.path(task.zone, table_name), task.schema)
 
 
 def _marker(zones: Zones, task: Task, run_date: date, attempt: int | str) -> str:
-    return f"{zones.path(task.zone, task.table_name)}/_FINISHED_{run_date}_{attempt}"
+    return f"{zones.path(task.zone, task.table_name)}/{FINISHED_MARKER}_{run_date}_{attempt}"
 
 
 def _recipients(spark: SparkSession, zones: Zones) -> str:
     """An unreadable staff export fails its own task; it must not keep that failure from being recorded."""
     try:
         return read_recipient_list(spark, zones).first().recipient_list
-    except AnalysisException as error:
-        logger.warning("Notices will have no recipients: %s", error.getMessage())
+    except (PySparkException, Py4JJavaError, ValueError) as error:
+        logger.warning("Notices will have no recipients: %s", error)
         return ""
 
 
 def _run_task(board: NoticeBoard, task: Task) -> None:
-    spark, zones = board.spark, board.zones
+    spark, zones, name = board.spark, board.zones, task.table_name
+    step = _READING if task.zone == "processed" else _STEPS[task.zone]
     try:
         match task.zone:
             case "processed":
-                process_table(spark, task.table_name, zones)
+                raw, step = read_raw(spark, zones, TABLES[name]), _STEPS[task.zone]
+                store_processed(raw, TABLES[name], zones)
             case "curated":
-                curate_table(spark, task.table_name, zones, board.run_date)
+                curate_table(spark, name, zones, board.run_date)
             case "alerts":
                 write_payment_alerts(spark, zones)
+        row_count = read_stored(spark, zones, name).count()
     except Exception as error:
-        board.failed(task.zone, task.table_name, error)
+        board.failed(task.zone, step, name, error)
         raise
-    board.succeeded(task.zone, task.table_name)
+    board.succeeded(task.zone, step, name, row_count)
     files.touch(spark, _marker(zones, task, board.run_date, board.attempt))

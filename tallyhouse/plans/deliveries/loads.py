@@ -11,16 +11,30 @@ from tallyhouse.functions.csv_text import typed_value
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.deliveries.headers import file_headers, line_fields, validate_headers
 from tallyhouse.sources import landing
+from tallyhouse.sources.lines import Paths
 from tallyhouse.sources.parquet import overwrite_table, read_table, store_table
 from tallyhouse.tables import DATE, DOUBLE, INT, Table
 
 QUARANTINE_TABLE = "quarantine"
 
 
-def load_by_position(spark: SparkSession, landing_area: str, table: Table) -> DataFrame:
-    """Every data line of a table's delivered files, with its file name. Malformed values become null."""
-    text = landing.open_delivered(spark.read, landing_area, table)
-    return text.select(landing.delivered_name(spark, landing_area).alias("file_name"), *landing.declared_types(table))
+def load_by_position(spark: SparkSession, landing_area: str, table: Table, paths: Paths | None = None) -> DataFrame:
+    """Every data line of a table's delivered files, or of those at ``paths``, with its file name.
+
+    Fields fill the declared columns in order, whatever the header says. Missing, empty and malformed ones are
+    null, and extra ones are ignored.
+    """
+    lines = landing.read_lines(spark, landing_area, f"{landing_area}/{table.name}" if paths is None else paths)
+    return _with_fields(lines, table).select("file_name", *landing.declared_types(table))
+
+
+def _with_fields(lines: DataFrame, table: Table) -> DataFrame:
+    # Splitting inside a generator keeps a later filter on the fields from splitting the line once per test.
+    return (
+        lines.where(landing.is_delivered_for(table) & landing.is_data_line())
+        .withColumn("fields", F.explode(F.array(line_fields())))
+        .withColumns({name: F.get("fields", position) for position, name in enumerate(table.schema.names)})
+    )
 
 
 def load_by_header(lines: DataFrame, table: Table) -> DataFrame:
@@ -55,13 +69,7 @@ def judge_lines(lines: DataFrame, table: Table) -> DataFrame:
         .when(any_malformed(DATE), "bad_date")
         .when(any_malformed(INT, DOUBLE), "bad_number")
     )
-    # Splitting inside a generator keeps a later filter on the reason from splitting the line once per test.
-    return (
-        lines.where(landing.is_delivered_for(table) & landing.is_data_line())
-        .withColumn("fields", F.explode(F.array(line_fields())))
-        .withColumns({name: F.get("fields", position) for position, name in enumerate(table.schema.names)})
-        .withColumn("reason", reason)
-    )
+    return _with_fields(lines, table).withColumn("reason", reason)
 
 
 def quarantine_bad_lines(lines: DataFrame, output: str) -> DataFrame:

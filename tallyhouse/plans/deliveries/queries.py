@@ -1,47 +1,71 @@
-"""The CSV jobs over a folder of exports."""
+"""The CSV jobs over a source of exports."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import side_by_side
+from tallyhouse.defaults import CORRECTION_DATE, RUN_DATE, SECOND_DELIVERY_DATE
+from tallyhouse.plans.daily.restore import restore_daily_run
 from tallyhouse.plans.deliveries.headers import profile_text_columns, validate_headers
+from tallyhouse.plans.deliveries.intake import intake_report, take_deliveries
 from tallyhouse.plans.deliveries.loads import load_by_header, load_by_position, quarantine_bad_lines
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.landing import restore_files
+from tallyhouse.sources.exports import Exports, Source
+from tallyhouse.sources.landing import DELIVERED_TABLES, restore_files
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.tables import ORDERS, PAYMENTS, STRING
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import materialize, scratch_folder, temporary_folder
 
 
-def csv_orders_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+def csv_orders_typed_load(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered order files as one typed table. Malformed values become null and no row is lost."""
     landing_area = scratch_folder(spark, "landing")
-    restore_files(Exports(spark, folder).landing_lines(), ORDERS, landing_area)
+    restore_files(Exports(spark, source).landing_lines(), ORDERS, landing_area)
     return store_table(load_by_position(spark, landing_area, ORDERS), scratch_folder(spark, "delivered-orders"))
 
 
-def csv_payments_load_by_header(spark: SparkSession, folder: str) -> DataFrame:
+def csv_payments_load_by_header(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered payment files as one typed table, however each file arranges its columns."""
-    payments = load_by_header(Exports(spark, folder).landing_lines(), PAYMENTS)
+    payments = load_by_header(Exports(spark, source).landing_lines(), PAYMENTS)
     return store_table(payments, scratch_folder(spark, "delivered-payments"))
 
 
-def csv_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+def csv_text_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How full and how wide each delivered column is, before any conversion."""
-    return profile_text_columns(Exports(spark, folder).landing_lines())
+    return profile_text_columns(Exports(spark, source).landing_lines())
 
 
-def csv_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
+def csv_schema_validation(spark: SparkSession, source: Source) -> DataFrame:
     """A verdict on the header of every delivered file."""
-    return validate_headers(Exports(spark, folder).landing_lines())
+    return validate_headers(Exports(spark, source).landing_lines())
 
 
-def csv_bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def csv_bad_line_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered lines that break their table's schema, each with its place and reason."""
-    return quarantine_bad_lines(Exports(spark, folder).landing_lines(), scratch_folder(spark, "checked-lines"))
+    return quarantine_bad_lines(Exports(spark, source).landing_lines(), scratch_folder(spark, "checked-lines"))
+
+
+def landing_deliveries_run(
+    spark: SparkSession,
+    source: Source,
+    stored_on: date = RUN_DATE,
+    second_delivery: date = SECOND_DELIVERY_DATE,
+    run_date: date = CORRECTION_DATE,
+) -> DataFrame:
+    """The lines taken and the control totals of all tables, after each of two intakes of the delivered files."""
+    exports, reports = Exports(spark, source), []
+    zones, lines = restore_daily_run(exports, stored_on), exports.landing_lines()
+    with temporary_folder(spark, "landing") as landing_area:
+        side_by_side(spark, lambda table: restore_files(lines, table, landing_area), DELIVERED_TABLES)
+        for taken_on in (second_delivery - timedelta(1), run_date):
+            take_deliveries(spark, landing_area, zones, taken_on)
+            reports.append(materialize(intake_report(spark, zones, taken_on), "intake-report"))
+    return DataFrame.unionByName(*reports)
 
 
-def processed_orders_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def processed_orders_csv_export(spark: SparkSession, source: Source) -> DataFrame:
     """The processed orders exported as CSV and read back, with the date as the text that was written."""
     path = scratch_folder(spark, "orders-csv")
-    write_csv(Exports(spark, folder).orders(), path)
+    write_csv(Exports(spark, source).orders(), path)
     return read_csv(spark, path, ORDERS.schema_with_dates_as(STRING))

@@ -10,9 +10,13 @@ from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.cleaning import clean, dates_as_timestamps
 from tallyhouse.operators.ordered import run_starts
 from tallyhouse.operators.top import column_order, first_rows
+from tallyhouse.sources.parquet import store_table
 from tallyhouse.sources.versioned import UpsertTable
+from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import BOOLEAN, CUSTOMERS, TIMESTAMP, extended
 
+HISTORY_TABLE = "customer_scd2_history"
+
 TRACKED = tuple(CUSTOMERS.schema.names[1:])
 SAVE_KEY = ("customer_id", "changed_at")
 
@@ -47,6 +51,11 @@ def customer_versions(saves: DataFrame) -> DataFrame:
     )
 
 
+def store_history(updates: DataFrame, zones: Zones) -> DataFrame:
+    """Build the whole dimension from the log of saved records, store it in the curated zone, and return it."""
+    return store_table(customer_versions(distinct_saves(updates)), zones.path("curated", HISTORY_TABLE))
+
+
 def snapshot_changes(current: DataFrame, snapshot: DataFrame, as_of: date) -> DataFrame:
     """The versions that a raw full snapshot closes and opens, given the ``current`` ones.
 

@@ -1,4 +1,4 @@
-"""The customer history jobs over a folder of exports."""
+"""The customer history jobs over a source of exports."""
 
 from datetime import date
 
@@ -6,44 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE, SNAPSHOT_DATE
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.plans.history.dimension import customer_versions, dimension_table, distinct_saves, merge_snapshot
+from tallyhouse.plans.history.dimension import dimension_table, merge_snapshot, store_history
 from tallyhouse.plans.history.drift import count_snapshot_changes
 from tallyhouse.plans.history.regions import count_region_moves, with_region_at_order
-from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.parquet import store_table
+from tallyhouse.sources.exports import Exports, Source
+from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import CUSTOMERS
 from tallyhouse.workspace import scratch_folder
 
 
-def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+def customer_scd2_history(spark: SparkSession, source: Source) -> DataFrame:
     """The stored type 2 dimension, built from the log of saved customer records."""
-    versions = customer_versions(distinct_saves(Exports(spark, folder).customer_updates()))
-    return store_table(versions, scratch_folder(spark, "customer-history"))
+    return store_history(Exports(spark, source).customer_updates(), Zones.under(scratch_folder(spark, "zones")))
 
 
 def customer_scd2_merge(
-    spark: SparkSession, folder: str, export_date: date = RUN_DATE, snapshot_date: date = SNAPSHOT_DATE
+    spark: SparkSession, source: Source, export_date: date = RUN_DATE, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The stored dimension, started from the raw customers, after the next full snapshot is merged in."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     dimension = dimension_table(spark, scratch_folder(spark, "customer-dimension"))
     merge_snapshot(dimension, exports.raw(CUSTOMERS), export_date)
     merge_snapshot(dimension, exports.customer_snapshot(), snapshot_date)
     return dimension.read()
 
 
-def customer_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+def customer_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers the next full snapshot adds, lacks or changes, column by column."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return count_snapshot_changes(exports.customers(), clean(exports.customer_snapshot(), CUSTOMERS))
 
 
-def orders_with_historic_region(spark: SparkSession, folder: str) -> DataFrame:
+def orders_with_historic_region(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with the region that its customer had on the order date."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return with_region_at_order(exports.orders(), exports.customer_updates())
 
 
-def customer_region_moves(spark: SparkSession, folder: str) -> DataFrame:
+def customer_region_moves(spark: SparkSession, source: Source) -> DataFrame:
     """The customers' moves between regions per month."""
-    return count_region_moves(Exports(spark, folder).customer_updates())
+    return count_region_moves(Exports(spark, source).customer_updates())

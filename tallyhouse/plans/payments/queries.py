@@ -1,4 +1,4 @@
-"""The payment reports over a folder of exports."""
+"""The payment reports over a source of exports."""
 
 from datetime import date
 
@@ -8,50 +8,50 @@ from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.payments.anomalies import score_payment_behaviour
 from tallyhouse.plans.payments.attempts import delay_by_segment, failure_recovery, repeated_charges
 from tallyhouse.plans.payments.balances import account_ledger, age_receivables, collection_curve, reconcile_orders
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 
 
-def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def order_payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every order's amount paid, balance, state and the day it was settled."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return reconcile_orders(exports.orders(), exports.payments())
 
 
-def receivables_aging(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def receivables_aging(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """What each customer still owes, by age of the order."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return age_receivables(exports.orders(), exports.payments(), run_date)
 
 
-def customer_account_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def customer_account_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's daily charges, payments and running balance."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return account_ledger(exports.orders(), exports.payments())
 
 
-def cash_collection_curve(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def cash_collection_curve(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """How much of each month's orders had been paid after 0, 2, 7, 30 and 90 days."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return collection_curve(exports.orders(), exports.payments(), run_date)
 
 
-def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The payments that repeat an earlier one within a day."""
-    return repeated_charges(Exports(spark, folder).payments())
+    return repeated_charges(Exports(spark, source).payments())
 
 
-def payment_failure_recovery(spark: SparkSession, folder: str) -> DataFrame:
+def payment_failure_recovery(spark: SparkSession, source: Source) -> DataFrame:
     """How often attempts fail and how often the order is paid afterwards, per month and method."""
-    return failure_recovery(Exports(spark, folder).payment_attempts())
+    return failure_recovery(Exports(spark, source).payment_attempts())
 
 
-def payment_delay_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def payment_delay_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Days to pay and the share of late payments per region, channel and method."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return delay_by_segment(exports.orders(), exports.payments(), exports.customers())
 
 
-def suspicious_payment_scores(spark: SparkSession, folder: str) -> DataFrame:
+def suspicious_payment_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Orders ranked by how unusual their payments are, with the main reason, for manual review."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source).from_raw()
     return score_payment_behaviour(exports.orders(), exports.payment_attempts())

@@ -1,4 +1,4 @@
-"""The predictions over a folder of exports. The default cutoffs leave the end of the year to test against."""
+"""The predictions over a source of exports. The default cutoffs leave the end of the year to test against."""
 
 from datetime import date
 
@@ -11,41 +11,41 @@ from tallyhouse.plans.predictions.demand import forecast_daily_orders
 from tallyhouse.plans.predictions.late_payments import predict_late_payment
 from tallyhouse.plans.predictions.recommendations import recommend_products
 from tallyhouse.plans.products.purchases import read_purchases
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.tables import ORDER_ITEMS
 
 
-def late_payment_risk(spark: SparkSession, folder: str, cutoff: date = PAYMENT_CUTOFF) -> DataFrame:
+def late_payment_risk(spark: SparkSession, source: Source, cutoff: date = PAYMENT_CUTOFF) -> DataFrame:
     """How likely each order was to be paid late, next to whether it was."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return predict_late_payment(exports.orders(), exports.payments(), cutoff)
 
 
-def customer_churn_risk(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
+def customer_churn_risk(spark: SparkSession, source: Source, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """How likely each active customer was to place no order in the next 90 days, next to what they did."""
-    return predict_churn(Exports(spark, folder).orders(), cutoff)
+    return predict_churn(Exports(spark, source).orders(), cutoff)
 
 
-def customer_spend_forecast(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
+def customer_spend_forecast(spark: SparkSession, source: Source, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """Each known buyer's predicted and actual spend in the next 90 days."""
-    return predict_spend(Exports(spark, folder).orders(), cutoff)
+    return predict_spend(Exports(spark, source).orders(), cutoff)
 
 
-def customer_segments(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The buyers in five segments of similar recency, frequency and spend."""
-    return segment_customers(Exports(spark, folder).orders(), run_date)
+    return segment_customers(Exports(spark, source).orders(), run_date)
 
 
-def daily_order_forecast(spark: SparkSession, folder: str, first_day: date = DEMAND_CUTOFF) -> DataFrame:
+def daily_order_forecast(spark: SparkSession, source: Source, first_day: date = DEMAND_CUTOFF) -> DataFrame:
     """Each channel's predicted and actual daily orders over four weeks."""
-    return forecast_daily_orders(Exports(spark, folder).orders(), first_day)
+    return forecast_daily_orders(Exports(spark, source).orders(), first_day)
 
 
-def product_recommendations(spark: SparkSession, folder: str, cutoff: date = RECOMMENDATION_CUTOFF) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: Source, cutoff: date = RECOMMENDATION_CUTOFF) -> DataFrame:
     """For each buyer, ten products they have not bought yet."""
-    return recommend_products(read_purchases(Exports(spark, folder)), cutoff)
+    return recommend_products(read_purchases(Exports(spark, source)), cutoff)
 
 
-def product_category_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def product_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's category as its name suggests, to fill gaps and question doubtful ones."""
-    return predict_categories(Exports(spark, folder).cleaned(ORDER_ITEMS, through="category"))
+    return predict_categories(Exports(spark, source).cleaned(ORDER_ITEMS, through="category"))

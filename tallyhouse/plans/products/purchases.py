@@ -1,19 +1,26 @@
-"""The order facts of a folder of exports, whole or reduced to who bought what."""
+"""The order facts of a source, whole or reduced to who bought what. Stored facts are read and not built again."""
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.plans.daily.curated import read_curated
 from tallyhouse.plans.daily.facts import build_order_facts, orders_with_customers
 from tallyhouse.sources.exports import Exports
 from tallyhouse.tables import ORDER_ITEMS
 
+_PURCHASE = ("order_date", "order_id", "customer_id", "product_id")
+
 
 def read_facts(exports: Exports) -> DataFrame:
+    if exports.stored_zones:
+        return read_curated(exports.spark, exports.stored_zones, "order_facts")
     return build_order_facts(exports.order_items(), exports.orders(), exports.customers())
 
 
 def read_purchases(exports: Exports) -> DataFrame:
     """The date, order, customer and product of each fact. The lines' names and prices are never read."""
+    if exports.stored_zones:
+        return read_facts(exports).select(*_PURCHASE)
     orders = orders_with_customers(exports.orders(), exports.customers())
     lines = exports.cleaned(ORDER_ITEMS, through="product_id")
-    return skew_join(lines, orders, ["order_id"]).select("order_date", "order_id", "customer_id", "product_id")
+    return skew_join(lines, orders, ["order_id"]).select(*_PURCHASE)

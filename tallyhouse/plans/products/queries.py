@@ -1,4 +1,4 @@
-"""The product reports over a folder of exports."""
+"""The product reports over a source of exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,36 +6,36 @@ from tallyhouse.plans.products.bought_together import bundle_candidates, central
 from tallyhouse.plans.products.pricing import price_elasticity, price_history
 from tallyhouse.plans.products.purchases import read_facts, read_purchases
 from tallyhouse.plans.products.returns import return_rates
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.tables import ORDER_ITEMS
 
 
-def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+def product_pair_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of products bought together, with their shared orders and lift."""
-    return pair_affinity(read_purchases(Exports(spark, folder)))
+    return pair_affinity(read_purchases(Exports(spark, source)))
 
 
-def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of products of any size that are often ordered together, as candidates for bundles."""
-    return bundle_candidates(read_purchases(Exports(spark, folder)))
+    return bundle_candidates(read_purchases(Exports(spark, source)))
 
 
-def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
+def product_centrality(spark: SparkSession, source: Source) -> DataFrame:
     """How central each product is among the products bought together."""
-    return centrality(read_purchases(Exports(spark, folder)))
+    return centrality(read_purchases(Exports(spark, source)))
 
 
-def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def category_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """How quantity responds to a product's own price, per category."""
-    return price_elasticity(Exports(spark, folder).order_items())
+    return price_elasticity(Exports(spark, source).order_items())
 
 
-def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's prices with the days on which they held, recovered from the order lines."""
-    return price_history(read_facts(Exports(spark, folder)))
+    return price_history(read_facts(Exports(spark, source)))
 
 
-def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+def product_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How often the orders that hold each product are returned."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return return_rates(exports.cleaned(ORDER_ITEMS, through="product_id"), exports.orders())

@@ -8,15 +8,19 @@ from tallyhouse.functions.money import cents, sum_in_cents, sum_or_zero
 from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.cleaning import survivors
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.top import first_rows
 from tallyhouse.plans.daily.daily_sales import SALES_GROUP
 from tallyhouse.tables import ORDERS
 
 
-def bridge_raw_to_curated_sales(raw_orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def bridge_raw_to_curated_sales(
+    raw_orders: DataFrame, customers: DataFrame, payments: DataFrame, daily_sales: DataFrame
+) -> DataFrame:
     """Per order month, the steps that lead from the raw order amounts to the curated sales.
 
     ``raw_sales`` less the ``duplicates`` and the four kinds of lost orders, plus the amounts counted again for
-    ``repeated_payments``, is ``curated_sales``. An order is lost to the first step that drops it.
+    ``repeated_payments``, should be the ``curated_sales`` that ``daily_sales`` holds. An order is lost to the first
+    step that drops it. What is ``unexplained`` shows a table that is wrong, corrected, or from another export.
     """
     known = customers.select("customer_id", "region", F.lit(True).alias("is_known"))
     paid = payments.groupBy("order_id").agg(F.count("*").alias("payments"))
@@ -29,16 +33,19 @@ def bridge_raw_to_curated_sales(raw_orders: DataFrame, customers: DataFrame, pay
     }
     fate = F.coalesce(*(F.when(is_lost, loss) for loss, is_lost in losses.items()), F.lit("curated"))
     exported = raw_orders.select("order_date", F.col("total_amount").alias("raw_amount"))
+    curated = first_rows(daily_sales, SALES_GROUP, ["total_sales"]).select("order_date", "total_sales")
     amounts = {name: F.when(F.col("fate") == name, F.col("total_amount")) for name in (*losses, "curated")}
     return (
         orders.withColumn("fate", fate)
         .unionByName(exported, allowMissingColumns=True)
+        .unionByName(curated, allowMissingColumns=True)
         .groupBy(month_start("order_date").alias("order_month"))
         .agg(
             sum_in_cents("raw_amount").alias("raw_sales"),
             cents(sum_or_zero("raw_amount") - sum_or_zero("total_amount")).alias("duplicates"),
             *(sum_in_cents(amounts[loss]).alias(loss) for loss in losses),
             sum_in_cents(amounts["curated"] * (F.col("payments") - 1)).alias("repeated_payments"),
-            sum_in_cents(amounts["curated"] * F.col("payments")).alias("curated_sales"),
+            sum_in_cents("total_sales").alias("curated_sales"),
+            cents(sum_or_zero("total_sales") - sum_or_zero(amounts["curated"] * F.col("payments"))).alias("unexplained"),
         )
     )

@@ -1,4 +1,4 @@
-"""The quality reports over a folder of exports."""
+"""The quality reports over a source of exports."""
 
 from collections.abc import Callable
 from datetime import date
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE, YEAR_START
+from tallyhouse.plans.daily.curated import read_curated
+from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales
 from tallyhouse.plans.daily.restore import restore_processed_zone
 from tallyhouse.plans.quality.bridge import bridge_raw_to_curated_sales
 from tallyhouse.plans.quality.checks import audit_processed_zone, count_violations, profile_columns
@@ -14,7 +16,7 @@ from tallyhouse.plans.quality.consistency import find_orphans, find_total_mismat
 from tallyhouse.plans.quality.rejects import key_conflicts, rejected_rows
 from tallyhouse.plans.quality.review import amount_outliers, audit_sample
 from tallyhouse.plans.quality.volume import check_daily_volume
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, TABLES, Table
 from tallyhouse.workspace import scratch_folder
@@ -24,66 +26,72 @@ def _for_all_raw_tables(exports: Exports, report: Callable[[DataFrame, Table], D
     return reduce(DataFrame.unionByName, (report(exports.raw(table), table) for table in TABLES.values()))
 
 
-def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls and approximate distinct values of every raw column."""
-    return _for_all_raw_tables(Exports(spark, folder), profile_columns)
+    return _for_all_raw_tables(Exports(spark, source), profile_columns)
 
 
-def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def raw_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Null and repeated keys and invalid dates, amounts and statuses. A wrong schema fails with its differences."""
-    return _for_all_raw_tables(Exports(spark, folder), count_violations)
+    return _for_all_raw_tables(Exports(spark, source), count_violations)
 
 
-def processed_zone_audit(spark: SparkSession, folder: str) -> DataFrame:
+def processed_zone_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The same checks on the processed tables as they are stored."""
-    return audit_processed_zone(spark, restore_processed_zone(Exports(spark, folder), list(TABLES.values())))
+    exports = Exports(spark, source)
+    return audit_processed_zone(spark, exports.stored_zones or restore_processed_zone(exports, list(TABLES.values())))
 
 
-def rejected_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_rows_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """The stored quarantine of every raw row that cleaning drops."""
-    rejected = _for_all_raw_tables(Exports(spark, folder), rejected_rows)
+    rejected = _for_all_raw_tables(Exports(spark, source), rejected_rows)
     return store_table(rejected, scratch_folder(spark, "rejected-rows"))
 
 
-def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The ids whose raw rows disagree, so that the source can be corrected."""
-    return _for_all_raw_tables(Exports(spark, folder), key_conflicts)
+    return _for_all_raw_tables(Exports(spark, source), key_conflicts)
 
 
-def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders, lines and payments that have no parent in the processed zone."""
-    exports = Exports(spark, folder)
+def orphan_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The orders, lines and payments of the raw export that have no parent once it is processed."""
+    exports = Exports(spark, source).from_raw()
     customers = exports.cleaned(CUSTOMERS, through="customer_id")
     items = exports.cleaned(ORDER_ITEMS, through="order_id")
     return find_orphans(customers, exports.raw(ORDERS), items, exports.payments())
 
 
-def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+def order_total_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The orders whose total disagrees with their lines."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return find_total_mismatches(exports.orders(), exports.order_items())
 
 
-def order_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def order_amount_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The orders far above the usual amount for their channel and month."""
-    return amount_outliers(Exports(spark, folder).orders())
+    return amount_outliers(Exports(spark, source).orders())
 
 
-def order_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+def order_audit_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable one-percent sample of every month and channel, with weights."""
-    return audit_sample(Exports(spark, folder).orders())
+    return audit_sample(Exports(spark, source).orders())
 
 
-def sales_control_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def sales_control_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's raw order amounts, reconciled step by step with the curated daily sales."""
-    exports = Exports(spark, folder)
-    return bridge_raw_to_curated_sales(exports.raw(ORDERS), exports.customers(), exports.payments())
+    exports = Exports(spark, source)
+    raw_orders, customers, payments = exports.raw(ORDERS), exports.from_raw().customers(), exports.from_raw().payments()
+    if exports.stored_zones:
+        sales = read_curated(spark, exports.stored_zones, "daily_sales_aggregates")
+    else:
+        sales = aggregate_daily_sales(exports.orders(), customers, payments)
+    return bridge_raw_to_curated_sales(raw_orders, customers, payments, sales)
 
 
 def daily_volume_check(
-    spark: SparkSession, folder: str, first_day: date = YEAR_START, last_day: date = RUN_DATE
+    spark: SparkSession, source: Source, first_day: date = YEAR_START, last_day: date = RUN_DATE
 ) -> DataFrame:
     """Each day's number of raw orders and payments against the usual, to find lost or doubled days."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     checks = (check_daily_volume(exports.raw(table), table, first_day, last_day) for table in (ORDERS, PAYMENTS))
     return reduce(DataFrame.unionByName, checks)

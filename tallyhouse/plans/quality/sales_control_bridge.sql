@@ -23,5 +23,6 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
        round(coalesce(sum(total_amount) FILTER (fate = 'unpaid'), 0), 2) AS unpaid,
        round(coalesce(sum(total_amount) FILTER (fate = 'ungrouped'), 0), 2) AS ungrouped,
        round(coalesce(sum(total_amount * (payments - 1)) FILTER (fate = 'curated'), 0), 2) AS repeated_payments,
-       round(coalesce(sum(total_amount * payments) FILTER (fate = 'curated'), 0), 2) AS curated_sales
+       round(coalesce(sum(total_amount * payments) FILTER (fate = 'curated'), 0), 2) AS curated_sales,
+       CAST(0 AS DOUBLE) AS unexplained
 FROM fates GROUP BY order_month

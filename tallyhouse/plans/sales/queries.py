@@ -1,75 +1,85 @@
-"""The sales reports over a folder of exports."""
+"""The sales reports over a source of exports."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE, YEAR_START
-from tallyhouse.plans.daily.restore import restore_curated_table
+from tallyhouse.plans.daily.restore import restore_curated_table, restore_daily_run
 from tallyhouse.plans.products.purchases import read_facts
 from tallyhouse.plans.sales import estimates
 from tallyhouse.plans.sales.leaders import revenue_per_customer, top_customers, top_products
+from tallyhouse.plans.sales.regions import region_report
 from tallyhouse.plans.sales.totals import month_by_category, subtotals
 from tallyhouse.plans.sales.trends import category_growth, rolling_sales
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.tables import ORDER_ITEMS
 from tallyhouse.workspace import scratch_folder
 
 
-def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def top_customers_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """The three customers with the highest net revenue in each region, ties included."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
+    if exports.stored_zones:
+        return top_customers(read_facts(exports))
     return top_customers(revenue_per_customer(exports.order_items(), exports.orders(), exports.customers()))
 
 
-def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The ten products with the highest net revenue in each category, ties included."""
-    return top_products(read_facts(Exports(spark, folder)))
+    return top_products(read_facts(Exports(spark, source)))
 
 
-def month_category_report(spark: SparkSession, folder: str, month: date = RUN_DATE) -> DataFrame:
-    """One month's revenue by region and category, read from the stored facts."""
-    zones = restore_curated_table(Exports(spark, folder), "order_facts", RUN_DATE)
+def month_category_report(spark: SparkSession, source: Source, month: date = RUN_DATE) -> DataFrame:
+    """One month's revenue by region and category, read from the stored facts. Other sources get them stored first."""
+    exports = Exports(spark, source)
+    zones = exports.stored_zones or restore_curated_table(exports, "order_facts", RUN_DATE)
     return month_by_category(spark, zones.path("curated", "order_facts"), month)
 
 
-def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+def stored_zone_report(spark: SparkSession, source: Source, report_date: date = RUN_DATE) -> DataFrame:
+    """Each region's revenue, sales, leaders, buyers and late payments. Without stored zones, the daily job runs first."""
+    exports = Exports(spark, source)
+    return region_report(spark, exports.stored_zones or restore_daily_run(exports, report_date), report_date)
+
+
+def sales_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by month, region and channel, with every subtotal and the grand total."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return subtotals(exports.orders(), exports.customers())
 
 
 def rolling_sales_trend(
-    spark: SparkSession, folder: str, first_day: date = YEAR_START, last_day: date = RUN_DATE
+    spark: SparkSession, source: Source, first_day: date = YEAR_START, last_day: date = RUN_DATE
 ) -> DataFrame:
     """Each region's daily sales without gaps, with trailing and month-to-date totals."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     return rolling_sales(exports.orders(), exports.customers(), first_day, last_day)
 
 
-def category_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+def category_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's monthly net revenue, share and growth."""
-    return category_growth(read_facts(Exports(spark, folder)))
+    return category_growth(read_facts(Exports(spark, source)))
 
 
-def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_unique_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated customers per region and week or month, answered from stored daily sketches."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     daily = estimates.daily_customer_sketches(exports.orders(), exports.customers())
     return estimates.customers_per_period(store_table(daily, scratch_folder(spark, "daily-customer-sketches")))
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quantiles of order value per month and channel."""
-    return estimates.order_value_quantiles(Exports(spark, folder).orders())
+    return estimates.order_value_quantiles(Exports(spark, source).orders())
 
 
-def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, source: Source) -> DataFrame:
     """The products that fill the most order lines, with approximate counts."""
-    return estimates.frequent_products(Exports(spark, folder).cleaned(ORDER_ITEMS, through="product_id"))
+    return estimates.frequent_products(Exports(spark, source).cleaned(ORDER_ITEMS, through="product_id"))
 
 
-def approx_channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated customers that each two sales channels have in common."""
-    return estimates.channel_overlap(Exports(spark, folder).orders())
+    return estimates.channel_overlap(Exports(spark, source).orders())

@@ -3,24 +3,22 @@
 Null is an empty field and empty text is ``""``. Outer spaces, backslashes and line breaks are kept.
 """
 
-import logging
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.csv_text import is_whole_record
-from tallyhouse.tables import as_text, require_schema
-
-logger = logging.getLogger(__name__)
+from tallyhouse.concurrency import side_by_side
+from tallyhouse.functions.csv_text import is_whole_record, split_fields
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.top import first_rows
+from tallyhouse.sources.lines import Paths, csv_records, number_lines, open_lines
+from tallyhouse.tables import SchemaMismatch, as_text, require_schema
+from tallyhouse.workspace import materialize
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Files up to this size are parsed whole by one task.
-WHOLE_FILE_BYTES = 2**30
-
-# Written files stay well below that size.
-_ROWS_PER_FILE = 1_000_000
+# Spark's CSV reader skips a line unless it has a character other than spaces and control characters.
+_VISIBLE = r"[^\x00-\x20]"
 
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
@@ -28,46 +26,46 @@ _DIALECT = {"header": True, "escape": '"', "timestampFormat": TIMESTAMP_FORMAT,
 # because by default it is the empty text, and then "" would read as null too.
 _NULL_MARKER = "\x00null\x00"
 
-_READ_OPTIONS = {**_DIALECT, "nullValue": _NULL_MARKER, "enforceSchema": False}
+_READ_OPTIONS = {**_DIALECT, "nullValue": _NULL_MARKER, "enforceSchema": False, "recursiveFileLookup": True}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of CSV files, each with its own header."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = rows.write.mode("overwrite").options(**_DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_READ_OPTIONS)
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read a CSV file or a folder of them. Without a schema, the header names columns of text.
+def read_csv(spark: SparkSession, paths: Paths, schema: StructType | None = None) -> DataFrame:
+    """Read CSV files or folders of them. Without a schema, the header names columns of text.
 
-    Under a schema, a malformed value becomes null and its row stays. If the first file's header names other
-    columns, ``SchemaMismatch`` is raised at once; Spark checks the other headers as it reaches them.
+    Lines may end in LF or CRLF, also mixed, and blank ones are skipped. Under a schema, a malformed value becomes
+    null and its row stays. If the first file's header names other columns, ``SchemaMismatch`` is raised at once;
+    Spark checks the other headers as it reaches them. A quote that is never closed raises ``MalformedCsv``.
 
-    Spark cannot split a file that may have line breaks inside values. Files above ``whole_file_bytes`` are
-    therefore searched for such values first, in parallel, and are split between tasks if they have none.
+    Every file is split between tasks. One in which a quoted value spans lines is first put together into records.
     """
-    header = _reader(spark).csv(path, multiLine=True)
+    paths, file = paths if isinstance(paths, str) else list(paths), F.col("_metadata.file_path")
+    line = F.col("value")
+    open_ended = spark.read.text(paths, recursiveFileLookup=True).where(line.contains('"') & ~is_whole_record(line))
+    looks = (lambda: spark.read.options(**_READ_OPTIONS).csv(paths), open_ended.select(file).distinct().collect)
+    header, found = side_by_side(spark, lambda look: look(), looks)
     if schema is None:
         schema = header.schema
-    require_schema(header, as_text(schema), f"The CSV header of {path}")
-
-    whole = _reader(spark).csv(path, schema, multiLine=True)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    large_lines = spark.read.text(path).where(is_large)
-    if large_lines.isEmpty():
-        return whole
-    if not large_lines.where(~is_whole_record(F.col("value"))).isEmpty():
-        logger.warning("%s has values that span lines, so each file takes one task. Deliver it in smaller files.", path)
-        return whole
-    return whole.where(~is_large).unionByName(_reader(spark).csv(path, schema).where(is_large))
-
-
-def watch_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream of the CSV files that land anywhere below ``path``. A header that names other columns stops it."""
-    return spark.readStream.options(**_READ_OPTIONS).csv(path, schema, multiLine=True, recursiveFileLookup=True)
+    require_schema(header, as_text(schema), f"The CSV header of {paths}")
+
+    by_line = spark.read.options(**_READ_OPTIONS).csv(paths, schema)
+    if not found:
+        return by_line
+    spans_lines = file.isin([row.file_path for row in found])
+    records = csv_records(number_lines(open_lines(spark, paths).where(spans_lines)), len(schema))
+    return by_line.where(~spans_lines).unionByName(_parsed(records.where(line.rlike(_VISIBLE)), schema))
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Check the first record of each file as its header, and give the others to the parser of Spark's CSV reader."""
+    headers = materialize(first_rows(records, ["file"], ["line_no"]), "headers")
+    if wrong := headers.where(split_fields(F.col("value")) != F.lit(schema.names)).first():
+        raise SchemaMismatch(f"The CSV header of {wrong.file} does not match its declared schema: {wrong.value}")
+    options = {name: str(value) for name, value in _READ_OPTIONS.items()}
+    data = lookup_join(records, headers.drop("value"), ["file", "line_no"], "anti")
+    return data.select(F.inline(F.array(F.from_csv("value", schema.toDDL(), options))))

@@ -1,8 +1,10 @@
-"""The folder that the ready-made queries start from.
+"""What the ready-made queries start from. The caller names one of three sources, and all tables come from it.
 
-It holds archived exports, one Parquet table each, such as ``raw_orders.parquet`` and ``order_updates.parquet``.
-It may also be the root of a daily run's zones. The raw tables then come from the CSV files there, and the
-processed ones are read as they are stored, so that no report has to clean them again.
+* A folder of archived exports, one Parquet table each, such as ``raw_orders.parquet`` and ``order_updates.parquet``.
+* ``Zones``, whose processed and curated tables are read as they are stored. A newer raw export changes nothing there.
+* ``RawFiles``, the CSV files of a raw zone, which are cleaned as they are read.
+
+In a raw zone, the feeds are CSV files that are named like the exports, such as ``order_updates.csv``.
 """
 
 from dataclasses import dataclass
@@ -12,26 +14,40 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import tables
 from tallyhouse.operators.cleaning import clean, dates_as_timestamps, survivors
-from tallyhouse.sources import files
 from tallyhouse.sources.zones import Zones, read_processed, read_raw
 from tallyhouse.tables import Table, require_schema
 
 
+@dataclass(frozen=True)
+class RawFiles:
+    zones: Zones
+
+
+Source = str | Zones | RawFiles
+
+
 @dataclass(frozen=True)
 class Exports:
     """Opens each table with a check of its column names and types."""
 
     spark: SparkSession
-    folder: str
+    source: Source
+
+    @property
+    def stored_zones(self) -> Zones | None:
+        return self.source if isinstance(self.source, Zones) else None
+
+    def from_raw(self) -> "Exports":
+        """For a report that compares raw rows with cleaned ones: both then come from the same export."""
+        return Exports(self.spark, RawFiles(self.source)) if self.stored_zones else self
 
-    def _open(self, name: str, schema: StructType) -> DataFrame:
-        return require_schema(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), schema, name)
+    def _open(self, name: str, schema: StructType, prefix: str = "") -> DataFrame:
+        if isinstance(self.source, str):
+            return require_schema(self.spark.read.parquet(f"{self.source}/{prefix}{name}.parquet"), schema, prefix + name)
+        return read_raw(self.spark, self.stored_zones or self.source.zones, Table(name, schema))
 
     def raw(self, table: Table) -> DataFrame:
-        zones = Zones.under(self.folder)
-        if files.exists(self.spark, zones.raw_csv(table)):
-            return read_raw(self.spark, zones, table)
-        return self._open(f"raw_{table.name}", table.schema)
+        return self._open(table.name, table.schema, prefix="raw_")
 
     def cleaned(self, table: Table, through: str | None = None) -> DataFrame:
         """The table as the processed zone holds it, optionally only up to the column ``through``.
@@ -39,10 +55,10 @@ class Exports:
         Survivors are chosen by columns left to right, so later columns never change the values of earlier
         ones. The optimizer cannot know that, and would sort and shuffle long names that nobody reads.
         """
-        names, zones = table.schema.names, Zones.under(self.folder)
+        names = table.schema.names
         wanted = names[: names.index(through) + 1] if through else names
-        if files.exists(self.spark, f"{zones.path('processed', table.name)}/_SUCCESS"):
-            return read_processed(self.spark, zones, table).select(*wanted)
+        if self.stored_zones:
+            return read_processed(self.spark, self.stored_zones, table).select(*wanted)
         return clean(self.raw(table).select(*wanted), table)
 
     def customers(self) -> DataFrame:

@@ -1,7 +1,10 @@
 """The few file operations that DataFrame readers and writers do not offer, through Hadoop's file system."""
 
+import re
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -15,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def written_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970, or 0 if there is none."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark reports it: absolute, with its scheme."""
     file_system, location = resolve(spark, path)
@@ -27,12 +36,28 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def listed_paths(listing: DataFrame) -> list[str]:
+    """The ``path`` of each file that Spark has listed, and so holds in memory anyway, escaped so that none is a glob."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in listing.select("path").collect()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It is an error if the file exists."""
     file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file, or return false if another process has created it first."""
+    try:
+        touch(spark, path)
+    except Py4JJavaError:
+        if not exists(spark, path):
+            raise
+        return False
+    return True
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)

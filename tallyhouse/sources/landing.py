@@ -4,23 +4,20 @@ A delivery has two forms: the files themselves, and a table of their unparsed li
 ``line_no``, ``line_text``) that can be archived and checked. This module goes from each to the other.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.csv_text import typed_value
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.ordered import numbered
 from tallyhouse.sources import files
-from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, Table, as_text
+from tallyhouse.sources.lines import Paths, number_lines, open_lines, without_line_end
+from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, Table
 
 DELIVERED_TABLES = (CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS)
 
 # A file is restored as a folder of parts of at most this many lines, so no task has to write all of it.
 LINES_PER_PART = 250_000
-
-# Spark's CSV reader skips a line unless it has a character other than spaces and control characters.
-_VISIBLE = r"[^\x00-\x20]"
+_RESTORED_PART = r"^[^/]+/file_name=([^/]+)/skipped=(\d+)/"
 
 
 def folder_name() -> Column:
@@ -44,53 +41,51 @@ def _unescaped(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def delivered_name(spark: SparkSession, landing: str) -> Column:
-    """The name, below the landing area, of the file that a row is being read from."""
-    root = files.qualified(spark, landing)
-    relative = F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(root) + 2))
-    restored = F.regexp_extract(relative, "^[^/]+/file_name=([^/]+)/", 1)
-    return F.when(restored != "", _unescaped(restored)).otherwise(relative)
+def _below(spark: SparkSession, landing: str, path: Column) -> Column:
+    return F.substr(path, F.lit(len(files.qualified(spark, landing)) + 2))
+
+
+def _delivered_name(relative: Column) -> Column:
+    restored = F.regexp_extract(relative, _RESTORED_PART, 1)
+    return F.when(restored != "", _unescaped(restored)).otherwise(relative).alias("file_name")
+
+
+def list_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``path`` and ``file_name`` of everything in the landing area that is not empty. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    return listing.select("path", _delivered_name(_below(spark, landing, F.col("path"))))
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The numbered lines of every file in the landing area. Large files are read and numbered in pieces."""
-    pieces = spark.read.text(landing, recursiveFileLookup=True).select(
-        delivered_name(spark, landing).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("sequence"),
-        F.col("value").alias("line_text"),
+def read_lines(spark: SparkSession, landing: str, paths: Paths | None = None) -> DataFrame:
+    """The numbered lines of every file in the landing area, or of those at ``paths`` in it. They end in LF or CRLF."""
+    lines = number_lines(open_lines(spark, landing if paths is None else paths))
+    lines = lines.withColumn("file", _below(spark, landing, _unescaped(F.col("file"))))
+    skipped = F.zeroifnull(F.regexp_extract("file", _RESTORED_PART, 2).try_cast("long"))
+    return lines.where(~is_header_line() | (skipped == 0)).select(
+        _delivered_name(F.col("file")),
+        (F.col("line_no") + skipped).alias("line_no"),
+        without_line_end(F.col("value")).alias("line_text"),
     )
-    lines = numbered(pieces, ["file_name"], ["piece", "sequence"])
-    return lines.select("file_name", F.col("position").alias("line_no"), "line_text")
 
 
 def restore_files(lines: DataFrame, table: Table, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Put a table's archived lines back into the landing area, so that they can be loaded again.
 
-    Each file becomes a folder ``<table>/file_name=<name>/`` of parts that all begin with its header.
-    Where the header was lost, the declared one stands in, or a data line would be taken for it.
+    Each file becomes a folder ``<table>/file_name=<name>/`` of parts that all begin with its header, and that are
+    named after the data lines before them. Where the header was lost, an empty line stands in.
     """
-    parts = lines.where(is_delivered_for(table)).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    skipped = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_part) * lines_per_part
+    parts = lines.where(is_delivered_for(table)).withColumn("skipped", skipped)
     body = parts.where(F.col("line_no") > 1)
-    delivered = parts.where(is_header_line() & F.col("line_text").rlike(_VISIBLE)).select("file_name", "line_text")
+    delivered = parts.where(is_header_line()).select("file_name", "line_text").distinct()
     headers = (
-        skew_join(parts.select("file_name", "part").distinct(), delivered, ["file_name"], "left")
-        .fillna({"line_text": ",".join(table.schema.names)})
+        skew_join(parts.select("file_name", "skipped").distinct(), delivered, ["file_name"], "left")
+        .fillna({"line_text": ""})
         .withColumn("line_no", F.lit(1))
     )
-    ordered = headers.unionByName(body).repartition("file_name", "part")
-    ordered = ordered.sortWithinPartitions("file_name", "part", "line_no").drop("line_no")
-    ordered.write.mode("append").partitionBy("file_name", "part").text(f"{landing}/{table.name}")
-
-
-def open_delivered(reader: DataFrameReader | DataStreamReader, landing: str, table: Table) -> DataFrame:
-    """A table's delivered files under its declared column names, still as text.
-
-    Fields are taken by position whatever the header says. Missing and empty fields are null, extra ones
-    are ignored, and blank lines are skipped. Pass ``spark.readStream`` to watch the folder.
-    """
-    reader = reader.schema(as_text(table.schema)).options(header=True, escape='"', recursiveFileLookup=True)
-    return reader.csv(f"{landing}/{table.name}")
+    ordered = headers.unionByName(body).repartition("file_name", "skipped")
+    ordered = ordered.sortWithinPartitions("file_name", "skipped", "line_no").drop("line_no")
+    ordered.write.mode("append").partitionBy("file_name", "skipped").text(f"{landing}/{table.name}", lineSep="\r\n")
 
 
 def declared_types(table: Table) -> list[Column]:

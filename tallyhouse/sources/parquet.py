@@ -48,6 +48,11 @@ def overwrite_by_date(rows: DataFrame, path: str, few_rows_per_date: bool = Fals
     _date_writer(rows, few_rows_per_date).option("partitionOverwriteMode", "static").parquet(path)
 
 
+def overwrite_own_dates(rows: DataFrame, path: str, few_rows_per_date: bool = False) -> None:
+    """Replace the folders of the dates that ``rows`` have, and no others."""
+    _date_writer(rows, few_rows_per_date).option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def date_folder(path: str, day: date | None) -> str:
     return f"{path}/{DATE_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
@@ -82,7 +87,7 @@ def replace_dates(rows: DataFrame, path: str, dates: Dates, few_rows_per_date: b
     spark = rows.sparkSession
     with temporary_folder(spark, "replacement") as work:
         rows = materialize(rows.where(on_dates(F.col(DATE_COLUMN), dates)), "dates", work)
-        _date_writer(rows, few_rows_per_date).option("partitionOverwriteMode", "dynamic").parquet(path)
+        overwrite_own_dates(rows, path, few_rows_per_date)
         emptied = [day for day in set(dates) - distinct_dates(rows) if files.exists(spark, date_folder(path, day))]
     if emptied:
         _overwrite_with_nothing(spark, path, rows.schema, emptied)

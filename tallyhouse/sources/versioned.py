@@ -19,6 +19,9 @@ from tallyhouse.sources import files
 from tallyhouse.sources.parquet import read_folders
 from tallyhouse.tables import BOOLEAN, LONG, extended
 
+# Values of some key columns, or a condition on key columns.
+Keys = DataFrame | Column
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -35,7 +38,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, version: int) -> None:
         writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(version))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder(version))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the versions below ``before``."""
@@ -43,10 +46,10 @@ class BatchLog:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with a ``version`` column."""
-        folders = [self._folder(version) for version in versions]
+        folders = [self.folder(version) for version in versions]
         return read_folders(self.spark, self.path, extended(self.schema, version=LONG), folders)
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
 
@@ -55,7 +58,8 @@ class UpsertTable:
     """A table whose rows are replaced or removed by key, at the cost of writing only those rows.
 
     Readers take each key's rows from the newest version that mentions it. After ``snapshot_every``
-    versions the resolved table is saved, so that they never have to go further back than that.
+    versions the resolved table is saved, so that they never have to go further back than that. All files
+    are ``sorted_by`` some columns, if these are named, so that a filter on them skips most of the table.
     """
 
     spark: SparkSession
@@ -63,6 +67,7 @@ class UpsertTable:
     schema: StructType
     key: Sequence[str]
     snapshot_every: int = 32
+    sorted_by: Sequence[str] = ()
 
     @property
     def _changes(self) -> BatchLog:
@@ -83,28 +88,30 @@ class UpsertTable:
         """
         earlier = self._changes.versions(before=version)
         if len(self._layers(version)[1]) >= self.snapshot_every:
-            self._snapshots.write(self.read_with_removed(before=version), earlier[-1])
+            whole = self.read_with_removed(before=version)
+            self._snapshots.write(whole.orderBy(*self.sorted_by) if self.sorted_by else whole, earlier[-1])
         if version is None:
             version = earlier[-1] + 1 if earlier else 0
-        self._changes.write(rows.withColumn("is_removed", F.lit(removed)), version)
+        rows = rows.withColumn("is_removed", F.lit(removed))
+        self._changes.write(rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows, version)
 
-    def reconcile(self, rows: DataFrame, among: DataFrame, version: int | None = None) -> None:
-        """Make ``rows``, one per key, the whole content for the keys ``among``. Only differences are written."""
+    def reconcile(self, rows: DataFrame, replaced: DataFrame, version: int | None = None) -> None:
+        """Put ``rows``, one per key, in the place of the stored rows ``replaced``. Only differences are written."""
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
         wanted = rows.select(F.struct(*self.key).alias("key"), values.alias("wanted"))
-        stored = self.read(version, among).select(F.struct(*self.key).alias("key"), values.alias("stored"))
+        stored = replaced.select(F.struct(*self.key).alias("key"), values.alias("stored"))
         differing = wanted.join(stored, "key", "full").where(~F.col("wanted").eqNullSafe(F.col("stored")))
         changes = differing.withColumn("row", F.coalesce("wanted", "stored")).select("key.*", "row.*", "wanted")
         self.commit(changes, version, removed=F.col("wanted").isNull())
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: Keys | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version.
 
-        ``among`` holds values of some key columns; other keys are dropped before versions are resolved.
+        Keys that are not ``among`` the given ones are dropped in every layer, before versions are resolved.
         """
         return self.read_with_removed(before, among).where(~F.col("is_removed")).drop("is_removed")
 
-    def read_with_removed(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read_with_removed(self, before: int | None = None, among: Keys | None = None) -> DataFrame:
         """Like ``read``, but a removed key keeps its last row, marked ``is_removed``."""
         snapshot, later = self._layers(before)
         if snapshot:
@@ -124,6 +131,15 @@ class UpsertTable:
         """The rows committed in one version, or in all of them, with ``is_removed`` and ``version``."""
         return self._changes.read_versions(self._changes.versions() if version is None else [version])
 
+    def superseded(self) -> list[str]:
+        """The folders that a snapshot has replaced. A retention job may delete them; nothing is deleted here.
+
+        The newest version stays, so that numbering goes on, and so does all that a repeat of its commit would read.
+        """
+        newest = max(self._changes.versions(), default=0)
+        *older, current = self._snapshots.versions(before=newest) or [-1]
+        return [*map(self._snapshots.folder, older), *map(self._changes.folder, self._changes.versions(current + 1))]
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_ranked(rows, self.key, [F.desc("version")], 1).drop("version", "rank")
 
@@ -133,5 +149,7 @@ class UpsertTable:
         return snapshot, [number for number in self._changes.versions(before) if number > max(snapshot, default=-1)]
 
 
-def _only(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+def _only(rows: DataFrame, among: Keys | None) -> DataFrame:
+    if isinstance(among, Column):
+        return rows.where(among)
     return rows if among is None else skew_join(rows, among.distinct(), among.columns, "semi", nulls_match=True)

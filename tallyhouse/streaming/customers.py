@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.rules import all_known
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.customers.activity import active_spells
 from tallyhouse.plans.history.dimension import SAVE_KEY, customer_versions, dimension_table, usable_saves
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import CUSTOMERS, DATE, LONG, ORDERS, STRING, TIMESTAMP, columns, extended
+from tallyhouse.workspace import materialize, temporary_folder
 
 SPELLS = columns(customer_id=STRING, spell_start=DATE, spell_end=DATE, order_days=LONG)
-SAVES = extended(CUSTOMERS.schema, changed_at=TIMESTAMP)
+
+# The time is also stored as a number, because Parquet's default timestamps have no statistics to skip files by.
+SAVES = extended(CUSTOMERS.schema, changed_at=TIMESTAMP, changed_micros=LONG)
 
 
 class ActiveSpells(MergingJob):
@@ -40,21 +45,34 @@ class CustomerHistory(MergingJob):
     """The type 2 customer dimension, from a stream of saved records in any order.
 
     Saves that changed nothing are stored too: a late change between two equal saves turns the second into
-    a version. Each batch rebuilds the history of the customers in it and writes what came out differently.
+    a version. A batch rebuilds a customer's history only from their earliest new save on, starting with the
+    version that held then, and writes what came out differently. Files of older saves are skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._saves = self._table("saves", SAVES, *SAVE_KEY)
+        self._saves = self._table("saves", SAVES, "customer_id", "changed_micros", sorted_by=["changed_micros"])
         self._dimension = dimension_table(spark, f"{folder}/customer_dimension")
 
     def changes(self, updates: DataFrame) -> DataFrame:
         return leading_rows(usable_saves(updates), SAVE_KEY)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._saves.commit(batch, batch_id)
-        touched = self._saves.changes(batch_id).select("customer_id")
-        self._dimension.reconcile(customer_versions(self._saves.read(among=touched)), touched, batch_id)
+        self._saves.commit(batch.withColumn("changed_micros", F.unix_micros("changed_at")), batch_id)
+        with temporary_folder(self.spark, "batch") as work:
+            touched = self._saves.changes(batch_id).groupBy("customer_id").agg(F.min("changed_at").alias("since"))
+            touched, since = materialize(touched, "customers", work), F.col("since")
+            earliest = touched.agg(F.unix_micros(F.min(since))).first()[0]
+            recent = self._saves.read(among=F.col("changed_micros") >= earliest)
+            saves = lookup_join(recent, touched, ["customer_id"]).where(F.col("changed_at") >= since)
+
+            stored = lookup_join(self._dimension.read(batch_id, touched.select("customer_id")), touched, ["customer_id"])
+            replaced = materialize(stored.where(F.col("is_current") | (F.col("effective_to") >= since)), "old", work)
+            starts = replaced.where(F.col("effective_from") < since).withColumns(
+                {"changed_at": F.col("effective_from"), "signup_date": utc_day("signup_date")}
+            )
+            rebuilt = customer_versions(usable_saves(starts).unionByName(usable_saves(saves)))
+            self._dimension.reconcile(rebuilt, replaced, batch_id)
 
     def read(self) -> DataFrame:
         return self._dimension.read()

@@ -4,26 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.cleaning import dates_as_timestamps
-from tallyhouse.sources.landing import declared_types
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.plans.deliveries.loads import load_by_position
+from tallyhouse.sources import files
+from tallyhouse.streaming.arrivals import watch_files
 from tallyhouse.streaming.job import MergingJob, StreamJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import Table
 
 
 class CsvIngest(StreamJob):
-    """Appends the typed rows of each delivered file once. Start it on ``open_delivered(spark.readStream, ...)``."""
+    """Appends a typed row for each data line of a table's delivered files, once. Start it on its ``arrivals``."""
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
+    def __init__(self, spark: SparkSession, folder: str, landing_area: str, table: Table):
         super().__init__(spark, folder)
-        self._declared = table
-        self._path = f"{folder}/{table.name}"
+        self._landing_area, self._declared = landing_area, table
+        self._rows = self._log(table.name, table.processed_schema)
+
+    def arrivals(self) -> DataFrame:
+        return watch_files(self.spark, f"{self._landing_area}/{self._declared.name}")
 
-    def writer(self, text: DataFrame) -> DataStreamWriter:
-        return text.select(*declared_types(self._declared)).writeStream.format("parquet").option("path", self._path)
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self._append)
+
+    def _append(self, arrivals: DataFrame, batch_id: int) -> None:
+        if paths := files.listed_paths(arrivals):
+            self._rows.write(load_by_position(self.spark, self._landing_area, self._declared, paths), batch_id)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self._path, self._declared.processed_schema)
+        return self._rows.read()
 
 
 class ProcessedTable(MergingJob):

@@ -1,7 +1,7 @@
 """What all streaming jobs have in common: one folder, a checkpoint in it, and a table to read."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -59,6 +59,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last completed batch."""
 
+    def _log(self, name: str, schema: StructType) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema)
+
 
 class MergingJob(StreamJob):
     """A job whose streaming aggregate emits the keys that a batch touched, which are then merged into tables.
@@ -78,8 +81,5 @@ class MergingJob(StreamJob):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.merge)
 
-    def _table(self, name: str, schema: StructType, *key: str) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
-
-    def _log(self, name: str, schema: StructType) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema)
+    def _table(self, name: str, schema: StructType, *key: str, sorted_by: Sequence[str] = ()) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, sorted_by=sorted_by)

@@ -12,7 +12,7 @@ from tallyhouse.sources.parquet import distinct_dates, on_dates, overwrite_table
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import BOOLEAN, DATE, DOUBLE, LONG, ORDER_ITEMS, ORDERS, STRING, TIMESTAMP, columns, extended
-from tallyhouse.workspace import temporary_folder
+from tallyhouse.workspace import materialize_in_buckets, temporary_folder
 
 LATEST_ORDERS = extended(ORDERS.processed_schema, updated_at=TIMESTAMP, is_void=BOOLEAN)
 BOOKINGS = columns(order_date=DATE, order_id=STRING, customer_id=STRING, channel=STRING, total_amount=DOUBLE)
@@ -43,8 +43,9 @@ class LatestOrders(MergingJob):
 class OrderFacts(MergingJob):
     """The order facts, from a stream of raw lines and the stored processed orders and customers.
 
-    A batch's survivors are stored before the join, because adaptive execution is off for the micro-batch
-    itself. Spark can then split a hot order, and for a small batch it only has to scan the orders.
+    Orders and customers are joined once, and stored in buckets by order, so that no batch has to shuffle them.
+    A batch's survivors are stored before they meet their orders, because adaptive execution is off for the
+    micro-batch itself. Spark can then split a hot order. The facts are stored in the order of their dates.
 
     A line that has come more than once is withdrawn in the same commit that adds its new fact. It is thus
     left without one if its new survivor names an unknown order.
@@ -52,9 +53,9 @@ class OrderFacts(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, customers: DataFrame):
         super().__init__(spark, folder)
-        self._orders = orders
-        self._customers = customers
-        self._facts = self._table("order_facts", ORDER_FACTS, ORDER_ITEMS.key)
+        known = orders_with_customers(orders, customers).drop("status", "total_amount", "currency")
+        self._orders = materialize_in_buckets(known, ORDERS.key)
+        self._facts = self._table("order_facts", ORDER_FACTS, ORDER_ITEMS.key, sorted_by=["order_date"])
 
     def changes(self, raw_items: DataFrame) -> DataFrame:
         return leading_rows(raw_items, [ORDER_ITEMS.key], also=[F.count("*").alias("copies")])
@@ -63,7 +64,8 @@ class OrderFacts(MergingJob):
         with temporary_folder(self.spark, "batch") as work:
             overwrite_table(batch, work)
             items = read_table(self.spark, work, batch.schema)
-            facts = orders_with_customers(lines_with_orders(items, self._orders), self._customers)
+            named = items.select(ORDERS.key).distinct()
+            facts = lines_with_orders(items, self._orders.join(named.hint("shuffle_hash"), ORDERS.key, "semi"))
             withdrawn = items.where(F.col("copies") > 1).select(ORDER_ITEMS.key)
             changes = facts.unionByName(withdrawn, allowMissingColumns=True)
             self._facts.commit(changes, batch_id, removed=F.isnull("order_id"))
@@ -77,13 +79,13 @@ class DailyOrderTotals(MergingJob):
 
     A later copy can move an order to another day or withdraw it. The state therefore remembers the days
     that any copy named, the order is booked on one of them and cleared from the rest, and just those days
-    are totalled again.
+    are totalled again. The bookings and their snapshots are sorted by date, so the other days are skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self._regions = customers.select("customer_id", "region")
-        self._bookings = self._table("bookings", BOOKINGS, "order_date", "order_id")
+        self._bookings = self._table("bookings", BOOKINGS, "order_date", "order_id", sorted_by=["order_date"])
         self._totals = self._table("daily_order_totals", ORDER_TOTALS, "order_date")
 
     def changes(self, raw_orders: DataFrame) -> DataFrame:
@@ -94,10 +96,9 @@ class DailyOrderTotals(MergingJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # Sorted by date, the files let a later batch skip the days it does not touch.
-        self._bookings.commit(batch.sortWithinPartitions("order_date"), batch_id, removed=~F.col("is_booked"))
+        self._bookings.commit(batch, batch_id, removed=~F.col("is_booked"))
         touched = self._bookings.changes(batch_id).select("order_date").distinct()
-        booked = self._bookings.read().where(on_dates(F.col("order_date"), distinct_dates(touched)))
+        booked = self._bookings.read(among=on_dates(F.col("order_date"), distinct_dates(touched)))
         totals = (
             skew_join(booked, self._regions, ["customer_id"])
             .groupBy(*SALES_GROUP)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.rules import PAYMENT_TERM_DAYS, all_known, is_failed_status
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.sources.parquet import overwrite_table, read_table
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import sightings
 from tallyhouse.tables import DATE, DOUBLE, INT, LONG, ORDERS, PAYMENTS, STRING, columns
+from tallyhouse.workspace import temporary_folder
 
 EVENTS = columns(order_id=STRING, order_date=DATE, payment_id=STRING, payment_date=DATE)
 DELAY_ALERTS = columns(order_id=STRING, order_date=DATE, payment_id=STRING, payment_date=DATE, days_to_pay=INT)
@@ -28,22 +30,42 @@ def _events(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
 class DelayedPayments(MergingJob):
     """An alert for each late payment, raised once, in the batch in which both it and its order are known.
 
-    A stream-stream join would hold all payments of one order in one task for good. New events are
-    logged and matched against the log with a batch join instead, which can split such an order.
+    A stream-stream join would hold all payments of one order in one task for good. Here the state knows every
+    distinct event, and for each order its dates and the batches that brought its payments. A new payment meets
+    the dates from the state. Only an order that arrives after its payments reads back those batches of the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = self._log("events", EVENTS)
+        self._payments = self._log("payments", EVENTS)
         self._alerts = self._log("delayed_payments", DELAY_ALERTS)
 
     def changes(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
-        return sightings(_events(raw_orders, raw_payments)).where("is_new")
+        """One row per event of the batch, and one per order, whose ``event`` is null. A batch is known by its time."""
+        event, now = F.struct(*EVENTS.names[1:]), F.col("batch_time")
+        stamped = _events(raw_orders, raw_payments).withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+        both = stamped.withColumn("event", F.explode(F.array(event, F.lit(None))))
+        return both.groupBy("order_id", "event").agg(
+            F.max(now).alias("batch_time"),
+            (F.min(now) == F.max(now)).alias("is_new"),
+            F.collect_set(F.when(F.isnull("event"), F.col("order_date"))).alias("days"),
+            F.collect_set(F.when(F.isnull("event") & all_known("payment_date"), now)).alias("paid_in"),
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.write(batch, batch_id)
-        new, old = self._events.read_versions([batch_id]).drop("version"), self._events.read(before=batch_id)
-        self._alerts.write(self._late(new, old.unionByName(new)).unionByName(self._late(old, new)), batch_id)
+        with temporary_folder(self.spark, "batch") as work:
+            overwrite_table(batch, work)
+            batch = read_table(self.spark, work, batch.schema)
+            orders = batch.where(F.isnull("event"))
+            new = batch.where(all_known("event") & F.col("is_new")).select("order_id", "event.*")
+            newly_dated = orders.where(~F.col("is_new")).join(new.where(all_known("order_date")), "order_id", "semi")
+            # There is at most one time for each batch so far.
+            times = {row[0] for row in newly_dated.select(F.explode("paid_in")).distinct().collect()}
+            if now := batch.select("batch_time").first():
+                self._payments.write(new.where(all_known("payment_date")), now.batch_time)
+                earlier = self._payments.read_versions(sorted(times - {now.batch_time})).drop("version")
+                known = orders.select("order_id", F.explode("days").alias("order_date"))
+                self._alerts.write(self._late(known, new).unionByName(self._late(new, earlier)), batch_id)
 
     @staticmethod
     def _late(order_events: DataFrame, payment_events: DataFrame) -> DataFrame:

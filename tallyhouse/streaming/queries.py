@@ -1,4 +1,4 @@
-"""The streaming jobs replayed over a folder of exports. Each returns its table after the last delivery."""
+"""The streaming jobs replayed over a source of exports. Each returns its table after the last delivery."""
 
 from datetime import date
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.daily.restore import restore_processed_zone
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.zones import read_processed
 from tallyhouse.streaming.customers import ActiveSpells, CustomerHistory
-from tallyhouse.streaming.ingest import CsvIngest, ProcessedTable
+from tallyhouse.streaming.ingest import ProcessedTable
 from tallyhouse.streaming.orders import DailyOrderTotals, LatestOrders, OrderFacts
 from tallyhouse.streaming.payments import DelayedPayments, FailureRates, UnpaidOrders
 from tallyhouse.streaming.replay import replay_files, replay_rows
@@ -17,68 +17,67 @@ from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from tallyhouse.workspace import scratch_folder
 
 
-def stream_csv_item_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_csv_item_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The typed rows of the order-line CSV files, each file appended once as it lands."""
-    job = CsvIngest(spark, scratch_folder(spark, "item-ingest"), ORDER_ITEMS)
-    return replay_files(job, Exports(spark, folder).landing_lines(), ORDER_ITEMS)
+    return replay_files(Exports(spark, source).landing_lines(), ORDER_ITEMS, scratch_folder(spark, "item-ingest"))
 
 
-def stream_process_payments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_process_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The processed payments, kept current through repeats and conflicting copies."""
     job = ProcessedTable(spark, scratch_folder(spark, "processed-payments"), PAYMENTS)
-    return replay_rows(job, Exports(spark, folder).raw(PAYMENTS))
+    return replay_rows(job, Exports(spark, source).raw(PAYMENTS))
 
 
-def stream_order_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_latest_state(spark: SparkSession, source: Source) -> DataFrame:
     """The latest state of every order in the update feed."""
     job = LatestOrders(spark, scratch_folder(spark, "latest-orders"))
-    return replay_rows(job, Exports(spark, folder).order_updates())
+    return replay_rows(job, Exports(spark, source).order_updates())
 
 
-def stream_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The order facts, from streamed lines and stored orders and customers."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     zones = restore_processed_zone(exports, [ORDERS, CUSTOMERS])
     orders, customers = read_processed(spark, zones, ORDERS), read_processed(spark, zones, CUSTOMERS)
     job = OrderFacts(spark, scratch_folder(spark, "order-facts"), orders, customers)
     return replay_rows(job, exports.raw(ORDER_ITEMS))
 
 
-def stream_daily_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Booked sales, orders and customers per day, region and channel."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     customers = read_processed(spark, restore_processed_zone(exports, [CUSTOMERS]), CUSTOMERS)
     job = DailyOrderTotals(spark, scratch_folder(spark, "order-totals"), customers)
     return replay_rows(job, exports.raw(ORDERS))
 
 
-def stream_delayed_payments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delayed_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Late-payment alerts from matching a stream of payments with a stream of orders."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     job = DelayedPayments(spark, scratch_folder(spark, "delayed-payments"))
     return replay_rows(job, exports.raw(ORDERS), exports.raw(PAYMENTS))
 
 
-def stream_unpaid_order_alerts(spark: SparkSession, folder: str, today: date = RUN_DATE) -> DataFrame:
+def stream_unpaid_order_alerts(spark: SparkSession, source: Source, today: date = RUN_DATE) -> DataFrame:
     """The orders whose payment term has passed without a valid payment."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, source)
     job = UnpaidOrders(spark, scratch_folder(spark, "unpaid-orders"), today)
     return replay_rows(job, exports.raw(ORDERS), exports.raw(PAYMENTS))
 
 
-def stream_payment_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payment_failure_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The share of failed attempts per payment method over sliding seven-day periods."""
     job = FailureRates(spark, scratch_folder(spark, "failure-rates"))
-    return replay_rows(job, Exports(spark, folder).raw(PAYMENTS))
+    return replay_rows(job, Exports(spark, source).raw(PAYMENTS))
 
 
-def stream_customer_active_spells(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_active_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's spells of activity."""
     job = ActiveSpells(spark, scratch_folder(spark, "active-spells"))
-    return replay_rows(job, Exports(spark, folder).raw(ORDERS))
+    return replay_rows(job, Exports(spark, source).raw(ORDERS))
 
 
-def stream_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_scd2(spark: SparkSession, source: Source) -> DataFrame:
     """The type 2 customer dimension, with history repaired when changes arrive late."""
     job = CustomerHistory(spark, scratch_folder(spark, "customer-history"))
-    return replay_rows(job, Exports(spark, folder).customer_updates())
+    return replay_rows(job, Exports(spark, source).customer_updates())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.sources import files
-from tallyhouse.sources.landing import open_delivered, restore_files
+from tallyhouse.sources.landing import restore_files
+from tallyhouse.streaming.arrivals import stream_reader
+from tallyhouse.streaming.ingest import CsvIngest
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.tables import Table
 from tallyhouse.workspace import temporary_folder
@@ -36,15 +38,16 @@ def _deal_out(rows: DataFrame, feed: str, deliveries: int) -> DataFrame:
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(f"{feed}/waiting")
     files.make_folder(rows.sparkSession, f"{feed}/inbox")
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{feed}/inbox", recursiveFileLookup=True)
+    return stream_reader(rows.sparkSession, rows.schema).parquet(f"{feed}/inbox")
 
 
-def replay_files(job: StreamJob, lines: DataFrame, table: Table, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed the job all of a table's archived CSV files, shared out among the deliveries, and return its table."""
-    spark = job.spark
+def replay_files(lines: DataFrame, table: Table, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Ingest a table's archived CSV files into ``folder``, shared out among the deliveries, and return the rows."""
+    spark = lines.sparkSession
     dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
     with temporary_folder(spark, "landing") as landing:
+        job = CsvIngest(spark, folder, landing, table)
         for delivery in range(deliveries):
             restore_files(dealt.where(F.col("delivery") == delivery).drop("delivery"), table, landing)
-            job.start(open_delivered(spark.readStream, landing, table)).awaitTermination()
+            job.start(job.arrivals()).awaitTermination()
     return job.read()

@@ -1,15 +1,14 @@
 """Running the streaming jobs on a landing area, where each feed delivers CSV files to a folder of its name."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tallyhouse.sources.csv_files import watch_csv
-from tallyhouse.sources.landing import open_delivered
 from tallyhouse.sources.zones import Zones, read_processed
+from tallyhouse.streaming.arrivals import CsvFeed, watch_files
 from tallyhouse.streaming.customers import ActiveSpells, CustomerHistory
 from tallyhouse.streaming.ingest import CsvIngest, ProcessedTable
 from tallyhouse.streaming.job import StreamJob
@@ -17,7 +16,13 @@ from tallyhouse.streaming.orders import DailyOrderTotals, LatestOrders, OrderFac
 from tallyhouse.streaming.payments import DelayedPayments, FailureRates, UnpaidOrders
 from tallyhouse.tables import CUSTOMER_UPDATES, CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, Table
 
-Feed = Callable[[SparkSession, str], DataFrame]
+_FEEDS = {
+    **{table.name: table.schema for table in (ORDERS, ORDER_ITEMS, PAYMENTS)},
+    "order_updates": ORDER_UPDATES,
+    "customer_updates": CUSTOMER_UPDATES,
+}
+
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -25,31 +30,21 @@ class Wiring:
     """A ``job``, the ``feeds`` it is started on, and the processed tables it looks rows up in."""
 
     job: Callable[..., StreamJob]
-    feeds: tuple[Feed, ...]
+    feeds: tuple[str, ...] = ()
     lookups: tuple[Table, ...] = ()
 
 
-def _feed(name: str, schema: StructType) -> Feed:
-    return lambda spark, landing: watch_csv(spark, f"{landing}/{name}", schema)
-
-
-def _unchecked_items(spark: SparkSession, landing: str) -> DataFrame:
-    return open_delivered(spark.readStream, landing, ORDER_ITEMS)
-
-
-_ORDERS, _ITEMS, _PAYMENTS = (_feed(table.name, table.schema) for table in (ORDERS, ORDER_ITEMS, PAYMENTS))
-
 STREAM_JOBS = {
-    "csv_item_ingest": Wiring(partial(CsvIngest, table=ORDER_ITEMS), (_unchecked_items,)),
-    "process_payments": Wiring(partial(ProcessedTable, table=PAYMENTS), (_PAYMENTS,)),
-    "order_latest_state": Wiring(LatestOrders, (_feed("order_updates", ORDER_UPDATES),)),
-    "order_facts": Wiring(OrderFacts, (_ITEMS,), (ORDERS, CUSTOMERS)),
-    "daily_order_totals": Wiring(DailyOrderTotals, (_ORDERS,), (CUSTOMERS,)),
-    "delayed_payments": Wiring(DelayedPayments, (_ORDERS, _PAYMENTS)),
-    "unpaid_order_alerts": Wiring(UnpaidOrders, (_ORDERS, _PAYMENTS)),
-    "payment_failure_rates": Wiring(FailureRates, (_PAYMENTS,)),
-    "customer_active_spells": Wiring(ActiveSpells, (_ORDERS,)),
-    "customer_scd2": Wiring(CustomerHistory, (_feed("customer_updates", CUSTOMER_UPDATES),)),
+    "csv_item_ingest": Wiring(partial(CsvIngest, table=ORDER_ITEMS)),
+    "process_payments": Wiring(partial(ProcessedTable, table=PAYMENTS), ("payments",)),
+    "order_latest_state": Wiring(LatestOrders, ("order_updates",)),
+    "order_facts": Wiring(OrderFacts, ("order_items",), (ORDERS, CUSTOMERS)),
+    "daily_order_totals": Wiring(DailyOrderTotals, ("orders",), (CUSTOMERS,)),
+    "delayed_payments": Wiring(DelayedPayments, ("orders", "payments")),
+    "unpaid_order_alerts": Wiring(UnpaidOrders, ("orders", "payments")),
+    "payment_failure_rates": Wiring(FailureRates, ("payments",)),
+    "customer_active_spells": Wiring(ActiveSpells, ("orders",)),
+    "customer_scd2": Wiring(CustomerHistory, ("customer_updates",)),
 }
 
 
@@ -60,8 +55,27 @@ def run_stream(spark: SparkSession, name: str, landing: str, zones: Zones, every
     """
     if name not in STREAM_JOBS:
         raise ValueError(f"Unknown streaming job {name!r}; expected one of {', '.join(STREAM_JOBS)}.")
-    wiring = STREAM_JOBS[name]
-    lookups = (read_processed(spark, zones, table) for table in wiring.lookups)
-    job = wiring.job(spark, zones.path("curated", f"streams/{name}"), *lookups)
-    job.start(*(feed(spark, landing) for feed in wiring.feeds), every=every).awaitTermination()
+    wiring, folder = STREAM_JOBS[name], zones.path("curated", f"streams/{name}")
+    if not wiring.feeds:
+        job = wiring.job(spark, folder, landing)
+        _run_in_order([(job, job.arrivals())], every)
+        return job.read()
+
+    job = wiring.job(spark, folder, *(read_processed(spark, zones, table) for table in wiring.lookups))
+    feeds = {feed: CsvFeed(spark, f"{folder}/feeds/{feed}", _FEEDS[feed]) for feed in wiring.feeds}
+    parsing = [(feeds[feed], watch_files(spark, f"{landing}/{feed}")) for feed in feeds]
+    _run_in_order([*parsing, (job, *(feed.rows() for feed in feeds.values()))], every)
     return job.read()
+
+
+def _run_in_order(steps: list[tuple[StreamJob, *tuple[DataFrame, ...]]], every: str | None) -> None:
+    """Let each job catch up on its streams in turn, or keep all running until one of them fails or is stopped."""
+    with ExitStack() as started:
+        queries = []
+        for job, *streams in steps:
+            queries.append(job.start(*streams, every=every))
+            started.callback(queries[-1].stop)
+            if not every:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            pass

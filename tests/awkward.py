@@ -83,13 +83,13 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
 
 
 def _landing_lines(chance: random.Random) -> list[dict]:
-    one_line_texts = [text for text in NAMES if "\n" not in text]
+    one_line_texts = [text for text in NAMES if "\n" not in text] + ["Lone\rCr"]
     choices = {tables.DATE: DATE_TEXTS, tables.DOUBLE: NUMBER_TEXTS, tables.INT: NUMBER_TEXTS}
 
     def line(fields: Sequence[str]) -> str:
         text = io.StringIO()
-        csv.writer(text, quoting=chance.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL)), lineterminator="").writerow(fields)
-        return text.getvalue()
+        csv.writer(text, quoting=chance.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL))).writerow(fields)
+        return text.getvalue().removesuffix("\r\n")
 
     def record(table: tables.Table) -> str:
         fields = [chance.choice((*choices.get(field.dataType, one_line_texts), "")) for field in table.schema]
@@ -100,7 +100,7 @@ def _landing_lines(chance: random.Random) -> list[dict]:
         names = table.schema.names
         headers = (names, names[::-1], names[:-1], [*names, "note", "note"], [*names, names[0]], ["", *names])
         for number, header in enumerate(headers):
-            body = [*(record(table) for _ in range(15)), "", "   ", line(header), "," * (len(names) - 1)]
+            body = [*(record(table) for _ in range(15)), "", "   ", "\t", line(header), "," * (len(names) - 1)]
             lines += file_lines(f"{table.name}/2025-10-01/a+b {number}%.csv", line(header), *body)
         lines += file_lines(f"{table.name}/2025-10-02/only-header.csv", line(names))
         lines += file_lines(f"{table.name}/2025-10-02/blank-header.csv", "", record(table))

@@ -1,13 +1,16 @@
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import local_session
+from tallyhouse.sources.zones import Zones
 from tests.awkward import awkward_tables
 from tests.builders import write_exports
+from tests.small_shop import RAW_FILES
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +56,8 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -75,3 +80,12 @@ def empty_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
 def exports(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write the given rows as a new folder of exports. Tables that are not given are empty."""
     return partial(write_exports, tmp_path_factory)
+
+
+@pytest.fixture
+def zones(tmp_path: Path) -> Zones:
+    """New zones with the raw files of a very small shop."""
+    (tmp_path / "raw").mkdir()
+    for name, text in RAW_FILES.items():
+        (tmp_path / "raw" / f"{name}.csv").write_text(text)
+    return Zones.under(str(tmp_path))

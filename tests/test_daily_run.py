@@ -1,7 +1,6 @@
 """The daily run from CSV files on disk: results, failures, notices and restarts. All rows are made up."""
 
 from dataclasses import replace
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,45 +8,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tallyhouse import cli
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.plans.daily import run
 from tallyhouse.plans.daily.curated import curate_table, read_curated
 from tallyhouse.plans.daily.notices import read_notices
 from tallyhouse.plans.daily.processed import process_table
-from tallyhouse.plans.daily.run import TASKS, finished_tasks, run_day, run_report
+from tallyhouse.plans.daily.run import TASKS, finished_tasks, run_day, run_report, run_task
 from tallyhouse.plans.history.dimension import dimension_table
 from tallyhouse.plans.quality.checks import audit_processed_zone
-from tallyhouse.sources.csv_files import WHOLE_FILE_BYTES, read_csv
 from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.streaming.watch import STREAM_JOBS, run_stream
 from tallyhouse.tables import CUSTOMER_UPDATES, EMPLOYEES, ORDER_UPDATES, ORDERS, SchemaMismatch
 from tests.builders import day, files_below, moment
 from tests.comparison import assert_rows
-
-RUN_DATE = day("2025-09-30")
-
-RAW_FILES = {
-    "customers": """customer_id,full_name,email,signup_date,phone,region
-C1,"Test, Ann",ann@example.com,2025-01-01,0001,North
-C1,"Test, Ann",ann@example.com,2025-01-01,0001,North
-""",
-    "employees": """employee_id,full_name,email,role,team,contact_number,start_date
-E1,Bo Test,bo@example.com,Data Engineer,Tech Team,0002,2020-01-01
-E2,Cy Test,cy@example.com,Analyst,Tech Team,0003,2020-01-01""",
-    "orders": """order_id,customer_id,order_date,status,channel,total_amount,currency
-O1,C1,2025-09-01,placed,web,30.0,USD
-O2,C1,2025-02-30,placed,web,5.5,
-O3,C1,2025-09-02,placed,web,lots,USD
-""",
-    "order_items": """order_item_id,order_id,product_id,product_name,category,quantity,price_per_unit,discount
-I1,O1,P1,Kettle,Kitchen,2,16.0,2.0
-I2,O2,P1,Kettle,Kitchen,1,5.5,0.0
-I3,O3,P1,Kettle,Kitchen,1,5.5,0.5
-""",
-    "payments": """payment_id,order_id,payment_date,amount,payment_method,payment_status
-Y1,O1,2025-09-01,30.0,card,failed
-Y2,O1,2025-09-04,30.0,card,settled
-""",
-}
+from tests.small_shop import RAW_FILES, RUN_DATE
 
 HEADER_CHANGES = {
     "swapped": ("status,channel", "channel,status"),
@@ -70,14 +44,6 @@ REPORT = [
 ]
 
 
-@pytest.fixture
-def zones(tmp_path):
-    (tmp_path / "raw").mkdir()
-    for name, text in RAW_FILES.items():
-        (tmp_path / "raw" / f"{name}.csv").write_text(text)
-    return Zones.under(str(tmp_path))
-
-
 def outcomes(spark, zones, attempt):
     return {row.table_name: row.outcome for row in read_notices(spark, zones).collect() if row.attempt == attempt}
 
@@ -86,25 +52,20 @@ def test_a_run_stores_all_tables_and_a_second_one_gives_the_same(spark, zones):
     for attempt in (1, 2):
         run_day(spark, zones, RUN_DATE)
         assert_rows(run_report(spark, zones, RUN_DATE), [(*row, attempt) for row in REPORT])
-        assert outcomes(spark, zones, attempt) == dict.fromkeys(TASKS, "succeeded")
+        assert outcomes(spark, zones, attempt) == dict.fromkeys(TASKS, "SUCCESS")
     assert_rows(read_notices(spark, zones).select("run_date", "recipients").distinct(), [(RUN_DATE, "bo@example.com")])
     assert Path(zones.curated, "order_facts/order_date=2025-09-01").is_dir()
     assert Path(zones.curated, "daily_sales_aggregates/order_date=2025-09-01").is_dir()
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["read whole", "read in pieces"])
-def either_file_size(request, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.zones.read_csv", partial(read_csv, whole_file_bytes=request.param))
-
-
-def test_a_malformed_value_becomes_null_and_only_then_meets_the_rule(spark, zones, either_file_size):
+def test_a_malformed_value_becomes_null_and_only_then_meets_the_rule(spark, zones):
     process_table(spark, "orders", zones)
     stored = read_processed(spark, zones, ORDERS).select("order_id", "order_date", "total_amount", "currency")
     assert_rows(stored, [("O1", moment("2025-09-01"), 30.0, "USD"), ("O2", None, 5.5, None)])
 
 
 @pytest.mark.parametrize("change", HEADER_CHANGES)
-def test_a_header_with_other_columns_fails_the_task(spark, zones, change, either_file_size):
+def test_a_header_with_other_columns_fails_the_task(spark, zones, change):
     Path(zones.raw_csv(ORDERS)).write_text(RAW_FILES["orders"].replace(*HEADER_CHANGES[change]))
     with pytest.raises(SchemaMismatch, match="CSV header"):
         process_table(spark, "orders", zones)
@@ -112,7 +73,7 @@ def test_a_header_with_other_columns_fails_the_task(spark, zones, change, either
 
 
 @pytest.mark.parametrize("changed_part", [0, 1])
-def test_one_changed_header_among_several_files_fails_the_task(spark, zones, changed_part, either_file_size):
+def test_one_changed_header_among_several_files_fails_the_task(spark, zones, changed_part):
     zones = replace(zones, raw_name="{table}-*.csv")
     for part in range(2):
         header_change = HEADER_CHANGES["swapped"] if part == changed_part else ("", "")
@@ -134,8 +95,8 @@ def test_a_failed_task_is_noticed_and_stops_later_stages(spark, zones):
     Path(zones.raw_csv(EMPLOYEES)).unlink()
     with pytest.raises(AnalysisException, match="employees.csv"):
         run_day(spark, zones, RUN_DATE)
-    assert outcomes(spark, zones, 1) == {**dict.fromkeys(RAW_FILES, "succeeded"), "employees": "failed"}
-    assert "employees.csv" in read_notices(spark, zones).where("outcome = 'failed'").first().body
+    assert outcomes(spark, zones, 1) == {**dict.fromkeys(RAW_FILES, "SUCCESS"), "employees": "FAILURE"}
+    assert "employees.csv" in read_notices(spark, zones).where("outcome = 'FAILURE'").first().body
     assert not Path(zones.curated).exists()
 
 
@@ -193,6 +154,33 @@ def test_the_command_line_runs_single_tasks(spark, zones, tmp_path):
         assert spark.read.parquet(str(tmp_path / table)).count() == 1
 
 
+def test_single_tasks_leave_notices_and_a_resumed_run_skips_those_that_succeeded(spark, zones, tmp_path):
+    def call(command):
+        cli.main([*command.split(), "--root", str(tmp_path), "--run-date", "2025-09-30"])
+
+    call("process orders")
+    with pytest.raises(AnalysisException):
+        call("curate order_facts")
+    notices = read_notices(spark, zones).select("attempt", "stage", "outcome", "row_count", "recipients")
+    told = [(1, "Raw to Processed", "SUCCESS", 2), (2, "Processed to Curated", "FAILURE", None)]
+    assert_rows(notices, [(*notice, "bo@example.com") for notice in told])
+    call("run --resume")
+    assert outcomes(spark, zones, 3).keys() == TASKS.keys() - {"orders"}
+
+
+def test_single_tasks_that_run_at_once_are_all_recorded(spark, zones):
+    side_by_side(spark, lambda name: run_task(spark, name, zones, RUN_DATE), list(RAW_FILES))
+    assert finished_tasks(spark, zones, RUN_DATE).keys() == RAW_FILES.keys()
+    assert_rows(read_notices(spark, zones).select("table_name"), zip(RAW_FILES))
+
+
+def test_the_daily_job_runs_on_a_file_system_that_only_hadoop_can_open(spark, zones, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    mounted = Zones.under("viewfs://shop/data")
+    run_day(spark, mounted, RUN_DATE)
+    assert_rows(run_report(spark, mounted, RUN_DATE), [(*row, 1) for row in REPORT])
+
+
 def test_the_command_line_checks_a_landing_area(spark, tmp_path, capsys):
     delivery = tmp_path / "landing/orders/2025-10-01"
     delivery.mkdir(parents=True)
@@ -215,12 +203,12 @@ def test_the_command_line_previews_or_stores_a_query(spark, sample_exports, tmp_
 
 
 def test_reports_run_on_raw_files_and_later_on_the_stored_tables(spark, zones, tmp_path):
-    def new_buyers(run_date):
-        options = ["--exports", str(tmp_path), "--date", f"run_date={run_date}", "--output", str(tmp_path / "report")]
-        cli.main(["query", "first_time_buyers", *options])
+    def new_buyers(run_date, *source):
+        options = ["--root", str(tmp_path), "--date", f"run_date={run_date}", "--output", str(tmp_path / "report")]
+        cli.main(["query", "first_time_buyers", *source, *options])
         return spark.read.parquet(str(tmp_path / "report")).count()
 
-    assert new_buyers("2025-09-08") == 1
+    assert new_buyers("2025-09-08", "--from-raw") == 1
     process_table(spark, "orders", zones)
     Path(zones.raw_csv(ORDERS)).unlink()
     assert (new_buyers("2025-09-08"), new_buyers("2025-09-09")) == (1, 0)
@@ -239,7 +227,7 @@ def test_the_command_line_applies_one_delivery_of_updates_after_another(spark, z
     delivery = tmp_path / "updates.csv"
     for update in ("O1,C1,2025-09-05,placed,app,30.0,USD", "O2,C1,,placed,web,0,USD"):
         delivery.write_text(f"{','.join(ORDER_UPDATES.names)}\n{update},2025-10-01 08:00:00,2025-10-01 09:00:00\n")
-        cli.main(["apply-updates", "--root", str(tmp_path), "--updates", str(delivery), "--book", f"{tmp_path}/book"])
+        cli.main(["apply-updates", "--root", str(tmp_path), "--updates", str(delivery)])
     facts = read_curated(spark, zones, "order_facts").select("order_id", "order_date", "channel")
     assert_rows(facts, [("O1", day("2025-09-05"), "app")])
 

@@ -44,6 +44,6 @@ def test_query_matches_its_statement(comparisons, tables, name):
     comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"raw_column_profile"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"raw_column_profile", "landing_deliveries_run"}))
 def test_query_without_a_statement_is_empty_on_empty_tables(spark, empty_exports, name):
     assert QUERIES[name](spark, empty_exports).collect() == []

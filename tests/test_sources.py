@@ -2,6 +2,7 @@
 
 import csv
 import io
+import shutil
 from pathlib import Path
 
 import pytest
@@ -35,16 +36,16 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, rows):
     assert_rows(read_csv(spark, path, schema), rows)
 
 
-@pytest.mark.parametrize(("last_value", "is_split"), [("end", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_in_it_spans_lines(spark, tmp_path, configure, last_value, is_split):
+@pytest.mark.parametrize("last_value", ["end", "two\nlines"])
+def test_a_large_file_is_split_whatever_it_and_its_neighbours_hold(spark, tmp_path, configure, last_value):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     large, small = [*((f'say "{number}", ', number) for number in range(200)), (last_value, 200)], [("a\nb", -1)]
     for name, rows in {"large.csv": large, "small.csv": small}.items():
         with open(tmp_path / name, "w", newline="") as file:
             csv.writer(file).writerows([KEYED.names, *rows])
-    found = read_csv(spark, str(tmp_path), KEYED, whole_file_bytes=1000)
+    found = read_csv(spark, str(tmp_path), KEYED)
     assert_rows(found, large + small)
-    assert (found.where("value >= 0").select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert found.where("value >= 0").select(F.spark_partition_id()).distinct().count() > 4
 
 
 @few_examples
@@ -131,6 +132,17 @@ def test_upserts_replace_and_remove_by_key_across_snapshots(spark, tmp_path):
     assert not any("version=0" in path for path in table.read().inputFiles())
 
 
+def test_superseded_versions_can_be_deleted_without_changing_the_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), KEYED, ["key"], snapshot_every=2, sorted_by=["value"])
+    for version in range(7):
+        table.commit(frame(spark, KEYED, [(f"k{version}", version), ("hot", version)]))
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+    assert len(list(tmp_path.glob("*/version=*"))) == 2
+    table.commit(frame(spark, KEYED, [("k6", 6), ("hot", 6)]), version=6)
+    assert_rows(table.read(), [*((f"k{version}", version) for version in range(7)), ("hot", 6)])
+
+
 def test_an_unfinished_version_is_not_read_and_is_replaced(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
     table.commit(frame(spark, KEYED, [("a", 1)]))
@@ -145,7 +157,7 @@ def test_reconcile_writes_only_differences(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
     table.commit(frame(spark, KEYED, [("same", None), ("changed", 1), ("gone", 1), ("outside", 1)]))
     among = frame(spark, "key string", zip(["same", "changed", "gone", "new"]))
-    table.reconcile(frame(spark, KEYED, [("same", None), ("changed", None), ("new", 2)]), among)
+    table.reconcile(frame(spark, KEYED, [("same", None), ("changed", None), ("new", 2)]), table.read(among=among))
     assert_rows(table.changes(1).drop("version"), [("changed", None, False), ("gone", 1, True), ("new", 2, False)])
     assert_rows(table.read(), [("same", None), ("changed", None), ("new", 2), ("outside", 1)])
 
@@ -169,6 +181,7 @@ def test_a_long_file_is_restored_in_parts_that_each_have_the_header(spark, tmp_p
     assert [lines[0] for lines in parts] == ["id"] * 3
     loaded = load_by_position(spark, str(tmp_path), ORDERS)
     assert_rows(loaded.select("file_name", "order_id"), [(name, key) for key in ids])
+    assert_rows(landing.read_lines(spark, str(tmp_path)), [(name, *line) for line in enumerate(["id", *ids], 1)])
 
 
 def test_a_header_of_white_space_does_not_cost_a_data_line(spark, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.crosscheck import crosscheck_statements
+from tallyhouse.streaming import arrivals
 from tallyhouse.streaming.customers import ActiveSpells, CustomerHistory
 from tallyhouse.streaming.ingest import ProcessedTable
 from tallyhouse.streaming.job import STATE_SETTINGS, StreamJob
@@ -24,7 +25,7 @@ class Feed:
         self.inboxes = {Path(job.folder, f"inbox-{number}"): schema for number, schema in enumerate(schemas)}
         for inbox in self.inboxes:
             inbox.mkdir()
-        self.streams = [job.spark.readStream.schema(schema).parquet(str(path)) for path, schema in self.inboxes.items()]
+        self.streams = [arrivals.stream_reader(job.spark, kind).parquet(str(path)) for path, kind in self.inboxes.items()]
 
     def land(self, *batches):
         for (inbox, schema), rows in zip(self.inboxes.items(), batches, strict=True):
@@ -126,3 +127,46 @@ def test_history_is_repaired_around_late_saves(spark, tmp_path):
     later = [("South", march, april), ("North", april, None)]
     assert_rows(saved(("South", 3)), [("North", february, march), *later])
     assert_rows(saved(("North", 1)), [("North", january, march), *later])
+
+
+def spoil_rows(folder):
+    """Overwrite the rows of all Parquet files, on purpose. Their statistics stay, so they can be skipped but not read."""
+    paths = list(Path(folder).rglob("*.parquet"))
+    for path in paths:
+        content = path.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
+        path.with_name(f".{path.name}.crc").unlink()
+    assert paths
+
+
+def test_late_payments_are_found_without_reading_the_history(spark, tmp_path):
+    feed = Feed(DelayedPayments(spark, str(tmp_path)), ORDERS.schema, PAYMENTS.schema)
+    feed.deliver([order(f"O{n}") for n in range(500)], [payment(f"Y{n}", f"O{n}") for n in range(500)])
+    spoil_rows(tmp_path / "payments")
+    feed.deliver([], [payment("second", "O7", "2025-09-09"), payment("early", "new", "2025-09-05")])
+    assert_rows(feed.deliver([order("new")], []).select("payment_id", "days_to_pay"), [("second", 8), ("early", 4)])
+
+
+def test_a_new_save_is_merged_without_reading_the_older_ones(spark, tmp_path):
+    feed = Feed(CustomerHistory(spark, str(tmp_path)), CUSTOMER_UPDATES)
+    feed.deliver([customer("C1", region=f"R{year}", changed_at=f"{year}-01-01") for year in range(1975, 2025)])
+    spoil_rows(tmp_path / "saves")
+    versions = feed.deliver([customer("C1", region="now", changed_at="2025-01-01")])
+    assert versions.count() == 51
+    assert_rows(spark.read.parquet(f"{tmp_path}/customer_dimension/changes/version=1").select("region"), zip(["R2024", "now"]))
+
+
+def test_totals_are_kept_without_reading_the_bookings_of_other_days(spark, tmp_path):
+    customers = frame(spark, CUSTOMERS.processed_schema, [customer("C1")])
+    feed = Feed(DailyOrderTotals(spark, str(tmp_path), customers), ORDERS.schema)
+    feed.deliver([order(f"O{year}", on=f"{year}-01-01") for year in range(1975, 2025)])
+    spoil_rows(tmp_path / "bookings")
+    assert feed.deliver([order("new")]).count() == 51
+
+
+def test_a_backlog_is_taken_whole_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "BATCH_BYTES_PER_PARTITION", 1000)
+    feed = Feed(ProcessedTable(spark, str(tmp_path), CUSTOMERS), CUSTOMERS.schema)
+    assert feed.deliver([customer(f"C{number}") for number in range(40)]).count() == 40
+    assert len(list(tmp_path.glob("customers/changes/version=*"))) > 1

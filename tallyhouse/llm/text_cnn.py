@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy (Kim, "Convolutional Neural Networks for Sentence Classification", 2014).
 
 A word's vector is the sum of two hashed embeddings, of the word and of its stem, so unseen forms of a known word
-still register. Filters of several widths slide over the vectors, each keeps its maximum over the whole text, and
-a logistic unit weighs these maxima. A short passage therefore counts as much in a long text as in a short one.
+still register. Filters of several widths slide over the vectors and are max-pooled over the whole text, so a short
+passage counts as much in a long text as in a short one. Each filter also keeps its next highest peak (k-max pooling,
+Kalchbrenner et al., 2014), which lets the logistic unit on top tell one stray word from repeated ones.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from tallyhouse.llm.words import distinct_values, ngrams, plain_words
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 EMBEDDING_SIZE = 8
+PEAKS = 2
 
 _WINDOW = max(FILTER_WIDTHS)
 _STEM_BYTES = 5
@@ -34,8 +36,8 @@ _MIN_EPOCHS = 2
 _EMBEDDING_RATE = 0.05
 _DENSE_RATE = 0.05
 
-# Beforehand, one bucket in a thousand is taken to be a cue, which occurs in positive texts nineteen times in twenty.
-_CUE_PRIOR = 1e-3
+# Beforehand, so many of the buckets are taken to be cues, which occur in positive texts nineteen times in twenty.
+_EXPECTED_CUES = 20
 _CUE_PRECISION = 0.95
 
 # Narrower filters are as wide as the window, with their last weights held at zero.
@@ -56,8 +58,7 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class."""
         rows, starts = self._rows(_hashed(texts)).padded(_WINDOW - 1, _UNKNOWN)
-        strongest = np.maximum.reduceat(self.filters @ self._windows(rows).T, starts - _WINDOW + 1, axis=1)
-        return sigmoid(self._logits(strongest.T)[0].astype(np.float64))
+        return self._probabilities(self._pool(self._windows(rows), starts)[0])
 
     def _rows(self, hashed: Ragged) -> Ragged:
         rows = self.buckets.get_indexer(hashed.values.ravel()) + 1
@@ -69,26 +70,35 @@ class TextCnn:
         overlapping = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), _WINDOW * EMBEDDING_SIZE)
         return overlapping[::EMBEDDING_SIZE].copy()
 
-    def _logits(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(strongest + self.filter_biases, 0)
-        return pooled @ self.output + self.output_bias, pooled
+    def _pool(self, windows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By text, peak and filter: the rectified response, and its window. A filter's peaks share no word."""
+        responses, firsts = self.filters @ windows.T, starts - _WINDOW + 1
+        lasts, filters = np.append(firsts[1:], len(windows)) - 1, np.arange(len(self.filters))
+        texts, strongest, peaks = np.split(responses, firsts[1:], axis=1), [], []
+        for _ in range(PEAKS):
+            peaks.append(firsts[:, None] + [text.argmax(axis=1) for text in texts])
+            strongest.append(responses[filters, peaks[-1]])
+            for near in range(1 - _WINDOW, _WINDOW):
+                responses[filters, np.clip(peaks[-1] + near, firsts[:, None], lasts[:, None])] = -np.inf
+        return np.maximum(np.stack(strongest, axis=1) + self.filter_biases, 0), np.stack(peaks, axis=1)
+
+    def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
+        return sigmoid(np.sum(pooled * self.output, axis=(1, 2), dtype=np.float64) + self.output_bias)
 
     def _learn(self, texts: Ragged, labels: np.ndarray) -> None:
-        """One step of gradient descent on the log loss. A filter learns from the window where it is strongest."""
+        """One step of gradient descent on the log loss. A filter learns from the windows at its peaks."""
         rows, starts = texts.padded(_WINDOW - 1, _UNKNOWN)
-        windows, firsts = self._windows(rows), starts - _WINDOW + 1
-        responses = self.filters @ windows.T
-        peaks = firsts[:, None] + [text.argmax(axis=1) for text in np.split(responses, firsts[1:], axis=1)]
-        logits, pooled = self._logits(responses[np.arange(len(responses)), peaks])
-
-        errors = ((sigmoid(logits) - labels) / _BATCH_TEXTS).astype(np.float32)
-        at_peaks = np.outer(errors, self.output) * (pooled > 0)
-        at_words = (at_peaks[:, :, None] * self.filters).reshape(*peaks.shape, _WINDOW, 1, EMBEDDING_SIZE)
-        np.subtract.at(self.embeddings, rows[peaks[:, :, None] + np.arange(_WINDOW)], _EMBEDDING_RATE * at_words)
+        windows = self._windows(rows)
+        pooled, peaks = self._pool(windows, starts)
+
+        errors = ((self._probabilities(pooled) - labels) / _BATCH_TEXTS).astype(np.float32)[:, None, None]
+        at_peaks = errors * self.output * (pooled > 0)
+        at_words = (at_peaks[..., None] * self.filters).reshape(*peaks.shape, _WINDOW, 1, EMBEDDING_SIZE)
+        np.subtract.at(self.embeddings, rows[peaks[..., None] + np.arange(_WINDOW)], _EMBEDDING_RATE * at_words)
         self.embeddings[_UNKNOWN] = 0
-        self.filters -= _DENSE_RATE * _IN_FILTER * np.einsum("tf,tfw->fw", at_peaks, windows[peaks])
-        self.filter_biases -= _DENSE_RATE * at_peaks.sum(axis=0)
-        self.output -= _DENSE_RATE * (errors @ pooled)
+        self.filters -= _DENSE_RATE * _IN_FILTER * np.einsum("tpf,tpfw->fw", at_peaks, windows[peaks])
+        self.filter_biases -= _DENSE_RATE * at_peaks.sum(axis=(0, 1))
+        self.output -= _DENSE_RATE * np.sum(errors * pooled, axis=0)
         self.output_bias -= _DENSE_RATE * errors.sum()
 
 
@@ -134,7 +144,7 @@ def _cue_chances(hashed: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     evidence = positive * np.log(_CUE_PRECISION / usual)
     evidence += (texts - positive) * np.log((1 - _CUE_PRECISION) / (1 - usual))
     known = texts >= _MIN_TEXTS_PER_BUCKET
-    return buckets[known], sigmoid(evidence[known] + np.log(_CUE_PRIOR))
+    return buckets[known], sigmoid(evidence[known] + np.log(_EXPECTED_CUES / (known.sum() + 1)))
 
 
 def _initial_network(buckets: np.ndarray, cue_chances: np.ndarray) -> TextCnn:
@@ -149,5 +159,5 @@ def _initial_network(buckets: np.ndarray, cue_chances: np.ndarray) -> TextCnn:
     filters = random.normal(0, 0.3, _IN_FILTER.shape)
     filters[:, ::EMBEDDING_SIZE] = 1
     count = len(filters)
-    weights = embeddings, filters * _IN_FILTER, np.zeros(count), np.full(count, 4 / count), np.array([-4.0])
+    weights = embeddings, filters * _IN_FILTER, np.zeros(count), np.full((PEAKS, count), 2 / count), np.array([-4.0])
     return TextCnn(pd.Index(buckets), *(values.astype(np.float32) for values in weights))

@@ -70,9 +70,8 @@ def train_masked_model(
 
     rare_tokens = tokens - int(frequencies.sum())
     network = WindowNetwork.untrained(np.append(rare_tokens + 1, frequencies if len(frequencies) else 1))
-    index, random = pd.Index(vocabulary), np.random.default_rng(0)
-    for part in slices(sample_texts(documents, warm_up)):
-        network.learn(_outputs(_hashes(part), index), 1.0, random)
+    index, parts = pd.Index(vocabulary), slices(sample_texts(documents, warm_up))
+    network.learn((_outputs(_hashes(part), index) for part in parts), 1.0, np.random.default_rng(0))
     for epoch in range(epochs):
         network = _train_epoch(texts, vocabulary, network, masked_share, epoch)
     return MaskedModel(vocabulary, network, counts, rare_tokens + types - len(vocabulary) + 1)
@@ -140,8 +139,9 @@ def _train_epoch(
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index, start = shared.value
-        copy, random = start.with_weights(start.weights), np.random.default_rng([epoch, TaskContext.get().partitionId()])
-        if words := sum(copy.learn(_outputs(part, index), masked_share, random) for part in _hashed_slices(batches)):
+        copy = start.with_weights(start.weights)
+        random = np.random.default_rng([epoch, TaskContext.get().partitionId()])
+        if words := copy.learn((_outputs(part, index) for part in _hashed_slices(batches)), masked_share, random):
             blocks = np.split(copy.weights, range(_BLOCK_WEIGHTS, len(copy.weights), _BLOCK_WEIGHTS))
             yield [np.arange(len(blocks)), np.full(len(blocks), words), [block.tobytes() for block in blocks]]
 
@@ -154,8 +154,8 @@ def _train_epoch(
                 all_words += words.as_py()
             yield [[block], [(total / all_words).astype(np.float32).tobytes()]]
 
-    copies = map_batches(texts, "block long, words long, weights binary", train_copy)
-    means = map_batches(copies.repartition("block").sortWithinPartitions("block"), "block long, weights binary", average)
+    copies = map_batches(texts, "block long, words long, weights binary", train_copy).repartition("block")
+    means = map_batches(copies.sortWithinPartitions("block"), "block long, weights binary", average)
     weights = b"".join(means.toArrow().sort_by("block")["weights"].to_pylist())
     shared.unpersist()
     return network.with_weights(np.frombuffer(weights, np.float32)) if weights else network

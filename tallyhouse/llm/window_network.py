@@ -6,6 +6,7 @@ probabilities add up to 1 exactly, at about a dozen decisions a word whatever th
 """
 
 import heapq
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,10 +21,11 @@ HIDDEN_SIZE = 16
 _NEIGHBOURS = np.array([place for place in range(-REACH, REACH + 1) if place])
 _STEP_WORDS = 512
 _SCORED_WORDS = 1024
-_RATE = 0.1
+_RATE = 0.2
+_SLOWING_WORDS = 200_000
 
 # A weight that many words of one step share moves less for each, or else the sum of their moves would overshoot.
-_CROWDING = 0.25
+_CROWDING = 1.0
 
 
 @dataclass(frozen=True)
@@ -71,14 +73,20 @@ class WindowNetwork:
             result[start : start + _SCORED_WORDS] = -np.log(np.multiply.reduceat(1 + odds_against, routes.starts))
         return result
 
-    def learn(self, texts: Ragged, masked_share: float, random: np.random.Generator) -> int:
-        """Mask words at random and move the weights, in place, towards predicting them. Returns their number."""
-        words, places = self._laid_out(texts)
-        masked = random.permutation(places[random.random(len(places)) < masked_share])
-        for start in range(0, len(masked), _STEP_WORDS):
-            some = masked[start : start + _STEP_WORDS]
-            self._step(words[some[:, None] + _NEIGHBOURS], self.routes.take(words[some]))
-        return len(masked)
+    def learn(self, batches: Iterable[Ragged], masked_share: float, random: np.random.Generator) -> int:
+        """Mask words at random and move the weights, in place, towards predicting them. Returns their number.
+
+        The steps shrink as training goes on, so that it stays stable however many batches there are.
+        """
+        learned = 0
+        for texts in batches:
+            words, places = self._laid_out(texts)
+            masked = random.permutation(places[random.random(len(places)) < masked_share])
+            for start in range(0, len(masked), _STEP_WORDS):
+                some, pace = masked[start : start + _STEP_WORDS], (1 + learned / _SLOWING_WORDS) ** -0.5
+                self._step(words[some[:, None] + _NEIGHBOURS], self.routes.take(words[some]), pace)
+                learned += len(some)
+        return learned
 
     def _laid_out(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         words, starts = texts.padded(REACH, filler=len(self.routes))
@@ -103,11 +111,11 @@ class WindowNetwork:
         hidden, nodes = np.repeat(hidden, routes.lengths, axis=0), self._layers()[2].take(routes.values >> 1, axis=0)
         return self.priors.take(routes.values) + _signs(routes) * np.einsum("ij,ij->i", hidden, nodes), hidden, nodes
 
-    def _step(self, contexts: np.ndarray, routes: Ragged) -> None:
+    def _step(self, contexts: np.ndarray, routes: Ragged, pace: float) -> None:
         embeddings, mixing, nodes = self._layers()
         inputs, hidden = self._encode(contexts)
         logits, hidden_on_route, nodes_on_route = self._decide(hidden, routes)
-        pulls = _signs(routes) * sigmoid(-logits)
+        pulls = pace * _signs(routes) * sigmoid(-logits)
         at_hidden = np.add.reduceat(pulls[:, None] * nodes_on_route, routes.starts) * (1 - hidden**2)
         at_inputs = (at_hidden @ mixing.T).reshape(-1, EMBEDDING_SIZE)
 

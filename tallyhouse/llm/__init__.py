@@ -1,5 +1,5 @@
 """Preparing a text corpus for training a language model: filtering, deduplication, tokenizing and archiving.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. Throughout this package a null text counts as the
-empty text, texts are processed whole however long they are, and a table without rows gives a result without rows.
+Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text
+counts as the empty text. Texts are processed whole however long they are, and a table without rows gives no rows.
 """

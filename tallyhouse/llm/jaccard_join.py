@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import links
@@ -48,17 +48,18 @@ def jaccard_classes(
     are what stands between ASCII white space, and a text too short for one shingle is a shingle itself.
     ``class_id`` is the smallest id that links lead to, and ``kept`` marks the document that has it.
 
-    A text that is null or has no word links with nothing. Repeated rows are copies of each other and get equal
-    results. Null ids come last, and among different texts under one id a hash picks the one that is kept. Other
-    columns are ignored.
+    Texts without a word are copies of each other, but a null text is unknown and links with nothing. Repeated
+    rows are copies too and get equal results. Null ids come last, and among different texts under one id a hash
+    picks the one that is kept. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").alias("id"), document_key().alias("key"), "text")
     with temporary_folder(documents.sparkSession, "jaccard") as work:
         rows = materialize(_signed(texts, forest, shingle_words), "signatures", work)
-        items = rows.where(F.col("size") > 0).groupBy("fingerprint", "size")
+        items = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint", "size")
         items = links.numbered(items.agg(F.first("paths").alias("paths"), *links.copies_and_leader()), work)
 
-        level, searching, shingles, tallies = _Level(forest, forest.height), items, None, None
+        level, searching = _Level(forest, forest.height), items.where(F.col("size") > 0)
+        shingles = tallies = None
         while True:
             tiled = materialize(level.candidates(searching, block_shingles, work), "candidates", work)
             # Only texts with a link search on, so the first level's shingles serve all later ones.
@@ -106,7 +107,8 @@ def _signed(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
         return [sets.lengths, pa.StructArray.from_arrays(halves, ["high", "low"]), paths.to_arrow()]
 
     schema = "size long, fingerprint struct<high long, low long>, paths array<long>"
-    return add_columns(texts, whole_text(), schema, compute).drop("text")
+    signed = add_columns(texts, whole_text(), schema, compute)
+    return signed.withColumn("fingerprint", F.when(F.col("text").isNotNull(), F.col("fingerprint"))).drop("text")
 
 
 def _shingles_of(texts: DataFrame, items: DataFrame, shingle_words: int, work: str) -> DataFrame:
@@ -123,6 +125,10 @@ def _packed(sets: Ragged) -> list[bytes]:
     return [values.tobytes() for values in np.split(sets.values, sets.starts[1:])]
 
 
+def _trie_order() -> list[Column | str]:
+    return [F.col("paths")[F.col("tree")], "node"]
+
+
 @dataclass(frozen=True)
 class _Level:
     """The search among texts that share ``depth`` labels in some tree, but the ``searched_depth`` in none."""
@@ -147,13 +153,12 @@ class _Level:
 
         members = lookup_join(entries.select("node", *_BRANCH), shared, _BRANCH)
         tiled = links.into_tiles(members.join(items.select("node", "copies", "size", "paths"), "node"))
-        trie_order = [F.col("paths")[F.col("tree")], "node"]
-        return links.map_tiles(tiled, _BRANCH, trie_order, tiled.schema, self._paired_members)
+        return links.map_tiles(tiled, _BRANCH, _trie_order(), tiled.schema, self._paired_members)
 
     def verified(self, tiled: DataFrame, shingles: DataFrame) -> DataFrame:
         """The tallies of all tiles. A link weighs as much as it was likely to be missed, one at the threshold 1."""
-        trie_order = [F.col("paths")[F.col("tree")], "node"]
-        return links.map_tiles(skew_join(tiled, shingles, ["node"]), _BRANCH, trie_order, links.TALLY_SCHEMA, self._tally)
+        members = skew_join(tiled, shingles, ["node"])
+        return links.map_tiles(members, _BRANCH, _trie_order(), links.TALLY_SCHEMA, self._tally)
 
     def _pairs(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that meet in this tile for the first time, and whose sizes allow the threshold."""

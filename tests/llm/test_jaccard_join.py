@@ -16,7 +16,8 @@ def all_pairs(rows):
     sets = [{words[at : at + 5] for at in range(max(len(words) - 4, bool(words)))} for words in split]
 
     def is_link(one, other):
-        return bool(sets[one]) and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+        both_known = None not in (rows[one][1], rows[other][1])
+        return both_known and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
 
     return link_classes([doc_id for doc_id, _ in rows], is_link)
 

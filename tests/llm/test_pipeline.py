@@ -52,7 +52,7 @@ def test_the_whole_run_packs_the_clean_documents(spark, corpus):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("toxicity", 12), ("quality", 2), ("line_dedup", 12), ("near_dedup", 11), ("packing", 12)],
+    [("toxicity", 12), ("quality", 2), ("line_dedup", 12), ("near_dedup", 8), ("packing", 12)],
 )
 def test_a_stage_takes_odd_rows_and_carries_extra_columns(spark, corpus, name, rows_left):
     rows = as_documents(spark, [*enumerate(ODD_TEXTS, 1000), *[(None, Prose().text(50_000))] * 2])

@@ -38,7 +38,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies, that with the smallest id. Texts without words stay."""
+    """Keep one row of each group of exact and near copies, that with the smallest id. Empty texts are one group."""
     return drop_near_duplicates(docs)
 
 

@@ -41,7 +41,7 @@ def scan_licenses(
     cues: Sequence[str] = CUES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """One row per row of ``doc_id``, ``path`` and ``text``, with ``license``, ``similarity``, ``origin`` and ``found_in``.
+    """Each row's ``doc_id`` and ``path``, with its ``license``, ``similarity``, ``origin`` and ``found_in``.
 
     Comment headers, paragraphs of licence files, lines and sentences are looked for in the whole text. ``origin``
     is 'own' for a match there, and otherwise 'inherited' if the file's directory or the nearest one above it has a
@@ -88,7 +88,8 @@ def _scanned(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         F.lower(whole_text()).alias("text"),
     )
-    blocks = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(_HEADER), 0))
+    headers = F.regexp_extract_all("text", F.lit(_HEADER), 0)
+    blocks = F.when(F.col("is_license_file"), F.array("text")).otherwise(headers)
     lines = F.filter(F.split("text", "\n"), has_cue)
     units = F.concat(blocks, split_each(blocks, _PARAGRAPH_BREAK), lines, split_each(lines, _SENTENCE_BREAK))
     passages = F.when(has_cue(F.col("text")), F.array_distinct(F.filter(units, has_cue)))

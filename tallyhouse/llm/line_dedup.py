@@ -1,6 +1,7 @@
 """Dropping the lines that many documents share, with built-in functions only.
 
-Lines are compared as 128-bit hashes, and the verdicts return as compressed bitmaps, so no line's text is shuffled.
+Lines are sorted as 128-bit hashes, and the verdicts come out as compressed bitmaps. Texts move only once, whole,
+to meet their bitmaps.
 """
 
 import uuid

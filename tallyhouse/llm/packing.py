@@ -79,6 +79,8 @@ def pack(pieces: DataFrame, streams: int, capacity: int = CAPACITY, open_bins: i
 
     identity = [name for name in ("doc_id", "piece", "length", "ids_crc32") if name in pieces.columns]
     arrivals = pieces.repartition(streams).sortWithinPartitions(F.xxhash64(*identity), *identity)
+    # On their way to Python the columns need plain names.
+    arrivals = arrivals.toDF(*(name if name == "length" else f"_{at}" for at, name in enumerate(pieces.columns)))
     placed = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return map_batches(arrivals, placed, place)
 

@@ -10,6 +10,7 @@ _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _NO_URL = "about:invalid"
 
 
@@ -33,8 +34,8 @@ RECORD_SCHEMA = (
 def serialize(record: Record) -> bytes:
     """The record with its closing blank lines. What a URI may not hold, such as a line break, is percent-encoded."""
     is_revisit = record.refers_to is not None
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
-    block += _BLANK_LINE if is_revisit else b"\r\nContent-Length: %d" % len(record.payload) + _BLANK_LINE + record.payload
+    length = b"" if is_revisit else b"\r\nContent-Length: %d" % len(record.payload)
+    block = _HTTP_HEAD + length + _BLANK_LINE + (record.payload or b"")
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record.record_id,

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import shutil
 import struct
 from datetime import UTC, datetime
 
@@ -54,9 +55,9 @@ def test_any_zstandard_decoder_sees_a_plain_warc_file(spark, archive):
     assert 4 < len(bundles) < warc.read_index(spark, str(folder)).select("bundle", "frame").distinct().count() < 100
 
 
-def test_what_a_lost_executor_left_behind_is_not_read(spark, archive):
-    folder, htmls = archive
-    (folder / "bundles/lost.warc.zst.part").write_bytes(b"made-up remains of a failed attempt")
+def test_what_a_lost_executor_left_behind_is_not_read(spark, archive, tmp_path):
+    folder, htmls = shutil.copytree(archive[0], tmp_path / "moved"), archive[1]
+    (folder / "bundles/lost.warc.zst").write_bytes(b"made-up remains of a failed attempt")
     assert_rows(warc.audit_archive(spark, str(folder)), [report(*page) for page in enumerate(htmls)])
 
 
@@ -67,8 +68,8 @@ def test_an_archive_is_not_written_over(spark, archive):
 
 def test_repeated_payloads_revisit_the_smallest_id(spark, tmp_path, as_if_large):
     large, small, hot = "é" * 50, "x" * 99, "hot " * 100
-    cases = [(5, large, -2), (-2, large, None), (-2, large, None), (None, large, -2), (7, small, None), (8, small, None)]
-    cases += [(n, hot, 10 if n > 10 else None) for n in range(10, 400)]
+    cases = [(5, large, -2), (-2, large, None), (-2, large, None), (None, large, -2)]
+    cases += [(7, small, None), (8, small, None), *((n, hot, 10 if n > 10 else None) for n in range(10, 400))]
     warc.write_archive(pages(spark, [(page_id, URL, html) for page_id, html, _ in cases]), str(tmp_path))
     assert_rows(warc.audit_archive(spark, str(tmp_path)), [report(*case) for case in cases])
     stored = warc.read_records(warc.read_index(spark, str(tmp_path)), str(tmp_path))
@@ -76,7 +77,7 @@ def test_repeated_payloads_revisit_the_smallest_id(spark, tmp_path, as_if_large)
 
 
 def test_odd_urls_cannot_break_a_header(spark, tmp_path):
-    urls = {None: None, "": None, "http://example.com/é\r\nWARC-Type: x": "http://example.com/%C3%A9%0D%0AWARC-Type:%20x"}
+    urls = {None: None, "": None, "//example.com/é\r\nWARC-Type: x": "//example.com/%C3%A9%0D%0AWARC-Type:%20x"}
     warc.write_archive(pages(spark, [(1, url, "page") for url in urls]), str(tmp_path))
     records = warc.read_records(warc.read_index(spark, str(tmp_path)), str(tmp_path))
     assert_rows(records.select("url"), zip(urls.values()))

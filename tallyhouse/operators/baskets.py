@@ -99,9 +99,9 @@ class Baskets:
         for side in "item", "other":
             met = skew_join(met, kinds.select(F.col("item").alias(side), "kind"), [side], "left")
             met = met.withColumn(side, F.coalesce("kind", side)).drop("kind")
-        only_small = skew_join(outside_largest(met), elsewhere, ["item", "other"], "anti").select("counted_for", F.lit(1))
-        counts = through_large.union(only_small).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
-        return counts.where(F.col("neighbours") > 0)
+        only_small = skew_join(outside_largest(met), elsewhere, ["item", "other"], "anti")
+        counts = through_large.union(only_small.select("counted_for", F.lit(1))).groupBy("item")
+        return counts.agg(F.sum("neighbours").alias("neighbours")).where(F.col("neighbours") > 0)
 
     def _kinds(self) -> DataFrame:
         """For each ``item`` of a large basket: the least item of its ``kind``, and their number as ``weight``."""

@@ -29,7 +29,7 @@ def daily_control_totals(spark: SparkSession, zones: Zones) -> DataFrame:
     def totals(name: str) -> DataFrame:
         active = F.count_if(F.col("active_status") == "active") if name == _SUMMARY else F.lit(None).cast("long")
         per_day = read_stored(spark, zones, name).groupBy(F.lit(name).alias("table_name"), days[name].alias("day"))
-        amount = F.sum(TASKS[name].amount)
-        return per_day.agg(F.count("*").alias("row_count"), amount.alias("amount_total"), active.alias("active_customers"))
+        amount = F.sum(TASKS[name].amount).alias("amount_total")
+        return per_day.agg(F.count("*").alias("row_count"), amount, active.alias("active_customers"))
 
     return reduce(DataFrame.unionByName, map(totals, days))

@@ -3,7 +3,8 @@ WITH erased AS (
 ),
 stored(table_name, customer_id, copies, personal) AS (
     SELECT 'customers', customer_id, 1, list_count([full_name, email, phone]) FROM clean_customers
-    UNION ALL SELECT 'customer_scd2_history', customer_id, 1, list_count([full_name, email, phone]) FROM customer_versions
+    UNION ALL SELECT 'customer_scd2_history', customer_id, 1, list_count([full_name, email, phone])
+              FROM customer_versions
     UNION ALL SELECT 'order_facts', customer_id, 1, list_count([customer_name]) FROM facts
     UNION ALL SELECT 'payment_alert_messages', customer_id, 1, list_count([email, full_name, 'body'])
               FROM late_payments JOIN clean_customers USING (customer_id)

@@ -80,6 +80,7 @@ def _erase_in(spark: SparkSession, zones: Zones, erased: DataFrame, holder: Hold
         rewrite_table(cleared.drop("is_erased"), path, holder.by_date)
 
     others = spark.range(1).select(F.lit(None).cast("string").alias("customer_id"))
-    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [before, counted(stored(), "after"), others])
+    parts = before, counted(stored(), "after"), others
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     receipt = counts.groupBy(F.lit(holder.table_name).alias("table_name"), "customer_id")
     return materialize(receipt.agg(*(sum_or_zero(name).alias(name) for name in _COUNTS)), "erasure-receipt")

@@ -51,8 +51,8 @@ def order_corrections_run(
     """Daily control totals of the orders and all tables made from them, after each of two deliveries of updates."""
     exports, reports = Exports(spark, source), []
     zones = restore_daily_run(exports, stored_on)
-    deliveries = zip(_two_deliveries(exports.order_updates(), second_delivery), (second_delivery - timedelta(1), run_date))
-    for number, (updates, applied_on) in enumerate(deliveries, 1):
+    deliveries = _two_deliveries(exports.order_updates(), second_delivery)
+    for number, updates, applied_on in zip((1, 2), deliveries, (second_delivery - timedelta(1), run_date)):
         apply_order_updates(spark, zones, updates, applied_on)
         totals = daily_control_totals(spark, zones).select(F.lit(number).alias("delivery"), "*")
         reports.append(materialize(totals, "control-totals"))
@@ -64,8 +64,8 @@ def customer_erasure(spark: SparkSession, source: Source, run_date: date = RUN_D
     exports = Exports(spark, source)
     zones = restore_daily_run(exports, run_date)
     store_history(exports.customer_updates(), zones)
-    known, remaining = (rows.select("customer_id").distinct() for rows in (exports.raw(CUSTOMERS), exports.customer_snapshot()))
-    return erase_customers(spark, zones, known.join(remaining, "customer_id", "anti"))
+    known, remaining = exports.raw(CUSTOMERS).select("customer_id"), exports.customer_snapshot().select("customer_id")
+    return erase_customers(spark, zones, known.distinct().join(remaining.distinct(), "customer_id", "anti"))
 
 
 def order_facts_partition_refresh(spark: SparkSession, source: Source) -> DataFrame:

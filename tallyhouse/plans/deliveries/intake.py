@@ -62,7 +62,8 @@ def take_deliveries(spark: SparkSession, landing_area: str, zones: Zones, run_da
         judged, newest = zip(*side_by_side(spark, judge, landing.DELIVERED_TABLES))
         judged = reduce(DataFrame.unionByName, judged)
         rejected_lines(spark, zones).write(judged.where(F.isnotnull("reason")), version)
-        merge_changes(spark, zones, {table.name: rows for table, rows in zip(landing.DELIVERED_TABLES, newest)}, run_date)
+        changes = {table.name: rows for table, rows in zip(landing.DELIVERED_TABLES, newest)}
+        merge_changes(spark, zones, changes, run_date)
 
         counts = judged.groupBy("file_name").agg(F.count_if(F.isnull("reason")), F.count("reason"))
         names = new_files.select("file_name", F.lit(run_date).alias("run_date")).distinct()

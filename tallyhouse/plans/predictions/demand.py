@@ -45,7 +45,8 @@ def forecast_daily_orders(
     channel = Window.partitionBy("channel")
     all_weeks = 1 - F.pow(2, F.min(week).over(channel) / level_half_life)
     is_median_or_less = F.sum(level_weight).over(channel.orderBy(F.desc("orders"))) >= all_weeks / 2
-    shares = [F.try_divide(F.sum(rhythm_weight * days[day] / F.col("orders")), F.sum(rhythm_weight)) for day in _WEEKDAYS]
+    weighted = (F.sum(rhythm_weight * days[day] / F.col("orders")) for day in _WEEKDAYS)
+    shares = [F.try_divide(share, F.sum(rhythm_weight)) for share in weighted]
     actual = [sum_or_zero(F.when(week == ahead, days[day])) for ahead in range(weeks) for day in _WEEKDAYS]
     channel_weeks = channel_weeks.withColumn("usual", F.when((week < 0) & is_median_or_less, F.col("orders")))
     channels = channel_weeks.groupBy("channel").agg(

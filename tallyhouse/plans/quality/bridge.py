@@ -35,6 +35,7 @@ def bridge_raw_to_curated_sales(
     exported = raw_orders.select("order_date", F.col("total_amount").alias("raw_amount"))
     curated = first_rows(daily_sales, SALES_GROUP, ["total_sales"]).select("order_date", "total_sales")
     amounts = {name: F.when(F.col("fate") == name, F.col("total_amount")) for name in (*losses, "curated")}
+    explained = sum_or_zero(amounts["curated"] * F.col("payments"))
     return (
         orders.withColumn("fate", fate)
         .unionByName(exported, allowMissingColumns=True)
@@ -46,6 +47,6 @@ def bridge_raw_to_curated_sales(
             *(sum_in_cents(amounts[loss]).alias(loss) for loss in losses),
             sum_in_cents(amounts["curated"] * (F.col("payments") - 1)).alias("repeated_payments"),
             sum_in_cents("total_sales").alias("curated_sales"),
-            cents(sum_or_zero("total_sales") - sum_or_zero(amounts["curated"] * F.col("payments"))).alias("unexplained"),
+            cents(sum_or_zero("total_sales") - explained).alias("unexplained"),
         )
     )

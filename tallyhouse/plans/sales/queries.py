@@ -39,7 +39,7 @@ def month_category_report(spark: SparkSession, source: Source, month: date = RUN
 
 
 def stored_zone_report(spark: SparkSession, source: Source, report_date: date = RUN_DATE) -> DataFrame:
-    """Each region's revenue, sales, leaders, buyers and late payments. Without stored zones, the daily job runs first."""
+    """Each region's sales, buyers and late payments from the stored zones. For other sources the daily job runs."""
     exports = Exports(spark, source)
     return region_report(spark, exports.stored_zones or restore_daily_run(exports, report_date), report_date)
 

@@ -9,8 +9,10 @@ buyers AS (
 sales AS (SELECT DISTINCT order_date, region, channel, total_sales FROM daily_sales),
 alerts AS (SELECT region FROM late_payments JOIN clean_customers USING (customer_id))
 SELECT area AS region,
-       (SELECT round(coalesce(sum(net_revenue), 0), 2) FROM facts WHERE region IS NOT DISTINCT FROM area) AS net_revenue,
-       (SELECT round(coalesce(sum(total_sales), 0), 2) FROM sales WHERE region IS NOT DISTINCT FROM area) AS paid_sales,
+       (SELECT round(coalesce(sum(net_revenue), 0), 2)
+        FROM facts WHERE region IS NOT DISTINCT FROM area) AS net_revenue,
+       (SELECT round(coalesce(sum(total_sales), 0), 2)
+        FROM sales WHERE region IS NOT DISTINCT FROM area) AS paid_sales,
        (SELECT coalesce(string_agg(customer_id, ',' ORDER BY rank, customer_id), '')
         FROM leaders WHERE region IS NOT DISTINCT FROM area) AS top_customers,
        (SELECT count(*) FROM buyers

@@ -43,7 +43,8 @@ class Exports:
 
     def _open(self, name: str, schema: StructType, prefix: str = "") -> DataFrame:
         if isinstance(self.source, str):
-            return require_schema(self.spark.read.parquet(f"{self.source}/{prefix}{name}.parquet"), schema, prefix + name)
+            archived = self.spark.read.parquet(f"{self.source}/{prefix}{name}.parquet")
+            return require_schema(archived, schema, prefix + name)
         return read_raw(self.spark, self.stored_zones or self.source.zones, Table(name, schema))
 
     def raw(self, table: Table) -> DataFrame:

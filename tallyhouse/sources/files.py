@@ -37,7 +37,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def listed_paths(listing: DataFrame) -> list[str]:
-    """The ``path`` of each file that Spark has listed, and so holds in memory anyway, escaped so that none is a glob."""
+    """The ``path`` of each file that Spark has listed, and so has in memory anyway, escaped against globbing."""
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in listing.select("path").collect()]
 
 

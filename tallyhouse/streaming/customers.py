@@ -66,7 +66,8 @@ class CustomerHistory(MergingJob):
             recent = self._saves.read(among=F.col("changed_micros") >= earliest)
             saves = lookup_join(recent, touched, ["customer_id"]).where(F.col("changed_at") >= since)
 
-            stored = lookup_join(self._dimension.read(batch_id, touched.select("customer_id")), touched, ["customer_id"])
+            stored = self._dimension.read(before=batch_id, among=touched.select("customer_id"))
+            stored = lookup_join(stored, touched, ["customer_id"])
             replaced = materialize(stored.where(F.col("is_current") | (F.col("effective_to") >= since)), "old", work)
             starts = replaced.where(F.col("effective_from") < since).withColumns(
                 {"changed_at": F.col("effective_from"), "signup_date": utc_day("signup_date")}

@@ -67,7 +67,8 @@ def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """
     spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=scratch_folder(spark, key))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, key))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored

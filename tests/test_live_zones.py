@@ -93,7 +93,7 @@ def test_on_live_zones_the_command_line_reports_as_of_today(spark, zones, tmp_pa
     assert dates_as_of(QUERIES["rolling_sales_trend"], day("2025-12-31")) == moved
 
 
-def test_corrected_zones_equal_a_full_rebuild_after_a_stop_a_repeat_and_a_stale_update(spark, zones, tmp_path, monkeypatch):
+def test_corrected_zones_equal_a_rebuild_despite_a_stop_and_a_stale_update(spark, zones, tmp_path, monkeypatch):
     def apply(*rows, saved="2025-10-02 08:00:00"):
         lines = [",".join(ORDER_UPDATES.names), *(f"{row},{saved},2025-10-03 09:00:00" for row in rows)]
         (tmp_path / "updates.csv").write_text("\n".join(lines))
@@ -172,7 +172,7 @@ def test_without_deliveries_every_table_is_still_reported(spark, empty_exports):
 
 
 def test_a_stopped_erasure_is_completed_and_leaves_the_values_in_no_file(spark, zones, tmp_path, monkeypatch):
-    saves = [customer(key, full_name=name, changed_at="2025-01-01") for key, name in {"C1": "Ann", "C2": "Di Test"}.items()]
+    saves = [customer("C1", changed_at="2025-01-01"), customer("C2", full_name="Di Test", changed_at="2025-01-01")]
     store_history(frame(spark, CUSTOMER_UPDATES, saves), zones)
     accounts = frame(spark, "customer_id string", zip(["C2", "C2", None, "unknown"]))
     with monkeypatch.context() as broken, pytest.raises(ConnectionError):

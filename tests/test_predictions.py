@@ -235,7 +235,8 @@ def test_the_oldest_week_still_shapes_the_order_forecast(spark, exports):
     def thursday(*old_days):
         wednesdays = [defaults.DEMAND_CUTOFF - timedelta(weeks=back) for back in range(1, 9)]
         folder = exports(orders=[order(f"O{at}", on=on) for at, on in enumerate([*wednesdays, *old_days])])
-        return queries.daily_order_forecast(spark, folder).where("forecast_date = '2025-09-04'").first().predicted_orders
+        forecast = queries.daily_order_forecast(spark, folder)
+        return forecast.where("forecast_date = '2025-09-04'").first().predicted_orders
 
     assert thursday() == 0 < thursday("2024-09-05") < 0.1
 

@@ -10,6 +10,7 @@ from tallyhouse.crosscheck import crosscheck_statements
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = crosscheck_statements()
+NEVER_EMPTY = {"raw_column_profile", "landing_deliveries_run"}
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,6 @@ def test_query_matches_its_statement(comparisons, tables, name):
     comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"raw_column_profile", "landing_deliveries_run"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - NEVER_EMPTY))
 def test_query_without_a_statement_is_empty_on_empty_tables(spark, empty_exports, name):
     assert QUERIES[name](spark, empty_exports).collect() == []

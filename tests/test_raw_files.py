@@ -87,7 +87,8 @@ def test_the_header_of_a_file_with_values_that_span_lines_is_checked_too(spark,
 
 def test_a_stream_reads_as_a_batch_does_and_waits_for_a_broken_file_to_be_mended(spark, zones, tmp_path):
     def streamed():
-        return run_stream(spark, "process_payments", f"{tmp_path}/landing", zones).select("payment_id", "payment_method")
+        payments = run_stream(spark, "process_payments", f"{tmp_path}/landing", zones)
+        return payments.select("payment_id", "payment_method")
 
     mixed = f'{PAYMENT_HEADER}\nY1,O1,,1,card,failed\r\nY2,O1,,1,"gift\r\ncard",settled\r\nY3,O1,,1,card,cancelled\r\n'
     write(tmp_path / "landing/payments/a [1].csv", mixed)

@@ -25,7 +25,9 @@ class Feed:
         self.inboxes = {Path(job.folder, f"inbox-{number}"): schema for number, schema in enumerate(schemas)}
         for inbox in self.inboxes:
             inbox.mkdir()
-        self.streams = [arrivals.stream_reader(job.spark, kind).parquet(str(path)) for path, kind in self.inboxes.items()]
+        self.streams = [
+            arrivals.stream_reader(job.spark, schema).parquet(str(path)) for path, schema in self.inboxes.items()
+        ]
 
     def land(self, *batches):
         for (inbox, schema), rows in zip(self.inboxes.items(), batches, strict=True):
@@ -130,7 +132,7 @@ def test_history_is_repaired_around_late_saves(spark, tmp_path):
 
 
 def spoil_rows(folder):
-    """Overwrite the rows of all Parquet files, on purpose. Their statistics stay, so they can be skipped but not read."""
+    """Corrupt the rows of all Parquet files on purpose. Their statistics stay, so they can still be skipped."""
     paths = list(Path(folder).rglob("*.parquet"))
     for path in paths:
         content = path.read_bytes()
@@ -154,7 +156,8 @@ def test_a_new_save_is_merged_without_reading_the_older_ones(spark, tmp_path):
     spoil_rows(tmp_path / "saves")
     versions = feed.deliver([customer("C1", region="now", changed_at="2025-01-01")])
     assert versions.count() == 51
-    assert_rows(spark.read.parquet(f"{tmp_path}/customer_dimension/changes/version=1").select("region"), zip(["R2024", "now"]))
+    written = spark.read.parquet(f"{tmp_path}/customer_dimension/changes/version=1")
+    assert_rows(written.select("region"), zip(["R2024", "now"]))
 
 
 def test_totals_are_kept_without_reading_the_bookings_of_other_days(spark, tmp_path):

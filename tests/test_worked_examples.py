@@ -83,21 +83,31 @@ def test_csv_text_profile(report):
 
 
 def test_duplicate_key_conflicts(report):
-    orders = [*[order("O1"), order("O2")] * 2, order("O1", channel="Web", currency=None), order(None), order(None, "C2")]
+    orders = [
+        *[order("O1"), order("O2")] * 2, order("O1", channel="Web", currency=None), order(None), order(None, "C2")
+    ]
     assert_rows(report("duplicate_key_conflicts", orders=orders), [("orders", "O1", 3, 2, "channel,currency")])
 
 
 def test_orphan_records(report):
     orders = [order("O1", "gone"), order("O2", "gone", total_amount=0.0), order("O3", None)]
-    found = report("orphan_records", orders=orders, order_items=[item("I1"), item("I2", "O2")], payments=[payment("Y1", "O9")])
+    found = report(
+        "orphan_records", orders=orders, order_items=[item("I1"), item("I2", "O2")], payments=[payment("Y1", "O9")]
+    )
     of_orders = [("orders", "O1", "gone", "parent_missing"), ("orders", "O3", None, "null_reference")]
-    assert_rows(found, [*of_orders, ("order_items", "I2", "O2", "parent_filtered"), ("payments", "Y1", "O9", "parent_missing")])
+    assert_rows(
+        found, [*of_orders, ("order_items", "I2", "O2", "parent_filtered"), ("payments", "Y1", "O9", "parent_missing")]
+    )
 
 
 def test_order_total_mismatches(report):
     items = [item("I1"), item("I2", "O2", discount=0.01), item("I3", "O3"), item("I4", "O3", quantity=None)]
     found = report("order_total_mismatches", orders=[order(f"O{n}") for n in range(1, 5)], order_items=items)
-    expected = [("O2", 1, 9.99, 0.01, "amount_differs"), ("O3", 2, 10.0, 0.0, "incomplete_lines"), ("O4", 0, 0.0, 10.0, "no_lines")]
+    expected = [
+        ("O2", 1, 9.99, 0.01, "amount_differs"),
+        ("O3", 2, 10.0, 0.0, "incomplete_lines"),
+        ("O4", 0, 0.0, 10.0, "no_lines"),
+    ]
     assert_rows(found.drop("total_amount"), expected)
 
 
@@ -111,11 +121,15 @@ def test_order_audit_sample(report):
     """The SHA-256 digests of a, b and c begin with ca97, 3e23 and 2e7d."""
     found = report("order_audit_sample", orders=[*map(order, ["a", "b", "c", None]), order("d", on=None)])
     assert_rows(found, [("c", SEPTEMBER, "web", 10.0, 3, 3.0), ("d", None, "web", 10.0, 1, 1.0)])
-    assert_rows(report("order_audit_sample", orders=[order(f"O{n}") for n in range(101)]).select("weight"), [(50.5,)] * 2)
+    assert_rows(
+        report("order_audit_sample", orders=[order(f"O{n}") for n in range(101)]).select("weight"), [(50.5,)] * 2
+    )
 
 
 def test_customer_snapshot_changes(report):
-    later = [customer("C1", full_name=" ANN TEST", email="a@example.com", signup_date=None, region="West"), customer("C3")]
+    later = [
+        customer("C1", full_name=" ANN TEST", email="a@example.com", signup_date=None, region="West"), customer("C3")
+    ]
     changes = {"full_name": "respelled", "email": "filled", "signup_date": "emptied", "region": "changed"}
     expected = [*changes.items(), ("customer_id", "added"), ("customer_id", "missing")]
     assert_rows(report("customer_snapshot_changes", customer_snapshot=later), [(*row, 1) for row in expected])
@@ -123,7 +137,8 @@ def test_customer_snapshot_changes(report):
 
 SAVES = [
     customer("C1", region=region, changed_at=f"2025-{saved}")
-    for saved, region in [("08-01 23:59:59", "North"), ("08-05", "North"), ("09-01", None), ("09-02", "North"), ("09-03", None)]
+    for region, times in {"North": ("08-01 23:59:59", "08-05", "09-02"), None: ("09-01", "09-03")}.items()
+    for saved in times
 ]
 
 
@@ -163,7 +178,9 @@ def test_receivables_aging(report):
     days = "09-28", "09-27", "08-31", "08-30", "07-02", "07-01", "10-01"
     orders = orders_of(*(("C1", f"2025-{on}", 2**at) for at, on in enumerate(days)))
     orders += [order("overpaid"), order("called off", status="cancelled")]
-    payments = [payment("Y1", "O6", amount=2.0), payment("Y2", "O1", "2025-10-01"), payment("Y3", "overpaid", amount=99.0)]
+    payments = [
+        payment("Y1", "O6", amount=2.0), payment("Y2", "O1", "2025-10-01"), payment("Y3", "overpaid", amount=99.0)
+    ]
     assert_rows(report("receivables_aging", orders=orders, payments=payments), [("C1", 6, 1.0, 6.0, 24.0, 30.0)])
 
 
@@ -176,7 +193,9 @@ def test_customer_account_ledger(report):
 
 def test_duplicate_charges(report):
     payments = [payment(f"Y{at}", on=f"2025-09-0{on}") for at, on in enumerate((1, 1, 2, 4), 1)]
-    found = report("duplicate_charges", payments=[*payments, payment("Y5", amount=9.0), payment("Y6", payment_method=None)])
+    found = report(
+        "duplicate_charges", payments=[*payments, payment("Y5", amount=9.0), payment("Y6", payment_method=None)]
+    )
     assert_rows(found.select("payment_id", "previous_payment_id"), [("Y2", "Y1"), ("Y3", "Y2")])
 
 
@@ -200,7 +219,9 @@ def test_payment_delay_by_segment(report):
 def test_top_products_by_category(report):
     prices = [*range(20, 11, -1), 5, 5, 4]
     items = [item(f"I{at}", "O1", f"P{at}", price_per_unit=float(price)) for at, price in enumerate(prices)]
-    found = report("top_products_by_category", orders=[order("O1")], order_items=[*items, item("X", category=None, quantity=-2)])
+    found = report(
+        "top_products_by_category", orders=[order("O1")], order_items=[*items, item("X", category=None, quantity=-2)]
+    )
     tenth = [("Kitchen", product, 1, 1, 5.0, 10) for product in ("P9", "P10")]
     assert_rows(found.where("revenue < 12"), [*tenth, (None, "P1", -2, 1, -20.0, 1)])
     assert found.count() == 12
@@ -209,11 +230,15 @@ def test_top_products_by_category(report):
 def test_month_category_report(report):
     orders = orders_of(("C1", SEPTEMBER, 1), ("C1", "2025-09-30", 1), ("C1", "2025-08-31", 1))
     items = [item("I1", quantity=2, discount=0.5), item("I2", price_per_unit=None), item("I3", "O2"), item("I4", "O3")]
-    assert_rows(report("month_category_report", orders=orders, order_items=items), [("North", "Kitchen", 3, 2, 4, 0.5, 29.5)])
+    assert_rows(
+        report("month_category_report", orders=orders, order_items=items), [("North", "Kitchen", 3, 2, 4, 0.5, 29.5)]
+    )
 
 
 def test_sales_subtotals(report):
-    found = report("sales_subtotals", orders=orders_of(("C1", AUGUST, 1), ("C1", None, 2), ("C2", AUGUST, 4), ("X", JULY, 8)))
+    found = report(
+        "sales_subtotals", orders=orders_of(("C1", AUGUST, 1), ("C1", None, 2), ("C2", AUGUST, 4), ("X", JULY, 8))
+    )
     by_month, by_region = [(3, AUGUST, None, 5.0, 2, 2), (3, None, None, 2.0, 1, 1)], [(5, None, "North", 3.0, 2, 1)]
     expected = [*by_month, *by_region, (5, None, "South", 4.0, 1, 1), (7, None, None, 7.0, 3, 2)]
     assert_rows(found.where("rolled_up IN (3, 5, 7)").drop("channel"), expected)
@@ -228,7 +253,12 @@ def test_rolling_sales_trend(report):
 
 def test_category_monthly_growth(report):
     orders = orders_of(("C1", JULY, 1), ("C1", AUGUST, 1), ("C1", SEPTEMBER, 1))
-    items = [item("I1"), item("I2", category="Toys", quantity=3), item("I3", "O2", quantity=2), item("I4", "O3", category="Toys")]
+    items = [
+        item("I1"),
+        item("I2", category="Toys", quantity=3),
+        item("I3", "O2", quantity=2),
+        item("I4", "O3", category="Toys"),
+    ]
     july = [(JULY, "Kitchen", 10.0, 0.25, None, None), (JULY, "Toys", 30.0, 0.75, None, None)]
     later = [(AUGUST, "Kitchen", 20.0, 1.0, 10.0, 1.0), (SEPTEMBER, "Toys", 10.0, 1.0, None, None)]
     assert_rows(report("category_monthly_growth", orders=orders, order_items=items), july + later)
@@ -236,7 +266,11 @@ def test_category_monthly_growth(report):
 
 # The first of September 2025 is a Monday.
 VISITS = orders_of(
-    ("C1", "2025-08-31", 1), ("C1", SEPTEMBER, 2), ("C1", SEPTEMBER, 4), ("C1", "2025-09-07", 8), ("C2", "2025-09-02", 16)
+    ("C1", "2025-08-31", 1),
+    ("C1", SEPTEMBER, 2),
+    ("C1", SEPTEMBER, 4),
+    ("C1", "2025-09-07", 8),
+    ("C2", "2025-09-02", 16),
 )
 
 
@@ -247,7 +281,9 @@ def test_weekly_new_and_returning_buyers(report):
 
 def test_customer_reorder_gaps(report):
     assert_rows(report("customer_reorder_gaps", orders=VISITS), [("C1", 3, 3.5, 3.5, 6)])
-    assert_rows(report("customer_reorder_gaps", orders=[*VISITS, order("X", on="2025-09-09")]), [("C1", 4, 3.0, 2.0, 6)])
+    assert_rows(
+        report("customer_reorder_gaps", orders=[*VISITS, order("X", on="2025-09-09")]), [("C1", 4, 3.0, 2.0, 6)]
+    )
 
 
 def test_cohort_retention(report):
@@ -256,8 +292,14 @@ def test_cohort_retention(report):
 
 
 def test_signup_conversion(report):
-    orders = orders_of(("C1", "2024-12-31", 1), ("C2", "2025-01-01", 1), ("C3", "2025-01-31", 1), ("C4", "2025-02-01", 1))
-    found = report("signup_conversion", customers=[customer(f"C{n}") for n in range(1, 6)], orders=[*orders, order("X", "C5", None)])
+    orders = orders_of(
+        ("C1", "2024-12-31", 1), ("C2", "2025-01-01", 1), ("C3", "2025-01-31", 1), ("C4", "2025-02-01", 1)
+    )
+    found = report(
+        "signup_conversion",
+        customers=[customer(f"C{n}") for n in range(1, 6)],
+        orders=[*orders, order("X", "C5", None)],
+    )
     assert_rows(found, [(day("2025-01-01"), "North", 5, 1, 2, 1, 1)])
 
 
@@ -269,13 +311,17 @@ def test_customer_rfm_scores(report):
 @pytest.mark.parametrize("unit", [1.0, 1e30, 2e307])
 def test_customer_spend_concentration_with_any_finite_amounts(report, unit):
     spends = {"A": (5, 1, 0.5), "B": (2, 2, 0.9), "C": (2, 2, 0.9), "D": (1, 4, 1.0)}
-    found = report("customer_spend_concentration", orders=orders_of(*((key, None, own[0] * unit) for key, own in spends.items())))
+    found = report(
+        "customer_spend_concentration", orders=orders_of(*((key, None, own[0] * unit) for key, own in spends.items()))
+    )
     assert_rows(found, [(key, spend * unit, rank, share) for key, (spend, rank, share) in spends.items()])
 
 
 def test_category_price_elasticity(report):
     """Twice the price sells a quarter as much."""
-    items = [item("I1", quantity=4), item("I2", price_per_unit=20.0), item("I3", "O1", "P2"), item("I4", category="Toys")]
+    items = [
+        item("I1", quantity=4), item("I2", price_per_unit=20.0), item("I3", "O1", "P2"), item("I4", category="Toys")
+    ]
     assert_rows(report("category_price_elasticity", order_items=items), [("Kitchen", 3, 2, -2.0), ("Toys", 1, 1, None)])
 
 

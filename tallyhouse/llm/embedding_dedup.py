@@ -27,6 +27,10 @@ BLOCK_SIZE = 4096
 
 # Tables are searched so many at a time, which bounds the copies of the vectors that one shuffle holds.
 _TABLES_PER_PASS = 8
+
+# A longer vector takes the room of several in a block.
+_USUAL_DIMENSION = 1024
+
 _HOSTS_AT_ONCE = 128
 _BUCKET = ["dimension", "table", "bucket"]
 
@@ -111,7 +115,8 @@ def _tiles(vectors: DataFrame, plans: Plans, tables: range, block_size: int, wor
     is_home = F.col("place") % F.col("probes") == 0
     members = members.select(*vectors.columns, table.alias("table"), "bucket", is_home.alias("is_home"))
 
-    sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    load = F.least(F.ceil(F.col("dimension") / _USUAL_DIMENSION), F.lit(block_size))
+    sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.sum(load) / block_size).alias("blocks"))
     members = lookup_join(members, materialize(sizes.where(F.col("blocks") > 1), "crowded", work), _BUCKET, "left")
     return links.into_tiles(members.fillna({"blocks": 1}))
 

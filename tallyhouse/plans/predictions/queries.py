@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import CUSTOMER_CUTOFF, DEMAND_CUTOFF, PAYMENT_CUTOFF, RECOMMENDATION_CUTOFF, RUN_DATE
+from tallyhouse.plans.predictions.abuse import predict_abuse
 from tallyhouse.plans.predictions.categories import predict_categories
 from tallyhouse.plans.predictions.customers import predict_churn, predict_spend, segment_customers
 from tallyhouse.plans.predictions.demand import forecast_daily_orders
@@ -21,6 +22,13 @@ def late_payment_risk(spark: SparkSession, source: Source, cutoff: date = PAYMEN
     return predict_late_payment(exports.orders(), exports.payments(), cutoff)
 
 
+def payment_abuse_risk(spark: SparkSession, source: Source, cutoff: date = PAYMENT_CUTOFF) -> DataFrame:
+    """How likely each order's payments were to be found abusive, next to whether they were."""
+    exports = Exports(spark, source).from_raw()
+    tables = exports.orders(), exports.payment_attempts(), exports.customers(), exports.payment_reviews()
+    return predict_abuse(*tables, cutoff)
+
+
 def customer_churn_risk(spark: SparkSession, source: Source, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """How likely each active customer was to place no order in the next 90 days, next to what they did."""
     return predict_churn(Exports(spark, source).orders(), cutoff)

@@ -89,3 +89,6 @@ class Exports:
 
     def landing_lines(self) -> DataFrame:
         return self._open("landing_lines", tables.LANDING_LINES)
+
+    def payment_reviews(self) -> DataFrame:
+        return self._open("payment_reviews", tables.PAYMENT_REVIEWS)

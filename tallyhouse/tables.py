@@ -137,6 +137,9 @@ CUSTOMER_UPDATES = extended(CUSTOMERS.schema, changed_at=TIMESTAMP, received_at=
 ORDER_UPDATES = extended(ORDERS.schema, updated_at=TIMESTAMP, received_at=TIMESTAMP)
 LANDING_LINES = columns(file_name=STRING, line_no=LONG, line_text=STRING)
 
+# The staff's decisions on whether an order's payments were abusive.
+PAYMENT_REVIEWS = columns(review_id=LONG, order_id=STRING, decided_on=DATE, verdict=STRING)
+
 
 class SchemaMismatch(ValueError):
     """A table's columns are not the declared ones."""

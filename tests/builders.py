@@ -19,6 +19,7 @@ _EXPORTS = {
     "customer_updates": ("customer_updates", tables.CUSTOMER_UPDATES),
     "order_updates": ("order_updates", tables.ORDER_UPDATES),
     "landing_lines": ("landing_lines", tables.LANDING_LINES),
+    "payment_reviews": ("payment_reviews", tables.PAYMENT_REVIEWS),
 }
 
 day = date.fromisoformat

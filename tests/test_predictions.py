@@ -47,6 +47,25 @@ def test_late_payment_risk_ranks_well_and_is_calibrated(spark, year_of_trade):
     assert found.risk.mean() == pytest.approx(found.is_late.mean(), abs=0.05)
 
 
+def test_the_abuse_model_ranks_later_verdicts_better_than_unusualness_alone(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    found = table(queries.payment_abuse_risk(spark, folder).join(suspicious_payment_scores(spark, folder), "order_id"))
+    learned, unusual = (area_under_curve(found.found_abusive, found[name]) for name in ("risk", "score"))
+    assert learned > unusual > 0.7
+    assert found.risk.mean() == pytest.approx(found.found_abusive.mean(), rel=0.25)
+
+
+def test_the_latest_verdict_counts_whatever_its_case(spark, exports):
+    reviews = [
+        *[(1, "reopened", "2025-09-05", "cleared"), (2, "reopened", "2025-09-09", " ABUSIVE")],
+        *[(3, "cleared", "2025-09-05", "abusive"), (4, "cleared", "2025-09-09", "cleared")],
+        (5, "cleared", None, "abusive"),
+    ]
+    expected = {"reopened": True, "cleared": False, "unseen": False}
+    folder = exports(orders=map(order, expected), payments=map(payment, expected, expected), payment_reviews=reviews)
+    assert_rows(queries.payment_abuse_risk(spark, folder).drop("risk"), expected.items())
+
+
 def test_churn_risk_ranks_well(spark, year_of_trade):
     found = table(queries.customer_churn_risk(spark, year_of_trade))
     assert area_under_curve(found.churned, found.risk) >= 0.65

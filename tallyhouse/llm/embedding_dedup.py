@@ -20,7 +20,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.workspace import materialize, temporary_folder
 
 THRESHOLD = 0.9
-RECALL = 0.999
+RECALL = 0.9999
 PROBES = 4
 BUCKET_SIZE = 512
 BLOCK_SIZE = 4096
@@ -61,6 +61,7 @@ def embedding_components(
         usable = rows.where(F.col("fingerprint").isNotNull())
         items = usable.groupBy("fingerprint", F.size("embedding").alias("dimension"))
         items = links.numbered(items.agg(F.first("embedding").alias("embedding"), *links.copies_and_leader()), work)
+        # There is one plan for each length of vector, and so usually just one.
         plans = {
             dimension: PolytopeHash.plan(dimension, count / bucket_size, threshold, recall, probes)
             for dimension, count in items.groupBy("dimension").count().where(F.col("count") > 1).collect()

@@ -26,7 +26,7 @@ from tallyhouse.operators.top import first_rows
 from tallyhouse.workspace import materialize, temporary_folder
 
 SHINGLE_WORDS = 5
-FOREST = Forest(threshold=0.8, recall=0.999, trees=32)
+FOREST = Forest(threshold=0.8, recall=0.9999, trees=40)
 
 # A crowded branch is cut into blocks of about this many shingles, and of no more than about this many texts.
 BLOCK_SHINGLES = 1 << 19

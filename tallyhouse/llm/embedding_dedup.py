@@ -68,7 +68,7 @@ def embedding_components(
         }
 
         vectors = items.where(F.col("dimension").isin(*plans)).select("node", "copies", "embedding", "dimension")
-        tallies = spark.read.schema(links.TALLY_SCHEMA).parquet()
+        tallies = links.no_tallies(spark)
         for first in range(0, max((plan.tables for plan in plans.values()), default=0), _TABLES_PER_PASS):
             tiled = _tiles(vectors, plans, range(first, first + _TABLES_PER_PASS), block_size, work)
             found = links.map_tiles(tiled, _BUCKET, ["node"], links.TALLY_SCHEMA, partial(_tally, plans, threshold))

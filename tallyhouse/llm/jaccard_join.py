@@ -41,6 +41,7 @@ def jaccard_classes(
     forest: Forest = FOREST,
     shingle_words: int = SHINGLE_WORDS,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_links``, ``class_id``, ``kept`` and the document's ``key``.
 
@@ -48,6 +49,9 @@ def jaccard_classes(
     are what stands between ASCII white space, and a text too short for one shingle is a shingle itself.
     ``class_id`` is the smallest id that links lead to, and ``kept`` marks the document that has it.
 
+    Counting the links of n near copies takes n² comparisons. Without ``count_links`` there is no ``n_links``, and
+    the same classes are found without comparing the texts of a crowded branch that are connected already.
+
     Texts without a word are copies of each other, but a null text is unknown and links with nothing. Repeated
     rows are copies too and get equal results. Null ids come last, and among different texts under one id a hash
     picks the one that is kept. Other columns are ignored.
@@ -59,13 +63,20 @@ def jaccard_classes(
         items = links.numbered(items.agg(F.first("paths").alias("paths"), *links.copies_and_leader()), work)
 
         level, searching = _Level(forest, forest.height), items.where(F.col("size") > 0)
-        shingles = tallies = None
+        shingles, tallies = None, links.no_tallies(documents.sparkSession)
         while True:
-            tiled = materialize(level.candidates(searching, block_shingles, work), "candidates", work)
-            # Only texts with a link search on, so the first level's shingles serve all later ones.
-            shingles = shingles or _shingles_of(texts, items.join(tiled, "node", "semi"), shingle_words, work)
-            found = materialize(level.verified(tiled, shingles), "tallies", work)
-            tallies = tallies.union(found) if tallies else found
+            members = level.members(searching, block_shingles, work)
+            crowded = members.where(F.lit(not count_links) & (F.col("blocks") > 1))
+            tiled = links.into_tiles(members) if count_links else links.into_first_tiles(members)
+            tiled = materialize(level.candidates(tiled), "candidates", work)
+            if not shingles:
+                # Only texts with a link search on, so the first level's shingles serve all later ones.
+                compared = tiled.select("node").union(crowded.select("node")).distinct()
+                shingles = _shingles_of(texts, items.join(compared, "node", "semi"), shingle_words, work)
+            tallies = tallies.union(level.verified(tiled, shingles, work))
+            if not crowded.isEmpty():
+                tiled = level.candidates(links.into_connecting_tiles(crowded, _BRANCH, tallies, work))
+                tallies = tallies.union(level.verified(tiled, shingles, work))
 
             weights = tallies.groupBy("node").agg(F.sum("weight").alias("weight"))
             short = materialize(weights.where(F.col("weight") > forest.affordable_links(level.depth)), "short", work)
@@ -75,19 +86,18 @@ def jaccard_classes(
             level = _Level(forest, forest.depth_for(heaviest), searched_depth=level.depth)
             searching = lookup_join(items, short.select("node"), ["node"], "semi")
 
-        return materialize(links.classes(rows, items, tallies, work).withColumnRenamed("id", "doc_id"), "classes")
+        classes = links.classes(rows, items, tallies, work).withColumnRenamed("id", "doc_id")
+        return materialize(classes if count_links else classes.drop("n_links"), "classes")
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = FOREST) -> DataFrame:
     """Keep one row of each of the ``jaccard_classes``, with all its columns. Of a repeated row one stays."""
     key = f"key_{uuid.uuid4().hex}"
-    linked = jaccard_classes(documents, forest).where(F.col("n_links") > 0)
-    counted = materialize(linked.groupBy(F.col("key").alias(key), "kept").count(), "verdicts")
-    is_repeated = F.col("kept") & (F.col("count") > 1)
+    verdicts = jaccard_classes(documents, forest, count_links=False).groupBy(F.col("key").alias(key), "kept").count()
+    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "exceptions")
 
     keyed = documents.withColumn(key, document_key())
-    kept = lookup_join(keyed, counted.where(~F.col("kept") | is_repeated).select(key), [key], "anti")
-    repeated = counted.where(is_repeated).select(key)
+    kept, repeated = lookup_join(keyed, exceptions.select(key), [key], "anti"), exceptions.where("kept").select(key)
     if not repeated.isEmpty():
         kept = kept.union(first_rows(lookup_join(keyed, repeated, [key], "semi"), [key], ["doc_id"]))
     return kept.drop(key)
@@ -137,8 +147,8 @@ class _Level:
     depth: int
     searched_depth: int | None = None
 
-    def candidates(self, items: DataFrame, block_shingles: int, work: str) -> DataFrame:
-        """The tiles of all branches, with only those members that have someone to be compared with there."""
+    def members(self, items: DataFrame, block_shingles: int, work: str) -> DataFrame:
+        """Each item under every branch that it shares with others, with the branch's number of ``blocks``."""
         entries = items.select("node", "size", F.posexplode("paths").alias("tree", "path"))
         entries = entries.withColumn("prefix", F.shiftright("path", self.forest.shift(self.depth)))
         load = F.greatest(F.least(F.col("size") / block_shingles, F.lit(1.0)), F.lit(1 / _BLOCK_TEXTS))
@@ -151,14 +161,18 @@ class _Level:
         shared = first_rows(branches.where(F.col("members") > 1), ["members", "membership"], ["tree"])
         shared = materialize(shared.select(*_BRANCH, "blocks"), "branches", work)
 
-        members = lookup_join(entries.select("node", *_BRANCH), shared, _BRANCH)
-        tiled = links.into_tiles(members.join(items.select("node", "copies", "size", "paths"), "node"))
+        members = materialize(lookup_join(entries.select("node", *_BRANCH), shared, _BRANCH), "members", work)
+        return members.join(items.select("node", "copies", "size", "paths"), "node")
+
+    def candidates(self, tiled: DataFrame) -> DataFrame:
+        """Only those members of each tile that have someone to be compared with there."""
         return links.map_tiles(tiled, _BRANCH, _trie_order(), tiled.schema, self._paired_members)
 
-    def verified(self, tiled: DataFrame, shingles: DataFrame) -> DataFrame:
+    def verified(self, tiled: DataFrame, shingles: DataFrame, work: str) -> DataFrame:
         """The tallies of all tiles. A link weighs as much as it was likely to be missed, one at the threshold 1."""
         members = skew_join(tiled, shingles, ["node"])
-        return links.map_tiles(members, _BRANCH, _trie_order(), links.TALLY_SCHEMA, self._tally)
+        tallies = links.map_tiles(members, _BRANCH, _trie_order(), links.TALLY_SCHEMA, self._tally)
+        return materialize(tallies, "tallies", work)
 
     def _pairs(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that meet in this tile for the first time, and whose sizes allow the threshold."""

@@ -9,7 +9,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,10 @@ TALLY_SCHEMA = "node long, root long, links long, weight double"
 _TILES_PER_BATCH = 256
 
 
+def no_tallies(spark: SparkSession) -> DataFrame:
+    return spark.read.schema(TALLY_SCHEMA).parquet()
+
+
 def copies_and_leader() -> list[Column]:
     """Aggregates over an item's rows: their number, and the first by ``id`` (nulls last) and then by ``key``."""
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
@@ -36,8 +40,39 @@ def numbered(items: DataFrame, work: str) -> DataFrame:
 
 def into_tiles(members: DataFrame) -> DataFrame:
     """Cut each bucket into its number of ``blocks``. Every two blocks meet in one tile, and each has a tile alone."""
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+    blocks = F.col("blocks")
+    return _tiled(members, _block_among(blocks), F.sequence(F.lit(0), blocks - 1))
+
+
+def into_first_tiles(members: DataFrame) -> DataFrame:
+    """Only the tiles of each bucket's first block. They connect a dense group, at a cost in proportion to its size."""
+    block = _block_among(F.col("blocks"))
+    return _tiled(members, block, F.sequence(F.lit(0), F.when(block == 0, F.col("blocks") - 1).otherwise(0)))
+
+
+def into_connecting_tiles(members: DataFrame, bucket: Sequence[str], tallies: DataFrame, work: str) -> DataFrame:
+    """The tiles that could still connect anything: all pairs but those within a bucket's largest component so far."""
+    components = connected_components(tallies, "node", "root")
+    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = materialize(members, "connected", work)
+    largest = F.max(F.struct("count", "component")).alias("largest")
+    shares = members.groupBy(*bucket, "component").count().groupBy(*bucket).agg(largest, F.sum("count").alias("all"))
+
+    # The first blocks hold the outsiders and meet every block. The insiders' blocks do not meet each other.
+    blocks, is_insider = F.col("blocks"), F.col("component") == F.col("largest.component")
+    outer = F.ceil(blocks * (1 - F.col("largest.count") / F.col("all")))
+    block = F.when(is_insider, outer + _block_among(blocks)).otherwise(_block_among(outer))
+    others = F.sequence(F.lit(0), F.when(is_insider, outer).otherwise(outer + blocks) - 1)
+    mixed = skew_join(members, shares, bucket).where(outer > 0)
+    return _tiled(mixed, block, others).drop("component", "largest", "all")
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _tiled(members: DataFrame, block: Column, others: Column) -> DataFrame:
+    members = members.withColumn("block", block).withColumn("other", F.explode(others))
     tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     return members.withColumns(tile).drop("blocks", "other")
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallyhouse.llm import links
 from tallyhouse.llm.jaccard_join import FOREST, drop_near_duplicates, jaccard_classes
 from tallyhouse.llm.lsh_forest import Forest
 from tallyhouse.llm.ragged import Ragged
@@ -49,6 +50,24 @@ def test_links_and_classes_are_those_of_all_pairs_when_a_crowded_branch_is_tiled
     assert_rows(jaccard_classes(documents(spark, rows), block_shingles=3000).drop("key"), all_pairs(rows))
 
 
+def test_without_counting_links_the_classes_are_the_same_and_a_connected_group_is_not_paired(spark, monkeypatch):
+    """The pairs around the passage share branches with many others, but each text links only with its partner."""
+    prose, rows_per_pass, connecting = Prose(), [], links.into_connecting_tiles
+    passage = prose.text(200)
+    pairs = [f"{passage} {tail} {end}" for tail in (prose.text(30) for _ in range(30)) for end in ("a", "b")]
+    rows = list(enumerate([*(f"{numbers(0, 200)} x{number}" for number in range(600)), *pairs]))
+
+    def counted(*arguments):
+        tiles = connecting(*arguments)
+        rows_per_pass.append(tiles.select("node").distinct().count())
+        return tiles
+
+    monkeypatch.setattr(links, "into_connecting_tiles", counted)
+    found = jaccard_classes(documents(spark, rows), block_shingles=2000, count_links=False)
+    assert_rows(found.drop("key"), [(doc_id, least, kept) for doc_id, _, least, kept in all_pairs(rows)])
+    assert rows_per_pass == [len(pairs)]
+
+
 def test_odd_rows_and_ties_with_the_threshold(spark):
     long_text = Prose().text(100_000)
     at_threshold, below = [numbers(0, 44), numbers(0, 54)], [numbers(100, 143), numbers(100, 153)]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,7 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run ``job`` on every item at once. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
 
 

@@ -21,7 +21,7 @@ from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
 from tallyhouse.sources.versioned import UpsertTable
 from tallyhouse.sources.zones import Zones, read_processed
 from tallyhouse.tables import CUSTOMERS, DATE, ORDERS, TABLES, columns
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, short_lived_scratch
 
 Changes = Mapping[str, DataFrame]
 
@@ -29,8 +29,9 @@ Changes = Mapping[str, DataFrame]
 def apply_order_updates(spark: SparkSession, zones: Zones, updates: DataFrame, run_date: date) -> None:
     """Merge a delivery of order updates into all zones. The newest update of an order wins, whenever it arrives."""
     arrivals = dates_as_timestamps(updates.where(all_known(ORDERS.key)).drop("received_at"), ORDERS)
-    newest = newest_versions(arrivals, zones.path("processed", "newest/order_updates"), "updated_at")
-    merge_changes(spark, zones, {ORDERS.name: newest}, run_date)
+    with short_lived_scratch(spark, "updates"):
+        newest = newest_versions(arrivals, zones.path("processed", "newest/order_updates"), "updated_at")
+        merge_changes(spark, zones, {ORDERS.name: newest}, run_date)
 
 
 def newest_versions(arrivals: DataFrame, path: str, age: str) -> DataFrame:

@@ -26,6 +26,7 @@ from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.rewrite import FINISHED_MARKER
 from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.tables import TABLES
+from tallyhouse.workspace import short_lived_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -168,8 +169,9 @@ def _run_task(board: NoticeBoard, task: Task) -> None:
     try:
         match task.zone:
             case "processed":
-                raw, step = read_raw(spark, zones, TABLES[name]), _STEPS[task.zone]
-                store_processed(raw, TABLES[name], zones)
+                with short_lived_scratch(spark, "records"):
+                    raw, step = read_raw(spark, zones, TABLES[name]), _STEPS[task.zone]
+                    store_processed(raw, TABLES[name], zones)
             case "curated":
                 curate_table(spark, name, zones, board.run_date)
             case "alerts":

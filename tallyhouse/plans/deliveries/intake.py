@@ -19,7 +19,7 @@ from tallyhouse.sources import files, landing
 from tallyhouse.sources.versioned import BatchLog
 from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import DATE, LONG, STRING, Table, columns
-from tallyhouse.workspace import materialize, temporary_folder
+from tallyhouse.workspace import materialize, short_lived_scratch
 
 TAKEN_FILES = columns(run_date=DATE, file_name=STRING, accepted_lines=LONG, rejected_lines=LONG)
 REJECTED_LINES = columns(run_date=DATE, file_name=STRING, line_no=LONG, reason=STRING, line_text=STRING)
@@ -45,16 +45,16 @@ def take_deliveries(spark: SparkSession, landing_area: str, zones: Zones, run_da
     taken = taken_files(spark, zones)
     version = max(taken.versions(), default=-1) + 1
     is_due = landing.folder_name().isin([table.name for table in landing.DELIVERED_TABLES]) & (_file_day() <= run_date)
-    with temporary_folder(spark, "intake") as work:
+    with short_lived_scratch(spark, "intake"):
         new_files = landing.list_files(spark, landing_area).where(is_due).join(taken.read(), "file_name", "anti")
-        new_files = materialize(new_files, "files", work)
+        new_files = materialize(new_files, "files")
         lines = landing.read_lines(spark, landing_area, files.listed_paths(new_files))
-        verdicts = materialize(validate_headers(lines).select("file_name", "verdict"), "verdicts", work)
+        verdicts = materialize(validate_headers(lines).select("file_name", "verdict"), "verdicts")
 
         def judge(table: Table) -> tuple[DataFrame, DataFrame]:
             reason = F.when(F.col("verdict") != "ok", "bad_header").otherwise(F.col("reason"))
             judged = lookup_join(judge_lines(lines, table), verdicts, ["file_name"]).withColumn("reason", reason)
-            judged = materialize(judged.drop("fields").withColumn("run_date", F.lit(run_date)), "judged", work)
+            judged = materialize(judged.drop("fields").withColumn("run_date", F.lit(run_date)), "judged")
             accepted = judged.where(F.isnull("reason")).select(*landing.declared_types(table), _file_day().alias("day"))
             newest = newest_versions(accepted, zones.path("processed", f"newest/{table.name}"), "day")
             return judged.select(*REJECTED_LINES.names), newest

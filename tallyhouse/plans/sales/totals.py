@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.functions.money import sum_in_cents, sum_or_zero
 from tallyhouse.plans.daily.facts import ORDER_FACTS
+from tallyhouse.sources import files
 from tallyhouse.sources.parquet import read_dates
 
 
@@ -37,6 +38,8 @@ def subtotals(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def month_by_category(spark: SparkSession, facts_path: str, month: date) -> DataFrame:
     """One month's stored facts per region and category. Other months' folders are neither read nor listed."""
+    if not files.exists(spark, facts_path):
+        raise FileNotFoundError(f"No order facts are stored at {facts_path}.")
     _, length = monthrange(month.year, month.month)
     return (
         read_dates(spark, facts_path, ORDER_FACTS, [month.replace(day=day) for day in range(1, length + 1)])

@@ -39,7 +39,7 @@ class CsvFeed(StreamJob):
         files.make_folder(spark, self._inbox)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._parse)
+        return self._each_batch(arrivals, self._parse)
 
     def rows(self) -> DataFrame:
         return stream_reader(self.spark, self._schema).parquet(self._inbox)

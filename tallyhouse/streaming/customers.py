@@ -11,7 +11,7 @@ from tallyhouse.plans.history.dimension import SAVE_KEY, customer_versions, dime
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import CUSTOMERS, DATE, LONG, ORDERS, STRING, TIMESTAMP, columns, extended
-from tallyhouse.workspace import materialize, temporary_folder
+from tallyhouse.workspace import materialize
 
 SPELLS = columns(customer_id=STRING, spell_start=DATE, spell_end=DATE, order_days=LONG)
 
@@ -59,21 +59,20 @@ class CustomerHistory(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self._saves.commit(batch.withColumn("changed_micros", F.unix_micros("changed_at")), batch_id)
-        with temporary_folder(self.spark, "batch") as work:
-            touched = self._saves.changes(batch_id).groupBy("customer_id").agg(F.min("changed_at").alias("since"))
-            touched, since = materialize(touched, "customers", work), F.col("since")
-            earliest = touched.agg(F.unix_micros(F.min(since))).first()[0]
-            recent = self._saves.read(among=F.col("changed_micros") >= earliest)
-            saves = lookup_join(recent, touched, ["customer_id"]).where(F.col("changed_at") >= since)
-
-            stored = self._dimension.read(before=batch_id, among=touched.select("customer_id"))
-            stored = lookup_join(stored, touched, ["customer_id"])
-            replaced = materialize(stored.where(F.col("is_current") | (F.col("effective_to") >= since)), "old", work)
-            starts = replaced.where(F.col("effective_from") < since).withColumns(
-                {"changed_at": F.col("effective_from"), "signup_date": utc_day("signup_date")}
-            )
-            rebuilt = customer_versions(usable_saves(starts).unionByName(usable_saves(saves)))
-            self._dimension.reconcile(rebuilt, replaced, batch_id)
+        touched = self._saves.changes(batch_id).groupBy("customer_id").agg(F.min("changed_at").alias("since"))
+        touched, since = materialize(touched, "customers"), F.col("since")
+        earliest = touched.agg(F.unix_micros(F.min(since))).first()[0]
+        recent = self._saves.read(among=F.col("changed_micros") >= earliest)
+        saves = lookup_join(recent, touched, ["customer_id"]).where(F.col("changed_at") >= since)
+
+        stored = self._dimension.read(before=batch_id, among=touched.select("customer_id"))
+        stored = lookup_join(stored, touched, ["customer_id"])
+        replaced = materialize(stored.where(F.col("is_current") | (F.col("effective_to") >= since)), "old")
+        starts = replaced.where(F.col("effective_from") < since).withColumns(
+            {"changed_at": F.col("effective_from"), "signup_date": utc_day("signup_date")}
+        )
+        rebuilt = customer_versions(usable_saves(starts).unionByName(usable_saves(saves)))
+        self._dimension.reconcile(rebuilt, replaced, batch_id)
 
     def read(self) -> DataFrame:
         return self._dimension.read()

@@ -24,7 +24,7 @@ class CsvIngest(StreamJob):
         return watch_files(self.spark, f"{self._landing_area}/{self._declared.name}")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._append)
+        return self._each_batch(arrivals, self._append)
 
     def _append(self, arrivals: DataFrame, batch_id: int) -> None:
         if paths := files.listed_paths(arrivals):

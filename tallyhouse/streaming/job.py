@@ -1,7 +1,7 @@
 """What all streaming jobs have in common: one folder, a checkpoint in it, and a table to read."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.parquet import overwrite_table, read_table
 from tallyhouse.sources.versioned import BatchLog, UpsertTable
+from tallyhouse.workspace import scratch_folder, short_lived_scratch
 
 # State never expires, so it is kept on disk and only its changes are uploaded with each batch.
 STATE_SETTINGS = {
@@ -59,6 +61,15 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last completed batch."""
 
+    def _each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Call ``store`` on every batch, and leave none of its working tables behind."""
+
+        def store_tidily(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark, "batch"):
+                store(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(store_tidily)
+
     def _log(self, name: str, schema: StructType) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
@@ -79,7 +90,13 @@ class MergingJob(StreamJob):
         """Store one batch of the aggregate's output. ``batch`` must be computed exactly once."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.merge)
+        return self._each_batch(self.changes(*streams), self.merge).outputMode("update")
+
+    def _stored(self, batch: DataFrame) -> DataFrame:
+        """The batch as a table of the job's own session, where adaptive execution is on and can split hot keys."""
+        path = scratch_folder(self.spark, "rows")
+        overwrite_table(batch, path)
+        return read_table(self.spark, path, batch.schema)
 
     def _table(self, name: str, schema: StructType, *key: str, sorted_by: Sequence[str] = ()) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, sorted_by=sorted_by)

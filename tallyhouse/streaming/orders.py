@@ -8,11 +8,11 @@ from tallyhouse.operators.cleaning import dates_as_timestamps
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.daily.daily_sales import SALES_GROUP
 from tallyhouse.plans.daily.facts import ORDER_FACTS, lines_with_orders, orders_with_customers
-from tallyhouse.sources.parquet import distinct_dates, on_dates, overwrite_table, read_table
+from tallyhouse.sources.parquet import distinct_dates, on_dates
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import BOOLEAN, DATE, DOUBLE, LONG, ORDER_ITEMS, ORDERS, STRING, TIMESTAMP, columns, extended
-from tallyhouse.workspace import materialize_in_buckets, temporary_folder
+from tallyhouse.workspace import materialize_in_buckets
 
 LATEST_ORDERS = extended(ORDERS.processed_schema, updated_at=TIMESTAMP, is_void=BOOLEAN)
 BOOKINGS = columns(order_date=DATE, order_id=STRING, customer_id=STRING, channel=STRING, total_amount=DOUBLE)
@@ -44,8 +44,7 @@ class OrderFacts(MergingJob):
     """The order facts, from a stream of raw lines and the stored processed orders and customers.
 
     Orders and customers are joined once, and stored in buckets by order, so that no batch has to shuffle them.
-    A batch's survivors are stored before they meet their orders, because adaptive execution is off for the
-    micro-batch itself. Spark can then split a hot order. The facts are stored in the order of their dates.
+    The facts are stored in the order of their dates.
 
     A line that has come more than once is withdrawn in the same commit that adds its new fact. It is thus
     left without one if its new survivor names an unknown order.
@@ -61,14 +60,12 @@ class OrderFacts(MergingJob):
         return leading_rows(raw_items, [ORDER_ITEMS.key], also=[F.count("*").alias("copies")])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_folder(self.spark, "batch") as work:
-            overwrite_table(batch, work)
-            items = read_table(self.spark, work, batch.schema)
-            named = items.select(ORDERS.key).distinct()
-            facts = lines_with_orders(items, self._orders.join(named.hint("shuffle_hash"), ORDERS.key, "semi"))
-            withdrawn = items.where(F.col("copies") > 1).select(ORDER_ITEMS.key)
-            changes = facts.unionByName(withdrawn, allowMissingColumns=True)
-            self._facts.commit(changes, batch_id, removed=F.isnull("order_id"))
+        items = self._stored(batch)
+        named = items.select(ORDERS.key).distinct()
+        facts = lines_with_orders(items, self._orders.join(named.hint("shuffle_hash"), ORDERS.key, "semi"))
+        withdrawn = items.where(F.col("copies") > 1).select(ORDER_ITEMS.key)
+        changes = facts.unionByName(withdrawn, allowMissingColumns=True)
+        self._facts.commit(changes, batch_id, removed=F.isnull("order_id"))
 
     def read(self) -> DataFrame:
         return self._facts.read()

@@ -10,11 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
+_SCRATCH_PARENT: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. A local session without one gets its own, for the life of the process."""
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
     """A new, unused path in the shared folder, or ``within`` a folder that was taken from there."""
-    parent = within or f"{shared_folder(spark)}/tallyhouse"
+    parent = within or _SCRATCH_PARENT.get() or f"{shared_folder(spark)}/tallyhouse"
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -48,6 +51,17 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(made_here, True)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Put every scratch folder of the ``with`` block into one temporary folder. For jobs that return no DataFrame."""
+    with temporary_folder(spark, purpose) as parent:
+        outer = _SCRATCH_PARENT.set(parent)
+        try:
+            yield
+        finally:
+            _SCRATCH_PARENT.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result.
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallyhouse import cli
 from tallyhouse.concurrency import side_by_side
@@ -269,6 +269,13 @@ def test_every_stream_runs_on_delivered_files(spark, zones, landing, job):
     assert_rows(run_stream(spark, job, landing, zones).select(names.split()).distinct(), expected)
 
 
+def test_a_running_stream_stops_with_its_feed_when_a_file_is_refused(spark, zones, landing):
+    Path(landing, "payments/wrong.csv").write_text(RAW_FILES["orders"] * 9)
+    with pytest.raises(StreamingQueryException, match="CSV header"):
+        run_stream(spark, "process_payments", landing, zones, every="100 milliseconds")
+    assert not spark.streams.active
+
+
 def test_the_command_line_resumes_a_stream_without_repeating_its_files(spark, landing, tmp_path, capsys):
     for _ in range(2):
         cli.main(["stream", "csv_item_ingest", "--root", str(tmp_path), "--landing", landing])

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.sources import files
-from tallyhouse.workspace import materialize, shared_folder, temporary_folder
+from tallyhouse.workspace import materialize, shared_folder, short_lived_scratch, temporary_folder
 
 
 def session_like(master, configured):
@@ -49,6 +49,14 @@ def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spa
     assert kept.count() == 3
 
 
+def test_short_lived_tables_go_with_their_block_also_if_other_threads_made_them(spark):
+    with short_lived_scratch(spark, "batch"):
+        paths = side_by_side(spark, lambda count: materialize(spark.range(count), "step").inputFiles()[0], [2, 3])
+        assert all(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert materialize(spark.range(3), "result").count() == 3
+
+
 def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

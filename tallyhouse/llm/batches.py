@@ -18,7 +18,10 @@ import tallyhouse
 from tallyhouse.sources import files
 from tallyhouse.workspace import scratch_folder
 
-# Spark sizes its batches by rows. Cut to this many bytes, a batch's working arrays stay in the processor's cache.
+# Spark's default batches of 64 MB are held several times over outside the heap, and that memory is not given back.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
+# Cut to this many bytes, a batch's working arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -41,7 +44,7 @@ def add_columns(
 
     Only the source goes to Python. Columns of the same names are replaced and all others pass through.
     """
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
 
@@ -61,7 +64,7 @@ def map_batches(
     rows: DataFrame, schema: StructType | str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """Turn the batches of each partition into any number of batches with the columns of ``schema``."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(result)
     return rows.mapInArrow(lambda batches: (_record_batch(made, arrow_schema) for made in compute(batches)), result)
@@ -71,6 +74,13 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless their size was set. That changes no result."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send the executors this library, once, if it runs from a source folder that they may not have."""
     package, context = Path(tallyhouse.__file__).parent, spark.sparkContext

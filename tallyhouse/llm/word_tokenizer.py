@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_200_000
+_CACHED_WORDS = 500_000
 
 # Latin-1 letters, which normalization leaves as they are, and then marks that begin no contraction or special token.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -40,7 +40,9 @@ class WordTokenizer(dict):
         if not self.works_by_word:
             return [self._whole(text) for text in texts.to_pylist()]
         if len(self) > _CACHED_WORDS:
-            self.clear()
+            # Frequent words are met early, so the latest ones make room.
+            for _ in range(len(self) // 3):
+                self.popitem()
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
         ids = pa.array([self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)], pa.binary())

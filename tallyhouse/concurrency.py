@@ -19,11 +19,11 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
     return [future.result() for future in running]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are few bytes but much work, which Spark would otherwise merge into few tasks.
+def task_count(spark: SparkSession) -> int:
+    """The shuffle partitions, which are set to suit the data, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
 
-    They get all the shuffle partitions, which are set to suit the data, and at least one per core.
-    """
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are few bytes but much work, which Spark would otherwise merge into few tasks."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

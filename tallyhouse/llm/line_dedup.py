@@ -17,11 +17,13 @@ MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
+_HASH = ["high", "low"]
 _WORD_BITS = 64
 _ALL_KEPT = -1
 
 # Hot lines are spotted in this share of the lines. It decides how the work is divided, never which lines go.
 _PROBED_SHARE = 0.01
+_MIN_SIGHTINGS = 20
 _MOST_HOT_LINES = 100_000
 
 
@@ -48,8 +50,10 @@ def keep_bitmaps(documents: DataFrame, min_length: int = MIN_LENGTH, min_documen
     """
     with temporary_folder(documents.sparkSession, "lines") as work:
         lines = materialize(_hashed_lines(documents, min_length), "hashes", work)
-        dropped = _later_occurrences(lines, _hot_lines(lines, min_documents, work), min_documents)
-        return materialize(_bitmaps(dropped), "keep-bitmaps")
+        hot = F.broadcast(_hot_lines(lines, work))
+        counted = _with_first_document(lines.join(hot, _HASH, "anti")).unionByName(lines.join(hot, _HASH))
+        is_dropped = (F.col("documents") >= min_documents) & ~F.col("doc_id").eqNullSafe(F.col("first_doc"))
+        return materialize(_bitmaps(counted.where(is_dropped)), "keep-bitmaps")
 
 
 def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -91,33 +95,28 @@ def _without_ascii_case(line: Column) -> Column:
     return F.lower(F.decode(line.cast("binary"), "ISO-8859-1"))
 
 
-def _hot_lines(lines: DataFrame, min_documents: int, work: str) -> DataFrame:
-    """The ``first_doc`` of lines that are too frequent for one task and are seen to be in enough documents.
+def _with_first_document(lines: DataFrame) -> DataFrame:
+    """Sort the hashes into ranges, each hash by falling document and position, and go through them once.
 
-    Each holds more than one in ``_MOST_HOT_LINES`` of the probed lines, so there are fewer than that many.
+    The first occurrence of a hash gives all the following ones their ``first_doc``.
     """
-    probed = lines.sample(_PROBED_SHARE, seed=0)
-    least = max(min_documents, probed.count() // _MOST_HOT_LINES + 1)
-    counted = probed.groupBy("high", "low").agg(F.count_distinct("doc_id").alias("documents"))
-    hot = lines.join(F.broadcast(counted.where(F.col("documents") >= least)), ["high", "low"], "semi")
-    return materialize(hot.groupBy("high", "low").agg(F.max("doc_id").alias("first_doc")), "hot", work)
+    falling = F.col("doc_id").desc()
+    ranged = lines.repartitionByRange(*_HASH).sortWithinPartitions(*_HASH, falling, "position")
+    so_far = Window.partitionBy(*_HASH).orderBy(falling).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.withColumns({"first_doc": F.first("doc_id").over(so_far), "documents": F.dense_rank().over(so_far)})
+    return ranked.withColumn("documents", F.max("documents").over(Window.partitionBy(*_HASH)))
 
 
-def _later_occurrences(lines: DataFrame, hot: DataFrame, min_documents: int) -> DataFrame:
-    """Sort the hashes into ranges, each by falling document and position, and pass over every first document.
+def _hot_lines(lines: DataFrame, work: str) -> DataFrame:
+    """The same ``first_doc`` and number of ``documents``, by partial aggregation, for lines that would swamp a range.
 
-    A hot hash is cut into one run per document, so that it spans many ranges. Its first document is known already.
+    Each holds more than one in ``_MOST_HOT_LINES`` of the probed lines, so there are fewer than that many.
     """
-    is_hot = F.col("first_doc").isNotNull()
-    lines = lines.join(F.broadcast(hot), ["high", "low"], "left").withColumn("cut", F.when(is_hot, F.col("doc_id")))
-    run, order = ["high", "low", "cut"], [F.col("doc_id").desc(), F.col("position")]
-    ranged = lines.repartitionByRange(*run).sortWithinPartitions(*run, *order)
-
-    by_document = Window.partitionBy(*run).orderBy(order[0])
-    ranked = ranged.withColumn("nth_document", F.dense_rank().over(by_document))
-    counted = ranked.withColumn("documents", F.max("nth_document").over(Window.partitionBy(*run)))
-    is_later = (F.col("nth_document") > 1) & (F.col("documents") >= min_documents)
-    return counted.where(F.when(is_hot, ~F.col("doc_id").eqNullSafe(F.col("first_doc"))).otherwise(is_later))
+    probed = lines.sample(_PROBED_SHARE, seed=0)
+    least = max(_MIN_SIGHTINGS, probed.count() // _MOST_HOT_LINES + 1)
+    hot = lines.join(F.broadcast(probed.groupBy(*_HASH).count().where(F.col("count") >= least)), _HASH, "semi")
+    documents = F.count_distinct(F.struct("doc_id")).alias("documents")
+    return materialize(hot.groupBy(*_HASH).agg(F.max("doc_id").alias("first_doc"), documents), "hot", work)
 
 
 def _word_of(position: Column) -> Column:

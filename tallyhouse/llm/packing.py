@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.concurrency import task_count
 from tallyhouse.llm.batches import Columns, add_columns, map_batches
 from tallyhouse.llm.documents import whole_text
 from tallyhouse.llm.word_tokenizer import load_tokenizer
@@ -57,8 +58,9 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, cap
 
 
 def stream_count(documents: DataFrame, documents_per_stream: int = DOCUMENTS_PER_STREAM) -> int:
-    """How many packers to run side by side. Longer streams waste less, since each ends with bins partly filled."""
-    return max(1, math.ceil(documents.count() / documents_per_stream))
+    """How many packers to run, one per shuffle partition at most. Longer streams leave fewer bins partly filled."""
+    wanted = math.ceil(documents.count() / documents_per_stream)
+    return max(1, min(wanted, task_count(documents.sparkSession)))
 
 
 def pack(pieces: DataFrame, streams: int, capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:

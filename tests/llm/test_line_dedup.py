@@ -34,7 +34,7 @@ def assert_exact(spark, rows):
     assert_rows(found.select("doc_id", "text", "n_lines", "n_dropped", "key", "kept"), expected)
 
 
-@pytest.mark.parametrize("probed_share", [0.0, 0.3, 1.0], ids=["no hot lines", "some hot", "all hot"])
+@pytest.mark.parametrize("probed_share", [0.0, 0.3, 1.0], ids=["no hot lines", "some hot", "many hot"])
 def test_the_result_is_exact_whichever_lines_count_as_hot(spark, as_if_large, monkeypatch, probed_share):
     monkeypatch.setattr(line_dedup, "_PROBED_SHARE", probed_share)
     chance, prose = random.Random(3), Prose()
@@ -51,6 +51,11 @@ def test_documents_are_counted_and_not_rows_or_occurrences(spark):
     assert_exact(spark, [*[(doc_id, f"{four}\n{five}\n{four}\n{five}") for doc_id in range(4)] * 2, (None, five)])
 
 
+def test_a_flood_of_one_row_is_still_one_document(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PROBED_SHARE", 1.0)
+    assert_exact(spark, [*[(None, FOOTER), (1, FOOTER)] * 50, (2, FOOTER)])
+
+
 def test_a_very_long_text_has_bitmap_words_only_where_it_loses_lines(spark):
     lines = [f"line {number}" for number in range(100_000)]
     for position in 0, 63, 64, 99_999:

@@ -35,6 +35,9 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Listing a local disk directly is quicker than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Without its native library, Hadoop starts a process for every local file. Checksum files would double that.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # With one user there is nothing to isolate, and streaming queries can share generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -47,7 +47,7 @@ def test_a_crash_between_storing_and_committing_a_batch_changes_nothing(spark, a
         commit = Path(job.folder.removeprefix("file:"), "checkpoint/commits/1")
         if commit.exists():
             commit.unlink()
-            commit.with_name(".1.crc").unlink()
+            commit.with_name(".1.crc").unlink(missing_ok=True)
             crashes.append(commit)
         return start(job, *streams)
 
@@ -138,7 +138,7 @@ def spoil_rows(folder):
         content = path.read_bytes()
         footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
         path.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
-        path.with_name(f".{path.name}.crc").unlink()
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
     assert paths
 
 

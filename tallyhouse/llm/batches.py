@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 import tallyhouse
 from tallyhouse.sources import files
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import scratch_folder, shared_folder
 
 # Spark's default batches of 64 MB are held several times over outside the heap, and that memory is not given back.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
@@ -53,6 +53,7 @@ def add_columns(
         for batch in batches:
             for values in slices(batch, size):
                 yield _record_batch(compute(values), arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Were it marked as deterministic, a filter on its result would be pushed down and compute it a second time.
     name = f"computed_{uuid.uuid4().hex}"
@@ -67,7 +68,13 @@ def map_batches(
     _prepare(rows.sparkSession)
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(result)
-    return rows.mapInArrow(lambda batches: (_record_batch(made, arrow_schema) for made in compute(batches)), result)
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(batches):
+            yield _record_batch(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(computed, result)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -90,7 +97,7 @@ def _supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}.zip"
+    path = f"{scratch_folder(spark, 'library', shared_folder(spark))}.zip"
     files.write_bytes(spark, path, content.getvalue())
     context.addPyFile(files.qualified(spark, path))
     _supplied_applications.add(context.applicationId)

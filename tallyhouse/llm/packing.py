@@ -26,7 +26,7 @@ DOCUMENTS_PER_STREAM = 20_000
 
 _ID_BYTES = 4
 _STREAM_BITS = 36
-_TOKENIZED_BYTES = 1 << 22
+_TOKENIZED_BYTES = 1 << 20
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:

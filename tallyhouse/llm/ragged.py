@@ -1,5 +1,6 @@
 """Lists of unequal length, held in one flat array so that numpy handles a whole batch of them at once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,8 +22,8 @@ class Ragged:
     lengths: np.ndarray
 
     @classmethod
-    def from_arrow(cls, lists: pa.ListArray) -> "Ragged":
-        return cls(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64))
+    def concatenate(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        return cls(np.concatenate([part.values for part in parts]), np.concatenate([part.lengths for part in parts]))
 
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.append(self.starts, len(self.values)).astype(np.int32), self.values)

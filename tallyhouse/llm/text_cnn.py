@@ -107,11 +107,8 @@ def fit_text_cnn(texts: pa.Array, labels: np.ndarray) -> TextCnn:
     originals = _without_near_copies(texts)
     texts, labels = texts.take(originals), labels[originals]
     parts = [_hashed(part) for part in slices(texts)] or [_hashed(texts)]
-    hashed = Ragged(np.concatenate([part.values for part in parts]), np.concatenate([part.lengths for part in parts]))
-    del parts
-
-    network = _initial_network(*_cue_chances(hashed, labels))
-    rows = network._rows(hashed)
+    network = _initial_network(*_cue_chances(parts, labels))
+    rows = Ragged.concatenate([network._rows(part) for part in parts])
     epochs = max(_MIN_EPOCHS, _MIN_STEPS * _BATCH_TEXTS // max(len(texts), _BATCH_TEXTS))
     for batch in minibatches(texts, _BATCH_TEXTS, epochs):
         network._learn(rows.take(batch), labels[batch])
@@ -134,12 +131,12 @@ def _without_near_copies(texts: pa.Array) -> np.ndarray:
     return np.fromiter(first_with.values(), np.int64)
 
 
-def _cue_chances(hashed: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cue_chances(parts: list[Ragged], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that several texts have, and for each the posterior probability that it marks positive texts."""
-    present = distinct_values(Ragged(hashed.values.ravel(), 2 * hashed.lengths))
-    codes, buckets = pd.factorize(present.values)
-    texts = np.bincount(codes, minlength=len(buckets))
-    positive = np.bincount(codes[np.repeat(labels == 1, present.lengths)], minlength=len(buckets))
+    present = Ragged.concatenate([distinct_values(Ragged(part.values.ravel(), 2 * part.lengths)) for part in parts])
+    buckets, texts = np.unique(present.values, return_counts=True)
+    in_positive = np.sort(present.values[np.repeat(labels == 1, present.lengths)])
+    positive = np.diff(np.searchsorted(in_positive, buckets), append=len(in_positive))
     usual = np.clip((positive.sum() + 1) / (texts.sum() + 2), None, _CUE_PRECISION)
     evidence = positive * np.log(_CUE_PRECISION / usual)
     evidence += (texts - positive) * np.log((1 - _CUE_PRECISION) / (1 - usual))

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 170_000
+_LONGEST_CACHED = 64
 
 # Latin-1 letters, which normalization leaves as they are, and then marks that begin no contraction or special token.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -56,7 +57,8 @@ class WordTokenizer(dict):
             ids = _packed([token.id for token in self._tokenizer.model.tokenize(word.translate(self._spelling))])
         else:
             return self[letters] + self[plain[2]]
-        self[word] = ids
+        if len(word) <= _LONGEST_CACHED:
+            self[word] = ids
         return ids
 
     def _whole(self, text: str) -> bytes:

@@ -126,7 +126,8 @@ def test_the_quality_report_fails_on_a_changed_schema(spark, exports):
 
 def test_the_control_bridge_adds_up_and_ends_at_the_curated_sales(spark, awkward_exports):
     months = QUERIES["sales_control_bridge"](spark, awkward_exports).collect()
-    for _, raw_sales, *losses, repeated_payments, curated_sales in months:
+    for _, raw_sales, *losses, repeated_payments, curated_sales, unexplained in months:
+        assert unexplained == 0
         assert raw_sales - sum(losses) + repeated_payments == pytest.approx(curated_sales, abs=0.001)
     groups = QUERIES["daily_sales_aggregates"](spark, awkward_exports).drop("most_used_payment_method").distinct()
     curated_total = sum(group.total_sales for group in groups.collect())

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.catalog import QUERIES, dates_as_of
+from tallyhouse.crosscheck import crosscheck_statements, with_cleaned_tables
 from tallyhouse.plans.corrections import merge
 from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.daily.run import TASKS, finished_tasks, read_stored, run_day
@@ -16,10 +17,11 @@ from tallyhouse.plans.deliveries.intake import intake_report, rejected_lines, ta
 from tallyhouse.plans.history.dimension import store_history
 from tallyhouse.plans.sales.regions import region_report
 from tallyhouse.sources import rewrite
+from tallyhouse.sources.landing import DELIVERED_TABLES
 from tallyhouse.sources.zones import Zones
 from tallyhouse.tables import CUSTOMER_UPDATES, ORDER_UPDATES, ORDERS, TABLES
 from tests.builders import customer, day, file_lines, files_below, frame, item, order, payment
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, connect, rows_of
 from tests.small_shop import RAW_FILES, RUN_DATE
 
 HEADERS = {name: ",".join(table.schema.names) for name, table in TABLES.items()}
@@ -166,6 +168,27 @@ def test_a_delivered_line_counts_once_its_order_arrives(spark, exports):
     assert_rows(found, [(on, name, *row) for name, rows in after_each_run.items() for on, row in zip(runs, rows)])
 
 
+def test_the_sample_deliveries_end_as_a_daily_run_over_the_merged_exports_would(spark, sample_exports):
+    database, statements = connect(sample_exports), crosscheck_statements()
+    accepted = f"""
+        SELECT split_part(file_name, '/', 1) AS folder, split_part(file_name, '/', 2) AS day, fields FROM data_lines
+        ANTI JOIN ({statements["csv_bad_line_quarantine"]}) USING (file_name, line_no)
+        SEMI JOIN (FROM ({statements["csv_schema_validation"]}) WHERE verdict = 'ok') USING (file_name)"""
+    database.execute(f"CREATE TABLE accepted AS {with_cleaned_tables(accepted)}")
+    for table in DELIVERED_TABLES:
+        typed = (f"fields[{at}]::{f.dataType.simpleString()} AS {f.name}" for at, f in enumerate(table.schema, 1))
+        database.execute(f"""
+            CREATE TABLE merged_{table.name} AS WITH latest AS (
+                SELECT {", ".join(typed)} FROM accepted WHERE folder = '{table.name}'
+                QUALIFY day = max(day) OVER (PARTITION BY fields[1])
+            ) FROM latest UNION ALL FROM raw_{table.name} ANTI JOIN latest USING ({table.key});
+            CREATE OR REPLACE VIEW raw_{table.name} AS FROM merged_{table.name}""")
+    found = QUERIES["landing_deliveries_run"](spark, sample_exports)
+    assert_rows(found.groupBy().sum("accepted_lines"), database.sql("SELECT count(*) FROM accepted").fetchall())
+    last_run = found.where("run_date = '2025-10-07'").select("table_name", "row_count", "amount_total")
+    assert_rows(last_run, [row[1:] for row in database.sql(statements["daily_run"]).fetchall()])
+
+
 def test_without_deliveries_every_table_is_still_reported(spark, empty_exports):
     found = QUERIES["landing_deliveries_run"](spark, empty_exports).drop("run_date")
     assert_rows(found, [(name, 0, 0, 0, None) for name in TASKS] * 2)

@@ -57,13 +57,28 @@ _WORDINGS = {
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at",
     ],
+    "MPL-1.1": [
+        "Mozilla Public License Version 1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not "
+        "use this file except in compliance with the License. You may obtain a copy of the License at",
+    ],
     "MPL-2.0": [
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at",
     ],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "BSL-1.0": ["Boost Software License - Version 1.0", "Distributed under the Boost Software License, Version 1.0"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+    "Artistic-1.0": ["The Artistic License"],
+    "Artistic-2.0": ["The Artistic License 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "GPL-1.0": _gnu("General", "1", "February 1989"),
     "GPL-2.0": _gnu("General", "2", "June 1991"),
     "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
@@ -73,7 +88,7 @@ _WORDINGS = {
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 

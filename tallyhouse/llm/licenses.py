@@ -23,13 +23,20 @@ MIN_SIMILARITY = 0.6
 UNRECOGNIZED = "NOASSERTION"
 
 # Only passages with one of these are compared. Every template has one.
-CUES = ("licen", "copyright", "rights reserved", "public domain")
+CUES = ("licen", "copyright", "rights reserved", "public domain", "cc0")
 
-_LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
+# Names such as LICENSE, MIT-LICENSE.txt, LICENSE.BSD or COPYING-GPL-2.0, but not license.py or license_check.py.
+_FAMILY = r"(?:apache|bsd|mit|isc|[al]?gpl|mpl|cc0|lesser|lib)[\w-]*?"
+_LICENSE_FILE = (
+    rf"(?i)^(?:{_FAMILY}[-_.])?(?:(?:un)?licen[sc]e|copying|copyright)"
+    rf"(?:[-_\d][\w-]*|\.{_FAMILY})?(?:\.\d[\w-]*)*(?:\.(?:txt|md|rst))?$"
+)
 
 # The marks that begin or continue a comment in common programming and markup languages.
 _COMMENT_MARK = r"(?:#|//|/?\*|--|;|%|<!--)"
 _HEADER = rf"(?m)(?:^[ \t]*+{_COMMENT_MARK}[^\n]*+\n?)++"
+# A rule after a blank line. One right under a line of text only underlines a heading.
+_SECTION_BREAK = r"\n[ \t\r]*+\n[ \t]*+[-=_*]{3,}+[ \t\r]*+\n"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?]\s"
 _WORD = r"\d++(?:\.\d++)*+|\p{L}[\p{L}\d]*+"
@@ -46,8 +53,11 @@ def scan_licenses(
     Comment headers, paragraphs of licence files, lines and sentences are looked for in the whole text. ``origin``
     is 'own' for a match there, and otherwise 'inherited' if the file's directory or the nearest one above it has a
     licence file. One that matches no template gives NOASSERTION and still hides those further up. Failing all of
-    that the four columns are null. A bare reservation of rights yields to any licence; otherwise the best match
-    counts, on a tie the first by name.
+    that the four columns are null.
+
+    A bare reservation of rights yields to any licence. Otherwise the best match counts, on a tie the earlier
+    passage, and among the licence files of one directory the first licence by name. Where ruled lines divide a
+    licence file, its first section with a licence decides, since later ones are for bundled works.
 
     A null or empty text has no match of its own. A null path neither inherits nor passes anything on, and empty
     parts of a path are ignored. Rows with equal id and path, null or not, are one file and get equal results.
@@ -58,20 +68,21 @@ def scan_licenses(
     spark = files.sparkSession
     with temporary_folder(spark, "licenses") as work:
         scanned = materialize(_scanned(files, cues), "files", work)
-        passages = scanned.select("file", F.explode("passages").alias("passage"))
+        sections = scanned.select("file", F.posexplode("sections").alias("section", "passages"))
+        passages = sections.select("file", "section", F.posexplode("passages").alias("place", "passage"))
         matches = _matches(passages.select("passage").distinct(), _template_terms(spark, templates, work))
         matches = matches.where(F.col("similarity") >= min_similarity)
-        found = skew_join(passages.select("file", _passage_id()), matches, ["passage_id"])
-        own = first_rows(found, ["file"], _preference()).select("file", "license", "similarity")
+        found = skew_join(passages.select("file", "section", "place", _passage_id()), matches, ["passage_id"])
+        own = first_rows(found, ["file"], [*_licenses_first(), "section", F.col("similarity").desc(), "place"])
 
-        judged = skew_join(scanned.drop("passages"), own, ["file"], "left")
+        judged = skew_join(scanned.drop("sections"), own.select("file", "license", "similarity"), ["file"], "left")
         named = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNIZED))
         judged = materialize(judged.withColumn("license", named).drop("file"), "judged", work)
         return materialize(_with_inheritance(judged), "licenses")
 
 
 def _scanned(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Replace each text by its ``passages`` that have a cue, and cut each path into directory and name."""
+    """Replace each text by its ``sections``, each a list of passages with a cue, and find each path's directory."""
 
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, (text.contains(cue) for cue in cues))
@@ -79,6 +90,13 @@ def _scanned(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     def split_each(texts: Column, separator: str) -> Column:
         return F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
 
+    def passages(section: Column) -> Column:
+        headers = F.regexp_extract_all(section, F.lit(_HEADER), 0)
+        blocks = F.when(F.col("is_license_file"), F.array(section)).otherwise(headers)
+        lines = F.filter(F.split(section, "\n"), has_cue)
+        units = F.concat(blocks, split_each(blocks, _PARAGRAPH_BREAK), lines, split_each(lines, _SENTENCE_BREAK))
+        return F.array_distinct(F.filter(units, has_cue))
+
     parts = F.array_remove(F.split("path", "/"), "")
     files = files.select(
         "doc_id",
@@ -88,12 +106,8 @@ def _scanned(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         F.lower(whole_text()).alias("text"),
     )
-    headers = F.regexp_extract_all("text", F.lit(_HEADER), 0)
-    blocks = F.when(F.col("is_license_file"), F.array("text")).otherwise(headers)
-    lines = F.filter(F.split("text", "\n"), has_cue)
-    units = F.concat(blocks, split_each(blocks, _PARAGRAPH_BREAK), lines, split_each(lines, _SENTENCE_BREAK))
-    passages = F.when(has_cue(F.col("text")), F.array_distinct(F.filter(units, has_cue)))
-    return files.withColumn("passages", passages).drop("text")
+    sections = F.when(F.col("is_license_file"), F.split("text", _SECTION_BREAK)).otherwise(F.array("text"))
+    return files.withColumn("sections", F.when(has_cue(F.col("text")), F.transform(sections, passages))).drop("text")
 
 
 def _passage_id() -> Column:
@@ -136,15 +150,15 @@ def _matches(passages: DataFrame, template_terms: DataFrame) -> DataFrame:
     return first_rows(cosines, ["passage_id"], [F.col("similarity").desc(), "license"])
 
 
-def _preference() -> list[Column]:
-    name = F.col("license")
-    return [name == UNRECOGNIZED, name == ALL_RIGHTS_RESERVED, F.col("similarity").desc(), name]
+def _licenses_first() -> list[Column]:
+    return [F.col("license") == UNRECOGNIZED, F.col("license") == ALL_RIGHTS_RESERVED]
 
 
 def _with_inheritance(files: DataFrame) -> DataFrame:
     """Join each distinct directory's ancestors with the licensed directories, and hand the nearest to its files."""
     finding = F.struct("license", "similarity", F.col("path").alias("found_in"))
-    licensed = first_rows(files.where("is_license_file"), ["directory"], [*_preference(), "path"])
+    preference = [*_licenses_first(), F.col("similarity").desc(), "license", "path"]
+    licensed = first_rows(files.where("is_license_file"), ["directory"], preference)
     licensed = licensed.select(F.col("directory").alias("ancestor"), finding.alias("inherited"))
 
     directories = files.where(F.col("license").isNull() & F.col("directory").isNotNull()).select("directory").distinct()

@@ -103,6 +103,27 @@ def test_odd_paths_ties_and_repeated_rows(spark):
     assert_rows(found, [(row[0], *result) for row, result in cases])
 
 
+def test_licence_files_are_told_from_code_by_their_names(spark):
+    speaking = "LICENSE.BSD LICENSE.APACHE2 MIT-LICENSE.txt COPYING.LESSER COPYING3 LICENSE-GPL-2.0.md Licence".split()
+    silent = "license.py license_check.py copyright-header.js licenses.json driving-license.txt".split()
+    rows = [(None, f"{name}.d/{name}", "MIT License") for name in speaking + silent]
+    rows += [(1, f"{name}.d/beside", "plain text") for name in speaking + silent]
+    found = scan_licenses(files(spark, rows)).where("origin = 'inherited'")
+    assert_rows(found.select("found_in"), [(f"{name}.d/{name}",) for name in speaking])
+
+
+def test_the_licences_of_bundled_works_do_not_replace_a_projects_own(spark):
+    bundled = "Apache License\nVersion 2.0, January 2004"
+    cases = {
+        f"Widgets are released under the MIT License.\n\n----\n\n{bundled}": "MIT",
+        f"MIT License\n\nIt also holds:\n\n{bundled}": "MIT",
+        f"All rights reserved.\r\n\r\n=====\r\n{bundled}": "Apache-2.0",
+        "GNU General Public License\n=====\nVersion 2, June 1991": "GPL-2.0",
+    }
+    found = scan_licenses(files(spark, [(number, f"{number}/LICENSE", text) for number, text in enumerate(cases)]))
+    assert_rows(found.select("doc_id", "license"), enumerate(cases.values()))
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan_licenses(files(spark, [])).collect() == []
 

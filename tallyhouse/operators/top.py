@@ -4,6 +4,7 @@ A rank filter placed directly on its window is planned as a ``WindowGroupLimit``
 shuffle. Each input partition therefore sends only its own leaders, however large a group is.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,9 @@ def column_order(names: Sequence[str]) -> list[Column]:
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
-    """The first ``count`` rows of each group. Null is a key like any other."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") <= count).drop("_position")
+    """The first ``count`` rows of each group. Null is a key like any other, and all columns pass through."""
+    name, position = f"position_{uuid.uuid4().hex}", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= count).drop(name)
 
 
 def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -26,7 +26,7 @@ CUSTOMER_DIMENSION = extended(
 
 
 def dimension_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, CUSTOMER_DIMENSION, ["customer_id", "effective_from"])
+    return UpsertTable(spark, path, CUSTOMER_DIMENSION, ["customer_id", "effective_from"], sorted_by=["customer_id"])
 
 
 def usable_saves(updates: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from tallyhouse.workspace import materialize, temporary_folder
 
 DATE_COLUMN = "order_date"
 
+# Up to this many keys are looked up one by one. That decides how much of a table is skipped, never which rows match.
+LISTED_KEYS = 1000
+
 Dates = Collection[date | None]
 
 
@@ -82,6 +85,24 @@ def on_dates(day: Column, dates: Dates) -> Column:
     return listed | day.isNull() if None in dates else listed
 
 
+def may_be_among(keys: DataFrame, name: str, listed_keys: int = LISTED_KEYS) -> Column:
+    """A condition by which a table sorted by the text column ``name`` skips the pages that hold none of ``keys``.
+
+    It lists a few keys and gives the range of many, so other keys may pass and a join has to follow. Null need not
+    pass. ``keys`` is read up to twice, so it should be a stored table.
+    """
+    key = F.col(name)
+    count, least, greatest, is_text = keys.agg(
+        F.count(key), F.min(key), F.max(key), F.every(F.is_valid_utf8(key))
+    ).first()
+    if not is_text:
+        # Bytes that are not UTF-8 would come back from Python changed.
+        return F.lit(count > 0)
+    if count > listed_keys:
+        return key.between(least, greatest)
+    return key.isin([value for (value,) in keys.select(key).dropna().collect()])
+
+
 def replace_dates(rows: DataFrame, path: str, dates: Dates, few_rows_per_date: bool = False) -> None:
     """Make ``rows`` the whole content of ``dates``. The files of other dates are not touched."""
     spark = rows.sparkSession

@@ -8,6 +8,7 @@ from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.customers.activity import active_spells
 from tallyhouse.plans.history.dimension import SAVE_KEY, customer_versions, dimension_table, usable_saves
+from tallyhouse.sources.parquet import may_be_among
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import CUSTOMERS, DATE, LONG, ORDERS, STRING, TIMESTAMP, columns, extended
@@ -46,7 +47,8 @@ class CustomerHistory(MergingJob):
 
     Saves that changed nothing are stored too: a late change between two equal saves turns the second into
     a version. A batch rebuilds a customer's history only from their earliest new save on, starting with the
-    version that held then, and writes what came out differently. Files of older saves are skipped.
+    version that held then, and writes what came out differently. Files of older saves are skipped, and so are the
+    pages of the dimension that cannot hold the batch's customers.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -66,7 +68,7 @@ class CustomerHistory(MergingJob):
         saves = lookup_join(recent, touched, ["customer_id"]).where(F.col("changed_at") >= since)
 
         stored = self._dimension.read(before=batch_id, among=touched.select("customer_id"))
-        stored = lookup_join(stored, touched, ["customer_id"])
+        stored = lookup_join(stored.where(may_be_among(touched, "customer_id")), touched, ["customer_id"])
         replaced = materialize(stored.where(F.col("is_current") | (F.col("effective_to") >= since)), "old")
         starts = replaced.where(F.col("effective_from") < since).withColumns(
             {"changed_at": F.col("effective_from"), "signup_date": utc_day("signup_date")}

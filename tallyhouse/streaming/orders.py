@@ -8,7 +8,7 @@ from tallyhouse.operators.cleaning import dates_as_timestamps
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.daily.daily_sales import SALES_GROUP
 from tallyhouse.plans.daily.facts import ORDER_FACTS, lines_with_orders, orders_with_customers
-from tallyhouse.sources.parquet import distinct_dates, on_dates
+from tallyhouse.sources.parquet import distinct_dates, may_be_among, on_dates
 from tallyhouse.streaming.job import MergingJob
 from tallyhouse.streaming.state import leading_rows
 from tallyhouse.tables import BOOLEAN, DATE, DOUBLE, LONG, ORDER_ITEMS, ORDERS, STRING, TIMESTAMP, columns, extended
@@ -43,8 +43,8 @@ class LatestOrders(MergingJob):
 class OrderFacts(MergingJob):
     """The order facts, from a stream of raw lines and the stored processed orders and customers.
 
-    Orders and customers are joined once, and stored in buckets by order, so that no batch has to shuffle them.
-    The facts are stored in the order of their dates.
+    Orders and customers are joined once, and stored in sorted buckets by order. No batch has to shuffle them, and
+    it skips the buckets and pages that cannot hold its orders. The facts are stored in the order of their dates.
 
     A line that has come more than once is withdrawn in the same commit that adds its new fact. It is thus
     left without one if its new survivor names an unknown order.
@@ -62,7 +62,8 @@ class OrderFacts(MergingJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         items = self._stored(batch)
         named = items.select(ORDERS.key).distinct()
-        facts = lines_with_orders(items, self._orders.join(named.hint("shuffle_hash"), ORDERS.key, "semi"))
+        orders = self._orders.where(may_be_among(items, ORDERS.key))
+        facts = lines_with_orders(items, orders.join(named.hint("shuffle_hash"), ORDERS.key, "semi"))
         withdrawn = items.where(F.col("copies") > 1).select(ORDER_ITEMS.key)
         changes = facts.unionByName(withdrawn, allowMissingColumns=True)
         self._facts.commit(changes, batch_id, removed=F.isnull("order_id"))

@@ -75,13 +75,13 @@ def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> Dat
 
 
 def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, but stored so that joins on ``key`` need not shuffle these rows.
+    """Like ``materialize``, but stored so that joins on ``key`` need not shuffle these rows and filters skip most.
 
     Spark writes buckets only for a catalog table. Its entry is dropped at once, which leaves the files in place.
     """
     spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, "parquet", path=scratch_folder(spark, key))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import QUERIES
@@ -131,9 +132,11 @@ def test_history_is_repaired_around_late_saves(spark, tmp_path):
     assert_rows(saved(("North", 1)), [("North", january, march), *later])
 
 
-def spoil_rows(folder):
-    """Corrupt the rows of all Parquet files on purpose. Their statistics stay, so they can still be skipped."""
+def spoil_rows(folder, unless_holding=None):
+    """Corrupt the rows of Parquet files on purpose. Their statistics stay, so they can still be skipped."""
     paths = list(Path(folder).rglob("*.parquet"))
+    if unless_holding:
+        paths = [path for path in paths if not pq.read_table(path, filters=[unless_holding]).num_rows]
     for path in paths:
         content = path.read_bytes()
         footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
@@ -160,6 +163,25 @@ def test_a_new_save_is_merged_without_reading_the_older_ones(spark, tmp_path):
     assert_rows(written.select("region"), zip(["R2024", "now"]))
 
 
+def test_a_new_save_is_merged_without_reading_the_versions_of_other_customers(spark, tmp_path):
+    feed = Feed(CustomerHistory(spark, str(tmp_path)), CUSTOMER_UPDATES)
+    feed.deliver([customer(f"B{number}", changed_at="2024-01-01") for number in range(200)])
+    feed.deliver([customer("C1", region="before", changed_at="2024-01-01")])
+    spoil_rows(tmp_path / "customer_dimension", unless_holding=("customer_id", "=", "C1"))
+    feed.deliver([customer(key, region="now", changed_at="2025-01-01") for key in ("A1", "C1")])
+    written = spark.read.parquet(f"{tmp_path}/customer_dimension/changes/version=2")
+    assert_rows(written.select("customer_id", "region"), [("A1", "now"), ("C1", "before"), ("C1", "now")])
+
+
+def test_a_line_gets_its_fact_without_reading_the_other_orders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
+    orders = frame(spark, ORDERS.processed_schema, [order(f"O{number}") for number in range(500)])
+    customers = frame(spark, CUSTOMERS.processed_schema, [customer("C1")])
+    feed = Feed(OrderFacts(spark, str(tmp_path), orders, customers), ORDER_ITEMS.schema)
+    spoil_rows(tmp_path / "shared", unless_holding=("order_id", "=", "O7"))
+    assert_rows(feed.deliver([item("I1", "O7"), item("I2", None)]).select("order_item_id", "order_id"), [("I1", "O7")])
+
+
 def test_totals_are_kept_without_reading_the_bookings_of_other_days(spark, tmp_path):
     customers = frame(spark, CUSTOMERS.processed_schema, [customer("C1")])
     feed = Feed(DailyOrderTotals(spark, str(tmp_path), customers), ORDERS.schema)

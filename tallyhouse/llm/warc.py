@@ -11,7 +11,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,6 +37,8 @@ INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset
 # Frames are handed to reading tasks in runs of this many, so that a task opens few bundles.
 _FRAMES_PER_RUN = 16
 
+Frame = list[tuple[Record, bytes]]
+
 
 def write_archive(
     pages: DataFrame,
@@ -63,7 +65,7 @@ def write_archive(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         frames = _frames((Record(*row) for row in _rows(batches)), frame_bytes)
         for first in frames:
-            yield _columns(_write_bundle(bundles, chain([first], frames), bundle_bytes))
+            yield from map(_columns, _write_bundle(bundles, chain([first], frames), bundle_bytes))
 
     with temporary_folder(spark, "archive") as work:
         records = _with_revisits(_records(pages, date), min_revisit_bytes, work).select(*Record._fields)
@@ -148,7 +150,7 @@ def _with_revisits(records: DataFrame, min_bytes: int, work: str) -> DataFrame:
     return records.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
 
 
-def _frames(records: Iterable[Record], frame_bytes: int) -> Iterator[list[tuple[Record, bytes]]]:
+def _frames(records: Iterable[Record], frame_bytes: int) -> Iterator[Frame]:
     frame, size = [], 0
     for record in records:
         frame.append((record, serialize(record)))
@@ -160,21 +162,25 @@ def _frames(records: Iterable[Record], frame_bytes: int) -> Iterator[list[tuple[
         yield frame
 
 
-def _write_bundle(uri: str, frames: Iterable[list[tuple[Record, bytes]]], bundle_bytes: int) -> list[tuple]:
-    """Write frames to a new bundle until it is full, and return its entries for the index."""
+def _write_bundle(uri: str, frames: Iterable[Frame], bundle_bytes: int) -> Iterator[list[tuple]]:
+    """Write frames to a new bundle until it is full, and give the index entries of each.
+
+    They are handed on frame by frame, because revisits are so small that a bundle may hold millions of them.
+    """
     file_system, path = FileSystem.from_uri(uri)
-    bundle, entries = f"{uuid.uuid4().hex}.warc.zst", []
+    bundle = f"{uuid.uuid4().hex}.warc.zst"
     with file_system.open_output_stream(f"{path}/{bundle}", compression=None) as file:
         writer = SeekableWriter(file)
         for frame in frames:
-            number, offset = writer.write_frame(b"".join(content for _, content in frame)), 0
-            for record, content in frame:
-                entries.append((record.record_id, record.page_id, bundle, number, offset, len(content)))
-                offset += len(content)
+            number = writer.write_frame(b"".join(content for _, content in frame))
+            offsets = accumulate((len(content) for _, content in frame), initial=0)
+            yield [
+                (record.record_id, record.page_id, bundle, number, offset, len(content))
+                for (record, content), offset in zip(frame, offsets)
+            ]
             if file.tell() >= bundle_bytes:
                 break
         writer.finish()
-    return entries
 
 
 def _bundle_uri(spark: SparkSession, folder: str) -> str:

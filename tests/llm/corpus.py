@@ -63,5 +63,5 @@ def texts_array(texts: Iterable[str]) -> pa.Array:
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Extra columns that hold 'extra', named like results, like likely working columns, and awkwardly."""
-    working = "id key node size line lines keep position count label row payload file".split()
+    working = "id key node size line lines keep position _position count label row payload file".split()
     return rows.withColumns({name: F.lit("extra") for name in (*working, "a.b", "c`d", *names)})

@@ -5,12 +5,13 @@ A term weighs more the fewer licences use it, so the name of a licence outweighs
 a file's result does not depend on what else is scanned. Files without a match inherit from their directories.
 """
 
-import operator
+import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import whole_text
@@ -22,8 +23,7 @@ from tallyhouse.workspace import materialize, temporary_folder
 MIN_SIMILARITY = 0.6
 UNRECOGNIZED = "NOASSERTION"
 
-# Only passages with one of these are compared. Every template has one.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "cc0")
+_DECIMALS = 9
 
 # Names such as LICENSE, MIT-LICENSE.txt, LICENSE.BSD or COPYING-GPL-2.0, but not license.py or license_check.py.
 _FAMILY = r"(?:apache|bsd|mit|isc|[al]?gpl|mpl|cc0|lesser|lib)[\w-]*?"
@@ -45,7 +45,6 @@ _WORD = r"\d++(?:\.\d++)*+|\p{L}[\p{L}\d]*+"
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    cues: Sequence[str] = CUES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``path``, with its ``license``, ``similarity``, ``origin`` and ``found_in``.
@@ -63,14 +62,16 @@ def scan_licenses(
     parts of a path are ignored. Rows with equal id and path, null or not, are one file and get equal results.
     Other columns are ignored.
     """
-    if lacking := [name for name, wording in templates if not any(cue in wording.lower() for cue in cues)]:
-        raise ValueError(f"These templates have no cue and could never match: {lacking}")
+    if lacking := [name for name, wording in templates if not re.search(r"[^\W_]", wording)]:
+        raise ValueError(f"These templates have no word and could never match: {lacking}")
     spark = files.sparkSession
     with temporary_folder(spark, "licenses") as work:
-        scanned = materialize(_scanned(files, cues), "files", work)
+        template_terms = _template_terms(spark, templates, work)
+        key_words = _key_words(template_terms.collect(), min_similarity)
+        scanned = materialize(_scanned(files, key_words), "files", work)
         sections = scanned.select("file", F.posexplode("sections").alias("section", "passages"))
         passages = sections.select("file", "section", F.posexplode("passages").alias("place", "passage"))
-        matches = _matches(passages.select("passage").distinct(), _template_terms(spark, templates, work))
+        matches = _matches(passages.select("passage").distinct(), template_terms)
         matches = matches.where(F.col("similarity") >= min_similarity)
         found = skew_join(passages.select("file", "section", "place", _passage_id()), matches, ["passage_id"])
         own = first_rows(found, ["file"], [*_licenses_first(), "section", F.col("similarity").desc(), "place"])
@@ -81,11 +82,30 @@ def scan_licenses(
         return materialize(_with_inheritance(judged), "licenses")
 
 
-def _scanned(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Replace each text by its ``sections``, each a list of passages with a cue, and find each path's directory."""
+def _key_words(template_terms: Sequence[Row], min_similarity: float) -> list[str]:
+    """Words of which a passage must have one to reach ``min_similarity`` with any template.
 
-    def has_cue(text: Column) -> Column:
-        return reduce(operator.or_, (text.contains(cue) for cue in cues))
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of that part of the template's unit vector whose
+    terms the passage has. Each template gives up words until the terms without them fall short, so no match is
+    lost. Any order of words would do; the longest go first because they are the rarest in ordinary text.
+    """
+    vectors, chosen = defaultdict(dict), set()
+    for row in template_terms:
+        for posting in row.postings:
+            vectors[posting.template][tuple(row.term.split(" "))] = posting.share
+    for rest in vectors.values():
+        while rest and math.hypot(*rest.values()) >= min_similarity - 10**-_DECIMALS:
+            *_, word = max((len(term[0]), share, term[0]) for term, share in rest.items() if len(term) == 1)
+            chosen.add(word)
+            rest = {term: share for term, share in rest.items() if word not in term}
+    return sorted(chosen)
+
+
+def _scanned(files: DataFrame, key_words: list[str]) -> DataFrame:
+    """Replace each text by its ``sections``, each a list of passages that can match, and find each path's directory."""
+
+    def can_match(text: Column) -> Column:
+        return F.exists(_words(text), lambda word: word.isin(key_words))
 
     def split_each(texts: Column, separator: str) -> Column:
         return F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
@@ -93,9 +113,9 @@ def _scanned(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     def passages(section: Column) -> Column:
         headers = F.regexp_extract_all(section, F.lit(_HEADER), 0)
         blocks = F.when(F.col("is_license_file"), F.array(section)).otherwise(headers)
-        lines = F.filter(F.split(section, "\n"), has_cue)
+        lines = F.split(section, "\n")
         units = F.concat(blocks, split_each(blocks, _PARAGRAPH_BREAK), lines, split_each(lines, _SENTENCE_BREAK))
-        return F.array_distinct(F.filter(units, has_cue))
+        return F.filter(F.array_distinct(units), can_match)
 
     parts = F.array_remove(F.split("path", "/"), "")
     files = files.select(
@@ -107,16 +127,20 @@ def _scanned(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         F.lower(whole_text()).alias("text"),
     )
     sections = F.when(F.col("is_license_file"), F.split("text", _SECTION_BREAK)).otherwise(F.array("text"))
-    return files.withColumn("sections", F.when(has_cue(F.col("text")), F.transform(sections, passages))).drop("text")
+    return files.withColumn("sections", F.when(can_match(F.col("text")), F.transform(sections, passages))).drop("text")
 
 
 def _passage_id() -> Column:
     return F.unhex(F.md5("passage")).alias("passage_id")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _term_frequencies(texts: DataFrame, text: Column, *keys: str) -> DataFrame:
     """One row per text and ``term``, a word or a pair of words, with a ``frequency`` of 1 + ln(count)."""
-    words = texts.select(*keys, F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"))
+    words = texts.select(*keys, _words(text).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.array_compact(F.zip_with("words", following, lambda one, other: F.concat(one, F.lit(" "), other)))
     terms = words.repartition(*keys).select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
@@ -146,7 +170,7 @@ def _matches(passages: DataFrame, template_terms: DataFrame) -> DataFrame:
     weight = F.col("frequency") * F.coalesce("idf", F.lit(1.0))
     terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("passage_id"))))
     products = terms.select("passage_id", "weight", F.inline("postings")).groupBy("passage_id", "template", "license")
-    cosines = products.agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("similarity"))
+    cosines = products.agg(F.round(F.sum(F.col("weight") * F.col("share")), _DECIMALS).alias("similarity"))
     return first_rows(cosines, ["passage_id"], [F.col("similarity").desc(), "license"])
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.llm import licenses
 from tallyhouse.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from tallyhouse.llm.licenses import UNRECOGNIZED, scan_licenses
 from tests.builders import frame
@@ -49,6 +50,36 @@ def test_notices_are_recognized_anywhere_in_a_text(spark):
     assert_rows(found.select("doc_id", "license"), enumerate([*NOTICES.values(), "MIT", *[None] * len(ODD_TEXTS)]))
 
 
+def test_a_notice_need_not_speak_of_a_licence_or_copyright(spark):
+    notices = [
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+        "Released under CC BY-NC 4.0",
+    ]
+    rows = [(None, "LICENSE", "MIT License")]
+    for number, notice in enumerate(notices):
+        rows += [(1, f"{number}.py", f"# {notice}\npass"), (1, f"{number}.txt", f"{Prose().text(30)}\n{notice}")]
+        rows += [(1, f"{number}/LICENSE", notice), (2, f"{number}/beside", "plain text")]
+    found = scan_licenses(files(spark, rows)).where("doc_id IS NOT NULL").select("doc_id", "license", "origin")
+    assert_rows(found, [(1, "CC-BY-NC-4.0", "own")] * 9 + [(2, "CC-BY-NC-4.0", "inherited")] * 3)
+
+
+def test_a_template_may_have_any_wording(spark):
+    found = scan_licenses(files(spark, [(1, "a", "Do as you please!")]), [("X", "do as you please")])
+    assert_rows(found.select("license", "similarity"), [("X", 1.0)])
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6, 1.0])
+def test_the_results_are_those_of_scoring_every_passage(spark, monkeypatch, min_similarity):
+    """The texts are made up for the test: templates with words left out at random."""
+    chance, shares = random.Random(2), (0.2, 0.3, 0.4, 0.5, 0.6, 0.8, 1)
+    texts = [[word for word in text.split() if chance.random() < share] for _, text in TEMPLATES for share in shares]
+    source = files(spark, [(number, f"{number}.txt", " ".join(words)) for number, words in enumerate(texts)])
+    found = scan_licenses(source, min_similarity=min_similarity)
+    monkeypatch.setattr(licenses, "_key_words", lambda terms, _: [row.term for row in terms])
+    assert_rows(found, [tuple(row) for row in scan_licenses(source, min_similarity=min_similarity).collect()])
+
+
 def test_every_template_is_its_own_best_match(spark):
     found = scan_licenses(files(spark, [(n, f"{n}/COPYING", wording) for n, (_, wording) in enumerate(TEMPLATES)]))
     assert_rows(found.select("doc_id", "license", "similarity"), [(n, t[0], 1.0) for n, t in enumerate(TEMPLATES)])
@@ -129,5 +160,5 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_a_template_that_could_never_match_is_an_error(spark):
-    with pytest.raises(ValueError, match="no cue"):
-        scan_licenses(files(spark, []), [("X", "do as you please")])
+    with pytest.raises(ValueError, match="no word"):
+        scan_licenses(files(spark, []), [("X", "* * *")])

@@ -8,7 +8,8 @@ a file's result does not depend on what else is scanned. Files without a match i
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -25,6 +26,9 @@ UNRECOGNIZED = "NOASSERTION"
 
 _DECIMALS = 9
 
+# Neighbouring paragraphs are also compared as one if this share of the word pairs of each is found in templates.
+_QUOTED_SHARE = 0.25
+
 # Names such as LICENSE, MIT-LICENSE.txt, LICENSE.BSD or COPYING-GPL-2.0, but not license.py or license_check.py.
 _FAMILY = r"(?:apache|bsd|mit|isc|[al]?gpl|mpl|cc0|lesser|lib)[\w-]*?"
 _LICENSE_FILE = (
@@ -35,6 +39,9 @@ _LICENSE_FILE = (
 # The marks that begin or continue a comment in common programming and markup languages.
 _COMMENT_MARK = r"(?:#|//|/?\*|--|;|%|<!--)"
 _HEADER = rf"(?m)(?:^[ \t]*+{_COMMENT_MARK}[^\n]*+\n?)++"
+# Block comments and docstrings. Each kind is looked for on its own, so a stray opening mark hides no other kind.
+_BLOCK_MARKS = [("/*", "*/"), ("<!--", "-->"), ('"""', '"""'), ("'''", "'''"), ("(*", "*)"), ("{-", "-}")]
+_BLOCKS = [rf"(?s){re.escape(opening)}.*?(?:{re.escape(closing)}|\z)" for opening, closing in _BLOCK_MARKS]
 # A rule after a blank line. One right under a line of text only underlines a heading.
 _SECTION_BREAK = r"\n[ \t\r]*+\n[ \t]*+[-=_*]{3,}+[ \t\r]*+\n"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -49,10 +56,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``path``, with its ``license``, ``similarity``, ``origin`` and ``found_in``.
 
-    Comment headers, paragraphs of licence files, lines and sentences are looked for in the whole text. ``origin``
-    is 'own' for a match there, and otherwise 'inherited' if the file's directory or the nearest one above it has a
-    licence file. One that matches no template gives NOASSERTION and still hides those further up. Failing all of
-    that the four columns are null.
+    Each text is compared as a whole, and so are its comment headers, block comments, docstrings, paragraphs, runs
+    of paragraphs in the wording of licences, lines and sentences, wrapped or not. ``origin`` is 'own' for a match
+    there, and otherwise 'inherited' if the file's directory or the nearest one above it has a licence file. One that
+    matches no template gives NOASSERTION and still hides those further up. Failing all of that the four columns are
+    null.
 
     A bare reservation of rights yields to any licence. Otherwise the best match counts, on a tie the earlier
     passage, and among the licence files of one directory the first licence by name. Where ruled lines divide a
@@ -67,8 +75,7 @@ def scan_licenses(
     spark = files.sparkSession
     with temporary_folder(spark, "licenses") as work:
         template_terms = _template_terms(spark, templates, work)
-        key_words = _key_words(template_terms.collect(), min_similarity)
-        scanned = materialize(_scanned(files, key_words), "files", work)
+        scanned = materialize(_scanned(files, _Bounds(template_terms.collect(), min_similarity)), "files", work)
         sections = scanned.select("file", F.posexplode("sections").alias("section", "passages"))
         passages = sections.select("file", "section", F.posexplode("passages").alias("place", "passage"))
         matches = _matches(passages.select("passage").distinct(), template_terms)
@@ -82,40 +89,93 @@ def scan_licenses(
         return materialize(_with_inheritance(judged), "licenses")
 
 
-def _key_words(template_terms: Sequence[Row], min_similarity: float) -> list[str]:
-    """Words of which a passage must have one to reach ``min_similarity`` with any template.
+class _Bounds:
+    """Two cheap tests that no passage fails whose cosine with some template reaches ``min_similarity``.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of either unit vector on the terms they share.
+    """
+
+    def __init__(self, template_terms: Sequence[Row], min_similarity: float) -> None:
+        self.terms = [row.term for row in template_terms]
+        self._least = max(min_similarity - 10**-_DECIMALS, 0)
+        # The squared weight of a known term for each time it occurs, since (1 + ln n)² is at most 4n / e.
+        self._most_per_term = 4 / math.e * max(row.idf for row in template_terms) ** 2
+        self._key_pattern = _any_of(_key_terms(template_terms, self._least))
+
+    def has_key_term(self, text: Column) -> Column:
+        """The bound on the template's side. If a text fails it, so do all its passages."""
+        return text.rlike(self._key_pattern)
+
+    def is_known_enough(self, passage: Column) -> Column:
+        """The bound on the passage's side, where each term of no template weighs at least 1."""
+
+        def is_enough(terms: Column, unknown: Column) -> Column:
+            known = self._most_per_term * (F.size(terms) - F.size(unknown))
+            return known >= self._least**2 * (known + F.size(F.array_distinct(unknown)))
+
+        def judge(terms: Column) -> Column:
+            return _once(F.filter(terms, lambda term: ~term.isin(self.terms)), partial(is_enough, terms))
+
+        return _once(_once(_words(passage), _terms), judge)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with one evaluation of the value. Within array functions Spark would repeat it at each mention."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
-    By the Cauchy-Schwarz inequality, a cosine is at most the length of that part of the template's unit vector whose
-    terms the passage has. Each template gives up words until the terms without them fall short, so no match is
-    lost. Any order of words would do; the longest go first because they are the rarest in ordinary text.
+
+def _key_terms(template_terms: Sequence[Row], least: float) -> set[str]:
+    """Terms without which every template's unit vector is shorter than ``least``.
+
+    Any order of choosing would do. Long words go first because they are rare and also stand for their pairs.
     """
     vectors, chosen = defaultdict(dict), set()
     for row in template_terms:
         for posting in row.postings:
-            vectors[posting.template][tuple(row.term.split(" "))] = posting.share
+            vectors[posting.template][row.term] = posting.share
     for rest in vectors.values():
-        while rest and math.hypot(*rest.values()) >= min_similarity - 10**-_DECIMALS:
-            *_, word = max((len(term[0]), share, term[0]) for term, share in rest.items() if len(term) == 1)
-            chosen.add(word)
-            rest = {term: share for term, share in rest.items() if word not in term}
-    return sorted(chosen)
+        while rest and math.hypot(*rest.values()) >= least:
+            *_, key = max((len(term) > 4 and " " not in term, len(term) * share, term) for term, share in rest.items())
+            chosen.add(key)
+            rest = {term: share for term, share in rest.items() if key not in (term, *term.split(" "))}
+    return chosen
 
 
-def _scanned(files: DataFrame, key_words: list[str]) -> DataFrame:
-    """Replace each text by its ``sections``, each a list of passages that can match, and find each path's directory."""
+def _any_of(terms: set[str]) -> str:
+    """A pattern found in every text that has one of the terms. Grouping them by first character saves attempts."""
+    endings = defaultdict(list)
+    for term in sorted(terms):
+        words = r"[^\p{L}\d]*+".join(map(re.escape, term[1:].split(" ")))
+        endings[term[0]].append(words + (r"(?!\d)" if term[-1].isdecimal() else r"(?!\p{L})"))
+    groups = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in endings.items())
+    return rf"(?<![a-z])(?:{groups})"
 
-    def can_match(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(key_words))
+
+def _scanned(files: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Replace each text by its ``sections``, each a list of passages that can match, and find each path's directory."""
 
     def split_each(texts: Column, separator: str) -> Column:
         return F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
 
+    def if_quoted(paragraph: Column, pairs: Column) -> Column:
+        quoted = F.size(F.filter(pairs, lambda pair: pair.isin(bounds.terms)))
+        as_line = F.regexp_replace(paragraph, r"\n|^$", " ")
+        return F.when(quoted >= _QUOTED_SHARE * F.size(pairs), as_line).otherwise("")
+
+    def quoted_runs(section: Column) -> Column:
+        """Close the gaps between paragraphs, and leave a blank line in place of each that quotes no template."""
+        paragraphs = F.split(section, _PARAGRAPH_BREAK)
+        quoted = F.zip_with(paragraphs, F.transform(F.transform(paragraphs, _words), _pairs), if_quoted)
+        return F.when(F.size(paragraphs) > 1, F.split(F.array_join(quoted, "\n"), "\n\n+")).otherwise(F.array())
+
     def passages(section: Column) -> Column:
-        headers = F.regexp_extract_all(section, F.lit(_HEADER), 0)
-        blocks = F.when(F.col("is_license_file"), F.array(section)).otherwise(headers)
-        lines = F.split(section, "\n")
-        units = F.concat(blocks, split_each(blocks, _PARAGRAPH_BREAK), lines, split_each(lines, _SENTENCE_BREAK))
-        return F.filter(F.array_distinct(units), can_match)
+        headers = (F.regexp_extract_all(section, F.lit(pattern), 0) for pattern in (_HEADER, *_BLOCKS))
+        blocks = F.concat(F.array(section), *headers)
+        pieces = F.concat(split_each(blocks, _PARAGRAPH_BREAK), F.split(section, "\n"))
+        pieces = F.filter(F.array_distinct(pieces), bounds.has_key_term)
+        with_sentences = _once(pieces, lambda texts: F.concat(texts, split_each(texts, _SENTENCE_BREAK)))
+        units = F.array_distinct(F.concat(blocks, quoted_runs(section), with_sentences))
+        return F.filter(F.filter(units, bounds.has_key_term), bounds.is_known_enough)
 
     parts = F.array_remove(F.split("path", "/"), "")
     files = files.select(
@@ -127,7 +187,8 @@ def _scanned(files: DataFrame, key_words: list[str]) -> DataFrame:
         F.lower(whole_text()).alias("text"),
     )
     sections = F.when(F.col("is_license_file"), F.split("text", _SECTION_BREAK)).otherwise(F.array("text"))
-    return files.withColumn("sections", F.when(can_match(F.col("text")), F.transform(sections, passages))).drop("text")
+    sections = F.when(bounds.has_key_term(F.col("text")), F.transform(sections, passages))
+    return files.withColumn("sections", sections).drop("text")
 
 
 def _passage_id() -> Column:
@@ -138,12 +199,19 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return F.array_compact(F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other)))
+
+
+def _terms(words: Column) -> Column:
+    return F.concat(words, _pairs(words))
+
+
 def _term_frequencies(texts: DataFrame, text: Column, *keys: str) -> DataFrame:
     """One row per text and ``term``, a word or a pair of words, with a ``frequency`` of 1 + ln(count)."""
     words = texts.select(*keys, _words(text).alias("words"))
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.array_compact(F.zip_with("words", following, lambda one, other: F.concat(one, F.lit(" "), other)))
-    terms = words.repartition(*keys).select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
+    terms = words.repartition(*keys).select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -64,6 +65,25 @@ def test_a_notice_need_not_speak_of_a_licence_or_copyright(spark):
     assert_rows(found, [(1, "CC-BY-NC-4.0", "own")] * 9 + [(2, "CC-BY-NC-4.0", "inherited")] * 3)
 
 
+def test_wrapped_notices_need_no_mark_on_each_line(spark):
+    def wrapped(name):
+        wording = max((wording for other, wording in TEMPLATES if other == name), key=len)
+        return "\n\n".join(textwrap.fill(clause, 60) for clause in re.split(r"(?<=[.:]) +", wording))
+
+    prose, owner = Prose(), "Copyright 2020 Made-up Widgets\nAll rights reserved."
+    layouts = ["/* {} */", '"""{}"""', "'''{}'''", "<!--\n{}\n-->", "\n{}\n"]
+    cases = [
+        ("\n".join([prose.text(400), layout.format(f"{owner}\n\n{wrapped(name)}"), prose.text(400)]), name)
+        for name in ("GPL-3.0", "MIT", "BSD-2-Clause", "BSD-3-Clause")
+        for layout in layouts
+    ]
+    spacings = [("\n", "\r\n"), ("\n\n", "\n\n\n"), ("\n\n", "\n\n\n\n")]
+    cases += [(text.replace(*spacing), name) for text, name in cases for spacing in spacings]
+    cases.append((f"{prose.text(400)}. {wrapped('GPL-3.0')} {prose.text(400)}", "GPL-3.0"))
+    found = scan_licenses(files(spark, [(number, f"{number}.txt", text) for number, (text, _) in enumerate(cases)]))
+    assert_rows(found.select("doc_id", "license"), enumerate(name for _, name in cases))
+
+
 def test_a_template_may_have_any_wording(spark):
     found = scan_licenses(files(spark, [(1, "a", "Do as you please!")]), [("X", "do as you please")])
     assert_rows(found.select("license", "similarity"), [("X", 1.0)])
@@ -71,12 +91,14 @@ def test_a_template_may_have_any_wording(spark):
 
 @pytest.mark.parametrize("min_similarity", [0.3, 0.6, 1.0])
 def test_the_results_are_those_of_scoring_every_passage(spark, monkeypatch, min_similarity):
-    """The texts are made up for the test: templates with words left out at random."""
+    """The texts are made up for the test: templates with words left out and others added at random."""
     chance, shares = random.Random(2), (0.2, 0.3, 0.4, 0.5, 0.6, 0.8, 1)
     texts = [[word for word in text.split() if chance.random() < share] for _, text in TEMPLATES for share in shares]
+    texts += [[*words, *chance.choices(["kalo", "mi", "dé", "7", "the"], k=chance.randint(1, 9))] for words in texts]
     source = files(spark, [(number, f"{number}.txt", " ".join(words)) for number, words in enumerate(texts)])
     found = scan_licenses(source, min_similarity=min_similarity)
-    monkeypatch.setattr(licenses, "_key_words", lambda terms, _: [row.term for row in terms])
+    for bound in "has_key_term", "is_known_enough":
+        monkeypatch.setattr(licenses._Bounds, bound, lambda self, text: text.isNotNull())
     assert_rows(found, [tuple(row) for row in scan_licenses(source, min_similarity=min_similarity).collect()])
 
 

@@ -3,7 +3,8 @@
 The search starts at the leaves of a MinHash LSH forest. Texts under one branch of any tree are compared exactly,
 each pair only in the first tree where it meets. From the links that a text has found, and how near the threshold
 they are, follows the number it can be expected to have missed. Texts for which that is too many go on with
-shorter prefixes, until every text has the target recall. Most texts have no link and stop at once.
+shorter prefixes, which are looked up in the whole forest, until every text has the target recall. Most texts have no
+link and stop at once, but can still be found by those that go on.
 """
 
 import uuid
@@ -62,17 +63,19 @@ def jaccard_classes(
         items = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint", "size")
         items = links.numbered(items.agg(F.first("paths").alias("paths"), *links.copies_and_leader()), work)
 
-        level, searching = _Level(forest, forest.height), items.where(F.col("size") > 0)
+        level = _Level(forest, forest.height)
+        indexed = items.where(F.col("size") > 0).withColumns({"searching": F.lit(True), "searched_depth": F.lit(0)})
         shingles, tallies = None, links.no_tallies(documents.sparkSession)
         while True:
-            members = level.members(searching, block_shingles, work)
+            members = level.members(indexed, block_shingles, work)
             crowded = members.where(F.lit(not count_links) & (F.col("blocks") > 1))
-            tiled = links.into_tiles(members) if count_links else links.into_first_tiles(members)
+            tiled = links.into_searching_tiles(members) if count_links else links.into_first_tiles(members)
             tiled = materialize(level.candidates(tiled), "candidates", work)
+            compared = items.join(tiled.select("node").union(crowded.select("node")).distinct(), "node", "semi")
             if not shingles:
-                # Only texts with a link search on, so the first level's shingles serve all later ones.
-                compared = tiled.select("node").union(crowded.select("node")).distinct()
-                shingles = _shingles_of(texts, items.join(compared, "node", "semi"), shingle_words, work)
+                shingles = _shingles_of(texts, compared, shingle_words, work)
+            elif not (newly_met := compared.join(shingles.select("node"), "node", "anti")).isEmpty():
+                shingles = shingles.union(_shingles_of(texts, newly_met, shingle_words, work))
             tallies = tallies.union(level.verified(tiled, shingles, work))
             if not crowded.isEmpty():
                 tiled = level.candidates(links.into_connecting_tiles(crowded, _BRANCH, tallies, work))
@@ -83,8 +86,8 @@ def jaccard_classes(
             heaviest = short.agg(F.max("weight")).first()[0]
             if heaviest is None or level.depth == 1:
                 break
-            level = _Level(forest, forest.depth_for(heaviest), searched_depth=level.depth)
-            searching = lookup_join(items, short.select("node"), ["node"], "semi")
+            indexed = level.handed_on(indexed, short)
+            level = _Level(forest, forest.depth_for(heaviest))
 
         classes = links.classes(rows, items, tallies, work).withColumnRenamed("id", "doc_id")
         return materialize(classes if count_links else classes.drop("n_links"), "classes")
@@ -141,28 +144,45 @@ def _trie_order() -> list[Column | str]:
 
 @dataclass(frozen=True)
 class _Level:
-    """The search among texts that share ``depth`` labels in some tree, but the ``searched_depth`` in none."""
+    """The search for all items that share ``depth`` labels in some tree with one that is ``searching``.
+
+    An item's ``searched_depth`` is that of the last level where it was searching. At the leaves all items are.
+    """
 
     forest: Forest
     depth: int
-    searched_depth: int | None = None
+
+    @property
+    def at_leaves(self) -> bool:
+        return self.depth == self.forest.height
 
     def members(self, items: DataFrame, block_shingles: int, work: str) -> DataFrame:
-        """Each item under every branch that it shares with others, with the branch's number of ``blocks``."""
-        entries = items.select("node", "size", F.posexplode("paths").alias("tree", "path"))
+        """The items under every branch that a searching one shares with others, with its number of ``blocks``."""
+        entries = items.select("node", "size", "searching", F.posexplode("paths").alias("tree", "path"))
         entries = entries.withColumn("prefix", F.shiftright("path", self.forest.shift(self.depth)))
+        if not self.at_leaves:
+            visited = materialize(entries.where("searching").select(*_BRANCH).distinct(), "visited", work)
+            entries = lookup_join(entries, visited, _BRANCH, "semi")
         load = F.greatest(F.least(F.col("size") / block_shingles, F.lit(1.0)), F.lit(1 / _BLOCK_TEXTS))
         branches = entries.groupBy(*_BRANCH).agg(
             F.count("*").alias("members"),
             F.bit_xor(F.xxhash64("node")).alias("membership"),
             F.ceil(F.sum(load)).alias("blocks"),
+            F.ceil(F.sum(F.when(F.col("searching"), load))).alias("searching_blocks"),
         )
         # A branch with the same members as one of an earlier tree holds no new pair.
         shared = first_rows(branches.where(F.col("members") > 1), ["members", "membership"], ["tree"])
-        shared = materialize(shared.select(*_BRANCH, "blocks"), "branches", work)
+        shared = materialize(shared.select(*_BRANCH, "blocks", "searching_blocks"), "branches", work)
 
         members = materialize(lookup_join(entries.select("node", *_BRANCH), shared, _BRANCH), "members", work)
-        return members.join(items.select("node", "copies", "size", "paths"), "node")
+        return members.join(items.select("node", "copies", "size", "paths", "searching", "searched_depth"), "node")
+
+    def handed_on(self, items: DataFrame, short: DataFrame) -> DataFrame:
+        """The items for the next level, where those are ``searching`` that are still ``short`` of the recall."""
+        searched_depth = F.when(F.col("searching"), self.depth).otherwise(F.col("searched_depth"))
+        items = items.withColumn("searched_depth", searched_depth).drop("searching")
+        marked = lookup_join(items, short.select("node", F.lit(True).alias("searching")), ["node"], "left")
+        return marked.fillna({"searching": False})
 
     def candidates(self, tiled: DataFrame) -> DataFrame:
         """Only those members of each tile that have someone to be compared with there."""
@@ -177,16 +197,23 @@ class _Level:
     def _pairs(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that meet in this tile for the first time, and whose sizes allow the threshold."""
         sizes, members = tile["size"].to_numpy(), np.arange(len(tile))
-        left, right = np.nonzero((members[:, None] < members) & links.meet_here(tile, members[:, None], members))
+        meeting = (members[:, None] < members) & links.meet_here(tile, members[:, None], members)
         paths = tile["paths"].flatten().to_numpy().reshape(len(tile), -1)
         earlier = paths[:, : tile["tree"][0].as_py()] >> self.forest.shift(self.depth)
-        if self.searched_depth:
-            earlier = np.hstack([earlier, paths >> self.forest.shift(self.searched_depth)])
+        searching = tile["searching"].to_numpy(zero_copy_only=False)
+        left, right = np.nonzero(meeting & (searching[:, None] | searching))
         for branches in earlier.T:
             if not len(left):
                 break
             apart = branches[left] != branches[right]
             left, right = left[apart], right[apart]
+        if len(left) and not self.at_leaves:
+            # Two items have met before if they share the shortest prefix that either has searched with.
+            searched = tile["searched_depth"].to_numpy()
+            shifts = self.forest.shift(np.minimum(searched[left], searched[right]))
+            for path in paths.T:
+                apart = (path[left] ^ path[right]) >> shifts != 0
+                left, right, shifts = left[apart], right[apart], shifts[apart]
         alike = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= self.forest.threshold
         return left[alike], right[alike]
 

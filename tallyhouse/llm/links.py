@@ -44,6 +44,14 @@ def into_tiles(members: DataFrame) -> DataFrame:
     return _tiled(members, _block_among(blocks), F.sequence(F.lit(0), blocks - 1))
 
 
+def into_searching_tiles(members: DataFrame) -> DataFrame:
+    """The tiles in which the ``searching`` members meet all others. They fill a bucket's first ``searching_blocks``."""
+    blocks, outer = F.col("blocks"), F.col("searching_blocks")
+    is_outer = F.col("searching") | (blocks == outer)
+    block = F.when(is_outer, _block_among(outer)).otherwise(outer + _block_among(blocks - outer))
+    return _tiled(members, block, F.sequence(F.lit(0), F.when(is_outer, blocks).otherwise(outer) - 1))
+
+
 def into_first_tiles(members: DataFrame) -> DataFrame:
     """Only the tiles of each bucket's first block. They connect a dense group, at a cost in proportion to its size."""
     block = _block_among(F.col("blocks"))

@@ -85,6 +85,15 @@ def test_texts_with_many_weak_links_search_on_with_shorter_prefixes(spark):
     assert sum(row.n_links for row in jaccard_classes(documents(spark, rows), forest).collect()) > 0.995 * 80 * 79
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_shorter_prefixes_also_find_texts_that_have_no_link_yet(spark, count_links):
+    """Each variant is right at the threshold with the original, and below it with every other variant."""
+    forest, original = Forest(threshold=0.8, recall=0.85, trees=16), numbers(0, 84)
+    rows = list(enumerate([original, *(f"{original} {numbers(start, start + 20)}" for start in range(100, 8100, 100))]))
+    found = jaccard_classes(documents(spark, rows), forest, block_shingles=1000, count_links=count_links)
+    assert_rows(found.drop("key"), [row if count_links else (row[0], *row[2:]) for row in all_pairs(rows)])
+
+
 def test_prefixes_are_shared_as_often_as_theory_says():
     shingles = np.random.default_rng(0).integers(0, 2**64, (500, 100), np.uint64)
     one, other = (FOREST.paths(Ragged(part.ravel(), np.full(500, 90))) for part in (shingles[:, :90], shingles[:, 10:]))

@@ -1,6 +1,6 @@
 """Carrying changed rows through the processed tables, the curated tables and the alerts, so that the zones agree."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -12,15 +12,17 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.cleaning import dates_as_timestamps
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.operators.top import column_order, first_rows
 from tallyhouse.plans.daily.alerts import ALERT_INPUTS, ALERT_MESSAGES, ALERT_TABLE, alert_messages
 from tallyhouse.plans.daily.curated import CURATED_TABLES
+from tallyhouse.plans.daily.facts import narrowed_to
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import DATE_COLUMN, Dates, distinct_dates, on_dates, replace_dates
-from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
+from tallyhouse.sources.rewrite import extend_table, finish_rewrite, rewrite_table
 from tallyhouse.sources.versioned import UpsertTable
 from tallyhouse.sources.zones import Zones, read_processed
-from tallyhouse.tables import CUSTOMERS, DATE, ORDERS, TABLES, columns
+from tallyhouse.tables import CUSTOMERS, DATE, ORDER_ITEMS, ORDERS, PAYMENTS, TABLES, Table, columns
 from tallyhouse.workspace import materialize, short_lived_scratch
 
 Changes = Mapping[str, DataFrame]
@@ -58,8 +60,10 @@ def merge_changes(spark: SparkSession, zones: Zones, changes: Changes, run_date:
     for table in TABLES.values():
         finish_rewrite(spark, zones.path("processed", table.name), table.processed_schema)
     stale = UpsertTable(spark, zones.path("curated", "stale_dates"), columns(order_date=DATE), [DATE_COLUMN])
-    stale.commit(_affected_dates(spark, zones, changes))
-    side_by_side(spark, lambda name: _merge_rows(spark, zones, name, changes[name]), list(changes))
+    names = list(changes)
+    replaced = dict(zip(names, side_by_side(spark, lambda name: _replaced(spark, zones, name, changes[name]), names)))
+    stale.commit(_affected_dates(spark, zones, changes, replaced))
+    side_by_side(spark, lambda name: _merge_rows(spark, zones, name, changes[name], replaced[name]), names)
 
     dates = distinct_dates(stale.read())
     refreshes = [partial(_refresh_curated, spark, zones, name, dates, run_date) for name in CURATED_TABLES]
@@ -67,28 +71,56 @@ def merge_changes(spark: SparkSession, zones: Zones, changes: Changes, run_date:
     stale.commit(stale.read(), removed=True)
 
 
-def _affected_dates(spark: SparkSession, zones: Zones, changes: Changes) -> DataFrame:
+def _among(rows: DataFrame, named: DataFrame, key: str) -> DataFrame:
+    return skew_join(Sieve.of(named, [key]).candidates(rows, [key]), named.select(key), [key], "semi")
+
+
+def _replaced(spark: SparkSession, zones: Zones, table_name: str, rows: DataFrame) -> DataFrame:
+    """The ids of the stored rows that ``rows`` replace, with their order and its date where the table has these."""
+    table = TABLES[table_name]
+    needed = [name for name in table.schema.names if name in (table.key, ORDERS.key, DATE_COLUMN)]
+    return materialize(_among(read_processed(spark, zones, table), rows, table.key).select(*needed), "replaced")
+
+
+def _affected_dates(spark: SparkSession, zones: Zones, changes: Changes, replaced: Changes) -> DataFrame:
     """The dates, before and after, of the orders that change, or whose customer, lines or payments do."""
-    orders, affected = read_processed(spark, zones, ORDERS), []
+    orders = read_processed(spark, zones, ORDERS)
+    affected, order_ids = [orders.limit(0)], []
     for name, rows in changes.items():
-        table = TABLES[name]
-        if table in (CUSTOMERS, ORDERS):
-            named = rows.select(table.key)
+        if name == ORDERS.name:
+            affected += [rows, replaced[name]]
+        elif name == CUSTOMERS.name:
+            affected.append(_among(orders, rows, CUSTOMERS.key))
         else:
-            replaced = skew_join(read_processed(spark, zones, table), rows.select(table.key), [table.key], "semi")
-            named = rows.unionByName(replaced).select(ORDERS.key).distinct()
-        affected.append(skew_join(orders, named, named.columns, "semi"))
-    both = reduce(DataFrame.unionByName, affected, changes.get(ORDERS.name, orders.limit(0)))
-    return both.select(utc_day(DATE_COLUMN).alias(DATE_COLUMN)).distinct()
+            order_ids += [rows.select(ORDERS.key), replaced[name].select(ORDERS.key)]
+    if order_ids:
+        affected.append(_among(orders, reduce(DataFrame.union, order_ids).distinct(), ORDERS.key))
+    days = (rows.select(utc_day(DATE_COLUMN).alias(DATE_COLUMN)) for rows in affected)
+    return reduce(DataFrame.union, days).distinct()
 
 
-def _merge_rows(spark: SparkSession, zones: Zones, table_name: str, rows: DataFrame) -> None:
-    if rows.isEmpty():
-        return
-    table = TABLES[table_name]
-    unchanged = skew_join(read_processed(spark, zones, table), rows.select(table.key), [table.key], "anti")
+def _merge_rows(spark: SparkSession, zones: Zones, table_name: str, rows: DataFrame, replaced: DataFrame) -> None:
+    """The table is written again only if it loses a row."""
+    table, path = TABLES[table_name], zones.path("processed", table_name)
     valid = rows.where(table.rule.passes()) if table.rule else rows
-    rewrite_table(unchanged.unionByName(valid), zones.path("processed", table_name))
+    stored, key = read_processed(spark, zones, table), [table.key]
+    if not replaced.isEmpty():
+        sieve = Sieve.of(replaced, key)
+        spared = skew_join(sieve.candidates(stored, key), replaced.select(*key), key, "anti")
+        rewrite_table(sieve.others(stored, key).unionByName(spared).unionByName(valid), path)
+    elif not valid.isEmpty():
+        extend_table(stored.limit(0).unionByName(valid), path)
+
+
+def _inputs_on(spark: SparkSession, zones: Zones, tables: Sequence[Table], dates: Dates) -> list[DataFrame]:
+    """The processed ``tables``, as far as the orders of ``dates`` need them."""
+    orders = read_processed(spark, zones, ORDERS).where(on_dates(utc_day(DATE_COLUMN), dates))
+
+    def needed(table: Table) -> DataFrame:
+        rows = orders if table == ORDERS else read_processed(spark, zones, table)
+        return narrowed_to(orders, rows) if table in (ORDER_ITEMS, PAYMENTS) else rows
+
+    return [needed(table) for table in tables]
 
 
 def _refresh_curated(spark: SparkSession, zones: Zones, table_name: str, dates: Dates, run_date: date) -> None:
@@ -97,12 +129,11 @@ def _refresh_curated(spark: SparkSession, zones: Zones, table_name: str, dates:
     finish_rewrite(spark, path, curated.schema, by_date)
     if not files.exists(spark, path):
         return
-    inputs = {table.name: read_processed(spark, zones, table) for table in curated.inputs}
     if by_date:
-        inputs[ORDERS.name] = inputs[ORDERS.name].where(on_dates(utc_day(DATE_COLUMN), dates))
-        replace_dates(curated.build(*inputs.values()), path, dates, curated.few_rows_per_date)
+        rows = curated.build(*_inputs_on(spark, zones, curated.inputs, dates))
+        replace_dates(rows, path, dates, curated.few_rows_per_date)
     else:
-        rewrite_table(curated.build(*inputs.values(), run_date), path)
+        rewrite_table(curated.build(*(read_processed(spark, zones, table) for table in curated.inputs), run_date), path)
 
 
 def _refresh_alerts(spark: SparkSession, zones: Zones) -> None:

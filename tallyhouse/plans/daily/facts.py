@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import net_revenue, sum_in_cents
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.tables import DATE, DOUBLE, INT, LONG, STRING, columns, extended
 
 ORDER_FACTS = columns(
@@ -33,6 +34,11 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(orders.withColumn("order_date", utc_day("order_date")), known, ["customer_id"])
 
 
+def narrowed_to(orders: DataFrame, rows: DataFrame) -> DataFrame:
+    """Lines or payments without most of those of other orders, so that a join with a few orders shuffles few rows."""
+    return Sieve.of(orders, ["order_id"]).candidates(rows, ["order_id"])
+
+
 def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with its ``net_revenue`` and the columns of its order.
 

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import typed_value
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.sources import files
 from tallyhouse.sources.lines import Paths, number_lines, open_lines, without_line_end
 from tallyhouse.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, Table
+from tallyhouse.workspace import materialize
 
 DELIVERED_TABLES = (CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS)
 
@@ -59,11 +60,14 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
 def read_lines(spark: SparkSession, landing: str, paths: Paths | None = None) -> DataFrame:
     """The numbered lines of every file in the landing area, or of those at ``paths`` in it. They end in LF or CRLF."""
     lines = number_lines(open_lines(spark, landing if paths is None else paths))
-    lines = lines.withColumn("file", _below(spark, landing, _unescaped(F.col("file"))))
-    skipped = F.zeroifnull(F.regexp_extract("file", _RESTORED_PART, 2).try_cast("long"))
-    return lines.where(~is_header_line() | (skipped == 0)).select(
-        _delivered_name(F.col("file")),
-        (F.col("line_no") + skipped).alias("line_no"),
+    relative = _below(spark, landing, _unescaped(F.col("file")))
+    skipped = F.zeroifnull(F.regexp_extract(relative, _RESTORED_PART, 2).try_cast("long"))
+    # Stored, the names are decoded once per file. A filter on them would otherwise decode them for every line.
+    names = lines.select("file").distinct().select("file", _delivered_name(relative), skipped.alias("skipped"))
+    lines = lookup_join(lines, materialize(names, "file-names"), ["file"])
+    return lines.where(~is_header_line() | (F.col("skipped") == 0)).select(
+        "file_name",
+        (F.col("line_no") + F.col("skipped")).alias("line_no"),
         without_line_end(F.col("value")).alias("line_text"),
     )
 

@@ -1,25 +1,29 @@
 """Replacing a stored table by rows that are computed from it, so that a stop at any point loses nothing.
 
-The new rows are first staged in ``_staged/<table>`` beside it. If the table is then left half overwritten,
-``finish_rewrite`` completes it from there, so call that before reading a table in order to rewrite it.
+The new rows are first staged in ``_staged/<table>`` beside it, and their files then move into the emptied table.
+If that is left half done, ``finish_rewrite`` completes it, so call that before reading a table in order to rewrite it.
 """
 
 import logging
 import posixpath
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import files
-from tallyhouse.sources.parquet import overwrite_own_dates, overwrite_table, read_table
+from tallyhouse.sources import files, parquet
+from tallyhouse.sources.parquet import overwrite_own_dates, read_table
 
 logger = logging.getLogger(__name__)
 
 # Files of this name in a table's folder say for which run it is complete. A rewrite keeps them.
 FINISHED_MARKER = "_FINISHED"
 
-_READY, _APPLIED = "_READY", "_APPLIED"
+_READY, _EMPTIED, _APPLIED = "_READY", "_EMPTIED", "_APPLIED"
+
+# Here a table is complete only once the last staged file has moved in.
+overwrite_table = partial(parquet.overwrite_table, is_complete=False)
 
 
 def rewrite_table(rows: DataFrame, path: str, by_date: bool = False) -> None:
@@ -28,11 +32,22 @@ def rewrite_table(rows: DataFrame, path: str, by_date: bool = False) -> None:
     rows.write.parquet(staged)
     _copy_markers(spark, path, staged)
     files.touch(spark, f"{staged}/{_READY}")
-    _apply(read_table(spark, staged, rows.schema), staged, path, by_date)
+    _apply(spark, staged, path, rows.schema, by_date)
     file_system, made_here = files.resolve(spark, staged)
     file_system.delete(made_here, True)
 
 
+def extend_table(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` as new files. After a stop the table may have some of them, but none can turn up later."""
+    spark, staged = rows.sparkSession, f"{_staging_area(path)}/{uuid.uuid4().hex}"
+    file_system, made_here = files.resolve(spark, staged)
+    try:
+        rows.write.parquet(staged)
+        _move_files(spark, staged, path)
+    finally:
+        file_system.delete(made_here, True)
+
+
 def finish_rewrite(spark: SparkSession, path: str, schema: StructType, by_date: bool = False) -> None:
     """Complete a rewrite that was stopped, unless the table has been written whole since it was staged."""
     for ready in files.matching(spark, f"{_staging_area(path)}/*/{_READY}"):
@@ -42,7 +57,7 @@ def finish_rewrite(spark: SparkSession, path: str, schema: StructType, by_date:
         if files.written_at(spark, f"{path}/_SUCCESS") > files.written_at(spark, ready):
             files.touch(spark, f"{staged}/{_APPLIED}")
         else:
-            _apply(read_table(spark, staged, schema), staged, path, by_date)
+            _apply(spark, staged, path, schema, by_date)
         logger.warning("A stopped rewrite of %s is settled. Its copy at %s can be deleted.", path, staged)
 
 
@@ -51,10 +66,27 @@ def _staging_area(path: str) -> str:
     return f"{zone}/_staged/{table_name}"
 
 
-def _apply(rows: DataFrame, staged: str, path: str, by_date: bool) -> None:
-    (overwrite_own_dates if by_date else overwrite_table)(rows, path)
-    _copy_markers(rows.sparkSession, staged, path)
-    files.touch(rows.sparkSession, f"{staged}/{_APPLIED}")
+def _apply(spark: SparkSession, staged: str, path: str, schema: StructType, by_date: bool) -> None:
+    if by_date:
+        overwrite_own_dates(read_table(spark, staged, schema), path)
+    else:
+        receiving = f"{path}/_REWRITE_{posixpath.basename(staged)}"
+        if not files.exists(spark, f"{staged}/{_EMPTIED}"):
+            overwrite_table(read_table(spark, staged, schema).limit(0), path)
+            files.touch(spark, receiving)
+            files.touch(spark, f"{staged}/{_EMPTIED}")
+        elif not files.exists(spark, receiving):
+            raise OSError(f"Another write of {path} began during its rewrite and did not end. Repeat that write.")
+        _move_files(spark, staged, path)
+    _copy_markers(spark, staged, path)
+    if not by_date:
+        files.claim(spark, f"{path}/_SUCCESS")
+    files.touch(spark, f"{staged}/{_APPLIED}")
+
+
+def _move_files(spark: SparkSession, staged: str, path: str) -> None:
+    for part in files.matching(spark, f"{staged}/*.parquet"):
+        files.move_into(spark, part, path)
 
 
 def _copy_markers(spark: SparkSession, source: str, target: str) -> None:

@@ -18,7 +18,7 @@ from tallyhouse.plans.daily.alerts import ALERT_INPUTS, ALERT_MESSAGES, ALERT_TA
 from tallyhouse.plans.daily.curated import CURATED_TABLES
 from tallyhouse.plans.daily.facts import narrowed_to
 from tallyhouse.sources import files
-from tallyhouse.sources.parquet import DATE_COLUMN, Dates, distinct_dates, on_dates, replace_dates
+from tallyhouse.sources.parquet import DATE_COLUMN, Dates, distinct_dates, on_dates, read_table, replace_dates
 from tallyhouse.sources.rewrite import extend_table, finish_rewrite, rewrite_table
 from tallyhouse.sources.versioned import UpsertTable
 from tallyhouse.sources.zones import Zones, read_processed
@@ -67,7 +67,7 @@ def merge_changes(spark: SparkSession, zones: Zones, changes: Changes, run_date:
 
     dates = distinct_dates(stale.read())
     refreshes = [partial(_refresh_curated, spark, zones, name, dates, run_date) for name in CURATED_TABLES]
-    side_by_side(spark, lambda refresh: refresh(), [*refreshes, partial(_refresh_alerts, spark, zones)])
+    side_by_side(spark, lambda refresh: refresh(), [*refreshes, partial(_refresh_alerts, spark, zones, dates)])
     stale.commit(stale.read(), removed=True)
 
 
@@ -136,8 +136,10 @@ def _refresh_curated(spark: SparkSession, zones: Zones, table_name: str, dates:
         rewrite_table(curated.build(*(read_processed(spark, zones, table) for table in curated.inputs), run_date), path)
 
 
-def _refresh_alerts(spark: SparkSession, zones: Zones) -> None:
+def _refresh_alerts(spark: SparkSession, zones: Zones, dates: Dates) -> None:
     path = zones.path("alerts", ALERT_TABLE)
     finish_rewrite(spark, path, ALERT_MESSAGES)
     if files.exists(spark, path):
-        rewrite_table(alert_messages(*(read_processed(spark, zones, table) for table in ALERT_INPUTS)), path)
+        is_stale = F.coalesce(on_dates(F.col(DATE_COLUMN).try_cast(DATE), dates), F.lit(False))
+        renewed = alert_messages(*_inputs_on(spark, zones, ALERT_INPUTS, dates))
+        rewrite_table(read_table(spark, path, ALERT_MESSAGES).where(~is_stale).unionByName(renewed), path)

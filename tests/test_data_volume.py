@@ -17,7 +17,7 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
 from tallyhouse.sources.zones import Zones
-from tallyhouse.tables import ORDER_ITEMS
+from tallyhouse.tables import ORDER_ITEMS, ORDERS
 from tests.builders import customer, day, files_below, frame, item, order, payment, write_exports
 from tests.comparison import assert_rows
 
@@ -103,3 +103,10 @@ def test_a_rewrite_that_stops_between_two_files_is_completed(spark, tmp_path, mo
     assert not Path(path, "_SUCCESS").exists()
     finish_rewrite(spark, path, stored.schema)
     assert_rows(spark.read.parquet(path), zip(range(1, 9)))
+
+
+def test_a_correction_shuffles_no_row_of_another_date(spark, zones, traffic):
+    changes = {"orders": frame(spark, ORDERS.processed_schema, [order("O1", on="2025-09-02")])}
+    assert traffic(lambda: merge_changes(spark, zones, changes, RUN_DATE))["shuffled"] < ROWS / 10
+    alerts = read_stored(spark, zones, "payment_alert_messages")
+    assert_rows(alerts.groupBy("order_date").count(), [("2025-08-01", ROWS), ("2025-09-02", 1)])

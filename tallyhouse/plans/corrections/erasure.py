@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.rules import all_known
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import BROADCAST_ROWS, lookup_join
 from tallyhouse.plans.daily.alerts import ALERT_MESSAGES, ALERT_TABLE
 from tallyhouse.plans.daily.facts import ORDER_FACTS
 from tallyhouse.plans.history.dimension import CUSTOMER_DIMENSION, HISTORY_TABLE
@@ -73,7 +73,14 @@ def _erase_in(spark: SparkSession, zones: Zones, erased: DataFrame, holder: Hold
     to_change = rows.where(is_erased & ((values > 0) | F.lit(holder.is_deleted)))
     if not to_change.isEmpty():
         if holder.by_date:
-            rows = rows.where(on_dates(F.col(DATE_COLUMN), distinct_dates(to_change)))
+            # A whole table is written once and a part of it twice, so only a small part is worth singling out.
+            affected = on_dates(F.col(DATE_COLUMN), distinct_dates(to_change))
+            table = read_table(spark, path, holder.schema)
+            if table.select(F.avg(F.when(affected, 1).otherwise(0))).first()[0] <= 0.5:
+                rows = rows.where(affected)
+            if erased.count() > BROADCAST_ROWS:
+                # So many accounts are joined by a shuffle, which scatters the rows of each date.
+                rows = rows.hint("rebalance", DATE_COLUMN)
         if holder.is_deleted:
             rows = rows.where(~is_erased)
         cleared = rows.withColumns({name: F.when(~is_erased, F.col(name)) for name in holder.personal})

@@ -25,10 +25,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def overwrite_table(rows: DataFrame, path: str, is_complete: bool = True) -> None:
+def overwrite_table(rows: DataFrame, path: str, is_complete: bool = True, by_date: bool = False) -> None:
     """Replace the table. It gets no ``_SUCCESS`` unless it ``is_complete`` with these rows."""
     options = {} if is_complete else {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    rows.write.mode("overwrite").options(**options).parquet(path)
+    rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options).parquet(path, partitionBy=DATE_COLUMN if by_date else None)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files, parquet
-from tallyhouse.sources.parquet import overwrite_own_dates, read_table
+from tallyhouse.sources.parquet import DATE_COLUMN, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +27,12 @@ overwrite_table = partial(parquet.overwrite_table, is_complete=False)
 
 
 def rewrite_table(rows: DataFrame, path: str, by_date: bool = False) -> None:
-    """Make ``rows`` the whole table, or with ``by_date`` the whole content of the dates that they have."""
+    """Make ``rows`` the whole table, or with ``by_date`` the whole content of the dates that they have.
+
+    Nothing is shuffled, so each date's rows should lie together, as they do when they are read from the table.
+    """
     spark, staged = rows.sparkSession, f"{_staging_area(path)}/{uuid.uuid4().hex}"
-    rows.write.parquet(staged)
+    rows.write.parquet(staged, partitionBy=DATE_COLUMN if by_date else None)
     _copy_markers(spark, path, staged)
     files.touch(spark, f"{staged}/{_READY}")
     _apply(spark, staged, path, rows.schema, by_date)
@@ -67,25 +70,33 @@ def _staging_area(path: str) -> str:
 
 
 def _apply(spark: SparkSession, staged: str, path: str, schema: StructType, by_date: bool) -> None:
-    if by_date:
-        overwrite_own_dates(read_table(spark, staged, schema), path)
+    is_emptied = files.exists(spark, f"{staged}/{_EMPTIED}")
+    spares_dates = by_date and not is_emptied and not _dates(spark, path) <= _dates(spark, staged)
+    if spares_dates:
+        writer = read_table(spark, staged, schema).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, "overwrite", DATE_COLUMN)
     else:
         receiving = f"{path}/_REWRITE_{posixpath.basename(staged)}"
-        if not files.exists(spark, f"{staged}/{_EMPTIED}"):
-            overwrite_table(read_table(spark, staged, schema).limit(0), path)
+        if not is_emptied:
+            overwrite = partial(overwrite_table, by_date=True) if by_date else overwrite_table
+            overwrite(read_table(spark, staged, schema).limit(0), path)
             files.touch(spark, receiving)
             files.touch(spark, f"{staged}/{_EMPTIED}")
         elif not files.exists(spark, receiving):
             raise OSError(f"Another write of {path} began during its rewrite and did not end. Repeat that write.")
         _move_files(spark, staged, path)
     _copy_markers(spark, staged, path)
-    if not by_date:
+    if not spares_dates:
         files.claim(spark, f"{path}/_SUCCESS")
     files.touch(spark, f"{staged}/{_APPLIED}")
 
 
+def _dates(spark: SparkSession, path: str) -> set[str]:
+    return {posixpath.basename(folder) for folder in files.matching(spark, f"{path}/{DATE_COLUMN}=*")}
+
+
 def _move_files(spark: SparkSession, staged: str, path: str) -> None:
-    for part in files.matching(spark, f"{staged}/*.parquet"):
+    for part in files.matching(spark, f"{staged}/{{*.parquet,{DATE_COLUMN}=*}}"):
         files.move_into(spark, part, path)
 
 

@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sieve import Sieve
+from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.corrections.merge import merge_changes
 from tallyhouse.plans.daily.restore import restore_daily_run
 from tallyhouse.plans.daily.run import read_stored
+from tallyhouse.plans.history.dimension import store_history
 from tallyhouse.sources import files
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
 from tallyhouse.sources.zones import Zones
-from tallyhouse.tables import ORDER_ITEMS, ORDERS
+from tallyhouse.tables import CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS
 from tests.builders import customer, day, files_below, frame, item, order, payment, write_exports
 from tests.comparison import assert_rows
 
@@ -110,3 +112,11 @@ def test_a_correction_shuffles_no_row_of_another_date(spark, zones, traffic):
     assert traffic(lambda: merge_changes(spark, zones, changes, RUN_DATE))["shuffled"] < ROWS / 10
     alerts = read_stored(spark, zones, "payment_alert_messages")
     assert_rows(alerts.groupBy("order_date").count(), [("2025-08-01", ROWS), ("2025-09-02", 1)])
+
+
+def test_an_erasure_on_every_date_writes_the_facts_once_and_shuffles_none(spark, zones, traffic):
+    store_history(frame(spark, CUSTOMER_UPDATES, [customer("C1", changed_at="2025-01-01")]), zones)
+    rows = traffic(lambda: erase_customers(spark, zones, frame(spark, "customer_id string", [("C1",)])))
+    assert rows["shuffled"] < ROWS / 10 and ROWS < rows["written"] < 1.1 * ROWS
+    facts = read_stored(spark, zones, "order_facts").groupBy("order_date", "customer_name").count()
+    assert_rows(facts, [(day("2025-08-01"), None, ROWS), (day("2025-09-01"), None, 1)])

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import spread
+from tallyhouse.concurrency import spread, task_count
 from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.top import top_ranked
 from tallyhouse.workspace import materialize
@@ -23,6 +23,10 @@ _DOUBT = 5
 # A customer's walk down the popularity list is divided into stretches of this length.
 _STRETCH = 4096
 
+# A product's rules travel in lists of at most this length, and a task unpacks those of about so many purchases.
+_RULES_PER_LIST = 1024
+_PURCHASES_PER_TASK = 50_000
+
 
 def _rules(baskets: Baskets, min_support: int, min_confidence: float) -> DataFrame:
     pairs = baskets.pair_counts(min_support)
@@ -36,19 +40,56 @@ def _rules(baskets: Baskets, min_support: int, min_confidence: float) -> DataFra
     )
 
 
-def _most_popular(bought: DataFrame, count: int) -> DataFrame:
-    """For a customer with n products, the n + ``count`` most popular ones, which must hold ``count`` new ones."""
-    products = numbered(bought.groupBy("product_id").count(), [], [F.desc("count"), "product_id"])
+def _ordinary_candidates(bought: DataFrame, rules: DataFrame, head: DataFrame, count: int, tasks: int) -> DataFrame:
+    """What customers own, what rules suggest to them and the most popular products, dealt out by customer.
+
+    Candidates far outnumber purchases, so they are made only after the shuffle, and need no other.
+    """
+    number = F.row_number().over(Window.partitionBy("product_id").orderBy("then"))
+    lists = rules.withColumn("list", F.ceil(number / _RULES_PER_LIST)).groupBy("product_id", "list")
+    lists = lists.agg(F.collect_list(F.struct("then", "confidence")).alias("rules"))
+    suggested = skew_join(bought, lists.select("product_id", "rules.then", "rules.confidence"), ["product_id"])
+    owned = bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("then"))
+    packed = suggested.drop("product_id").unionByName(owned, allowMissingColumns=True).repartition(tasks, "customer_id")
+
+    # A list of n owned products is followed by n + count empty places, which the most popular ones fill.
+    is_own_list, place, length = F.isnull("orders"), F.col("place"), F.size("then")
+    places = F.sequence(F.lit(0), F.when(is_own_list, 2 * length + count).otherwise(length) - 1)
+    unpacked = packed.withColumn("place", F.explode(places)).select(
+        "customer_id",
+        F.get("then", place).alias("listed"),
+        (F.col("orders") * F.get("confidence", place)).alias("score"),
+        F.when(place >= length, place - length + 1).alias("position"),
+        (is_own_list & (place < length)).alias("is_owned"),
+    )
+    filled = unpacked.join(F.broadcast(head), "position", "left")
+    return filled.withColumn("product_id", F.coalesce("listed", "product_id")).where(all_known("product_id"))
+
+
+def _bulk_candidates(bought: DataFrame, rules: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """The same for customers who own so much of the catalogue that their candidates are shared among all tasks."""
     depth, start = F.col("count") + count, F.col("start")
     buyers = bought.groupBy("customer_id").count()
     stretches = buyers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRETCH))))
     positions = spread(stretches, "customer_id", "start").select(
         "customer_id", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, depth))).alias("position")
     )
-    # Every customer asks for the head of the list, so its one stretch is broadcast. Few ask for more.
-    products, in_head = materialize(products.select("product_id", "position"), "popular"), F.col("position") <= _STRETCH
-    from_head = positions.join(F.broadcast(products.where(in_head)), "position")
-    return from_head.unionByName(skew_join(positions.where(~in_head), products, ["position"]))
+    suggested = skew_join(bought, rules, ["product_id"]).select(
+        "customer_id", F.col("then").alias("product_id"), (F.col("orders") * F.col("confidence")).alias("score")
+    )
+    offered = suggested.unionByName(skew_join(positions, products, ["position"]), allowMissingColumns=True)
+    return offered.unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    totals = candidates.groupBy("customer_id", "product_id").agg(
+        F.round(F.sum("score"), 9).alias("score"),
+        F.min("position").alias("position"),
+        F.count_if("is_owned").alias("owned"),
+    )
+    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("position"), "product_id"]
+    ranked = top_ranked(totals.where(F.col("owned") == 0), ["customer_id"], best_first, count)
+    return ranked.select("customer_id", "rank", "product_id")
 
 
 def recommend_products(
@@ -57,25 +98,28 @@ def recommend_products(
     count: int = 10,
     min_support: int = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
+    bulk_products: int = _STRETCH,
 ) -> DataFrame:
     """Each buyer's best ``count`` products not bought yet, learned from the facts before ``cutoff``.
 
     A product scores the confidence of every rule that leads to it, once for each order of the rule's
     premise. Products that no rule leads to follow by their number of buyers, so every list is as long
-    as the catalogue allows, without scoring every product for every customer.
+    as the catalogue allows, without scoring every product for every customer: for one with n products, the
+    n + ``count`` most popular must hold ``count`` new ones.
+
+    A customer with more than ``bulk_products`` products is scored by several tasks, with the same result.
     """
     known = facts.where(all_known("product_id") & (F.col("order_date") < cutoff))
     lines = materialize(known.select("customer_id", "order_id", "product_id").distinct(), "purchases")
     bought = materialize(lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")), "bought")
-    rules = _rules(Baskets(lines, "order_id", "product_id"), min_support, min_confidence)
-    suggested = skew_join(bought, rules, ["product_id"]).select(
-        "customer_id", F.col("then").alias("product_id"), (F.col("orders") * F.col("confidence")).alias("score")
-    )
-    candidates = (
-        suggested.unionByName(_most_popular(bought, count), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("position").alias("position"))
-        .join(bought, ["customer_id", "product_id"], "anti")
-    )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("position"), "product_id"]
-    return top_ranked(candidates, ["customer_id"], best_first, count).select("customer_id", "rank", "product_id")
+    rules = materialize(_rules(Baskets(lines, "order_id", "product_id"), min_support, min_confidence), "rules")
+    products = numbered(bought.groupBy("product_id").count(), [], [F.desc("count"), "product_id"])
+    products = materialize(products.select("product_id", "position"), "popular")
+    bulk_buyers = bought.groupBy("customer_id").count().where(F.col("count") > bulk_products)
+    bulk_buyers = materialize(bulk_buyers.select("customer_id"), "bulk-buyers")
+    ordinary, bulk = (lookup_join(bought, bulk_buyers, ["customer_id"], how) for how in ("anti", "semi"))
+
+    head = products.where(F.col("position") <= bulk_products + count)
+    tasks = max(task_count(facts.sparkSession), bought.count() // _PURCHASES_PER_TASK)
+    for_most = _best(_ordinary_candidates(ordinary, rules, head, count, tasks), count)
+    return for_most.union(_best(_bulk_candidates(bulk, rules, products, count), count))

@@ -14,6 +14,7 @@ from tallyhouse.plans.corrections.merge import merge_changes
 from tallyhouse.plans.daily.restore import restore_daily_run
 from tallyhouse.plans.daily.run import read_stored
 from tallyhouse.plans.history.dimension import store_history
+from tallyhouse.plans.predictions.recommendations import recommend_products
 from tallyhouse.sources import files
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import store_table
@@ -120,3 +121,18 @@ def test_an_erasure_on_every_date_writes_the_facts_once_and_shuffles_none(spark,
     assert rows["shuffled"] < ROWS / 10 and ROWS < rows["written"] < 1.1 * ROWS
     facts = read_stored(spark, zones, "order_facts").groupBy("order_date", "customer_name").count()
     assert_rows(facts, [(day("2025-08-01"), None, ROWS), (day("2025-09-01"), None, 1)])
+
+
+def test_candidates_are_ranked_without_being_shuffled_and_alike_for_bulk_buyers(spark, traffic):
+    lines = [("shop", f"stock{copy}", f"P{number:02}") for copy in range(20) for number in range(30)]
+    lines += [(f"C{number}", f"O{number}", f"P{number % 30:02}") for number in range(ROWS)]
+    facts = frame(spark, "customer_id string, order_id string, product_id string", [*lines, ("C", "O", "rare")])
+    facts = facts.withColumn("order_date", F.lit(day("2025-01-01")))
+    found = recommend_products(facts, RUN_DATE)
+    assert traffic(found.collect)["shuffled"] < 6 * ROWS
+    expected = [("shop", 1, "rare")]
+    for buyer, own in [("C", None), *((f"C{number}", number % 30) for number in range(ROWS))]:
+        offered = [f"P{number:02}" for number in range(30) if number != own][:10]
+        expected += [(buyer, rank, product) for rank, product in enumerate(offered, 1)]
+    assert sorted(found.collect()) == sorted(expected)
+    assert sorted(recommend_products(facts, RUN_DATE, bulk_products=0).collect()) == sorted(expected)

@@ -16,12 +16,17 @@ from tallyhouse.tables import TABLES, Table
 from tallyhouse.workspace import scratch_folder, temporary_folder
 
 
+def restore_raw_table(exports: Exports, table: Table, zones: Zones) -> None:
+    """Put a table into the raw zone as compressed CSV, row for row."""
+    write_csv(exports.raw(table), zones.raw_csv(table), compressed=True)
+
+
 @contextmanager
 def restored_raw_zone(exports: Exports, tables: Sequence[Table]) -> Iterator[Zones]:
     """New zones whose raw zone holds the given tables as CSV, row for row, until the ``with`` block ends."""
     with temporary_folder(exports.spark, "raw") as raw:
         zones = replace(Zones.under(scratch_folder(exports.spark, "zones")), raw=raw)
-        side_by_side(exports.spark, lambda table: write_csv(exports.raw(table), zones.raw_csv(table)), tables)
+        side_by_side(exports.spark, lambda table: restore_raw_table(exports, table, zones), tables)
         yield zones
 
 

@@ -28,10 +28,13 @@ _NULL_MARKER = "\x00null\x00"
 
 _READ_OPTIONS = {**_DIALECT, "nullValue": _NULL_MARKER, "enforceSchema": False, "recursiveFileLookup": True}
 
+# A gzip file cannot be split between tasks, so each holds a bounded number of rows.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 250_000}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a folder of CSV files, each with its own header."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT)
+
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Overwrite ``path`` with a folder of CSV files, each with its own header. ``read_csv`` reads both forms."""
+    writer = rows.write.mode("overwrite").options(**_DIALECT, **(_COMPRESSED if compressed else {}))
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -42,7 +45,7 @@ def read_csv(spark: SparkSession, paths: Paths, schema: StructType | None = None
     null and its row stays. If the first file's header names other columns, ``SchemaMismatch`` is raised at once;
     Spark checks the other headers as it reaches them. A quote that is never closed raises ``MalformedCsv``.
 
-    Every file is split between tasks. One in which a quoted value spans lines is first put together into records.
+    Every plain file is split between tasks. One in which a quoted value spans lines is first put together into records.
     """
     paths, file = paths if isinstance(paths, str) else list(paths), F.col("_metadata.file_path")
     line = F.col("value")

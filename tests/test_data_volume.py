@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.corrections.merge import merge_changes
-from tallyhouse.plans.daily.restore import restore_daily_run
+from tallyhouse.plans.daily.restore import restore_daily_run, restored_raw_zone
 from tallyhouse.plans.daily.run import read_stored
 from tallyhouse.plans.history.dimension import store_history
 from tallyhouse.plans.predictions.recommendations import recommend_products
@@ -19,7 +19,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
-from tallyhouse.sources.zones import Zones
+from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.tables import CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS
 from tests.builders import customer, day, files_below, frame, item, order, payment, write_exports
 from tests.comparison import assert_rows
@@ -136,3 +136,10 @@ def test_candidates_are_ranked_without_being_shuffled_and_alike_for_bulk_buyers(
         expected += [(buyer, rank, product) for rank, product in enumerate(offered, 1)]
     assert sorted(found.collect()) == sorted(expected)
     assert sorted(recommend_products(facts, RUN_DATE, bulk_products=0).collect()) == sorted(expected)
+
+
+def test_a_restored_raw_zone_is_compressed_and_has_every_row(spark, busy_day):
+    with restored_raw_zone(busy_day, [ORDER_ITEMS]) as zones:
+        parts = Path(zones.raw_csv(ORDER_ITEMS).removeprefix("file:")).iterdir()
+        assert sum(part.stat().st_size for part in parts) < 10 * ROWS
+        assert sorted(read_raw(spark, zones, ORDER_ITEMS).collect()) == sorted(busy_day.raw(ORDER_ITEMS).collect())

@@ -4,7 +4,12 @@ import re
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """The writer for Parquet tables. Random ids make up much of them, which Spark's default codec hardly shrinks."""
+    return rows.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import spread
 from tallyhouse.sources import files
-from tallyhouse.workspace import materialize, temporary_folder
+from tallyhouse.workspace import temporary_folder
 
 DATE_COLUMN = "order_date"
 
@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def overwrite_table(rows: DataFrame, path: str, is_complete: bool = True, by_date: bool = False) -> None:
     """Replace the table. It gets no ``_SUCCESS`` unless it ``is_complete`` with these rows."""
     options = {} if is_complete else {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options).parquet(path, partitionBy=DATE_COLUMN if by_date else None)
+    writer = files.compact_writer(rows).mode("overwrite").options(partitionOverwriteMode="static", **options)
+    writer.parquet(path, partitionBy=DATE_COLUMN if by_date else None)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
@@ -45,7 +46,7 @@ def _date_writer(rows: DataFrame, few_rows_per_date: bool) -> DataFrameWriter:
     turn, so its dates are spread over the cores.
     """
     arranged = spread(rows, DATE_COLUMN) if few_rows_per_date else rows.hint("rebalance", DATE_COLUMN)
-    return arranged.write.mode("overwrite").partitionBy(DATE_COLUMN)
+    return files.compact_writer(arranged).mode("overwrite").partitionBy(DATE_COLUMN)
 
 
 def overwrite_by_date(rows: DataFrame, path: str, few_rows_per_date: bool = False) -> None:
@@ -109,7 +110,7 @@ def replace_dates(rows: DataFrame, path: str, dates: Dates, few_rows_per_date: b
     """Make ``rows`` the whole content of ``dates``. The files of other dates are not touched."""
     spark = rows.sparkSession
     with temporary_folder(spark, "replacement") as work:
-        rows = materialize(rows.where(on_dates(F.col(DATE_COLUMN), dates)), "dates", work)
+        rows = store_table(rows.where(on_dates(F.col(DATE_COLUMN), dates)), f"{work}/dates")
         overwrite_own_dates(rows, path, few_rows_per_date)
         emptied = [day for day in set(dates) - distinct_dates(rows) if files.exists(spark, date_folder(path, day))]
     if emptied:

@@ -32,7 +32,7 @@ def rewrite_table(rows: DataFrame, path: str, by_date: bool = False) -> None:
     Nothing is shuffled, so each date's rows should lie together, as they do when they are read from the table.
     """
     spark, staged = rows.sparkSession, f"{_staging_area(path)}/{uuid.uuid4().hex}"
-    rows.write.parquet(staged, partitionBy=DATE_COLUMN if by_date else None)
+    files.compact_writer(rows).parquet(staged, partitionBy=DATE_COLUMN if by_date else None)
     _copy_markers(spark, path, staged)
     files.touch(spark, f"{staged}/{_READY}")
     _apply(spark, staged, path, rows.schema, by_date)
@@ -45,7 +45,7 @@ def extend_table(rows: DataFrame, path: str) -> None:
     spark, staged = rows.sparkSession, f"{_staging_area(path)}/{uuid.uuid4().hex}"
     file_system, made_here = files.resolve(spark, staged)
     try:
-        rows.write.parquet(staged)
+        files.compact_writer(rows).parquet(staged)
         _move_files(spark, staged, path)
     finally:
         file_system.delete(made_here, True)
@@ -73,7 +73,7 @@ def _apply(spark: SparkSession, staged: str, path: str, schema: StructType, by_d
     is_emptied = files.exists(spark, f"{staged}/{_EMPTIED}")
     spares_dates = by_date and not is_emptied and not _dates(spark, path) <= _dates(spark, staged)
     if spares_dates:
-        writer = read_table(spark, staged, schema).write.option("partitionOverwriteMode", "dynamic")
+        writer = files.compact_writer(read_table(spark, staged, schema)).option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, "overwrite", DATE_COLUMN)
     else:
         receiving = f"{path}/_REWRITE_{posixpath.basename(staged)}"

@@ -37,7 +37,7 @@ class BatchLog:
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer = files.compact_writer(rows.select(*self.schema.names)).mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder(version))
 
     def read(self, before: int | None = None) -> DataFrame:

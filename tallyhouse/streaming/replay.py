@@ -36,7 +36,7 @@ def replay_rows(job: StreamJob, *inputs: DataFrame, deliveries: int = DELIVERIES
 def _deal_out(rows: DataFrame, feed: str, deliveries: int) -> DataFrame:
     """Lay out all deliveries in one pass over the rows, and return the stream of their still empty inbox."""
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(f"{feed}/waiting")
+    files.compact_writer(dealt).partitionBy("delivery").parquet(f"{feed}/waiting")
     files.make_folder(rows.sparkSession, f"{feed}/inbox")
     return stream_reader(rows.sparkSession, rows.schema).parquet(f"{feed}/inbox")
 

@@ -81,7 +81,7 @@ def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """
     spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer = files.compact_writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, "parquet", path=scratch_folder(spark, key))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,9 @@ def test_a_restored_raw_zone_is_compressed_and_has_every_row(spark, busy_day):
         parts = Path(zones.raw_csv(ORDER_ITEMS).removeprefix("file:")).iterdir()
         assert sum(part.stat().st_size for part in parts) < 10 * ROWS
         assert sorted(read_raw(spark, zones, ORDER_ITEMS).collect()) == sorted(busy_day.raw(ORDER_ITEMS).collect())
+
+
+def test_stored_tables_are_compressed_with_zstd(zones):
+    parts = [part for zone in (zones.processed, zones.curated) for part in Path(zone).rglob("*.parquet")]
+    footers = [footer for footer in map(pq.read_metadata, parts) if footer.num_rows]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

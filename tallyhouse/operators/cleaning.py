@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import midnight_utc
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.operators.top import column_order, first_rows
 from tallyhouse.tables import Table
 
@@ -22,7 +23,17 @@ def clean(raw: DataFrame, table: Table) -> DataFrame:
     The survivor is chosen before the rule is applied, so an id whose survivor is invalid disappears
     even if another copy would have passed.
     """
-    kept = survivors(raw, table)
+    return _valid(survivors(raw, table), table)
+
+
+def clean_in_place(raw: DataFrame, table: Table) -> DataFrame:
+    """The rows of ``clean``, for storing. ``raw`` is read three times, but only its repeated ids are shuffled whole."""
+    key = [table.key]
+    repeated = Sieve.of_repeated(raw, key)
+    return _valid(repeated.others(raw, key).unionByName(survivors(repeated.candidates(raw, key), table)), table)
+
+
+def _valid(kept: DataFrame, table: Table) -> DataFrame:
     if table.rule:
         kept = kept.where(table.rule.passes())
     return dates_as_timestamps(kept, table)

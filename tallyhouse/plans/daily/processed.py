@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.cleaning import clean
+from tallyhouse.operators.cleaning import clean_in_place
 from tallyhouse.sources.parquet import overwrite_table
 from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.tables import Table, table_named
@@ -18,4 +18,4 @@ def process_table(spark: SparkSession, table_name: str, zones: Zones) -> None:
 
 
 def store_processed(raw: DataFrame, table: Table, zones: Zones) -> None:
-    overwrite_table(clean(raw, table), zones.path("processed", table.name))
+    overwrite_table(clean_in_place(raw, table), zones.path("processed", table.name))

@@ -7,6 +7,7 @@ from datetime import date
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.plans.daily.curated import curate_table, curated_table_named
+from tallyhouse.plans.daily.processed import store_processed
 from tallyhouse.plans.daily.run import run_day
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.exports import Exports
@@ -35,7 +36,10 @@ def restore_processed_zone(exports: Exports, tables: Sequence[Table]) -> Zones:
     zones = Zones.under(scratch_folder(exports.spark, "zones"))
 
     def process(table: Table) -> None:
-        overwrite_table(exports.cleaned(table), zones.path("processed", table.name))
+        if exports.stored_zones:
+            overwrite_table(exports.cleaned(table), zones.path("processed", table.name))
+        else:
+            store_processed(exports.raw(table), table, zones)
 
     side_by_side(exports.spark, process, tables)
     return zones

@@ -1,5 +1,6 @@
 """Jobs shuffle and write only the rows that they have to. All rows are made up."""
 
+import random
 import shutil
 import uuid
 from collections import Counter
@@ -9,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cleaning import clean
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.corrections.merge import merge_changes
+from tallyhouse.plans.daily.processed import store_processed
 from tallyhouse.plans.daily.restore import restore_daily_run, restored_raw_zone
 from tallyhouse.plans.daily.run import read_stored
 from tallyhouse.plans.history.dimension import store_history
@@ -23,7 +26,7 @@ from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
 from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.tables import CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS
 from tests.builders import customer, day, files_below, frame, item, order, payment, write_exports
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 ROWS = 3000
 RUN_DATE = day("2025-09-30")
@@ -31,7 +34,7 @@ RUN_DATE = day("2025-09-30")
 
 @pytest.fixture
 def traffic(spark, configure):
-    """Runs a job with no automatic broadcasts, and counts the rows that it has ``shuffled`` and ``written``."""
+    """Runs a job with no automatic broadcasts, and counts rows ``shuffled`` and ``written``, and shuffled ``bytes``."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     context = spark.sparkContext
 
@@ -47,6 +50,7 @@ def traffic(spark, configure):
             if tracker.getStageInfo(stage):
                 metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
                 rows.update(shuffled=metrics.shuffleWriteRecords(), written=metrics.outputRecords())
+                rows.update(bytes=metrics.shuffleWriteBytes())
         assert rows.total()
         return rows
 
@@ -89,7 +93,8 @@ def test_a_new_line_neither_rewrites_nor_shuffles_the_stored_lines(spark, zones,
     shutil.rmtree(zones.alerts)
     before = files_below(zones.path("processed", "order_items"))
     changes = {"order_items": frame(spark, ORDER_ITEMS.schema, [item("new")])}
-    assert traffic(lambda: merge_changes(spark, zones, changes, RUN_DATE)).total() < ROWS / 10
+    rows = traffic(lambda: merge_changes(spark, zones, changes, RUN_DATE))
+    assert rows["shuffled"] + rows["written"] < ROWS / 10
     assert before.items() < files_below(zones.path("processed", "order_items")).items()
     assert read_stored(spark, zones, "order_facts").count() == ROWS + 2
 
@@ -150,3 +155,11 @@ def test_stored_tables_are_compressed_with_zstd(zones):
     parts = [part for zone in (zones.processed, zones.curated) for part in Path(zone).rglob("*.parquet")]
     footers = [footer for footer in map(pq.read_metadata, parts) if footer.num_rows]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_loading_a_table_shuffles_the_values_of_repeated_ids_only(spark, tmp_path, traffic):
+    ids = [*map(str, range(ROWS)), "7", "7", None, None]
+    lines = [item(name, product_name=random.Random(at).randbytes(100).hex()) for at, name in enumerate(ids)]
+    raw, zones = frame(spark, ORDER_ITEMS.schema, lines), Zones.under(str(tmp_path))
+    assert traffic(lambda: store_processed(raw, ORDER_ITEMS, zones))["bytes"] < 30 * ROWS
+    assert_rows(read_stored(spark, zones, "order_items"), rows_of(clean(raw, ORDER_ITEMS)))

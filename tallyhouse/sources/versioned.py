@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.operators.top import top_ranked
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import read_folders
@@ -127,6 +128,14 @@ class UpsertTable:
         unchanged = skew_join(base, changes.select(*self.key), self.key, "anti", nulls_match=True)
         return unchanged.drop("version").unionByName(self._newest(changes))
 
+    def read_in_place(self) -> DataFrame:
+        """Like ``read``, for a table whose versions mostly add keys. Only rows that share a key are shuffled."""
+        snapshot, later = self._layers(None)
+        rows = self._snapshots.read_versions(snapshot).unionByName(self._changes.read_versions(later))
+        repeated = Sieve.of_repeated(rows, self.key)
+        single, newest = repeated.others(rows, self.key), self._newest(repeated.candidates(rows, self.key))
+        return single.drop("version").unionByName(newest).where(~F.col("is_removed")).drop("is_removed")
+
     def changes(self, version: int | None = None) -> DataFrame:
         """The rows committed in one version, or in all of them, with ``is_removed`` and ``version``."""
         return self._changes.read_versions(self._changes.versions() if version is None else [version])

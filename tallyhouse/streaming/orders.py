@@ -69,7 +69,7 @@ class OrderFacts(MergingJob):
         self._facts.commit(changes, batch_id, removed=F.isnull("order_id"))
 
     def read(self) -> DataFrame:
-        return self._facts.read()
+        return self._facts.read_in_place()
 
 
 class DailyOrderTotals(MergingJob):

@@ -24,6 +24,8 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
 from tallyhouse.sources.zones import Zones, read_raw
+from tallyhouse.streaming.orders import OrderFacts
+from tallyhouse.streaming.replay import replay_rows
 from tallyhouse.tables import CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS
 from tests.builders import customer, day, files_below, frame, item, order, payment, write_exports
 from tests.comparison import assert_rows, rows_of
@@ -163,3 +165,11 @@ def test_loading_a_table_shuffles_the_values_of_repeated_ids_only(spark, tmp_pat
     raw, zones = frame(spark, ORDER_ITEMS.schema, lines), Zones.under(str(tmp_path))
     assert traffic(lambda: store_processed(raw, ORDER_ITEMS, zones))["bytes"] < 30 * ROWS
     assert_rows(read_stored(spark, zones, "order_items"), rows_of(clean(raw, ORDER_ITEMS)))
+
+
+def test_reading_streamed_facts_shuffles_the_values_of_replaced_lines_only(spark, busy_day, tmp_path, traffic):
+    lines = [item(str(at), product_name=random.Random(at).randbytes(100).hex()) for at in range(ROWS)]
+    raw = frame(spark, ORDER_ITEMS.schema, [*lines, item("x"), item("0", "B0"), item("3", "A lost order")]).coalesce(1)
+    facts = replay_rows(OrderFacts(spark, str(tmp_path), busy_day.orders(), busy_day.customers()), raw)
+    assert traffic(facts.collect)["bytes"] < 30 * ROWS
+    assert_rows(facts.groupBy("order_id").count(), [("O1", ROWS - 1), ("B0", 1)])

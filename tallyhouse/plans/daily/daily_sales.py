@@ -42,8 +42,9 @@ def aggregate_daily_sales_per_order(orders: DataFrame, customers: DataFrame, pay
 def _methods_with_totals(orders: DataFrame, customers: DataFrame, payments: DataFrame, weight: Column) -> DataFrame:
     """One row per group and payment method, with the method's ``payments`` and the whole group's totals.
 
-    Both levels come from one pass over the joined tables, as grouping sets. Each order is marked on just
-    one of its methods, which turns the distinct count of orders into a sum.
+    Both levels come from one pass over the joined tables. Each order is marked on just one of its methods,
+    which turns the distinct count of orders into a sum. Customers are counted apart from all sums, so that
+    nothing but their ids is shuffled for it.
     """
     is_first_method = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_method")) == 1
     methods_used = (
@@ -51,21 +52,25 @@ def _methods_with_totals(orders: DataFrame, customers: DataFrame, payments: Data
         .agg(F.count("*").alias("payments"))
         .withColumn("orders", is_first_method.cast("int"))
     )
-    by_method = [*SALES_GROUP, "payment_method"]
-    levels = (
-        orders_with_customers(orders.join(methods_used, "order_id"), customers)
-        .groupingSets([by_method, list(SALES_GROUP)], *by_method)
-        .agg(
-            (F.grouping("payment_method") == 1).alias("is_total"),
-            F.sum("payments").alias("payments"),
-            F.sum(F.col("total_amount") * weight).alias("total_sales"),
-            F.sum("orders").alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
+    of_method, measures = F.col("of_method"), ("payments", "total_sales", "order_count")
+    paid = orders_with_customers(orders.join(methods_used, "order_id"), customers)
+    both = paid.withColumn("of_method", F.explode(F.lit([True, False]))).where(of_method | (F.col("orders") == 1))
+    level = [*SALES_GROUP, "of_method"]
+    parts = both.groupBy(
+        *level,
+        F.when(of_method, F.col("payment_method")).alias("payment_method"),
+        F.when(~of_method, F.col("customer_id")).alias("customer_id"),
+    ).agg(
+        F.sum(F.when(of_method, F.col("payments"))).alias("payments"),
+        F.sum(F.when(of_method, F.col("total_amount") * weight)).alias("total_sales"),
+        F.sum(F.when(of_method, F.col("orders"))).alias("order_count"),
+    )
+    levels = parts.groupBy(*level, "payment_method").agg(
+        *(F.sum(name).alias(name) for name in measures), F.count("customer_id").alias("unique_customers")
     )
     group_totals = {
-        name: F.max(F.when(F.col("is_total"), F.col(name))).over(Window.partitionBy(*SALES_GROUP))
+        name: F.sum(name).over(Window.partitionBy(*SALES_GROUP))
         for name in ("total_sales", "order_count", "unique_customers")
     }
-    methods = levels.withColumns(group_totals).where(~F.col("is_total"))
+    methods = levels.withColumns(group_totals).where(of_method)
     return methods.withColumnRenamed("payment_method", "most_used_payment_method")

@@ -14,6 +14,7 @@ from tallyhouse.operators.cleaning import clean
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.corrections.merge import merge_changes
+from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales
 from tallyhouse.plans.daily.processed import store_processed
 from tallyhouse.plans.daily.restore import restore_daily_run, restored_raw_zone
 from tallyhouse.plans.daily.run import read_stored
@@ -26,7 +27,7 @@ from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
 from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.streaming.orders import OrderFacts
 from tallyhouse.streaming.replay import replay_rows
-from tallyhouse.tables import CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS
+from tallyhouse.tables import CUSTOMER_UPDATES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from tests.builders import customer, day, files_below, frame, item, order, payment, write_exports
 from tests.comparison import assert_rows, rows_of
 
@@ -173,3 +174,15 @@ def test_reading_streamed_facts_shuffles_the_values_of_replaced_lines_only(spark
     facts = replay_rows(OrderFacts(spark, str(tmp_path), busy_day.orders(), busy_day.customers()), raw)
     assert traffic(facts.collect)["bytes"] < 30 * ROWS
     assert_rows(facts.groupBy("order_id").count(), [("O1", ROWS - 1), ("B0", 1)])
+
+
+def test_daily_sales_shuffle_each_buyer_once_to_count_them(spark, traffic):
+    """Five shuffles join the three tables."""
+    names = list(map(str, range(ROWS)))
+    sales = aggregate_daily_sales(
+        frame(spark, ORDERS.processed_schema, [order(name, name) for name in names]),
+        frame(spark, CUSTOMERS.processed_schema, map(customer, names)),
+        frame(spark, PAYMENTS.processed_schema, [payment(name, name) for name in names]),
+    )
+    assert traffic(sales.collect)["shuffled"] < 6.1 * ROWS
+    assert_rows(sales, [(day("2025-09-01"), "North", "web", 10.0 * ROWS, ROWS, ROWS, "card")])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import spread
 from tallyhouse.functions.rules import all_known
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.operators.top import first_rows
 from tallyhouse.workspace import materialize, temporary_folder
 
@@ -75,9 +75,11 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with the number of different items it shares one with."""
-        met = self._meetings_in_small()
+        met = self._meetings_in_small().where(F.col("item") < F.col("other")).distinct()
+        met = met.withColumns({"one": F.col("item"), "another": F.col("other")})
+        for_both = F.explode(F.array("one", "another")).alias("item")
         if self._large is None:
-            return met.groupBy("item").agg(F.count_distinct("other").alias("neighbours"))
+            return met.select(for_both).groupBy("item").agg(F.count("*").alias("neighbours"))
         kinds = self._kinds()
         leaders = kinds.where(F.col("item") == F.col("kind")).drop("kind")
         members = skew_join(self._large.withColumnRenamed("size", "contents"), leaders, ["item"], "semi")
@@ -85,8 +87,8 @@ class Baskets:
         members = materialize(skew_join(members, sizes, ["basket"]), "basket-kinds")
 
         def outside_largest(pairs: DataFrame) -> DataFrame:
-            asked = skew_join(pairs, largest.select("item", "basket"), ["item"], "left")
-            return skew_join(asked, _as_others(members), ["basket", "other"], "anti").drop("basket")
+            asked = lookup_join(pairs, largest.select("item", "basket"), ["item"], "left")
+            return lookup_join(asked, _as_others(members), ["basket", "other"], "anti").drop("basket")
 
         largest, paired = _leave_out_largest(members, 1)
         elsewhere = materialize(outside_largest(self._meetings_by_tile(paired, members).distinct()), "kind-pairs")
@@ -95,12 +97,11 @@ class Baskets:
         through_large = skew_join(kinds, of_kinds.toDF("kind", "neighbours"), ["kind"]).select("item", "neighbours")
 
         # A meeting in a small basket counts unless the kinds of the two items share a large one.
-        met = met.distinct().withColumn("counted_for", F.col("item"))
         for side in "item", "other":
-            met = skew_join(met, kinds.select(F.col("item").alias(side), "kind"), [side], "left")
+            met = lookup_join(met, kinds.select(F.col("item").alias(side), "kind"), [side], "left")
             met = met.withColumn(side, F.coalesce("kind", side)).drop("kind")
-        only_small = skew_join(outside_largest(met), elsewhere, ["item", "other"], "anti")
-        counts = through_large.union(only_small.select("counted_for", F.lit(1))).groupBy("item")
+        only_small = lookup_join(outside_largest(met), elsewhere, ["item", "other"], "anti")
+        counts = through_large.union(only_small.select(for_both, F.lit(1))).groupBy("item")
         return counts.agg(F.sum("neighbours").alias("neighbours")).where(F.col("neighbours") > 0)
 
     def _kinds(self) -> DataFrame:

@@ -10,33 +10,59 @@ needs one aggregate per pass (Chronopoulos and Gear, 1989).
 """
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.workspace import materialize, temporary_folder
+from tallyhouse.operators.joins import lookup_join, skew_join
+from tallyhouse.workspace import materialize, materialize_in_buckets, temporary_folder
 
+# What up to this many items send is broadcast: two numbers each, in a hash table of about a hundred megabytes.
+BROADCAST_ITEMS = 2_000_000
 
-def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The ``score`` of each ``item`` that shares a basket, each proven within ``tolerance`` of the exact one."""
+# A basket of up to this many items is summed within one task.
+POOLED_ITEMS = 1 << 16
+
+
+def basket_pagerank(
+    baskets: Baskets,
+    damping: float = 0.85,
+    tolerance: float = 0.001,
+    broadcast_items: int = BROADCAST_ITEMS,
+    pooled_items: int = POOLED_ITEMS,
+) -> DataFrame:
+    """The ``score`` of each ``item`` that shares a basket, each proven within ``tolerance`` of the exact one.
+
+    Memberships are stored by basket once. A pass shuffles them only if there are more than ``broadcast_items``
+    items, or where a basket has more than ``pooled_items``. Neither changes the scores.
+    """
     members = baskets.members().where(F.col("size") > 1)
     with temporary_folder(members.sparkSession, "passes") as passes:
-        return materialize(_solve(members, damping, tolerance, passes), "page-ranks")
+        return materialize(_solve(members, damping, tolerance, broadcast_items, pooled_items, passes), "page-ranks")
 
 
-def _solve(members: DataFrame, damping: float, tolerance: float, passes: str) -> DataFrame:
+def _solve(
+    members: DataFrame, damping: float, tolerance: float, broadcast_items: int, pooled_items: int, passes: str
+) -> DataFrame:
     """Improve the scores until they are close enough, storing each pass in the folder ``passes``.
 
     Between passes, ``residual`` is what one PageRank step would add to a score, ``direction`` is the way
     the score last moved, and ``effect`` is what moving that way takes off the residual.
     """
-    weights = materialize(members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight")), "weights", passes)
-    items, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
+    weights = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.max("size").alias("largest"))
+    weights = materialize(weights.withColumn("node", F.monotonically_increasing_id()), "weights", passes)
+    items, total_weight, largest = weights.agg(F.count("*"), F.sum("weight"), F.max("largest")).first()
     if not items:
         return weights.select("item", F.lit(0.0).alias("score"))
 
+    join = _broadcast_join if items <= broadcast_items else skew_join
+    members = lookup_join(members, weights.select("item", "node"), ["item"]).drop("item")
+    is_small = F.col("size") <= pooled_items
+    small = materialize_in_buckets(members.where(is_small).drop("size"), "basket", passes)
+    large = materialize(members.where(~is_small).drop("size"), "large", passes) if largest > pooled_items else None
+
     weight, score, residual, direction, effect = map(F.col, ("weight", "score", "residual", "direction", "effect"))
     restart = (1 - damping) / items
     passed_on = damping * F.col("received")
@@ -44,7 +70,7 @@ def _solve(members: DataFrame, damping: float, tolerance: float, passes: str) ->
     state = state.withColumn("residual", restart - (1 - damping) * score)
     previous_norm, step = math.inf, 1.0
     while True:
-        state = materialize(_send_residuals(members, state), "state", passes)
+        state = materialize(_send_residuals(small, large, state, join), "state", passes)
         norm, curvature, error = state.agg(
             F.sum(residual * residual / weight),
             F.sum(residual * (residual - passed_on) / weight),
@@ -60,18 +86,22 @@ def _solve(members: DataFrame, damping: float, tolerance: float, passes: str) ->
         state = state.withColumns({"score": score + step * direction, "residual": residual - step * effect})
 
 
-def _send_residuals(members: DataFrame, state: DataFrame) -> DataFrame:
+def _broadcast_join(rows: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(F.broadcast(few), keys)
+
+
+def _send_residuals(
+    small: DataFrame, large: DataFrame | None, state: DataFrame, join: Callable[..., DataFrame]
+) -> DataFrame:
     """Set what each item has ``received`` when all divide their residuals among their links."""
-    per_link = F.col("residual") / F.col("weight")
-    sent = skew_join(members, state.select("item", per_link.alias("sent")), ["item"])
-    pooled = sent.groupBy("basket").agg(F.sum("sent").alias("pool"))
-    drawn = (
-        skew_join(members, pooled, ["basket"])
-        .groupBy("item")
-        .agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
-    )
-    received = F.col("pools") - F.col("baskets") * per_link
-    return drawn.join(state, "item").withColumn("received", received).drop("pools", "baskets")
+    per_link = state.select("node", (F.col("residual") / F.col("weight")).alias("sent"))
+    pooled = join(small, per_link, ["node"]).withColumn("pool", F.sum("sent").over(Window.partitionBy("basket")))
+    if large is not None:
+        sent = join(large, per_link, ["node"])
+        pools = sent.groupBy("basket").agg(F.sum("sent").alias("pool"))
+        pooled = pooled.unionByName(skew_join(sent, pools, ["basket"]))
+    drawn = pooled.groupBy("node").agg(F.sum(F.col("pool") - F.col("sent")).alias("received"))
+    return drawn.join(state.drop("received"), "node")
 
 
 def _error_bound(score: Column, residual: Column, restart: float, damping: float) -> Column:

@@ -74,7 +74,7 @@ def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> Dat
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+def materialize_in_buckets(rows: DataFrame, key: str, within: str | None = None) -> DataFrame:
     """Like ``materialize``, but stored so that joins on ``key`` need not shuffle these rows and filters skip most.
 
     Spark writes buckets only for a catalog table. Its entry is dropped at once, which leaves the files in place.
@@ -82,7 +82,7 @@ def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = files.compact_writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, key))
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, key, within))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored

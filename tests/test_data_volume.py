@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.cleaning import clean
+from tallyhouse.operators.pagerank import basket_pagerank
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.corrections.merge import merge_changes
@@ -186,3 +188,10 @@ def test_daily_sales_shuffle_each_buyer_once_to_count_them(spark, traffic):
     )
     assert traffic(sales.collect)["shuffled"] < 6.1 * ROWS
     assert_rows(sales, [(day("2025-09-01"), "North", "web", 10.0 * ROWS, ROWS, ROWS, "card")])
+
+
+def test_pagerank_shuffles_the_memberships_once_and_scores_alike_beyond_its_bounds(spark, traffic):
+    lines = spark.range(ROWS).selectExpr("id AS basket", "explode(sequence(id % 3, id % 3 + 1 + id % 2)) AS item")
+    baskets, scores = Baskets(lines, "basket", "item"), {}
+    assert traffic(lambda: scores.update(basket_pagerank(baskets).collect()))["shuffled"] < 1.2 * lines.count()
+    assert dict(basket_pagerank(baskets, broadcast_items=0, pooled_items=2).collect()) == pytest.approx(scores)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import dates_as_timestamps
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.operators.top import column_order, first_rows
 from tallyhouse.sources.versioned import UpsertTable
 from tallyhouse.tables import BOOLEAN, ORDERS, TIMESTAMP, extended
@@ -52,5 +53,5 @@ class OrderBook:
         These are the rows that tables derived from the book may have counted or must count now. The
         answer stays the same when a delivery is merged twice, so a stopped refresh can simply be repeated.
         """
-        valid = self._table.changes().where(~F.col("is_removed"))
+        valid = Sieve.of(updates, ["order_id"]).candidates(self._table.changes(), ["order_id"]).where("NOT is_removed")
         return valid.join(updates.select("order_id").distinct(), "order_id", "semi").select(*ORDERS.schema.names)

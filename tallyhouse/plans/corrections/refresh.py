@@ -10,11 +10,11 @@ from tallyhouse.functions.rules import all_known
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.corrections.order_book import OrderBook
 from tallyhouse.plans.daily.daily_sales import DAILY_SALES, SALES_GROUP, aggregate_daily_sales
-from tallyhouse.plans.daily.facts import build_order_facts, orders_with_customers
+from tallyhouse.plans.daily.facts import build_order_facts, narrowed_to, orders_with_customers
 from tallyhouse.plans.daily.summary import CUSTOMER_SUMMARY, summarize_customers, with_active_status
 from tallyhouse.sources.parquet import distinct_dates, on_dates, read_dates, replace_dates
 from tallyhouse.sources.versioned import UpsertTable
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, temporary_folder
 
 
 def refresh_order_facts(path: str, book: OrderBook, updates: DataFrame, items: DataFrame, customers: DataFrame) -> None:
@@ -23,8 +23,9 @@ def refresh_order_facts(path: str, book: OrderBook, updates: DataFrame, items: D
     The dates are rebuilt from the processed tables, not patched, so a repeat also repairs a stopped refresh.
     """
     dates = distinct_dates(book.versions_of(updates).withColumn("order_date", utc_day("order_date")))
-    orders = book.read().where(on_dates(utc_day("order_date"), dates))
-    replace_dates(build_order_facts(items, orders, customers), path, dates)
+    with temporary_folder(items.sparkSession, "refresh") as work:
+        orders = materialize(book.read().where(on_dates(utc_day("order_date"), dates)), "orders", work)
+        replace_dates(build_order_facts(narrowed_to(orders, items), orders, customers), path, dates)
 
 
 def summary_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -67,6 +68,7 @@ def restate_daily_sales(
         )
 
     before = materialize(groups.join(stored("old"), list(SALES_GROUP), "left"), "sales-before")
-    restated = aggregate_daily_sales(orders.where(on_dates(utc_day("order_date"), dates)), customers, payments)
+    affected = orders.where(on_dates(utc_day("order_date"), dates))
+    restated = aggregate_daily_sales(affected, customers, narrowed_to(affected, payments))
     replace_dates(restated, path, dates, few_rows_per_date=True)
     return before.fillna(0, ["old_sales", "old_orders"]).join(stored("new"), list(SALES_GROUP))

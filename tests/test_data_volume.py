@@ -16,6 +16,8 @@ from tallyhouse.operators.pagerank import basket_pagerank
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.corrections.erasure import erase_customers
 from tallyhouse.plans.corrections.merge import merge_changes
+from tallyhouse.plans.corrections.order_book import OrderBook
+from tallyhouse.plans.corrections.refresh import refresh_order_facts
 from tallyhouse.plans.daily.daily_sales import aggregate_daily_sales
 from tallyhouse.plans.daily.processed import store_processed
 from tallyhouse.plans.daily.restore import restore_daily_run, restored_raw_zone
@@ -29,7 +31,7 @@ from tallyhouse.sources.rewrite import finish_rewrite, rewrite_table
 from tallyhouse.sources.zones import Zones, read_raw
 from tallyhouse.streaming.orders import OrderFacts
 from tallyhouse.streaming.replay import replay_rows
-from tallyhouse.tables import CUSTOMER_UPDATES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
+from tallyhouse.tables import CUSTOMER_UPDATES, CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS
 from tests.builders import customer, day, files_below, frame, item, order, payment, write_exports
 from tests.comparison import assert_rows, rows_of
 
@@ -195,3 +197,13 @@ def test_pagerank_shuffles_the_memberships_once_and_scores_alike_beyond_its_boun
     baskets, scores = Baskets(lines, "basket", "item"), {}
     assert traffic(lambda: scores.update(basket_pagerank(baskets).collect()))["shuffled"] < 1.2 * lines.count()
     assert dict(basket_pagerank(baskets, broadcast_items=0, pooled_items=2).collect()) == pytest.approx(scores)
+
+
+def test_refreshing_a_date_of_the_facts_shuffles_no_line_of_another(spark, zones, tmp_path, traffic):
+    orders, items, customers = (read_stored(spark, zones, name) for name in ("orders", "order_items", "customers"))
+    book, updates = OrderBook.create(orders, f"{tmp_path}/book"), frame(spark, ORDER_UPDATES, [order("O1", on=None)])
+    book.merge(updates)
+    path = zones.path("curated", "order_facts")
+    assert traffic(lambda: refresh_order_facts(path, book, updates, items, customers))["shuffled"] < ROWS / 10
+    facts = read_stored(spark, zones, "order_facts")
+    assert_rows(facts.groupBy("order_date").count(), [(day("2025-08-01"), ROWS), (None, 1)])

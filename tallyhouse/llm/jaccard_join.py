@@ -71,7 +71,7 @@ def jaccard_classes(
             crowded = members.where(F.lit(not count_links) & (F.col("blocks") > 1))
             tiled = links.into_searching_tiles(members) if count_links else links.into_first_tiles(members)
             tiled = materialize(level.candidates(tiled), "candidates", work)
-            compared = items.join(tiled.select("node").union(crowded.select("node")).distinct(), "node", "semi")
+            compared = _among(items, tiled.select("node").union(crowded.select("node")), work)
             if not shingles:
                 shingles = _shingles_of(texts, compared, shingle_words, work)
             elif not (newly_met := compared.join(shingles.select("node"), "node", "anti")).isEmpty():
@@ -106,6 +106,11 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = FOREST) -> DataF
     return kept.drop(key)
 
 
+def _among(rows: DataFrame, named: DataFrame, work: str) -> DataFrame:
+    """The rows of the ``named`` nodes. Paths and shingles are long, so the others are dropped before any join."""
+    return lookup_join(rows, materialize(named.select("node").distinct(), "nodes", work), ["node"], "semi")
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     return distinct_values(ngrams(spaced_words(texts).hashes(), shingle_words, pad_short=True))
 
@@ -175,7 +180,8 @@ class _Level:
         shared = materialize(shared.select(*_BRANCH, "blocks", "searching_blocks"), "branches", work)
 
         members = materialize(lookup_join(entries.select("node", *_BRANCH), shared, _BRANCH), "members", work)
-        return members.join(items.select("node", "copies", "size", "paths", "searching", "searched_depth"), "node")
+        met = _among(items, members, work)
+        return members.join(met.select("node", "copies", "size", "paths", "searching", "searched_depth"), "node")
 
     def handed_on(self, items: DataFrame, short: DataFrame) -> DataFrame:
         """The items for the next level, where those are ``searching`` that are still ``short`` of the recall."""
@@ -190,7 +196,7 @@ class _Level:
 
     def verified(self, tiled: DataFrame, shingles: DataFrame, work: str) -> DataFrame:
         """The tallies of all tiles. A link weighs as much as it was likely to be missed, one at the threshold 1."""
-        members = skew_join(tiled, shingles, ["node"])
+        members = skew_join(tiled, _among(shingles, tiled, work), ["node"])
         tallies = links.map_tiles(members, _BRANCH, _trie_order(), links.TALLY_SCHEMA, self._tally)
         return materialize(tallies, "tallies", work)
 

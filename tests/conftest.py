@@ -1,4 +1,6 @@
 import os
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -53,6 +55,31 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
     configure({"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def traffic(spark: SparkSession, configure: Callable[[dict[str, str]], None]) -> Callable[..., Counter]:
+    """Runs a job with no automatic broadcasts, and counts rows ``shuffled`` and ``written``, and shuffled ``bytes``."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context = spark.sparkContext
+
+    def measure(job: Callable[[], object]) -> Counter:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, rows = context.statusTracker(), Counter()
+        for stage in {stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds}:
+            if tracker.getStageInfo(stage):
+                metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+                rows.update(shuffled=metrics.shuffleWriteRecords(), written=metrics.outputRecords())
+                rows.update(bytes=metrics.shuffleWriteBytes())
+        assert rows.total()
+        return rows
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""

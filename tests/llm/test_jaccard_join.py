@@ -121,3 +121,13 @@ def test_no_rows_give_no_rows(spark):
 def test_an_unreachable_recall_is_an_error():
     with pytest.raises(ValueError, match="too few"):
         Forest(threshold=0.1, recall=0.999, trees=4)
+
+
+def test_texts_that_meet_no_other_are_left_out_of_the_joins(spark, traffic):
+    """Each of these made-up texts is shuffled once per tree, once to find its copies and once for its class."""
+    count, words = 1000, " ".join(f"w{number}" for number in range(40))
+    texts = [words, f"{words} more", *(f"lone {number}" for number in range(count))]
+    documents, found = spark.createDataFrame(enumerate(texts), "doc_id long, text string"), []
+    rows = traffic(lambda: found.extend(jaccard_classes(documents).where("NOT kept").collect()))
+    assert rows["shuffled"] < (FOREST.trees + 2.5) * count
+    assert [(row.doc_id, row.class_id) for row in found] == [(1, 0)]

@@ -2,8 +2,6 @@
 
 import random
 import shutil
-import uuid
-from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,31 +37,6 @@ ROWS = 3000
 RUN_DATE = day("2025-09-30")
 
 
-@pytest.fixture
-def traffic(spark, configure):
-    """Runs a job with no automatic broadcasts, and counts rows ``shuffled`` and ``written``, and shuffled ``bytes``."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    context = spark.sparkContext
-
-    def measure(job):
-        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
-        try:
-            job()
-        finally:
-            context.setLocalProperty("spark.jobGroup.id", None)
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, rows = context.statusTracker(), Counter()
-        for stage in {stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds}:
-            if tracker.getStageInfo(stage):
-                metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
-                rows.update(shuffled=metrics.shuffleWriteRecords(), written=metrics.outputRecords())
-                rows.update(bytes=metrics.shuffleWriteBytes())
-        assert rows.total()
-        return rows
-
-    return measure
-
-
 @pytest.fixture(scope="module")
 def busy_day(spark, tmp_path_factory):
     """One day with many orders, each with a line and a late payment, and a later day with the order O1 alone."""
